@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 # A comma and the field after it. An unclosed quote runs to the end of the line. The quantifiers are
 # possessive, so matching takes linear time and no stack however long the line is.
 _FIELD = r',((?:[^,"]++|"[^"]*+"?)*+)'
-_QUOTED = r'(?s)\A"(.*)"\z'
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields: split at commas outside double quotes, without enclosing quotes and spaces.
+    """The line's fields as written, split at the commas outside double quotes.
 
     Unlike ``from_csv`` this keeps every field, so that a line with too few or too many can be told apart.
     """
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
-    is_plain = ~line.contains('"') & ~line.contains(" ")
-    return F.when(is_plain, F.split(line, ",")).otherwise(F.transform(fields, _bare))
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, ","))
 
 
-def _bare(field: Column) -> Column:
+def field_value(field: Column) -> Column:
+    """A field without its enclosing quotes and the spaces on either side of them."""
     trimmed = F.trim(field)
-    inside = F.replace(F.regexp_extract(trimmed, _QUOTED, 1), F.lit('""'), F.lit('"'))
-    return F.when(trimmed.rlike(_QUOTED), F.trim(inside)).otherwise(trimmed)
+    is_quoted = trimmed.startswith('"') & trimmed.endswith('"') & (F.length(trimmed) > 1)
+    inside = F.replace(F.substring(trimmed, 2, F.length(trimmed) - 2), F.lit('""'), F.lit('"'))
+    return F.when(is_quoted, F.trim(inside)).otherwise(trimmed)

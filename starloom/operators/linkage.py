@@ -61,17 +61,18 @@ def match_probabilities(counts: np.ndarray, fields: Sequence[Field]) -> np.ndarr
     """For each pattern, the chance that a pair showing it is the same entity, learnt without labels by EM."""
     guess = [np.array([_guess_levels(field, kind) for kind in _KINDS]) for field in fields]
     rarity = 1 / np.sqrt(counts.sum() + 100)
-    shares, chances = np.array([rarity / 10, rarity, 1.0]), guess
+    guessed_shares = np.array([rarity / 10, rarity, 1.0])
+    sizes, chances = np.zeros(len(_KINDS)), guess
     levels = np.indices(counts.shape)
     for _ in range(_EM_STEPS):
         joint = np.prod([chance[:, level] for chance, level in zip(chances, levels)], axis=0)
-        joint = joint.reshape(len(_KINDS), -1) * shares[:, None]
+        joint = joint.reshape(len(_KINDS), -1) * (sizes + guessed_shares)[:, None]
         posterior = joint / joint.sum(axis=0)
         pairs = posterior * counts.ravel()
-        shares = pairs.sum(axis=1)
+        sizes = pairs.sum(axis=1)
         tallies = [pairs @ np.eye(level.max() + 1)[level.ravel()] for level in levels]
         chances = [
-            (tally + _PRIOR_PAIRS * prior) / (shares[:, None] + _PRIOR_PAIRS)
+            (tally + _PRIOR_PAIRS * prior) / (sizes[:, None] + _PRIOR_PAIRS)
             for tally, prior in zip(tallies, guess)
         ]
     return posterior[_SAME].reshape(counts.shape)

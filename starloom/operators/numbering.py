@@ -41,14 +41,19 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, st
 def number_rows_except(
     rows: DataFrame, skip: Column, order_by: Sequence[Column | str], name: str, start: int = 1
 ) -> Numbering:
-    """Like ``number_rows``, but set the rows that satisfy ``skip`` aside in the same pass."""
-    ranged = _sort_into_ranges(rows.withColumn(_SKIPPED, skip.eqNullSafe(True)), [_SKIPPED, *order_by])
+    """Like ``number_rows`` in ascending order, but set the rows that satisfy ``skip`` aside in the same pass."""
+    kept = ~F.col(_SKIPPED)
+    # The skipped rows sort first. Spark sorts fastest on a leading key with many values, so instead of
+    # leading with the flag, they get a null in the caller's first key.
+    leading, *further = (F.col(key) if isinstance(key, str) else key for key in order_by)
+    flagged = rows.withColumn(_SKIPPED, skip.eqNullSafe(True))
+    ranged = _sort_into_ranges(flagged, [F.when(kept, leading), kept, *further])
     ranges = _summarize(ranged, F.count_if(_SKIPPED).alias("skipped"))
     skipped_count = sum(summary.skipped for summary in ranges)
     return Numbering(
-        numbered=ranged.where(~F.col(_SKIPPED)).select(_position(ranges, start).alias(name), *rows.columns),
+        numbered=ranged.where(kept).select(_position(ranges, start - skipped_count).alias(name), *rows.columns),
         numbered_count=sum(summary.size for summary in ranges) - skipped_count,
-        skipped=ranged.where(F.col(_SKIPPED)).drop(_RANGE, _SERIAL, _SKIPPED),
+        skipped=ranged.where(~kept).drop(_RANGE, _SERIAL, _SKIPPED),
         skipped_count=skipped_count,
     )
 

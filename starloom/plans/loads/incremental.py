@@ -13,6 +13,7 @@ from starloom.operators.versions import merge_outcomes
 from starloom.plans.model import DEFAULT_CUTOFF, DEFAULT_LOAD_TIME, ORDER_DETAILS, PRODUCT, SalesSources
 from starloom.scratch import materialize
 from starloom.sources.extracts import EXTRACTED_AT, Extracts
+from starloom.warehouse.dictionary import ColumnDictionary
 from starloom.warehouse.loader import Loader, repair_links
 from starloom.warehouse.spec import TableSpec
 from starloom.warehouse.store import Warehouse
@@ -21,7 +22,12 @@ CURRENT_ORDERS = "Current_Orders"
 
 
 def load_batch(
-    extracts: Extracts, warehouse: Warehouse, specs: Sequence[TableSpec], batch: str, load_time: datetime
+    extracts: Extracts,
+    warehouse: Warehouse,
+    specs: Sequence[TableSpec],
+    batch: str,
+    load_time: datetime,
+    dictionary: ColumnDictionary | None = None,
 ) -> None:
     """Append one batch of extracts and resolve the links that were waiting for it, in a single commit.
 
@@ -29,7 +35,7 @@ def load_batch(
     """
     with warehouse.draft() as draft:
         stored_before = [spec for spec in specs if spec.name in draft]
-        Loader(SalesSources(extracts), load_time).append(draft, specs, batch)
+        Loader(SalesSources(extracts), load_time, dictionary).append(draft, specs, batch)
         for spec in stored_before:
             repair_links(draft, spec)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.operators.columns import rename_columns
 from starloom.operators.reconcile import Reconciliation, reconcile
 from starloom.sources.csv_files import FORECAST, parse_lines
-from starloom.sources.extracts import EXTRACTED_AT, LOOKUP_COLUMNS, Extracts
+from starloom.sources.extracts import EXTRACTED_AT, LOOKUP_COLUMNS, STAFF_RECORD_COLUMNS, Extracts
 from starloom.warehouse.spec import Link, Lookup, TableSpec
 
 # The load time of jobs that aren't given one. It is fixed so that they are repeatable.
@@ -22,9 +22,6 @@ DEFAULT_CUTOFF = datetime(2024, 1, 1)
 
 SYSTEMS = ("sales", "crm")
 
-# The two kinds of row in ``staff_records``, each with the column that only it fills.
-STAFF_RECORD_KINDS = {"training": "course_code", "satisfaction": "satisfaction_type_code"}
-
 
 def reconcile_sites(sites: DataFrame) -> Reconciliation:
     """Line up the sales and CRM copies among rows of ``retailer_site``."""
@@ -51,9 +48,9 @@ class SalesSources:
             return reconcile_countries(self.extracts)
         if name == "forecast":
             return parse_lines(self.extracts.table("csv_lines"), FORECAST)
-        if name in STAFF_RECORD_KINDS:
+        if name in STAFF_RECORD_COLUMNS:
             records = self.extracts.table("staff_records").where(F.col("source_table") == name)
-            return records.select("year", "sales_staff_code", STAFF_RECORD_KINDS[name])
+            return records.select(*STAFF_RECORD_COLUMNS[name])
         return self.extracts.lookup(name) if name in LOOKUP_COLUMNS else self.extracts.table(name)
 
 

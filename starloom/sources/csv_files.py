@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from starloom.functions.csv import split_fields
+from starloom.functions.csv import field_value, split_fields
 from starloom.functions.numbers import is_decimal_text, is_integer_text, parse_integer
 from starloom.functions.text import is_missing_marker
 from starloom.operators.joins import balanced_join
@@ -52,7 +52,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Text lines, as a table or a stream, with the file and the part of it that each came from."""
-    last_two_segments = F.regexp_extract("_metadata.file_path", r"[^/]+/[^/]+\z", 0)
+    last_two_segments = F.substring_index("_metadata.file_path", "/", -2)
     return reader.text(path).select(
         F.url_decode(F.replace(last_two_segments, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_path").alias("file_path"),
@@ -82,9 +82,11 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     The reason is the first that applies of field_count, not_integer, out_of_range and missing_key.
     """
     ours = _data_lines(lines.where(F.col("file_name").startswith(f"{layout.folder}/")))
-    texts = {name: F.get("fields", place) for place, name in enumerate(layout.fields)}
-    typed = _with_fields(ours).withColumns(
-        {name: parse_integer(texts[name], data_type) for name, data_type in layout.fields.items()}
+    texts = {name: F.col(f"{name}_text") for name in layout.fields}
+    typed = (
+        _with_fields(ours)
+        .withColumns({f"{name}_text": field_value(F.get("fields", place)) for place, name in enumerate(texts)})
+        .withColumns({name: parse_integer(texts[name], data_type) for name, data_type in layout.fields.items()})
     )
     unread = {name: F.col(name).isNull() & ~is_missing_marker(text) for name, text in texts.items()}
     reason = (
@@ -93,7 +95,9 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
         .when(_any(unread.values()), "out_of_range")
         .when(_any(F.col(name).isNull() for name in layout.required), "missing_key")
     )
-    return typed.select(*LINE_COLUMNS, *layout.fields, reason.alias(REJECT_REASON))
+    # Filters aren't pushed below a generator. Without one, each would parse the line again for itself.
+    parsed = F.inline(F.array(F.struct(*layout.fields, reason.alias(REJECT_REASON))))
+    return typed.select(*LINE_COLUMNS, parsed)
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:
@@ -109,19 +113,23 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """For each header field of each file, the narrowest of bigint, double and string that fits all values.
 
-    Only lines with as many fields as the header count. They are tallied per file, field count and position
-    first, so just those tallies meet the headers.
+    Only lines with as many fields as the header count. A number of up to 18 digits has the same type as 0,
+    so such numbers are blanked first, which leaves a file with a handful of different lines to take apart.
     """
+    blanked = F.regexp_replace("line_text", "(?<![0-9])[0-9]{1,18}+(?![0-9])", "0").alias("line_text")
+    shapes = _data_lines(lines).groupBy("file_name", blanked).count()
     place = ["file_name", "field_count", "position"]
     value = F.col("value")
     present = ~is_missing_marker(value)
-    kind = F.when(parse_integer(value).isNotNull(), "bigint").when(is_decimal_text(value), "double")
-    kinds = _cells(_data_lines(lines)).withColumn("kind", F.when(present, kind.otherwise("string")))
-    tallies = kinds.groupBy(*place).agg(
-        F.count("kind").alias("present_values"),
-        F.count_if(F.col("kind").isNull()).alias("missing_values"),
-        F.bool_and(F.col("kind") == "bigint").alias("all_integers"),
-        F.bool_or(F.col("kind") == "string").alias("any_words"),
+    tallies = (
+        _cells(shapes)
+        .groupBy(*place)
+        .agg(
+            F.sum(F.when(present, F.col("count"))).alias("present_values"),
+            F.sum(F.when(~present, F.col("count"))).alias("missing_values"),
+            F.bool_and(F.when(present, parse_integer(value).isNotNull())).alias("all_integers"),
+            F.bool_or(present & ~is_decimal_text(value)).alias("any_words"),
+        )
     )
     inferred = F.when(F.col("all_integers"), "bigint").when(F.col("any_words"), "string").otherwise("double")
     headers = _cells(lines.where(F.col("line_no") == 1))
@@ -139,14 +147,13 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    # As a generated column the split runs once per line. A plain column would be inlined into every
-    # filter condition that uses a field.
-    return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
+    return lines.withColumn("fields", split_fields(F.col("line_text")))
 
 
 def _cells(lines: DataFrame) -> DataFrame:
-    cell = F.posexplode("fields").alias("position", "value")
-    return _with_fields(lines).select("file_name", F.size("fields").alias("field_count"), cell)
+    field = F.posexplode_outer("fields").alias("position", "value")
+    cells = _with_fields(lines).select(*lines.columns, F.size("fields").alias("field_count"), field)
+    return cells.withColumn("value", field_value(F.col("value")))
 
 
 def _any(conditions: Iterable[Column]) -> Column:

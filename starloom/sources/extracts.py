@@ -95,6 +95,12 @@ LOOKUP_COLUMNS = {
     ),
 }
 
+# The two kinds of row that share ``staff_records``, each with its own columns.
+STAFF_RECORD_COLUMNS = {
+    "training": ("year", "sales_staff_code", "course_code"),
+    "satisfaction": ("year", "sales_staff_code", "satisfaction_type_code"),
+}
+
 
 def key_of(table: str) -> str:
     """The business key of an extract table, which is its first column."""

@@ -48,9 +48,10 @@ class Conformed:
         return [*(self.stored_value(name).alias(name) for name in self.payload), *self.spec.carried]
 
     def key_order(self) -> list[Column]:
-        """The order in which the rows get their surrogate keys."""
+        """The order in which the rows get their surrogate keys. Only copies tie, so a rerun gives the same."""
         if self.spec.versioned_by:
-            return [self.stored_value(self.payload[0]), F.col(self.spec.versioned_by)]
+            content = F.xxhash64(*map(quoted, self.payload))
+            return [self.stored_value(self.payload[0]), F.col(self.spec.versioned_by), content]
         return [self.stored_value(name) for name in self.payload]
 
     def accepted(self) -> DataFrame:

@@ -19,7 +19,7 @@ from starloom.sources.extracts import EXTRACTED_AT, SCHEMAS
 
 
 def local_session() -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "3g"}
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -69,10 +69,10 @@ def write_rows(file: Path, table: str, rows: Sequence[Mapping]) -> None:
     pq.write_table(pa.Table.from_pylist([{EXTRACTED_AT: datetime(2023, 1, 1), **row} for row in rows], schema), file)
 
 
-def assert_same_result(result: DataFrame, sql: str, folder: str) -> None:
+def assert_same_result(result: pa.Table, sql: str, folder: str) -> None:
     """Require the same column names, types and rows. Only doubles may differ, in their last digits."""
     with database_over(folder) as database:
-        database.register("actual", result.toArrow())
+        database.register("actual", result)
         database.execute(f"CREATE TABLE expected AS {sql}")
         layout, expected_layout = (
             [column[:2] for column in database.execute(f"DESCRIBE {name}").fetchall()]
