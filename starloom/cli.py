@@ -82,6 +82,12 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     writer.trigger(**trigger).start().awaitTermination()
 
 
+def _unused(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of replaced or unfinished writes, for a retention job to remove."""
+    for folder in Warehouse(spark, options.warehouse).snapshot().unused_folders():
+        print(folder)
+
+
 def _report(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)
@@ -132,4 +138,6 @@ def _parser() -> ArgumentParser:
 
     stream = add(_stream, "landing", "warehouse", job_names=list(STREAMING_JOBS))
     stream.add_argument("--every", help="interval such as '1 minute'; default: catch up once and stop")
+
+    add(_unused, "warehouse")
     return parser

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import balanced_join
+from starloom.scratch import materialize
 
 
 def join_as_of_day(rows: DataFrame, versions: DataFrame, key: str, day: str, known_at: str) -> DataFrame:
@@ -20,7 +21,8 @@ def join_as_of_day(rows: DataFrame, versions: DataFrame, key: str, day: str, kno
     intervals = _daily_intervals(versions, key, known_at)
     final_month = F.trunc(F.coalesce(F.date_sub("_until", 1), "_from"), "month")
     months = F.sequence(F.trunc("_from", "month"), final_month, F.expr("INTERVAL 1 MONTH"))
-    calendar = (
+    # Stored, so that Spark decides on a broadcast by the calendar's size and not by that of the versions.
+    calendar = materialize(
         intervals.withColumn("_month", F.explode(months))
         .groupBy(key, "_month")
         .agg(F.collect_list(F.struct("_from", "_version")).alias("_valid"))

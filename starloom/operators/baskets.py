@@ -83,8 +83,8 @@ def _pairs_in_tiles(contents: DataFrame, block_size: int) -> DataFrame:
     own, other = F.pmod(F.xxhash64("item"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
     placed = contents.select("basket", "item", own.alias("own"), other.alias("other"))
     tile = ["basket", "block_a", "block_b"]
-    # A fixed number of tasks, since Spark would size them by their small input and not by their output.
+    # Spark would choose the tasks and the kind of join by the small input, and not by what it grows into.
     tasks = int(contents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lesser = placed.toDF("basket", "item_a", "block_a", "block_b").repartition(tasks, *tile)
     greater = placed.toDF("basket", "item_b", "block_b", "block_a").repartition(tasks, *tile)
-    return lesser.join(greater, tile).where(F.col("item_a") < F.col("item_b")).select(*_PAIR)
+    return lesser.join(greater.hint("merge"), tile).where(F.col("item_a") < F.col("item_b")).select(*_PAIR)

@@ -61,7 +61,8 @@ def rename_columns(rows: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
 
 def keep_columns(rows: DataFrame, allowed: Collection[str]) -> DataFrame:
     """Keep only the allowed columns, in the order they have."""
-    return rows.selectExpr(*(quoted(name) for name in rows.columns if name in allowed))
+    kept = [name for name in rows.columns if name in allowed]
+    return rows if kept == rows.columns else rows.selectExpr(*map(quoted, kept))
 
 
 def exclude_columns(rows: DataFrame, names: Collection[str], *, strict: bool = False) -> DataFrame:

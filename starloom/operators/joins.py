@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import total
-from starloom.operators.columns import keep_columns, rename_columns, require_columns, require_distinct_names
+from starloom.operators.columns import keep_columns, quoted, rename_columns, require_columns, require_distinct_names
 from starloom.operators.stacking import stack_aggregates
 
 
@@ -41,21 +41,21 @@ def balanced_join(
     require_columns(left, keys, "the left side")
     require_columns(right, keys, "the right side")
     twins = {key: f"_right_{key}" for key in keys}
-    operands = [(_fresh_key(key), _fresh_key(twin)) for key, twin in twins.items()]
-    condition = [ours.eqNullSafe(theirs) if nulls_match else ours == theirs for ours, theirs in operands]
-    joined = left.join(rename_columns(right, twins), condition, how).drop(*twins.values())
+    equals = "<=>" if nulls_match else "="
+    condition = " AND ".join(f"{_fresh_key(key)} {equals} {_fresh_key(twin)}" for key, twin in twins.items())
+    joined = left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
     require_distinct_names(joined.columns)
     return joined
 
 
-def _fresh_key(name: str) -> Column:
+def _fresh_key(name: str) -> str:
     """The key's value as an expression that no earlier or later step is partitioned by.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and no later step relies on
     the join's partitioning. A side that was just grouped by the key, as a dimension reduced to its newest
     versions is, would skip that shuffle and leave the hot key to a single task.
     """
-    return F.greatest(name, name)
+    return f"greatest({quoted(name)}, {quoted(name)})"
 
 
 def join_with_suffixes(

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from starloom.operators.columns import require_columns
+from starloom.operators.columns import quoted, require_columns
 from starloom.operators.missing import clear_nans
 from starloom.operators.stacking import stack_aggregates
 
@@ -25,65 +23,49 @@ def reconcile(
     Values compare exactly, NaN counts as missing and repeated rows count once. A key with differing rows
     on one side fails the job, since there is no telling which of them to compare.
     """
-    for side, rows in zip(sides, (left, right)):
+
+    def as_part(rows: DataFrame, side: str) -> DataFrame:
         require_columns(rows, [key], f"the {side} side")
+        values = ", ".join(quoted(name) for name in rows.columns if name != key)
+        return clear_nans(rows).selectExpr(quoted(key), f"struct({values}) AS {quoted(side)}")
+
     _require_comparable(left, right)
-    first, second = (
-        clear_nans(rows).select(key, F.struct(*(name for name in rows.columns if name != key)).alias(side))
-        for side, rows in zip(sides, (left, right))
-    )
-    return Reconciliation.of_parts(first.unionByName(second, allowMissingColumns=True))
+    parts = as_part(left, sides[0]).unionByName(as_part(right, sides[1]), allowMissingColumns=True)
+    return Reconciliation(parts)
 
 
 def _require_comparable(left: DataFrame, right: DataFrame) -> None:
     """Refuse shared columns that Spark would compare by coercing one, so that 1 never equals '1'."""
     for name in (name for name in left.columns if name in right.columns):
-        kinds = left.schema[name].dataType, right.schema[name].dataType
-        if kinds[0] != kinds[1] and not all(isinstance(kind, NumericType) for kind in kinds):
-            raise TypeError(f"{name} is {' on one side and '.join(kind.simpleString() for kind in kinds)}")
+        ours, theirs = left.schema[name].dataType, right.schema[name].dataType
+        if ours != theirs and not (isinstance(ours, NumericType) and isinstance(theirs, NumericType)):
+            raise TypeError(f"{name} is {ours.simpleString()} on one side and {theirs.simpleString()} on the other")
 
 
-@dataclass(frozen=True)
 class Reconciliation:
-    """Both copies of every key. ``pairs`` has the key and one struct per side, null if that side lacks it."""
-
-    pairs: DataFrame
-
-    @classmethod
-    def of_parts(cls, parts: DataFrame) -> Reconciliation:
-        """Fold rows laid out like ``pairs``, any number per key, into one per key.
-
-        This is a single aggregation, so repeats collapse before the shuffle.
-        """
-        key, *sides = parts.columns
+    """Both copies of every key, side by side.
 
-        def only_copy(side: str) -> Column:
-            complaint = F.format_string(f"the {side} side has differing rows for {key} %s", key)
-            return F.when(F.min(side).eqNullSafe(F.max(side)), F.max(side)).otherwise(F.raise_error(complaint))
+    ``parts`` has the key and one struct per side, which is null where a row says nothing about that side.
+    A single aggregation folds them into one row per key, so repeats collapse before the shuffle.
 
-        return cls(parts.groupBy(key).agg(*(only_copy(side).alias(side) for side in sides)))
-
-    @property
-    def key(self) -> str:
-        """The name of the key column."""
-        return self.pairs.columns[0]
-
-    @property
-    def sides(self) -> list[str]:
-        """The names of the two systems."""
-        return self.pairs.columns[1:]
-
-    @property
-    def shared_columns(self) -> list[str]:
-        """The columns besides the key that both sides have."""
-        left, right = map(self._columns_of, self.sides)
-        return [name for name in left if name in right]
+    Attributes:
+        key: The name of the key column.
+        sides: The names of the two systems.
+        columns: The left side's other columns, then those of the right side alone by name.
+        shared_columns: Those of ``columns`` that both sides have.
+    """
 
-    @property
-    def columns(self) -> list[str]:
-        """The left side's columns, then those of the right side alone by name."""
-        left, right = map(self._columns_of, self.sides)
-        return left + sorted(set(right) - set(left))
+    def __init__(self, parts: DataFrame) -> None:
+        self.key, *self.sides = parts.columns
+        held = {side: parts.schema[side].dataType.fieldNames() for side in self.sides}
+        left, right = held.values()
+        self.columns = left + sorted(set(right) - set(left))
+        self.shared_columns = [name for name in left if name in right]
+        self._values = {
+            name: [f"{quoted(side)}.{quoted(name)}" for side in self.sides if name in held[side]]
+            for name in self.columns
+        }
+        self._pairs = parts.groupBy(self.key).agg(*map(self._only_copy, self.sides))
 
     def merged(self, *, strict: bool = False) -> DataFrame:
         """One row per key without a conflict, its gaps filled from the other side.
@@ -92,8 +74,8 @@ class Reconciliation:
         """
         if strict:
             self.require_agreement()
-        filled = (self._either(name).alias(name) for name in self.columns)
-        return self.pairs.where(self._conflict_count() == 0).select(self.key, *filled)
+        filled = (f"{self._either(name)} AS {quoted(name)}" for name in self.columns)
+        return self._pairs.where(f"{self._conflict_count()} = 0").selectExpr(quoted(self.key), *filled)
 
     def flagged(self) -> DataFrame:
         """One row per key, with its ``status``, its ``conflict_count``, the merged columns and both copies.
@@ -101,27 +83,31 @@ class Reconciliation:
         A column in conflict is null.
         """
         left, right = self.sides
-        conflict_count = self._conflict_count()
+        conflict_count = F.expr(self._conflict_count())
         status = (
-            F.when(F.col(right).isNull(), f"{left}_only")
-            .when(F.col(left).isNull(), f"{right}_only")
+            F.when(F.isnull(right), f"{left}_only")
+            .when(F.isnull(left), f"{right}_only")
             .when(conflict_count > 0, "conflict")
             .otherwise("merged")
         )
-        values = (F.when(~self._disagree(name), self._either(name)).alias(name) for name in self.columns)
         verdict = status.alias("status"), conflict_count.alias("conflict_count")
-        return self.pairs.select(self.key, *verdict, *values, *self.sides)
+        values = (f"if({self._disagree(name)}, NULL, {self._either(name)}) AS {quoted(name)}" for name in self.columns)
+        return self._pairs.select(self.key, *verdict, *map(F.expr, values), *self.sides)
 
     def conflicts(self) -> DataFrame:
         """One row per key and ``column_name`` in conflict, with each side's value as text."""
-        names = ["column_name", *(f"{side}_value" for side in self.sides)]
-        cells = [
-            F.when(self._disagree(name), F.array(F.lit(name), *(v.cast("string") for v in self._values(name))))
-            for name in self.shared_columns
-        ]
-        listed = F.explode(F.array(*cells).cast("array<array<string>>")).alias("cell")
-        found = self.pairs.where(self._conflict_count() > 0).select(self.key, listed).dropna(subset="cell")
-        return found.select(self.key, *(F.col("cell")[place].alias(name) for place, name in enumerate(names)))
+        texts = ", ".join(f"CAST(array({', '.join(self._values[name])}) AS array<string>)" for name in self.columns)
+        disagreements = ", ".join(map(self._disagree, self.columns))
+        return (
+            self._pairs.where(f"{self._conflict_count()} > 0")
+            .selectExpr("*", f"posexplode(array({texts})) AS (_place, _texts)")
+            .where(f"array({disagreements})[_place]")
+            .select(
+                self.key,
+                F.get(F.lit(self.columns), "_place").alias("column_name"),
+                *(F.get("_texts", place).alias(f"{side}_value") for place, side in enumerate(self.sides)),
+            )
+        )
 
     def require_agreement(self) -> None:
         """Raise ``ConflictError``, naming the first column in conflict, unless the sides agree everywhere."""
@@ -135,30 +121,28 @@ class Reconciliation:
         """Per shared column, the number of keys on which the sides agree, conflict or fill each other's gap."""
         tallies = []
         for name in self.shared_columns:
-            left, right = self._values(name)
+            left, right = self._values[name]
             cases = {
-                "agree": left == right,
-                "conflict": left != right,
-                f"{self.sides[0]}_only": left.isNotNull() & right.isNull(),
-                f"{self.sides[1]}_only": left.isNull() & right.isNotNull(),
-                "neither": left.isNull() & right.isNull(),
+                "agree": f"{left} = {right}",
+                "conflict": f"{left} <> {right}",
+                f"{self.sides[0]}_only": f"{left} IS NOT NULL AND {right} IS NULL",
+                f"{self.sides[1]}_only": f"{left} IS NULL AND {right} IS NOT NULL",
+                "neither": f"{left} IS NULL AND {right} IS NULL",
             }
-            counts = (F.count_if(case).alias(label) for label, case in cases.items())
+            counts = (F.expr(f"count_if({case}) AS {quoted(label)}") for label, case in cases.items())
             tallies.append([F.lit(name).alias("column_name"), *counts])
-        return stack_aggregates(self.pairs, tallies)
-
-    def _columns_of(self, side: str) -> list[str]:
-        return self.pairs.schema[side].dataType.fieldNames()
+        return stack_aggregates(self._pairs, tallies)
 
-    def _values(self, name: str) -> list[Column]:
-        return [F.col(side)[name] for side in self.sides if name in self._columns_of(side)]
+    def _only_copy(self, side: str) -> Column:
+        least, greatest = F.min(side), F.max(side)
+        complaint = F.format_string(f"the {side} side has differing rows for {self.key} %s", self.key)
+        return F.when(least.eqNullSafe(greatest), greatest).otherwise(F.raise_error(complaint)).alias(side)
 
-    def _either(self, name: str) -> Column:
-        return F.coalesce(*self._values(name))
+    def _either(self, name: str) -> str:
+        return f"coalesce({', '.join(self._values[name])})"
 
-    def _disagree(self, name: str) -> Column:
-        values = self._values(name)
-        return (values[0] != values[-1]).eqNullSafe(True)
+    def _disagree(self, name: str) -> str:
+        return f"({' <> '.join(self._values[name])}) IS TRUE" if name in self.shared_columns else "false"
 
-    def _conflict_count(self) -> Column:
-        return sum((self._disagree(name).cast("int") for name in self.shared_columns), F.lit(0))
+    def _conflict_count(self) -> str:
+        return " + ".join(f"int({self._disagree(name)})" for name in self.columns)

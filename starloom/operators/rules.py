@@ -29,6 +29,13 @@ def with_reject_reason(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rows.withColumn(REJECT_REASON, reason)
 
 
+def listed_violations(rows: DataFrame) -> DataFrame:
+    """Take ``reject_reason`` apart into rows of ``column_name``, null if it names none, and ``violation``."""
+    findings = rows.select(F.explode(F.split(REJECT_REASON, "; ")).alias("finding"))
+    parts = F.reverse(F.split("finding", ": "))
+    return findings.select(F.get(parts, 1).alias("column_name"), F.get(parts, 0).alias("violation"))
+
+
 def violations(rows: DataFrame, rules: Sequence[Rule], *identifiers: Column | str) -> DataFrame:
     """One row per input row and broken rule: the identifiers, ``column_name`` and ``violation``."""
     findings = [F.when(rule.broken, F.array(F.lit(rule.column), F.lit(rule.violation))) for rule in rules]

@@ -27,8 +27,9 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_edits: int) -> Dat
     """
     left = left.select(F.col("id").alias("left_id"), "block", F.col("text").alias("left_text")).dropna()
     right = right.select(F.col("id").alias("right_id"), "block", F.col("text").alias("right_text")).dropna()
+    # Spark doesn't foresee how signatures multiply the rows, and might otherwise broadcast too many.
     candidates = balanced_join(
-        _signatures(right, "right_text", max_edits, max_shift=max_edits),
+        _signatures(right, "right_text", max_edits, max_shift=max_edits).hint("merge"),
         _signatures(left, "left_text", max_edits, max_shift=0),
         ["signature", "block"],
     )

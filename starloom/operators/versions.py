@@ -24,8 +24,7 @@ def latest_version(rows: DataFrame, key: str, order: str, *measures: Column) ->
 
     As an aggregation this reduces a hot key before the shuffle, and reads only the columns used later.
     """
-    others = [name for name in rows.columns if name != key]
-    latest = [(F.max(name) if name == order else F.max_by(name, order)).alias(name) for name in others]
+    latest = (F.max_by(name, order).alias(name) for name in rows.columns if name != key)
     return rows.groupBy(key).agg(*latest, *measures)
 
 

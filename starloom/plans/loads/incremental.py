@@ -78,7 +78,7 @@ def relink_late_products(
     warehouse = Warehouse(spark, target)
     with warehouse.draft() as first:
         Loader(SalesSources(Extracts(spark, folder, before=cutoff)), cutoff).create(first, [PRODUCT])
-        Loader(SalesSources(Extracts(spark, folder)), DEFAULT_LOAD_TIME).create(first, [ORDER_DETAILS])
+        Loader(SalesSources(Extracts(spark, folder)), DEFAULT_LOAD_TIME).append(first, [ORDER_DETAILS])
     with warehouse.draft() as repaired:
         Loader(SalesSources(Extracts(spark, folder, since=cutoff)), DEFAULT_LOAD_TIME).append(repaired, [PRODUCT])
         repair_links(repaired, ORDER_DETAILS)

@@ -72,8 +72,8 @@ def _comparison_keys(contacts: DataFrame, extracts: Extracts) -> DataFrame:
     # A site without a known street stands for its own address.
     street = F.concat(folded("address1"), F.lit(", "), F.coalesce(folded("city"), F.lit("")))
     sites = reconcile_sites(extracts.table("retailer_site")).flagged()
-    located = balanced_join(contacts, sites.select("retailer_site_code", street.alias("street")), "retailer_site_code", "left")
-    keys = located.select(
+    streets = sites.select("retailer_site_code", street.alias("street"))
+    keys = balanced_join(contacts, streets, "retailer_site_code", "left").select(
         _CODE,
         folded("first_name").alias("first_name"),
         folded("last_name").alias("last_name"),

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.numbers import total
 from starloom.operators.joins import balanced_join, flatten_losses
 from starloom.operators.missing import clear_nans
-from starloom.operators.rules import REJECT_REASON, violations
-from starloom.operators.stacking import stack_aggregates, stack_labelled
-from starloom.plans.model import ORDER_DETAILS, PRODUCT, TABLES, SalesSources
+from starloom.operators.rules import REJECT_REASON, listed_violations, violations
+from starloom.operators.stacking import stack, stack_aggregates, stack_labelled
+from starloom.plans.model import FACTS, ORDER_DETAILS, PRODUCT, TABLES, SalesSources
 from starloom.plans.sales import total_money
 from starloom.sources.extracts import EXTRACTED_AT, SCHEMAS, Extracts, key_of
 from starloom.warehouse.conform import conform, lookup_steps
 from starloom.warehouse.dictionary import ColumnDictionary
-from starloom.warehouse.spec import TableSpec
+from starloom.warehouse.spec import Link, TableSpec
 
 # The warehouse tables whose rows come straight from an extract table of their own.
 _FROM_OWN_EXTRACT = [spec for spec in TABLES.values() if spec.source in SCHEMAS]
@@ -70,6 +72,51 @@ def join_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def rejection_reasons(spark: SparkSession, folder: str, dictionary_file: str | None = None) -> DataFrame:
+    """Count the rows that a load would reject, per warehouse table, column and violation, without loading.
+
+    Unlike a check of the sources this includes what lookups bring in, where a single over-long branch address
+    rejects all of that branch's sellers. A row counts under every rule that it breaks.
+    """
+    sources, dictionary = SalesSources(Extracts(spark, folder)), ColumnDictionary.from_file(dictionary_file)
+    found = stack_labelled(
+        {name: listed_violations(conform(spec, sources, dictionary).rows) for name, spec in TABLES.items()}
+    )
+    return found.groupBy(*found.columns).agg(F.count("*").alias("row_count"))
+
+
+def unresolved_link_causes(spark: SparkSession, folder: str, dictionary_file: str | None = None) -> DataFrame:
+    """Explain the links that a load would leave unresolved, with the keys and fact rows behind each cause.
+
+    A key was ``never_delivered``, ``dropped_by_lookup`` in all its versions, or else ``rejected`` by a rule.
+    Only the first cause can go away by waiting; the others need the master data mended.
+    """
+    sources, dictionary = SalesSources(Extracts(spark, folder)), ColumnDictionary.from_file(dictionary_file)
+
+    @cache
+    def furthest_step(dimension: str) -> DataFrame:
+        """For each delivered key, whether a version passed the lookups (1) and also the rules (2), or none (0)."""
+        spec = TABLES[dimension]
+        delivered = sources(spec.source).selectExpr(f"{key_of(spec.source)} AS key", "0 AS step")
+        checked = conform(spec, sources, dictionary).rows
+        passed = checked.selectExpr(f"{spec.business_key} AS key", f"if({REJECT_REASON} IS NULL, 2, 1) AS step")
+        return delivered.unionByName(passed).groupBy("key").agg(F.max("step").alias("step"))
+
+    def linked_keys(spec: TableSpec, link: Link) -> DataFrame:
+        used = conform(spec, sources, dictionary).accepted().groupBy(F.col(link.column).alias("key")).count()
+        labels = {"table_name": F.lit(spec.name), "link_name": F.lit(link.name)}
+        return used.dropna().join(furthest_step(link.table), "key", "left").withColumns(labels)
+
+    step = F.col("step")
+    cause = F.when(step.isNull(), "never_delivered").when(step == 0, "dropped_by_lookup").when(step == 1, "rejected")
+    return (
+        stack(linked_keys(spec, link) for spec in FACTS for link in spec.links)
+        .where(cause.isNotNull())
+        .groupBy("table_name", "link_name", cause.alias("cause"))
+        .agg(F.count("*").alias("key_count"), F.sum("count").alias("row_count"))
+    )
+
+
 def load_control_totals(spark: SparkSession, folder: str, dictionary_file: str | None = None) -> DataFrame:
     """Account for every delivered order line, its units and its money, by month and by what the load does."""
     sources, dictionary = SalesSources(Extracts(spark, folder)), ColumnDictionary.from_file(dictionary_file)

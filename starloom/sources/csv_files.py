@@ -72,8 +72,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
     sizes = lines.groupBy(*block).agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
     last_line_no = F.sum("size").over(Window.partitionBy("file_path").orderBy("block_start"))
     shifts = sizes.select(*block, (last_line_no - F.col("last_serial")).alias("shift"))
-    numbered = balanced_join(lines, shifts, block).withColumn("line_no", F.col("serial") + F.col("shift"))
-    return numbered.select(*LINE_COLUMNS)
+    shifted = balanced_join(lines, shifts, block, "left")
+    return shifted.withColumn("line_no", F.col("serial") + F.col("shift")).select(*LINE_COLUMNS)
 
 
 def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:

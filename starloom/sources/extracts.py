@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,8 +132,7 @@ class Extracts:
     def lookup(self, name: str) -> DataFrame:
         """One code list, with its own column names."""
         code, *columns = LOOKUP_COLUMNS[name]
-        rows = self.table("lookup_rows").where(F.col("source_table") == name)
-        return rows.selectExpr(f"code AS {code}", *columns)
+        return self._lookup_rows.where(f"source_table = '{name}'").selectExpr(f"code AS {code}", *columns)
 
     def years(self, *tables: str) -> list[int]:
         """The calendar years in which rows of these tables were extracted, oldest first."""
@@ -155,3 +154,7 @@ class Extracts:
             require_columns(self.spark.read.parquet(self.path(name)), self.table(name).columns, name)
 
         run_together(self.spark, (partial(check, name) for name in SCHEMAS))
+
+    @cached_property
+    def _lookup_rows(self) -> DataFrame:
+        return self.table("lookup_rows")

@@ -18,18 +18,14 @@ def landed_extracts(spark: SparkSession, table: str, landing: str, max_bytes_per
     return reader.parquet(landing, recursiveFileLookup=True)
 
 
-def checkpoint_of(warehouse: Warehouse, table: str) -> str:
-    """Where the stream that feeds a table keeps its progress, so that the two stay together."""
-    return f"{warehouse.root}/checkpoints/{table}"
-
-
 def apply_each_batch(
     stream: DataFrame, warehouse: Warehouse, table: str, apply: Callable[[Draft, DataFrame], None]
 ) -> DataStreamWriter:
     """A writer that lets ``apply`` change ``table``, and any others, once per micro-batch.
 
     The batch's number is committed together with its changes. If Spark delivers the batch again because it
-    stopped before noting that, it is recognised and skipped.
+    stopped before noting that, it is recognised and skipped. The checkpoint lies in the warehouse, so
+    that the two stay together.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:
@@ -39,4 +35,5 @@ def apply_each_batch(
                 apply(draft, batch)
                 draft.note(table, last_batch=identity)
 
-    return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint_of(warehouse, table))
+    checkpoint = f"{warehouse.root}/checkpoints/{table}"
+    return stream.writeStream.foreachBatch(apply_once).option("checkpointLocation", checkpoint)

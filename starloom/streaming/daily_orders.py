@@ -34,7 +34,8 @@ def count_daily_orders(orders: DataFrame, warehouse: Warehouse) -> DataStreamWri
     def apply(draft: Draft, batch: DataFrame) -> None:
         day = iso_date(F.col("order_date")).alias("order_day")
         first_seen = F.col(EXTRACTED_AT).cast("date").alias("first_seen")
-        arrived = materialize(_standing(batch.select("order_number", day, "order_method_code", EXTRACTED_AT, first_seen)))
+        versions = batch.select("order_number", day, "order_method_code", EXTRACTED_AT, first_seen)
+        arrived = materialize(_standing(versions))
         if DAILY_ORDERS in draft:
             before = materialize(draft.read(COUNTED_ORDERS).join(arrived, "order_number", "semi"))
             parts = [draft.read(DAILY_ORDERS), _counts(before, -1), _counts(_standing(before, arrived), 1)]

@@ -37,7 +37,7 @@ def keep_reconciled_sites(sites: DataFrame, warehouse: Warehouse) -> DataStreamW
     key = "retailer_site_code"
 
     def both_copies(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return Reconciliation.of_parts(stored.unionByName(arrived).select(key, *SYSTEMS)).flagged()
+        return Reconciliation(stored.unionByName(arrived).select(key, *SYSTEMS)).flagged()
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         draft.merge(RECONCILED_SITES, reconcile_sites(batch).flagged(), [key], both_copies)

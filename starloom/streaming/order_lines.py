@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starloom.functions.numbers import total
 from starloom.operators.joins import balanced_join
 from starloom.plans.model import ORDER_DETAILS
 from starloom.sources.extracts import EXTRACTED_AT
-from starloom.streaming.batches import apply_each_batch, checkpoint_of
+from starloom.streaming.batches import apply_each_batch
 from starloom.warehouse.loader import Loader
 from starloom.warehouse.store import Draft, Warehouse, rejects_of
 
@@ -39,32 +40,39 @@ def _first_deliveries(draft: Draft, batch: DataFrame) -> DataFrame:
     if LIVE_LINES.name not in draft:
         return batch.distinct()
     code = "order_detail_code"
-    delivery = [code, EXTRACTED_AT]
     loaded, rejected = (
         draft.read(name).select(F.col(LIVE_LINES.business_key).alias(code), EXTRACTED_AT)
         for name in (LIVE_LINES.name, rejects_of(LIVE_LINES.name))
     )
     seen = loaded.unionByName(rejected).where(F.col(code).between(*batch.agg(F.min(code), F.max(code)).first()))
-    return batch.dropDuplicates(delivery).join(seen, delivery, "anti").select(*batch.columns)
+    return balanced_join(batch, seen, [code, EXTRACTED_AT], "anti").distinct()
 
 
 def monitor_deliveries(lines: DataFrame, products: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Count the delivered rows and their defects per week of extraction, from Monday to Sunday."""
+    """Count the delivered rows and their defects per week of extraction, from Monday to Sunday.
+
+    Each batch is counted by product before the products are looked up, and then added to the stored weeks. A
+    streaming aggregation would have to join first, with adaptive execution off, and so give a best seller's
+    rows to one task.
+    """
     known = products.select("product_number", F.lit(True).alias("is_known")).distinct()
-    has_product = F.col("product_number").isNotNull()
-    weeks = (
-        balanced_join(lines, known, "product_number", "left")
-        .groupBy(F.trunc(EXTRACTED_AT, "week").alias("week_start"))
-        .agg(
+    has_product, rows = F.col("product_number").isNotNull(), F.col("row_count")
+
+    def apply(draft: Draft, batch: DataFrame) -> None:
+        per_product = batch.groupBy(F.trunc(EXTRACTED_AT, "week").alias("week_start"), "product_number").agg(
             F.count("*").alias("row_count"),
-            F.count_if(~has_product).alias("no_product"),
-            F.count_if(has_product & F.col("is_known").isNull()).alias("unknown_product"),
             F.count_if(F.col("quantity").isNull() | (F.col("quantity") <= 0)).alias("bad_quantity"),
         )
-    )
-
-    def publish(totals: DataFrame, number: int) -> None:
-        warehouse.publish(WEEKLY_DELIVERIES, totals)
+        counts = per_product.join(known, "product_number", "left").select(
+            "week_start",
+            "row_count",
+            F.when(~has_product, rows).alias("no_product"),
+            F.when(has_product & F.col("is_known").isNull(), rows).alias("unknown_product"),
+            "bad_quantity",
+        )
+        if WEEKLY_DELIVERIES in draft:
+            counts = counts.unionByName(draft.read(WEEKLY_DELIVERIES))
+        sums = (total(name).alias(name) for name in counts.drop("week_start").columns)
+        draft.replace(WEEKLY_DELIVERIES, counts.groupBy("week_start").agg(*sums))
 
-    writer = weeks.writeStream.outputMode("complete").foreachBatch(publish)
-    return writer.option("checkpointLocation", checkpoint_of(warehouse, WEEKLY_DELIVERIES))
+    return apply_each_batch(lines, warehouse, WEEKLY_DELIVERIES, apply)

@@ -48,7 +48,8 @@ def match_returns_to_lines(returns: DataFrame, lines: DataFrame, warehouse: Ware
             seen = batch.where(F.lit(False))
         fresh = materialize(batch.subtract(seen))
         refunds = _refunds(fresh, seen.unionByName(fresh)).unionByName(_refunds(seen, fresh))
-        run_together(draft.spark, [partial(draft.append, SEEN_DELIVERIES, fresh), partial(draft.append, REFUNDS, refunds)])
+        outputs = {SEEN_DELIVERIES: fresh, REFUNDS: refunds}
+        run_together(draft.spark, (partial(draft.append, name, rows) for name, rows in outputs.items()))
 
     return apply_each_batch(deliveries, warehouse, REFUNDS, apply)
 

@@ -50,7 +50,7 @@ class Conformed:
     def key_order(self) -> list[Column]:
         """The order in which the rows get their surrogate keys. Only copies tie, so a rerun gives the same."""
         if self.spec.versioned_by:
-            content = F.xxhash64(*map(quoted, self.payload))
+            content = F.expr(f"xxhash64({', '.join(map(quoted, self.payload))})")
             return [self.stored_value(self.payload[0]), F.col(self.spec.versioned_by), content]
         return [self.stored_value(name) for name in self.payload]
 
@@ -64,8 +64,7 @@ def conform(spec: TableSpec, sources: Sources, dictionary: ColumnDictionary) ->
     wanted = {*dictionary.names, *(lookup.on for lookup in spec.lookups)}
     steps = [step._replace(table=keep_columns(step.table, wanted)) for step in lookup_steps(spec, sources)]
     rows = clear_nans(rename_columns(flatten(source_rows(sources, spec.source), steps), dictionary.names))
-    if spec.excluded:
-        rows = exclude_columns(rows, spec.excluded)
+    rows = exclude_columns(rows, spec.excluded)
 
     keys = [spec.business_key] if spec.business_key else []
     mapped = require_width(keep_columns(rows, set(dictionary.names.values())), spec.width, spec.name)

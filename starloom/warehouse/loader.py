@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import wall_clock
-from starloom.operators.links import newest_keys, open_link, resolvable_rows, resolve_link
+from starloom.operators.links import UNRESOLVED, newest_keys, open_link, resolvable_rows, resolve_link
 from starloom.operators.numbering import number_rows_except
 from starloom.operators.reconcile import Reconciliation
 from starloom.operators.rules import REJECT_REASON
@@ -66,7 +66,10 @@ class Loader:
         self.refresh(draft, specs)
 
     def refresh(self, draft: Draft, specs: Sequence[TableSpec]) -> None:
-        """Replace these tables, and no others, by a full load. Surrogate keys restart at 1."""
+        """Replace these tables, and no others, by a full load.
+
+        Surrogate keys restart at 1, so a dimension should be refreshed together with the facts linked to it.
+        """
         self._load(draft, specs, keep_stored=False)
 
     def append(self, draft: Draft, specs: Sequence[TableSpec], batch: str | None = None) -> None:
@@ -108,40 +111,22 @@ class Loader:
     def _load(self, draft: Draft, specs: Sequence[TableSpec], keep_stored: bool) -> None:
         """Key all tables first, so that each is written once, already linked, whatever it depends on."""
         together = partial(run_together, draft.spark)
-        continued = {spec.name for spec in specs if keep_stored and spec.name in draft}
         reconciled = self._reconciled_sources(specs)
         conformed = together(partial(conform, spec, self._sources, self._dictionary) for spec in specs)
         if self._strict:
             together(source.require_agreement for source in reconciled.values())
 
-        def assign_keys(table: Conformed) -> _KeyedTable:
-            return self._assign_keys(table, _last_key(draft, table.spec) if table.spec.name in continued else 0)
-
+        last_keys = [_last_key(draft, spec) if keep_stored else 0 for spec in specs]
         with scratch_scope(draft.spark):
-            tables = together(partial(assign_keys, table) for table in conformed)
+            tables = together(partial(self._assign_keys, *inputs) for inputs in zip(conformed, last_keys))
             if self._strict:
                 _require_no_rejects(tables)
-            new_rows = {table.spec.name: table.rows for table in tables}
-
-            def all_versions(name: str) -> DataFrame:
-                if name not in new_rows:
-                    return draft.read(name)
-                return draft.read(name).unionByName(new_rows[name]) if name in continued else new_rows[name]
-
-            store = draft.append if keep_stored else draft.replace
-            writes = []
-            for table in tables:
-                linked = _resolve_links(table.rows, _link_targets(table.spec, all_versions))
-                writes.append(partial(store, table.spec.name, linked))
-                rejects = rejects_of(table.spec.name)
-                if table.rejected_count:
-                    writes.append(partial(store, rejects, table.rejected))
-                elif table.spec.name not in continued:
-                    draft.clear(rejects, table.rejected.schema)
+            versions_of = _versions_after_load(draft, tables, keep_stored)
+            store = _append_table if keep_stored else _replace_table
+            writes = [partial(store, draft, table, _link_targets(table.spec, versions_of)) for table in tables]
             writes += [partial(_store_conflicts, draft, name, source) for name, source in reconciled.items()]
+            writes += [partial(_store_rejects, draft, table, keep_stored) for table in tables]
             together(writes)
-        for table in tables:
-            draft.note(table.spec.name, last_key=table.last_key)
 
     def _reconciled_sources(self, specs: Sequence[TableSpec]) -> dict[str, Reconciliation]:
         names = sorted({part.source for spec in specs for part in (spec, *spec.lookups)})
@@ -175,7 +160,19 @@ def repair_links(draft: Draft, spec: TableSpec) -> None:
         return stack(resolvable_rows(rows, link.column, link.name, keys) for link, keys in targets.items())
 
     if targets:
-        draft.rewrite(spec.name, repairable, lambda rows: _resolve_links(rows, targets))
+        draft.rewrite(spec.name, repairable, partial(_resolve_links, targets=targets), _is_waiting(targets))
+
+
+def _versions_after_load(draft: Draft, tables: Sequence[_KeyedTable], keep_stored: bool) -> Callable[[str], DataFrame]:
+    """Look up the rows that a table will have once the load is stored."""
+    loaded = {table.spec.name: table.rows for table in tables}
+
+    def versions_of(name: str) -> DataFrame:
+        if name not in loaded:
+            return draft.read(name)
+        return draft.read(name).unionByName(loaded[name]) if keep_stored and name in draft else loaded[name]
+
+    return versions_of
 
 
 def _link_targets(spec: TableSpec, versions_of: Callable[[str], DataFrame]) -> dict[Link, DataFrame]:
@@ -194,14 +191,37 @@ def _resolve_links(rows: DataFrame, targets: Mapping[Link, DataFrame]) -> DataFr
     return rows
 
 
+def _is_waiting(links: Collection[Link]) -> Column | None:
+    """Whether any of a row's links is unresolved, so that a repair may come to change it."""
+    return F.lit(UNRESOLVED).isin(*(F.col(link.name) for link in links)) if links else None
+
+
 def _last_key(draft: Draft, spec: TableSpec) -> int:
     """The greatest stored key. Each load commits it with its rows, which spares the next a scan."""
-    recorded = draft.notes(spec.name).get("last_key")
+    recorded = draft.notes(spec.name).get("last_key") if spec.name in draft else 0
     if recorded is not None:
         return recorded
     return draft.read(spec.name).agg(F.max(spec.surrogate_key)).first()[0] or 0
 
 
+def _replace_table(draft: Draft, table: _KeyedTable, targets: Mapping[Link, DataFrame]) -> None:
+    draft.replace(table.spec.name, _resolve_links(table.rows, targets))
+    draft.note(table.spec.name, last_key=table.last_key)
+
+
+def _append_table(draft: Draft, table: _KeyedTable, targets: Mapping[Link, DataFrame]) -> None:
+    draft.append(table.spec.name, _resolve_links(table.rows, targets), _is_waiting(targets))
+    draft.note(table.spec.name, last_key=table.last_key)
+
+
+def _store_rejects(draft: Draft, table: _KeyedTable, keep_stored: bool) -> None:
+    name = rejects_of(table.spec.name)
+    if not keep_stored or name not in draft:
+        draft.clear(name, table.rejected.schema)
+    if table.rejected_count:
+        draft.append(name, table.rejected)
+
+
 def _store_conflicts(draft: Draft, name: str, source: Reconciliation) -> None:
     draft.replace(conflicts_of(name), source.conflicts())
 

@@ -2,8 +2,8 @@
 
 Every write goes to a new subfolder. A numbered JSON ledger entry then names the folders and files that make
 up each table, and readers follow the newest entry. So a failed or stopped load leaves no trace in what they
-see, and facts never point at another load's dimension keys. Nothing is overwritten or removed. A warehouse
-takes one writer at a time.
+see, and facts change in the same moment as the dimensions they were linked to. Nothing is overwritten or
+removed. A warehouse takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from posixpath import basename
+from posixpath import basename, dirname
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,8 @@ from starloom.operators.joins import balanced_join
 from starloom.operators.versions import replace_by_key
 from starloom.scratch import scratch_path
 
+_FOLDER_PREFIX = "load-"
+
 
 class TableExistsError(ValueError):
     """A table that was to be created is already stored."""
@@ -92,7 +94,7 @@ class Snapshot:
         unused = []
         for name, record in self._records.items():
             used = {path.split("/")[0] for path in record.paths}
-            folders = files.matches(self.spark, f"{self.root}/{name}/load-*")
+            folders = files.matches(self.spark, f"{self.root}/{name}/{_FOLDER_PREFIX}*")
             unused += [folder for folder in folders if basename(folder) not in used]
         return unused
 
@@ -118,7 +120,7 @@ class Draft(Snapshot):
         if name in self:
             raise TableExistsError(f"{self.root} already has a table {name}")
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Let the table hold just these rows. Its notes start afresh."""
         self._records[name] = TableRecord(rows.schema.jsonValue(), [self._write(name, rows, partition_by)])
 
@@ -126,14 +128,22 @@ class Draft(Snapshot):
         """Let the table hold no rows, without running a job."""
         self._records[name] = TableRecord(schema.jsonValue(), [])
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows, creating the table if need be. Their column names, order and types must be the table's."""
+    def append(self, name: str, rows: DataFrame, volatile: Column | None = None) -> None:
+        """Add rows, creating the table if need be. Their column names, order and types must be the table's.
+
+        Rows that satisfy ``volatile`` are expected to change. They get files of their own, so that a later
+        ``rewrite`` needn't copy the others.
+        """
         if name not in self:
             self.clear(name, rows.schema)
-        self._store_beside(name, self._record(name).paths, rows)
+        self._store_beside(name, self._record(name).paths, rows, volatile)
 
     def rewrite(
-        self, name: str, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]
+        self,
+        name: str,
+        affected: Callable[[DataFrame], DataFrame],
+        change: Callable[[DataFrame], DataFrame],
+        volatile: Column | None = None,
     ) -> bool:
         """Update a table by rewriting only the files that need it, and tell whether any did.
 
@@ -144,11 +154,12 @@ class Draft(Snapshot):
         hits = affected(stored.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
         touched = {_relative(row["_file"]) for row in hits.collect()}
         if touched:
-            opened = {path.split("/")[0] for path in touched}
-            others = {_relative(file) for file in stored.inputFiles()} - touched
-            kept = [path for path in self._record(name).paths if path.split("/")[0] not in opened]
-            kept += sorted(path for path in others if path.split("/")[0] in opened)
-            self._store_beside(name, kept, change(self._read_paths(name, sorted(touched))))
+            # A folder that loses a file gives way to the list of its remaining files.
+            opened = set(map(dirname, touched))
+            kept = [path for path in self._record(name).paths if not opened & {path, dirname(path)}]
+            untouched = set(map(_relative, stored.inputFiles())) - touched
+            kept += sorted(file for file in untouched if dirname(file) in opened)
+            self._store_beside(name, kept, change(self._read_paths(name, sorted(touched))), volatile)
         return bool(touched)
 
     def merge(
@@ -187,21 +198,27 @@ class Draft(Snapshot):
         files.publish_text(self.spark, f"{self.root}/ledger/{version:012}.json", json.dumps(ledger))
         self.version, self._committed = version, dict(self._records)
 
-    def _store_beside(self, name: str, kept: Sequence[str], rows: DataFrame) -> None:
+    def _store_beside(self, name: str, kept: Sequence[str], rows: DataFrame, volatile: Column | None) -> None:
         record = self._record(name)
         stored, offered = StructType.fromJson(record.schema).simpleString(), rows.schema.simpleString()
         if stored != offered:
             raise SchemaMismatchError(f"{name} is stored as {stored}, not {offered}")
-        self._records[name] = replace(record, paths=[*kept, self._write(name, rows)])
-
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"load-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{name}/{folder}", partitionBy=list(partition_by) or None)
+        if volatile is None:
+            added = [self._write(name, rows)]
+        else:
+            folder = self._write(name, rows.withColumn("volatile", volatile.eqNullSafe(True)), "volatile")
+            added = map(_relative, files.matches(self.spark, f"{self.root}/{name}/{folder}/volatile=*"))
+        self._records[name] = replace(record, paths=[*kept, *added])
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+        folder = f"{_FOLDER_PREFIX}{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.root}/{name}/{folder}", partitionBy=partition_by)
         return folder
 
 
-def _relative(file: str) -> str:
-    return "/".join(file.split("/")[-2:])
+def _relative(path: str) -> str:
+    """A path from its write's folder on."""
+    return path[path.rindex(f"/{_FOLDER_PREFIX}") + 1 :]
 
 
 class Warehouse:

@@ -58,7 +58,7 @@ class WholeNumber:
 
 @dataclass(frozen=True)
 class FixedPoint:
-    """A decimal. Values round to its scale, halves away from zero, and must then fit its precision."""
+    """A decimal. Values are rounded to its scale, halves away from zero, and must then fit its precision."""
 
     precision: int
     scale: int

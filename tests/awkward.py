@@ -139,7 +139,7 @@ class _Maker:
         return self.repeated(rows)
 
     def lookups(self) -> list[dict]:
-        country_names = {"country": [None, "A", "B", "C", "D", "E", "F"], "country_en": ["Z", "A", "B", "C", None, "E", "f"]}
+        country_names = {"country": [None, *"ABCDEF"], "country_en": [*"ZABC", None, *"Ef"]}
         return [
             {column: self.value("lookup_rows", column, oddness=0.05) for column in columns}
             | {column: names[code] for column, names in country_names.items() if column in columns}

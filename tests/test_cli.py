@@ -9,7 +9,7 @@ import pytest
 
 from starloom.cli import main
 from starloom.definitions import definition
-from starloom.sources.extracts import EXTRACTED_AT, LOOKUP_COLUMNS, SCHEMAS, STAFF_RECORD_COLUMNS, VERSIONED_TABLES, Extracts
+from starloom.sources.extracts import EXTRACTED_AT, LOOKUP_COLUMNS, SCHEMAS, STAFF_RECORD_COLUMNS, Extracts
 from starloom.sources.systems import SYSTEM_TABLES
 from tests.support import assert_same_result, data_folder, database_over, rows_of
 
@@ -21,10 +21,11 @@ def selection_of(table):
         code, *columns = LOOKUP_COLUMNS[table.label]
         return f"SELECT code AS {code}, {', '.join(columns)} FROM lookup_rows WHERE source_table = '{table.label}'"
     if table.extract == "staff_records":
-        return f"SELECT {', '.join(STAFF_RECORD_COLUMNS[table.label])} FROM staff_records WHERE source_table = '{table.label}'"
+        columns = STAFF_RECORD_COLUMNS[table.label]
+        return f"SELECT {', '.join(columns)} FROM staff_records WHERE source_table = '{table.label}'"
     if table.extract == "retailer_site":
         return f"SELECT * EXCLUDE (source_system) FROM retailer_site WHERE source_system = '{table.label}'"
-    return f"SELECT * {f'EXCLUDE ({EXTRACTED_AT})' if table.extract in VERSIONED_TABLES else ''} FROM {table.extract}"
+    return f"SELECT COLUMNS(lambda name: name <> '{EXTRACTED_AT}') FROM {table.extract}"
 
 
 def write_systems(folder, original):
@@ -32,7 +33,8 @@ def write_systems(folder, original):
     with database_over(original) as database:
         for table in SYSTEM_TABLES:
             rows = database.sql(selection_of(table))
-            columns = [f"{name.upper()} {SQLITE_TYPES.get(str(kind), 'TEXT')}" for name, kind in zip(rows.columns, rows.types)]
+            types = [SQLITE_TYPES.get(str(kind), "TEXT") for kind in rows.types]
+            columns = [f"{name.upper()} {kind}" for name, kind in zip(rows.columns, types)]
             values = [[str(cell) if isinstance(cell, Decimal) else cell for cell in row] for row in rows.fetchall()]
             with closing(sqlite3.connect(folder / f"{table.system}.sqlite")) as connection, connection:
                 connection.execute(f"CREATE TABLE {table.name.upper()} ({', '.join(columns)})")

@@ -17,8 +17,9 @@ LOADED = datetime(2025, 3, 2, 1, 2, 3, 456789)
 LAYOUT = """
     SK_ITEM_id long, Timestamp timestamp_ntz, ITEM_id long, ITEM_name string, ITEM_description string,
     COST_money decimal(19,4), MARGIN_percentage decimal(12,12), STOCK_number int, ACTIVE_bool boolean"""
+DEAREST = Decimal("999999999999999.9999")
 ITEMS = [
-    (1, LOADED, 2**63 - 1, "\U0001f3d5" * 80, "x" * 40_000, Decimal("999999999999999.9999"), Decimal("1e-12"), -1, True),
+    (1, LOADED, 2**63 - 1, "\U0001f3d5" * 80, "x" * 40_000, DEAREST, Decimal("1e-12"), -1, True),
     (2, LOADED, 0, " O'Hara; 東京 ", "", Decimal(0), Decimal("-0.5"), 2**31 - 1, False),
     (3, LOADED, 0, None, None, None, None, None, None),
 ]

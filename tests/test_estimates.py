@@ -42,7 +42,8 @@ def test_hot_keys_include_all_frequent_values_and_no_rare_ones(spark, any_extrac
     found = estimates.approx_hot_keys(spark, any_extracts).collect()
     for table, columns in estimates.LINKED_COLUMNS.items():
         for column in columns:
-            truth = dict(exact(any_extracts, f"SELECT {column}, count(*) FROM {table} WHERE {column} IS NOT NULL GROUP BY 1"))
+            counts = f"SELECT {column}, count(*) FROM {table} WHERE {column} IS NOT NULL GROUP BY 1"
+            truth = dict(exact(any_extracts, counts))
             size = sum(truth.values())
             reported = {row.key_value: row for row in found if (row.table_name, row.column_name) == (table, column)}
             assert {value for value, rows in truth.items() if rows >= 0.01 * size} <= set(reported)
@@ -55,6 +56,6 @@ def test_hot_keys_include_all_frequent_values_and_no_rare_ones(spark, any_extrac
 def test_frequent_values_survive_a_flood_of_distinct_ones(spark):
     value = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 WHEN id < 4000 THEN -3 ELSE id END AS v"
     rows = spark.range(300_000, numPartitions=5).selectExpr(value, "CAST(NULL AS BIGINT) AS nothing")
-    found = {row.key_value: row.estimated_rows for row in frequent_values(rows, ["v", "nothing"], 0.01, 0.002).collect()}
+    found = dict(frequent_values(rows, ["v", "nothing"], 0.01, 0.002).select("key_value", "estimated_rows").collect())
     assert set(found) == {-1, -3}
     assert abs(found[-1] - 3000) <= 600

@@ -10,7 +10,7 @@ from starloom.operators.columns import MissingColumnError, WidthError
 from starloom.plans import model
 from starloom.plans.loads.full import build_warehouse, lookup_product_by_key, warehouse_catalog
 from starloom.plans.loads.tables import dim_product, fact_order_details
-from starloom.plans.quality.load_audits import dictionary_coverage
+from starloom.plans.quality.load_audits import dictionary_coverage, rejection_reasons
 from starloom.plans.quality.source_profiles import PROFILED_TABLES, source_column_profile
 from starloom.plans.reports.star import star_revenue_by_line_and_territory
 from starloom.plans.staging.ingest import ingest_sources, read_staged
@@ -52,6 +52,24 @@ def test_a_rerun_gives_the_same_warehouse_which_reports_can_read(spark, awkward_
     assert_same_result(lines.toArrow(), of_forecasts, awkward_extracts)
 
 
+def test_rejection_reasons_name_every_broken_rule_including_those_of_lookups(spark, tmp_path):
+    folder = write_extracts(
+        tmp_path,
+        lookup_rows=[{"source_table": "order_method", "code": 1, "order_method_en": "x" * 81}],
+        order_header=[
+            {"order_number": 1, "order_method_code": 1, "order_date": "x" * 31},
+            {"order_number": 2, "order_method_code": 1},
+            {"order_number": 3, "order_method_code": 9, "order_date": "x" * 31},
+        ],
+        csv_lines=[{"file_name": "forecast/a.csv", "line_no": 2, "line_text": "1,2"}],
+    )
+    assert rows_of(rejection_reasons(spark, folder)) == [
+        ("Orders", "ORDER_DATE_date", "too_long", 1),
+        ("Orders", "ORDER_METHOD_name", "too_long", 2),
+        ("Sales_Forecast", None, "field_count", 1),
+    ]
+
+
 def test_a_fact_links_to_a_dimension_that_is_already_stored(spark, awkward_extracts, warehouse):
     dim_product(spark, awkward_extracts, warehouse.root)
     lines = fact_order_details(spark, awkward_extracts, warehouse.root)
@@ -98,14 +116,15 @@ def test_the_profile_matches_counting_column_by_column(spark, any_extracts):
 
 
 def test_coverage_names_the_columns_that_the_load_drops(spark, awkward_extracts):
-    coverage = {(row.table_name, row.column_name): row for row in dictionary_coverage(spark, awkward_extracts).collect()}
+    coverage = {row[:2]: row for row in dictionary_coverage(spark, awkward_extracts).collect()}
     dropped = {place: row for place, row in coverage.items() if row.fate != "kept"}
+    unmapped = ("extracted_at", "trial219", "sales_year", "sales_period", "target_amount")
     assert len(coverage) == 69
     assert tuple(coverage["sales_target", "id"])[2:] == ("TARGET_id", "kept", 0)
     assert {(row.column_name, row.warehouse_name, row.fate) for row in dropped.values()} == {
         ("retailer_site_code", "RETAILER_SITE_id", "excluded"),
         ("sales_branch_code", "SALES_BRANCH_id", "excluded"),
-        *((name, None, "unmapped") for name in ("extracted_at", "trial219", "sales_year", "sales_period", "target_amount")),
+        *((name, None, "unmapped") for name in unmapped),
     }
     assert {row.table_name for row in dropped.values() if row.fate == "excluded"} == {"order_header"}
     with database_over(awkward_extracts) as database:

@@ -61,12 +61,14 @@ def test_people_entered_twice_are_merged_and_colleagues_are_not(spark, tmp_path,
         lambda person: {"last_name": name(), "fax": None},
         lambda person: workplace(chance.randrange(150)),
     ]
-    again = [person | slips[number % 4](person) | {"extracted_at": datetime(2024, 1, 1)} for number, person in enumerate(people[:120])]
+    later = {"extracted_at": datetime(2024, 1, 1)}
+    again = [person | slips[number % 4](person) | later for number, person in enumerate(people[:120])]
     for person in people[200::10]:
         person["e_mail"] = "orders@shop.example"
     contacts = [{"retailer_contact_code": code, **row} for code, row in enumerate(people + again)]
 
-    persons = probabilistic_contact_linkage(spark, write_extracts(tmp_path / "in", retailer_contact=contacts), warehouse.root)
+    folder = write_extracts(tmp_path / "extracts", retailer_contact=contacts)
+    persons = probabilistic_contact_linkage(spark, folder, warehouse.root)
     found = pairs_sharing(warehouse.read(PERSON_OF_CONTACT).collect())
     true = {(number, 600 + number) for number in range(120)}
     assert len(found & true) >= 0.97 * max(len(true), len(found))
@@ -77,4 +79,5 @@ def test_people_entered_twice_are_merged_and_colleagues_are_not(spark, tmp_path,
 def test_every_contact_ends_up_in_one_person(spark, any_extracts):
     persons = probabilistic_contact_linkage(spark, any_extracts).collect()
     assert len({person.person_code for person in persons}) == len(persons)
-    assert sum(person.record_count for person in persons) == Extracts(spark, any_extracts).current("retailer_contact").count()
+    contacts = Extracts(spark, any_extracts).current("retailer_contact")
+    assert sum(person.record_count for person in persons) == contacts.count()

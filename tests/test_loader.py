@@ -118,6 +118,21 @@ def test_appends_continue_keys_and_repairs_touch_only_unresolved_links(loader, w
     assert rows_of(versions_of_key(stored, GOODS, "eight")) == []
 
 
+def test_a_repair_copies_no_row_that_was_already_linked(loader, warehouse):
+    def files_of_linked_sale():
+        return rows_of(warehouse.read("Sales").where("ORDER_DETAIL_id = 1").select("_metadata.file_path"))
+
+    with warehouse.draft() as draft:
+        loader([("tent", 8)], [(1, 8), (2, 9), (3, 10)]).append(draft, BOTH)
+    files = files_of_linked_sale()
+    for late_product in (9, 10):
+        with warehouse.draft() as draft:
+            loader([("late", late_product)]).append(draft, [GOODS])
+            repair_links(draft, SALES)
+    assert files_of_linked_sale() == files
+    assert rows_of(warehouse.read("Sales").select("ORDER_DETAIL_id", "SK_PRODUCT_id")) == [(1, 1), (2, 2), (3, 3)]
+
+
 def test_keys_continue_in_a_table_that_was_stored_by_other_means(spark, loader, warehouse):
     layout = "SK_PRODUCT_id long, Timestamp timestamp_ntz, PRODUCT_id long, PRODUCT_name string"
     warehouse.publish("Goods", frame(spark, layout, [(41, MONDAY, 1, "migrated")]))

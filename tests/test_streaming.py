@@ -41,7 +41,8 @@ def test_order_lines_load_once_with_keys_that_continue(spark, land, catch_up, wa
     warehouse.publish("Product", frame(spark, "SK_PRODUCT_id long, PRODUCT_id long", [(1, 8), (2, 8)]))
     columns = "order_detail_code extracted_at product_number unit_price"
     repeated, too_dear = (5, FEBRUARY, 8, None), (6, JANUARY, 8, Decimal(10**15))
-    for delivery in ([repeated, repeated, too_dear], [], [repeated, too_dear, (5, JANUARY, 9, None), (1, MARCH, None, None)]):
+    late = [(5, JANUARY, 9, None), (1, MARCH, None, None)]
+    for delivery in ([repeated, repeated, too_dear], [], [repeated, too_dear, *late, *late]):
         land("order_details", columns, *delivery)
         catch_up("order_lines")
 
@@ -103,7 +104,7 @@ def test_a_corrected_order_moves_and_leaves_no_empty_group(land, catch_up, wareh
 
 
 @pytest.mark.parametrize("commits_first", [False, True])
-def test_a_batch_that_is_delivered_again_after_a_crash_counts_once(land, catch_up, warehouse, monkeypatch, commits_first):
+def test_a_batch_delivered_again_after_a_crash_counts_once(land, catch_up, warehouse, monkeypatch, commits_first):
     commit = Draft.commit
 
     def crash(draft):
@@ -130,7 +131,8 @@ def test_returns_meet_their_lines_whichever_comes_first(land, catch_up, warehous
     ]
     for returns, moments in deliveries:
         land("returned_item", "return_code extracted_at order_detail_code return_quantity", *returns)
-        land("order_details", "order_detail_code extracted_at unit_sale_price", *((5, at, Decimal(2)) for at in moments))
+        lines = [(5, moment, Decimal(2)) for moment in moments]
+        land("order_details", "order_detail_code extracted_at unit_sale_price", *lines)
         catch_up("refunds")
     matched = warehouse.read(refunds.REFUNDS).select("return_code", "line_extracted_at", "refund")
     assert rows_of(matched) == [(1, earliest, 6), (1, MARCH, 6), (1, latest, 6)]
@@ -138,14 +140,19 @@ def test_returns_meet_their_lines_whichever_comes_first(land, catch_up, warehous
 
 def test_each_forecast_file_is_loaded_and_accounted_for_once(landing, catch_up, warehouse):
     # Made-up files, the first with deliberately broken lines.
-    files = {"a.csv": "P,Y,M,V\n8,2024,1,5\n\n8,2024,1,NA\nNA,2024,1,5\nP,Y,M,V\n", "b.csv": "\n9,2024,13,-2", "c.csv": "P"}
+    files = {
+        "a.csv": "P,Y,M,V\n8,2024,1,5\n\n8,2024,1,NA\nNA,2024,1,5\nP,Y,M,V\n",
+        "b.csv": "\n9,2024,13,-2",
+        "c.csv": "P",
+    }
     folder = Path(landing.folder, "forecast")
     folder.mkdir(parents=True)
     for name, text in files.items():
         (folder / name).write_text(text)
         catch_up("forecasts")
 
-    assert rows_of(warehouse.read(forecast_files.FORECAST_FILES)) == [("forecast/a.csv", 2, 2, 5), ("forecast/b.csv", 1, 0, -2)]
+    per_file = rows_of(warehouse.read(forecast_files.FORECAST_FILES))
+    assert per_file == [("forecast/a.csv", 2, 2, 5), ("forecast/b.csv", 1, 0, -2)]
     assert warehouse.read(forecast_files.LANDED_FORECASTS).count() == 3
     assert rows_of(warehouse.read(rejects_of(forecast_files.LANDED_FORECASTS))) == [
         ("forecast/a.csv", 5, "NA,2024,1,5", "missing_key"),
