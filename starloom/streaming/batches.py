@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.scratch import scratch_scope
@@ -18,6 +19,16 @@ def landed_extracts(spark: SparkSession, table: str, landing: str, max_bytes_per
     return reader.parquet(landing, recursiveFileLookup=True)
 
 
+def within_span(stored: DataFrame, batch: DataFrame, *columns: str) -> DataFrame:
+    """The stored rows that lie between the batch's least and greatest value in each of the columns."""
+    # As text, the bounds come back without passing through Python's time zone rules.
+    bounds = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in columns)
+    for name, span in zip(columns, batch.agg(*bounds).first()):
+        least, greatest = (F.lit(bound).cast(stored.schema[name].dataType) for bound in span)
+        stored = stored.where(F.col(name).between(least, greatest))
+    return stored
+
+
 def apply_each_batch(
     stream: DataFrame, warehouse: Warehouse, table: str, apply: Callable[[Draft, DataFrame], None]
 ) -> DataStreamWriter:

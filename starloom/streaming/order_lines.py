@@ -11,9 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.numbers import total
 from starloom.operators.joins import balanced_join
+from starloom.operators.stacking import stack
 from starloom.plans.model import ORDER_DETAILS
 from starloom.sources.extracts import EXTRACTED_AT
-from starloom.streaming.batches import apply_each_batch
+from starloom.streaming.batches import apply_each_batch, within_span
 from starloom.warehouse.loader import Loader
 from starloom.warehouse.store import Draft, Warehouse, rejects_of
 
@@ -35,17 +36,17 @@ def load_order_lines(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 def _first_deliveries(draft: Draft, batch: DataFrame) -> DataFrame:
     """The batch's rows that were neither loaded nor rejected before, each once.
 
-    The stored files are sorted by line code, so only those within the batch's range of codes are read.
+    Only stored rows within the batch's span of codes and of extraction times are compared. For a nightly
+    batch those are next to none, however large the table is.
     """
     if LIVE_LINES.name not in draft:
         return batch.distinct()
-    code = "order_detail_code"
-    loaded, rejected = (
-        draft.read(name).select(F.col(LIVE_LINES.business_key).alias(code), EXTRACTED_AT)
+    identity = ["order_detail_code", EXTRACTED_AT]
+    seen = stack(
+        draft.read(name).select(LIVE_LINES.business_key, EXTRACTED_AT).toDF(*identity)
         for name in (LIVE_LINES.name, rejects_of(LIVE_LINES.name))
     )
-    seen = loaded.unionByName(rejected).where(F.col(code).between(*batch.agg(F.min(code), F.max(code)).first()))
-    return balanced_join(batch, seen, [code, EXTRACTED_AT], "anti").distinct()
+    return balanced_join(batch, within_span(seen, batch, *identity), identity, "anti").distinct()
 
 
 def monitor_deliveries(lines: DataFrame, products: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -39,15 +39,17 @@ def match_returns_to_lines(returns: DataFrame, lines: DataFrame, warehouse: Ware
     )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        if SEEN_DELIVERIES in draft:
-            first, last = map(F.lit, batch.agg(F.min("day"), F.max("day")).first())
-            reach = max(DAYS_BEFORE, DAYS_AFTER)
-            nearby = F.col("day").between(F.date_sub(first, reach), F.date_add(last, reach))
-            seen = draft.read(SEEN_DELIVERIES).where(nearby)
-        else:
-            seen = batch.where(F.lit(False))
-        fresh = materialize(batch.subtract(seen))
-        refunds = _refunds(fresh, seen.unionByName(fresh)).unionByName(_refunds(seen, fresh))
+        if SEEN_DELIVERIES not in draft:
+            draft.clear(SEEN_DELIVERIES, batch.schema)
+        seen = draft.read(SEEN_DELIVERIES)
+        first, last = map(F.lit, batch.agg(F.min("day"), F.max("day")).first())
+
+        def seen_within(days_before: int, days_after: int) -> DataFrame:
+            return seen.where(F.col("day").between(F.date_sub(first, days_before), F.date_add(last, days_after)))
+
+        fresh = materialize(batch.subtract(seen_within(0, 0)))
+        of_fresh_returns = _refunds(fresh, fresh.unionByName(seen_within(DAYS_BEFORE, DAYS_AFTER)))
+        refunds = of_fresh_returns.unionByName(_refunds(seen_within(DAYS_AFTER, DAYS_BEFORE), fresh))
         outputs = {SEEN_DELIVERIES: fresh, REFUNDS: refunds}
         run_together(draft.spark, (partial(draft.append, name, rows) for name, rows in outputs.items()))
 

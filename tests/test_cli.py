@@ -50,6 +50,9 @@ def write_systems(folder, original):
 def extracted(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("systems")
     write_systems(folder, data_folder("sf0.001"))
+    with closing(sqlite3.connect(folder / "crm.sqlite")) as crm, crm:
+        crm.execute("CREATE TABLE age_group (LOWER_AGE INTEGER, UPPER_AGE INTEGER)")
+        crm.execute("INSERT INTO age_group VALUES (21, 30)")
     databases = [f"--{system}={folder}/{system}.sqlite" for system in ("sales", "staff", "crm")]
     main(["extract", f"{folder}/extracts", f"--planning={folder}/planning", *databases], spark)
     return f"{folder}/extracts"
@@ -62,6 +65,10 @@ def test_extraction_loses_nothing(spark, extracted, table):
     assert rows_of(Extracts(spark, extracted).table(table).drop(EXTRACTED_AT)) == rows_of(original.drop(EXTRACTED_AT))
 
 
+def test_tables_outside_the_model_are_copied_too(spark, extracted):
+    assert rows_of(spark.read.parquet(f"{extracted}/other/crm/age_group.parquet")) == [(21, 30)]
+
+
 def test_load_append_query_and_export(spark, extracted, warehouse, tmp_path, capsys):
     main(["load", extracted, warehouse.root, "--time", "2025-03-02"], spark)
     assert "Satisfaction_Type" in capsys.readouterr().out
