@@ -10,14 +10,15 @@ every field. Because agreement is equality, grouping can do what otherwise takes
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.literals import constant_array
+
 Pattern = tuple[int, ...]
 
 # The kinds of pair. Without the middle one, EM takes all who share a workplace for one person.
@@ -98,7 +99,7 @@ def identifiers(records: DataFrame, key: str, fields: Sequence[Field], patterns:
     return _per_pattern(spelled, patterns).select(key, F.to_json("keys").alias("identifier"))
 
 
-def _keys_by_level(field: Field, combine) -> Column:
+def _keys_by_level(field: Field, combine: Callable[..., Column]) -> Column:
     """For each level of the field from 0, the keys that must agree, combined; null if any of them is."""
     levels = [combine(F.lit(""))]
     known = F.lit(True)
@@ -110,7 +111,7 @@ def _keys_by_level(field: Field, combine) -> Column:
 
 def _per_pattern(records: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
     """One row per record and pattern for which it has all ``keys``, taken from the columns _0, _1 and so on."""
-    listed = F.from_json(F.lit(json.dumps(patterns)), "array<array<int>>")
+    listed = constant_array(patterns, "array<int>")
     fields = [name for name in records.columns if name.startswith("_")]
     keys = [F.col(name)[F.col("pattern")[number]] for number, name in enumerate(fields)]
     expanded = records.select("*", F.posexplode(listed).alias("pattern_no", "pattern"))

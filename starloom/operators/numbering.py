@@ -7,15 +7,15 @@ a retried task sees the same rows in the same places.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import localcontext
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.literals import constant_array
 from starloom.functions.numbers import total
 from starloom.scratch import materialize
 
@@ -85,19 +85,19 @@ def _sort_into_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> Data
     return materialize(ordered.withColumns(places))
 
 
-def _summarize(ranged: DataFrame, *measures: Column) -> list:
+def _summarize(ranged: DataFrame, *measures: Column) -> list[Row]:
     """One row per range, in order, with its size, its first serial number and the given measures."""
     basics = F.count("*").alias("size"), F.min(_SERIAL).alias("first_serial")
     return sorted(ranged.groupBy(_RANGE).agg(*basics, *measures).collect())
 
 
-def _position(ranges: list, start: int) -> Column:
+def _position(ranges: Sequence[Row], start: int) -> Column:
     starts = accumulate((summary.size for summary in ranges), initial=start)
     shifts = {summary[_RANGE]: first - summary.first_serial for summary, first in zip(ranges, starts)}
     return F.col(_SERIAL) + _per_range(shifts, "bigint")
 
 
 def _per_range(values: Mapping[int, object], data_type: str) -> Column:
-    """The value that belongs to the row's range. One JSON literal stays cheap for any number of ranges."""
+    """The value that belongs to the row's range."""
     listed = [values.get(number) for number in range(max(values, default=0) + 1)]
-    return F.get(F.from_json(F.lit(json.dumps(listed)), f"array<{data_type}>"), F.col(_RANGE))
+    return F.get(constant_array(listed, data_type), _RANGE)

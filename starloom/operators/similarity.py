@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import json
 from itertools import accumulate, combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.literals import constant_array
 from starloom.operators.joins import balanced_join
 
 # Texts are cut into this many more segments than there may be edits. More segments make a signature cover
@@ -42,10 +42,7 @@ def edit_distance_join(left: DataFrame, right: DataFrame, max_edits: int) -> Dat
 def _signatures(rows: DataFrame, text: str, max_edits: int, max_shift: int) -> DataFrame:
     """Each distinct text with one signature per way in which it could have arisen from an original."""
     segments = max_edits + _INTACT_SEGMENTS
-    layouts = F.from_json(
-        F.lit(json.dumps(_layouts(segments, max_edits, max_shift))),
-        "array<array<struct<first: int, end: int, shift: int>>>",
-    )
+    layouts = constant_array(_layouts(segments, max_edits, max_shift), "array<struct<first int, end int, shift int>>")
     texts = rows.select("block", text, F.length(text).alias("length")).distinct()
     runs = [F.col("layout")[number] for number in range(max_edits + 1)]
     original_length = F.col("length") - runs[-1]["shift"]

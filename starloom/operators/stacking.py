@@ -19,6 +19,11 @@ def stack_labelled(frames: Mapping[str, DataFrame], label: str = "table_name") -
     return stack(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
 
 
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add one row of nulls. It counts in no column's aggregate, but gives an empty input a group."""
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
+
+
 def stack_aggregates(rows: DataFrame, lines: Iterable[Sequence[Column]]) -> DataFrame:
     """One row for each list of equally named aggregates over all of ``rows``, computed in a single pass."""
     return rows.agg(F.array(*(F.struct(*line) for line in lines)).alias("lines")).select(F.inline("lines"))

@@ -6,6 +6,7 @@ history is ever gathered in one place.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 import numpy as np
@@ -60,7 +61,7 @@ def _best_half_life(history: DataFrame, season: list[float], months: int) -> int
     return _HALF_LIVES[np.argmin(trial.agg(*errors).first())]
 
 
-def _forecasts(sales: DataFrame, season: list[float], half_lives, steps: range) -> DataFrame:
+def _forecasts(sales: DataFrame, season: list[float], half_lives: Sequence[int], steps: range) -> DataFrame:
     """Per product and step: ``actual_units``, and one ``predicted_<half life>`` from the sales before the steps."""
     factor = F.lit(season)[F.pmod("step", F.lit(12))]
     age = F.when(F.col("step") < steps.start, steps.start - 1 - F.col("step"))

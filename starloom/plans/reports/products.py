@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import share, total
 from starloom.operators.baskets import frequent_pairs
 from starloom.operators.joins import balanced_join
+from starloom.operators.stacking import with_blank_row
 from starloom.plans.sales import (
     current_lines,
     dated_lines,
@@ -25,9 +26,6 @@ def product_hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
     extracts = Extracts(spark, folder)
     types = extracts.lookup("product_type").select("product_type_code", "product_line_code")
     lines = balanced_join(with_product_type(current_lines(extracts), extracts), types, "product_type_code", "left")
-    # A rollup of no rows has no total. One blank row, which adds to no measure, makes sure of it.
-    padded = lines.unionByName(spark.range(1, numPartitions=1).select(), allowMissingColumns=True)
-
     levels = ["product_line_code", "product_type_code", "product_number"]
     grain = F.lit(["product", "type", "line", "total"])[F.bit_count(F.grouping_id())]
     measures = {
@@ -37,7 +35,7 @@ def product_hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
         "revenue": total_money("value"),
     }
     totals = (
-        padded.withColumn("value", line_value())
+        with_blank_row(lines.withColumn("value", line_value()))
         .rollup(*levels)
         .agg(grain.alias("grain"), *(measure.alias(name) for name, measure in measures.items()))
     )

@@ -32,8 +32,11 @@ def ingest_sources(spark: SparkSession, folder: str, target: str | None = None)
     extracts = Extracts(spark, folder)
 
     def stage(origin: str) -> None:
-        rows = extracts.table(origin).withColumn(_FOLDER, _folder_name(_source_name(origin)))
-        draft.replace(_staging_name(origin), rows, partition_by=[_FOLDER])
+        name, rows = _staging_name(origin), extracts.table(origin)
+        if origin in _SOURCE_OF_ROW:
+            draft.replace(name, rows.withColumn(_FOLDER, _folder_name(_source_name(origin))), partition_by=_FOLDER)
+        else:
+            draft.replace(name, rows)
 
     with Warehouse(spark, target).draft() as draft:
         run_together(spark, (partial(stage, origin) for origin in SCHEMAS))
@@ -42,10 +45,12 @@ def ingest_sources(spark: SparkSession, folder: str, target: str | None = None)
     return sources.agg(F.count("*").alias("row_count"))
 
 
-def read_staged(stored: Snapshot, origin: str, source_name: str) -> DataFrame:
-    """The staging table of one source. Only its own folder is read."""
+def read_staged(stored: Snapshot, origin: str, source_name: str | None = None) -> DataFrame:
+    """What was staged from an extract table, or of one that holds several sources, just the named one's folder."""
     rows = stored.read(_staging_name(origin))
-    return rows.where(F.col(_FOLDER) == _folder_name(F.lit(source_name))).drop(_FOLDER)
+    if source_name is not None:
+        rows = rows.where(F.col(_FOLDER) == _folder_name(F.lit(source_name)))
+    return rows.drop(_FOLDER)
 
 
 def _staging_name(origin: str) -> str:

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.numbers import parse_integer
+from starloom.functions.literals import constant_array
+from starloom.functions.numbers import parse_integer, total
 from starloom.operators.columns import quoted
 from starloom.operators.links import UNRESOLVED
-from starloom.operators.stacking import stack_labelled
+from starloom.operators.stacking import stack, stack_labelled, with_blank_row
+from starloom.parallel import run_together
 from starloom.warehouse.spec import LOAD_TIME_COLUMN, TableSpec
 from starloom.warehouse.store import Snapshot, rejects_of
 
+_LINK_STATES = {"resolved_links": f"> {UNRESOLVED}", "unresolved_links": f"= {UNRESOLVED}", "null_links": "IS NULL"}
+
 
 def versions_of_key(stored: Snapshot, spec: TableSpec, key: str) -> DataFrame:
     """Every stored version of one business key, given as text.
@@ -32,27 +37,30 @@ def load_summary(stored: Snapshot, specs: Sequence[TableSpec]) -> DataFrame:
     Returns ``table_name, payload_columns, loaded_rows, rejected_rows``, the link cells counted as
     ``resolved_links, unresolved_links, null_links``, and ``first_key, last_key, oldest_load``.
     """
-    return stack_labelled({spec.name: _summary(stored, spec) for spec in specs})
+    inputs = run_together(stored.spark, (partial(_summary_input, stored, spec) for spec in specs))
+    return stack(inputs).groupBy("table_name", "payload_columns").agg(
+        F.count("key").alias("loaded_rows"),
+        F.count("is_rejected").alias("rejected_rows"),
+        *(total(state).alias(state) for state in _LINK_STATES),
+        F.min("key").alias("first_key"),
+        F.max("key").alias("last_key"),
+        F.min(LOAD_TIME_COLUMN).alias("oldest_load"),
+    )
 
 
-def _summary(stored: Snapshot, spec: TableSpec) -> DataFrame:
+def _summary_input(stored: Snapshot, spec: TableSpec) -> DataFrame:
+    """A table's stored and rejected rows in a layout that all tables share, and a blank row in case it has none."""
     rows = stored.read(spec.name)
-    bookkeeping = {spec.surrogate_key, LOAD_TIME_COLUMN, *spec.carried, *(link.name for link in spec.links)}
-
-    def link_cells(counts: Callable[[Column], Column]) -> Column:
-        return sum((F.count_if(counts(F.col(link.name))) for link in spec.links), F.lit(0).cast("bigint"))
-
-    measured = rows.agg(
-        F.lit(len(set(rows.columns) - bookkeeping)).alias("payload_columns"),
-        F.count("*").alias("loaded_rows"),
-        link_cells(lambda link: link > UNRESOLVED).alias("resolved_links"),
-        link_cells(lambda link: link == UNRESOLVED).alias("unresolved_links"),
-        link_cells(lambda link: link.isNull()).alias("null_links"),
-        F.min(spec.surrogate_key).alias("first_key"),
-        F.max(spec.surrogate_key).alias("last_key"),
-        F.min(LOAD_TIME_COLUMN).alias("oldest_load"),
+    links = [link.name for link in spec.links]
+    payload = set(rows.columns) - {spec.surrogate_key, LOAD_TIME_COLUMN, *spec.carried, *links}
+    link_cells = (
+        " + ".join(["0", *(f"if({quoted(link)} {test}, 1, 0)" for link in links)]) + f" AS {state}"
+        for state, test in _LINK_STATES.items()
     )
-    return measured.withColumn("rejected_rows", stored.read(rejects_of(spec.name)).agg(F.count("*")).scalar())
+    loaded = rows.selectExpr(f"{quoted(spec.surrogate_key)} AS key", quoted(LOAD_TIME_COLUMN), *link_cells)
+    rejected = stored.read(rejects_of(spec.name)).selectExpr("true AS is_rejected")
+    both = with_blank_row(loaded.unionByName(rejected, allowMissingColumns=True))
+    return both.withColumns({"table_name": F.lit(spec.name), "payload_columns": F.lit(len(payload))})
 
 
 def column_catalog(stored: Snapshot) -> DataFrame:
@@ -63,7 +71,7 @@ def column_catalog(stored: Snapshot) -> DataFrame:
 def _columns(rows: DataFrame) -> DataFrame:
     filled = ", ".join(f"count({quoted(name)})" for name in rows.columns)
     counts = rows.selectExpr("count(*) AS row_count", f"array({filled}) AS filled")
-    names, types = (F.lit(list(values)) for values in zip(*rows.dtypes))
+    names, types = (constant_array(values, "string") for values in zip(*rows.dtypes))
     place = F.col("place")
     return counts.select("row_count", F.posexplode("filled").alias("place", "value_count")).select(
         names[place].alias("column_name"),

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import wall_clock
@@ -111,7 +111,7 @@ class Loader:
     def _load(self, draft: Draft, specs: Sequence[TableSpec], keep_stored: bool) -> None:
         """Key all tables first, so that each is written once, already linked, whatever it depends on."""
         together = partial(run_together, draft.spark)
-        reconciled = self._reconciled_sources(specs)
+        reconciled = self._reconciled_sources(draft.spark, specs)
         conformed = together(partial(conform, spec, self._sources, self._dictionary) for spec in specs)
         if self._strict:
             together(source.require_agreement for source in reconciled.values())
@@ -128,9 +128,10 @@ class Loader:
             writes += [partial(_store_rejects, draft, table, keep_stored) for table in tables]
             together(writes)
 
-    def _reconciled_sources(self, specs: Sequence[TableSpec]) -> dict[str, Reconciliation]:
+    def _reconciled_sources(self, spark: SparkSession, specs: Sequence[TableSpec]) -> dict[str, Reconciliation]:
         names = sorted({part.source for spec in specs for part in (spec, *spec.lookups)})
-        return {name: self._sources(name) for name in names if isinstance(self._sources(name), Reconciliation)}
+        opened = run_together(spark, (partial(self._sources, name) for name in names))
+        return {name: source for name, source in zip(names, opened) if isinstance(source, Reconciliation)}
 
     def _assign_keys(self, table: Conformed, last_key: int) -> _KeyedTable:
         spec = table.spec

@@ -150,15 +150,14 @@ class Draft(Snapshot):
         ``affected`` filters the stored rows down to those that will change. ``change`` gets all rows of the
         files that hold one, and returns what takes their place.
         """
-        stored = self.read(name)
-        hits = affected(stored.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
-        touched = {_relative(row["_file"]) for row in hits.collect()}
+        located = self.read(name).withColumn("_file", F.col("_metadata.file_path"))
+        touched = {_relative(file) for (file,) in affected(located).select("_file").distinct().collect()}
         if touched:
             # A folder that loses a file gives way to the list of its remaining files.
-            opened = set(map(dirname, touched))
-            kept = [path for path in self._record(name).paths if not opened & {path, dirname(path)}]
-            untouched = set(map(_relative, stored.inputFiles())) - touched
-            kept += sorted(file for file in untouched if dirname(file) in opened)
+            paths = set(self._record(name).paths)
+            opened = paths & set(map(dirname, touched))
+            contents = map(_relative, self._read_paths(name, sorted(opened)).inputFiles())
+            kept = sorted(paths.union(contents) - opened - touched)
             self._store_beside(name, kept, change(self._read_paths(name, sorted(touched))), volatile)
         return bool(touched)
 
