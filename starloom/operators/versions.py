@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import balanced_join
 from starloom.operators.missing import clear_nans
 from starloom.operators.numbering import number_rows
-
-# The most versions of one key that a single task is given to sort.
-WINDOW_LIMIT = 1_000_000
+from starloom.operators.skew import WINDOW_LIMIT, fits_window
 
 
 def latest_version(rows: DataFrame, key: str, order: str, *measures: Column) -> DataFrame:
@@ -34,7 +32,7 @@ def validity_intervals(rows: DataFrame, key: str, order: str, window_limit: int
     ``valid_to`` is exclusive, and null for the current version. NaN counts as null.
     """
     values = [name for name in rows.columns if name not in (key, order)]
-    history = _History(key, order, _fits_window(rows, key, window_limit))
+    history = _History(rows, key, order, window_limit)
     versions = history.with_neighbour(clear_nans(rows).distinct(), values, -1)
     starts = versions.where(~F.struct(*values).eqNullSafe(F.col("_neighbour"))).drop("_neighbour")
     return history.with_version_no(history.with_neighbour(starts, [order], 1)).select(
@@ -53,7 +51,7 @@ def change_log(rows: DataFrame, key: str, order: str, window_limit: int = WINDOW
     Returns the key and ``changed_at, column_name, old_value, new_value``, the values as text.
     """
     values = [name for name in rows.columns if name not in (key, order)]
-    history = _History(key, order, _fits_window(rows, key, window_limit))
+    history = _History(rows, key, order, window_limit)
     versions = history.with_neighbour(rows.distinct(), values, -1).where(F.col("_neighbour").isNotNull())
     cells = [
         F.struct(
@@ -85,16 +83,12 @@ def merge_outcomes(stored: DataFrame, batch: DataFrame, key: str, ignore: Collec
     return both.select(key, outcome.alias("outcome"))
 
 
-def _fits_window(rows: DataFrame, key: str, limit: int) -> bool:
-    return rows.groupBy(key).count().where(F.col("count") > limit).isEmpty()
-
-
 class _History:
     """Steps along each key's versions: by a window if every key fits one task, else by row numbers."""
 
-    def __init__(self, key: str, order: str, fits_window: bool) -> None:
+    def __init__(self, rows: DataFrame, key: str, order: str, window_limit: int) -> None:
         self._key, self._order = key, order
-        self._window = Window.partitionBy(key).orderBy(order) if fits_window else None
+        self._window = Window.partitionBy(key).orderBy(order) if fits_window(rows, key, window_limit) else None
 
     def with_neighbour(self, versions: DataFrame, columns: Sequence[str], offset: int) -> DataFrame:
         """Add ``_neighbour``: these columns of the version ``offset`` places on, or null if there is none."""

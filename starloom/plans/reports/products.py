@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starloom.functions.numbers import share, total
 from starloom.operators.baskets import frequent_pairs
 from starloom.operators.joins import balanced_join
-from starloom.operators.stacking import with_blank_row
+from starloom.operators.rollups import rollup_totals
+from starloom.operators.skew import fits_window
 from starloom.plans.sales import (
     current_lines,
     dated_lines,
@@ -26,20 +27,18 @@ def product_hierarchy_rollup(spark: SparkSession, folder: str) -> DataFrame:
     extracts = Extracts(spark, folder)
     types = extracts.lookup("product_type").select("product_type_code", "product_line_code")
     lines = balanced_join(with_product_type(current_lines(extracts), extracts), types, "product_type_code", "left")
+    # All delivered rows are cheaper to count than the current ones, and never fewer.
+    orders_are_small = fits_window(extracts.table("order_details"), "order_number")
+
     levels = ["product_line_code", "product_type_code", "product_number"]
-    grain = F.lit(["product", "type", "line", "total"])[F.bit_count(F.grouping_id())]
-    measures = {
-        "line_count": F.count("order_detail_code"),
-        "order_count": F.count_distinct("order_number"),
-        "units": total("quantity"),
-        "revenue": total_money("value"),
-    }
-    totals = (
-        with_blank_row(lines.withColumn("value", line_value()))
-        .rollup(*levels)
-        .agg(grain.alias("grain"), *(measure.alias(name) for name, measure in measures.items()))
+    amounts = {"units": F.col("quantity"), "revenue": line_value()}
+    return rollup_totals(lines, levels, amounts, "order_number", fits_window=orders_are_small).select(
+        F.get(F.lit(["total", "line", "type", "product"]), "depth").alias("grain"),
+        *levels,
+        F.col("row_count").alias("line_count"),
+        F.col("distinct_count").alias("order_count"),
+        *amounts,
     )
-    return totals.where((F.col("line_count") > 0) | (F.col("grain") == "total")).select("grain", *levels, *measures)
 
 
 def top_products_per_type(spark: SparkSession, folder: str, places: int = 3) -> DataFrame:

@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a task write linked and unlinked facts to separate files without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     "spark.sql.session.timeZone": "UTC",
     # Loading fourteen tables at once generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

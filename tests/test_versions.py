@@ -4,7 +4,8 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from starloom.operators.asof import join_as_of_day
-from starloom.operators.versions import WINDOW_LIMIT, change_log, latest_version, merge_outcomes, validity_intervals
+from starloom.operators.skew import WINDOW_LIMIT
+from starloom.operators.versions import change_log, latest_version, merge_outcomes, validity_intervals
 from tests.support import frame, in_order, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
