@@ -82,6 +82,12 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     writer.trigger(**trigger).start().awaitTermination()
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Gather a table's small files into few, while nothing else writes to the warehouse."""
+    with Warehouse(spark, options.warehouse).draft() as draft:
+        draft.compact(options.table)
+
+
 def _unused(spark: SparkSession, options: Namespace) -> None:
     """List the folders of replaced or unfinished writes, for a retention job to remove."""
     for folder in Warehouse(spark, options.warehouse).snapshot().unused_folders():
@@ -139,5 +145,6 @@ def _parser() -> ArgumentParser:
     stream = add(_stream, "landing", "warehouse", job_names=list(STREAMING_JOBS))
     stream.add_argument("--every", help="interval such as '1 minute'; default: catch up once and stop")
 
+    add(_compact, "warehouse", "table")
     add(_unused, "warehouse")
     return parser

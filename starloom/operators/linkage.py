@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.literals import constant_array
+from starloom.operators.sketches import frequent_values
 
 Pattern = tuple[int, ...]
 
@@ -28,6 +29,9 @@ _SAME, _NEIGHBOURS, _STRANGERS = _KINDS = range(3)
 _PRIOR_PAIRS = 10
 _EM_STEPS = 300
 
+# A placeholder is held by at least this share, and this number, of all entities.
+_PLACEHOLDER_SHARE, _PLACEHOLDER_HOLDERS = 0.05, 50
+
 
 @dataclass(frozen=True)
 class Field:
@@ -37,6 +41,19 @@ class Field:
     of_place: bool = False
 
 
+def without_placeholders(records: DataFrame, fields: Sequence[Field], identity: Sequence[str]) -> DataFrame:
+    """Blank the keys that so many different entities hold that they must be stand-ins, like a shared mailbox.
+
+    Agreeing on one says nothing, and its pairs would swamp all others. Records that are equal in ``identity``
+    count once, so a mass of copies of one entity keeps its keys.
+    """
+    keys = [key for field in fields for key in field.keys]
+    common = frequent_values(records.dropDuplicates(list(identity)), keys, _PLACEHOLDER_SHARE, tolerance=0.001)
+    for found in common.where(F.col("estimated_rows") >= _PLACEHOLDER_HOLDERS).collect():
+        records = records.replace(found.key_value, None, found.column_name)
+    return records
+
+
 def count_patterns(records: DataFrame, fields: Sequence[Field]) -> np.ndarray:
     """The number of record pairs with each pattern, as an array with one axis per field.
 
@@ -44,8 +61,7 @@ def count_patterns(records: DataFrame, fields: Sequence[Field]) -> np.ndarray:
     """
     shape = tuple(len(field.keys) + 1 for field in fields)
     patterns = list(np.ndindex(shape))
-    hashed = records.select(*(_keys_by_level(field, F.xxhash64).alias(f"_{n}") for n, field in enumerate(fields)))
-    groups = _per_pattern(hashed, patterns).groupBy("pattern_no", F.xxhash64("keys")).count()
+    groups = _per_pattern(records, fields, patterns, F.xxhash64).groupBy("pattern_no", F.xxhash64("keys")).count()
     size = F.col("count").cast("decimal(18,0)")
     totals = groups.groupBy("pattern_no").agg(F.sum(size * (size - 1)).alias("ordered_pairs"))
 
@@ -60,22 +76,22 @@ def count_patterns(records: DataFrame, fields: Sequence[Field]) -> np.ndarray:
 
 def match_probabilities(counts: np.ndarray, fields: Sequence[Field]) -> np.ndarray:
     """For each pattern, the chance that a pair showing it is the same entity, learnt without labels by EM."""
-    guess = [np.array([_guess_levels(field, kind) for kind in _KINDS]) for field in fields]
-    rarity = 1 / np.sqrt(counts.sum() + 100)
-    guessed_shares = np.array([rarity / 10, rarity, 1.0])
-    sizes, chances = np.zeros(len(_KINDS)), guess
-    levels = np.indices(counts.shape)
+    pairs = counts.ravel()
+    # Per field: each pattern's level, and for each kind of pair the chance of each level.
+    levels = np.indices(counts.shape).reshape(len(fields), -1)
+    chances = guesses = [np.array([_guess_levels(field, kind) for kind in _KINDS]) for field in fields]
+    # Related pairs grow with the records, and strangers with their square.
+    rarity = 1 / np.sqrt(pairs.sum() + 100)
+    weights = guessed_weights = np.array([[rarity / 10], [rarity], [1.0]])
+
     for _ in range(_EM_STEPS):
-        joint = np.prod([chance[:, level] for chance, level in zip(chances, levels)], axis=0)
-        joint = joint.reshape(len(_KINDS), -1) * (sizes + guessed_shares)[:, None]
+        joint = weights * np.prod([chance[:, level] for chance, level in zip(chances, levels)], axis=0)
         posterior = joint / joint.sum(axis=0)
-        pairs = posterior * counts.ravel()
-        sizes = pairs.sum(axis=1)
-        tallies = [pairs @ np.eye(level.max() + 1)[level.ravel()] for level in levels]
-        chances = [
-            (tally + _PRIOR_PAIRS * prior) / (sizes[:, None] + _PRIOR_PAIRS)
-            for tally, prior in zip(tallies, guess)
-        ]
+        expected = posterior * pairs
+        sizes = expected.sum(axis=1, keepdims=True)
+        weights = sizes + guessed_weights
+        tallies = ([np.bincount(level, of_kind) for of_kind in expected] for level in levels)
+        chances = [(_PRIOR_PAIRS * guess + tally) / (_PRIOR_PAIRS + sizes) for guess, tally in zip(guesses, tallies)]
     return posterior[_SAME].reshape(counts.shape)
 
 
@@ -95,8 +111,7 @@ def convincing_patterns(probabilities: np.ndarray, threshold: float) -> list[Pat
 
 def identifiers(records: DataFrame, key: str, fields: Sequence[Field], patterns: Sequence[Pattern]) -> DataFrame:
     """Rows of ``key`` and ``identifier``. Two records share one if they agree as well as one of the patterns."""
-    spelled = records.select(key, *(_keys_by_level(field, F.array).alias(f"_{n}") for n, field in enumerate(fields)))
-    return _per_pattern(spelled, patterns).select(key, F.to_json("keys").alias("identifier"))
+    return _per_pattern(records, fields, patterns, F.array).select(key, F.to_json("keys").alias("identifier"))
 
 
 def _keys_by_level(field: Field, combine: Callable[..., Column]) -> Column:
@@ -109,15 +124,15 @@ def _keys_by_level(field: Field, combine: Callable[..., Column]) -> Column:
     return F.array(*levels)
 
 
-def _per_pattern(records: DataFrame, patterns: Sequence[Pattern]) -> DataFrame:
-    """One row per record and pattern for which it has all ``keys``, taken from the columns _0, _1 and so on."""
-    listed = constant_array(patterns, "array<int>")
-    fields = [name for name in records.columns if name.startswith("_")]
-    keys = [F.col(name)[F.col("pattern")[number]] for number, name in enumerate(fields)]
-    expanded = records.select("*", F.posexplode(listed).alias("pattern_no", "pattern"))
-    for key in keys:
-        expanded = expanded.where(key.isNotNull())
-    return expanded.withColumn("keys", F.struct(*keys))
+def _per_pattern(
+    records: DataFrame, fields: Sequence[Field], patterns: Sequence[Pattern], combine: Callable[..., Column]
+) -> DataFrame:
+    """One row per record and pattern for which it has all ``keys``."""
+    by_level = {f"_levels_{number}": _keys_by_level(field, combine) for number, field in enumerate(fields)}
+    each_pattern = F.posexplode(constant_array(patterns, "array<int>")).alias("pattern_no", "pattern")
+    keys = {name: F.get(name, F.get("pattern", number)) for number, name in enumerate(by_level)}
+    expanded = records.withColumns(by_level).select("*", each_pattern).withColumns(keys)
+    return expanded.dropna(subset=list(keys)).withColumn("keys", F.struct(*keys))
 
 
 def _guess_levels(field: Field, kind: int) -> np.ndarray:

@@ -27,23 +27,14 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float, t
     threshold = min_share - tolerance
     # A frequent-items sketch with m counters miscounts by less than 3.5 n / m.
     counters, most_reported = math.ceil(3.5 / tolerance), math.ceil(1 / (threshold - tolerance))
-    partial = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group").agg(
-        *(
-            F.expr(f"approx_top_k_accumulate({name}, {counters}) FILTER (WHERE {name} IS NOT NULL)").alias(name)
-            for name in columns
-        ),
-        *(F.count(name).alias(f"{name}_rows") for name in columns),
+    cells = rows.unpivot([], list(columns), "column_name", "value").dropna()
+    sketches = (
+        cells.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("column_name", "merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(value, {counters})").alias("sketch"), F.count("*").alias("rows"))
     )
-    per_column = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {counters}), {most_reported})").alias("top"),
-            F.sum(f"{name}_rows").alias("column_rows"),
-        )
-        for name in columns
-    )
-    # Grouping by a constant gives no row for an empty input, where there would be no sketch to read.
-    merged = partial.groupBy(F.lit(True)).agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_reported})")
+    merged = sketches.groupBy("column_name").agg(top.alias("top"), F.sum("rows").alias("column_rows"))
     found = merged.select("column_name", F.inline("top").alias("key_value", "estimated_rows"), "column_rows")
     return found.where(F.col("estimated_rows") >= threshold * F.col("column_rows"))
 

@@ -52,6 +52,7 @@ def probabilistic_contact_linkage(
     extracts = Extracts(spark, folder)
     contacts = materialize(clear_markers(extracts.current("retailer_contact")))
     records = materialize(_comparison_keys(contacts, extracts))
+    records = linkage.without_placeholders(records, _FIELDS, identity=["first_name", "last_name", "e_mail"])
     probabilities = linkage.match_probabilities(linkage.count_patterns(records, _FIELDS), _FIELDS)
     patterns = linkage.convincing_patterns(probabilities, min_probability)
     members = group_by_shared_identifiers(contacts, _CODE, linkage.identifiers(records, _CODE, _FIELDS, patterns))

@@ -184,6 +184,10 @@ class Draft(Snapshot):
         if name not in self or not self.rewrite(name, matched, merged):
             self.append(name, batch.repartitionByRange(*key))
 
+    def compact(self, name: str) -> None:
+        """Gather the many small files that frequent appends leave into few. Rows and notes stay as they are."""
+        self._store_beside(name, [], self.read(name).hint("rebalance"), None)
+
     def note(self, name: str, **notes: Any) -> None:
         """Record JSON values with a table. They are committed together with its rows."""
         self._records[name] = replace(self._record(name), notes={**self.notes(name), **notes})

@@ -11,7 +11,8 @@ from starloom.cli import main
 from starloom.definitions import definition
 from starloom.sources.extracts import EXTRACTED_AT, LOOKUP_COLUMNS, SCHEMAS, STAFF_RECORD_COLUMNS, Extracts
 from starloom.sources.systems import SYSTEM_TABLES
-from tests.support import assert_same_result, data_folder, database_over, rows_of
+from starloom.streaming.master_data import CURRENT_CONTACTS
+from tests.support import assert_same_result, data_folder, database_over, rows_of, write_rows
 
 SQLITE_TYPES = {"BIGINT": "INTEGER", "INTEGER": "INTEGER", "DOUBLE": "REAL"}
 
@@ -89,6 +90,27 @@ def test_load_append_query_and_export(spark, extracted, warehouse, tmp_path, cap
     assert warehouse.read("Course").count() == 2 * courses
 
 
+def test_compacting_keeps_rows_and_notes_and_frees_the_old_folders(spark, warehouse, capsys):
+    with warehouse.draft() as draft:
+        for start in range(3):
+            draft.append("Numbers", spark.range(start, start + 1))
+        draft.note("Numbers", last_key=2)
+    main(["compact", warehouse.root, "Numbers"], spark)
+    main(["unused", warehouse.root], spark)
+
+    stored = warehouse.snapshot()
+    assert rows_of(stored.read("Numbers")) == [(0,), (1,), (2,)]
+    assert len(stored.read("Numbers").inputFiles()) == 1
+    assert stored.notes("Numbers") == {"last_key": 2}
+    assert len(capsys.readouterr().out.splitlines()) == 3
+
+
+def test_a_stream_catches_up_and_stops(spark, warehouse, tmp_path):
+    write_rows(tmp_path / "landing/retailer_contact/first.parquet", "retailer_contact", [{"retailer_contact_code": 7}])
+    main(["stream", "contacts", f"{tmp_path}/landing", warehouse.root], spark)
+    assert rows_of(warehouse.read(CURRENT_CONTACTS).select("retailer_contact_code")) == [(7,)]
+
+
 def test_a_job_runs_by_name(spark, extracted, tmp_path):
     main(["run", "orphan_keys", extracted, "--output", f"{tmp_path}/orphans"], spark)
     assert_same_result(spark.read.parquet(f"{tmp_path}/orphans").toArrow(), definition("orphan_keys"), extracted)

@@ -42,6 +42,13 @@ def test_only_the_weakest_patterns_that_stay_convincing_are_kept():
     assert linkage.convincing_patterns(probabilities, 0.9) == [(2, 0)]
 
 
+def test_a_key_is_a_placeholder_if_many_entities_hold_it_but_not_if_many_copies_do(spark):
+    strangers = [(number, str(number), str(number), "head office") for number in range(100)]
+    copies = [(100, "a", "a", "shop")] * 100
+    kept = linkage.without_placeholders(frame(spark, RECORD_LAYOUT, strangers + copies), FIELDS, ["fine"])
+    assert dict(kept.groupBy("place").count().collect()) == {None: 100, "shop": 100}
+
+
 def test_people_entered_twice_are_merged_and_colleagues_are_not(spark, tmp_path, warehouse):
     chance = random.Random(8)
 
@@ -65,6 +72,8 @@ def test_people_entered_twice_are_merged_and_colleagues_are_not(spark, tmp_path,
     again = [person | slips[number % 4](person) | later for number, person in enumerate(people[:120])]
     for person in people[200::10]:
         person["e_mail"] = "orders@shop.example"
+    for person in people[301::3]:
+        person.update(first_name="Unknown", last_name="Buyer")
     contacts = [{"retailer_contact_code": code, **row} for code, row in enumerate(people + again)]
 
     folder = write_extracts(tmp_path / "extracts", retailer_contact=contacts)
