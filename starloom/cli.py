@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.errors import StarloomError
 from starloom.plans.loads.full import build_warehouse
 from starloom.plans.loads.incremental import load_batch
 from starloom.plans.model import TABLES
@@ -28,7 +29,10 @@ _ROWS_SHOWN = 50
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or a new one."""
     options = _parser().parse_args(argv)
-    options.command(spark or build_session(), options)
+    try:
+        options.command(spark or build_session(), options)
+    except StarloomError as error:
+        raise SystemExit(f"starloom: {error}") from error
 
 
 def _extract(spark: SparkSession, options: Namespace) -> None:
@@ -61,7 +65,7 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a Spark SQL query on the warehouse tables."""
+    """Run a Spark SQL query on the warehouse. A side table such as rejected/Orders is rejected_Orders here."""
     Warehouse(spark, options.warehouse).snapshot().register_views()
     _report(spark.sql(options.query), options.output)
 

@@ -11,16 +11,18 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from starloom.errors import StarloomError
 
-class MissingColumnError(LookupError):
+
+class MissingColumnError(StarloomError):
     """A step needs a column that its input lacks."""
 
 
-class DuplicateColumnError(ValueError):
+class DuplicateColumnError(StarloomError):
     """Two columns would get the same name."""
 
 
-class WidthError(ValueError):
+class WidthError(StarloomError):
     """A table has another number of columns than declared."""
 
 

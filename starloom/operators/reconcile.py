@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from starloom.errors import StarloomError
 from starloom.operators.columns import quoted, require_columns
 from starloom.operators.missing import clear_nans
 from starloom.operators.stacking import stack_aggregates
 
 
-class ConflictError(ValueError):
+class ConflictError(StarloomError):
     """Two systems hold different values for the same key and column."""
 
 

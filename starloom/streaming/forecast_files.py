@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starloom.functions.numbers import total
 from starloom.operators.rules import REJECT_REASON
 from starloom.parallel import run_together
+from starloom.scratch import materialize
 from starloom.sources.csv_files import FORECAST, number_lines, parse_lines, raw_lines, rejected_lines, valid_rows
 from starloom.streaming.batches import apply_each_batch
 from starloom.warehouse.store import Draft, Warehouse, rejects_of
@@ -28,7 +29,7 @@ def load_forecast_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWri
     """Append the valid rows of each forecast file, its rejected lines, and one row that sums the file up."""
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        parsed = parse_lines(number_lines(batch), FORECAST)
+        parsed = materialize(parse_lines(number_lines(batch), FORECAST))
         is_valid = F.col(REJECT_REASON).isNull()
         per_file = parsed.groupBy("file_name").agg(
             F.count_if(is_valid).alias("loaded_rows"),

@@ -12,6 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.errors import StarloomError
 from starloom.operators.columns import quoted
 from starloom.operators.rules import Rule
 from starloom.warehouse.types import SUFFIX_TYPES, ColumnType
@@ -19,11 +20,11 @@ from starloom.warehouse.types import SUFFIX_TYPES, ColumnType
 DEFAULT_DICTIONARY_FILE = resources.files(__package__) / "column_dictionary.json"
 
 
-class MissingSuffixError(ValueError):
+class MissingSuffixError(StarloomError):
     """A warehouse name doesn't end in a type suffix."""
 
 
-class UnknownSuffixError(ValueError):
+class UnknownSuffixError(StarloomError):
     """A warehouse name ends in a suffix that stands for no type."""
 
 

@@ -10,6 +10,7 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.errors import StarloomError
 from starloom.functions.dates import wall_clock
 from starloom.operators.links import UNRESOLVED, newest_keys, open_link, resolvable_rows, resolve_link
 from starloom.operators.numbering import number_rows_except
@@ -24,7 +25,7 @@ from starloom.warehouse.spec import LOAD_TIME_COLUMN, Link, TableSpec
 from starloom.warehouse.store import Draft, Warehouse, conflicts_of, rejects_of
 
 
-class RejectedRowsError(ValueError):
+class RejectedRowsError(StarloomError):
     """A strict load met rows that break a rule."""
 
 

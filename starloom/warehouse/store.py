@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom import files
+from starloom.errors import StarloomError
 from starloom.operators.joins import balanced_join
 from starloom.operators.versions import replace_by_key
 from starloom.scratch import scratch_path
@@ -28,15 +29,15 @@ from starloom.scratch import scratch_path
 _FOLDER_PREFIX = "load-"
 
 
-class TableExistsError(ValueError):
+class TableExistsError(StarloomError):
     """A table that was to be created is already stored."""
 
 
-class UnknownTableError(LookupError):
+class UnknownTableError(StarloomError):
     """The warehouse has no table of that name."""
 
 
-class SchemaMismatchError(ValueError):
+class SchemaMismatchError(StarloomError):
     """New rows have other columns than the stored table."""
 
 
@@ -85,9 +86,9 @@ class Snapshot:
         return self._records[name].notes if name in self else {}
 
     def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name."""
-        for name in self.tables():
-            self.read(name).createOrReplaceTempView(name)
+        """Make every table available to ``spark.sql`` under its name, with an underscore for each slash."""
+        for name in self._records:
+            self.read(name).createOrReplaceTempView(name.replace("/", "_"))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which a retention job may remove once no load is running."""
@@ -104,8 +105,10 @@ class Snapshot:
         return self._records[name]
 
     def _read_paths(self, name: str, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(self._record(name).schema))
-        return reader.parquet(*(f"{self.root}/{name}/{path}" for path in paths))
+        schema = StructType.fromJson(self._record(name).schema)
+        if not paths:
+            return self.spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}/{path}" for path in paths))
 
 
 class Draft(Snapshot):
@@ -150,11 +153,13 @@ class Draft(Snapshot):
         ``affected`` filters the stored rows down to those that will change. ``change`` gets all rows of the
         files that hold one, and returns what takes their place.
         """
+        paths = set(self._record(name).paths)
+        if not paths:
+            return False
         located = self.read(name).withColumn("_file", F.col("_metadata.file_path"))
         touched = {_relative(file) for (file,) in affected(located).select("_file").distinct().collect()}
         if touched:
             # A folder that loses a file gives way to the list of its remaining files.
-            paths = set(self._record(name).paths)
             opened = paths & set(map(dirname, touched))
             contents = map(_relative, self._read_paths(name, sorted(opened)).inputFiles())
             kept = sorted(paths.union(contents) - opened - touched)

@@ -90,6 +90,11 @@ def test_load_append_query_and_export(spark, extracted, warehouse, tmp_path, cap
     assert warehouse.read("Course").count() == 2 * courses
 
 
+def test_a_refused_load_ends_with_a_message(spark, extracted, warehouse):
+    with pytest.raises(SystemExit, match="sales and crm disagree"):
+        main(["load", extracted, warehouse.root, "--strict"], spark)
+
+
 def test_compacting_keeps_rows_and_notes_and_frees_the_old_folders(spark, warehouse, capsys):
     with warehouse.draft() as draft:
         for start in range(3):

@@ -76,6 +76,7 @@ def test_views_let_sql_find_a_key_given_as_text(spark, warehouse):
     stored.register_views()
     assert stored.tables() == ["Numbers"]
     assert rows_of(spark.sql("SELECT * FROM NUMBERS WHERE n = '8'")) == [(8,)]
+    assert rows_of(spark.table("rejected_Numbers")) == [(9,)]
 
 
 def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
