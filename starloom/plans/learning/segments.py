@@ -36,12 +36,14 @@ def retailer_segments(
         )
     )
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
-    count, *moments = retailers.agg(F.count("*"), *(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    if not count:
+    moments = retailers.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    if not any(spread for _, spread in moments):
         return retailers.withColumn("segment", F.lit(0))
 
     scores = ((log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments))
     points = retailers.withColumn("features", array_to_vector(F.array(*scores)))
-    attempts = (KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment") for seed in _SEEDS)
+    # The default block solver fails when there are fewer different points than segments.
+    settings = {"k": segments, "solver": "row", "maxIter": 100, "tol": 0.01, "predictionCol": "segment"}
+    attempts = (KMeans(seed=seed, **settings) for seed in _SEEDS)
     models = run_together(spark, (partial(attempt.fit, points) for attempt in attempts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

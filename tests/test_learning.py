@@ -9,7 +9,7 @@ from starloom.definitions import definition
 from starloom.plans.learning.demand import demand_forecast
 from starloom.plans.learning.return_risk import return_risk_scores
 from starloom.plans.learning.segments import retailer_segments
-from tests.support import assert_same_result, database_over, rows_of
+from tests.support import assert_same_result, database_over, rows_of, write_extracts
 
 OUTCOMES, MONTHS = definition("lines_with_outcome"), definition("months_to_forecast")
 
@@ -84,6 +84,20 @@ def test_every_buying_retailer_gets_a_segment(spark, any_extracts):
     assert set(retailers["segment"].to_pylist()) <= set(range(5))
 
 
+@pytest.mark.parametrize("days", [[1], [1, 1, 1], [1, 2]])
+def test_there_are_no_more_segments_than_different_retailers(spark, tmp_path, days):
+    folder = write_extracts(
+        tmp_path,
+        order_details=[{"order_detail_code": n, "order_number": n} for n in range(3)],
+        order_header=[
+            {"order_number": n, "retailer_site_code": n, "order_date": f"2024-01-0{day}"} for n, day in enumerate(days)
+        ],
+        retailer_site=[{"retailer_site_code": n, "source_system": "crm", "retailer_code": n} for n in range(3)],
+    )
+    segments = [row.segment for row in retailer_segments(spark, folder).collect()]
+    assert (len(segments), len(set(segments))) == (len(days), len(set(days)))
+
+
 def test_segments_are_tight_and_retailers_sit_in_the_nearest(spark, sample_extracts):
     retailers = retailer_segments(spark, sample_extracts).toPandas()
     logs = np.log1p(retailers[["order_count", "revenue", "idle_days"]].astype(float).clip(lower=0).to_numpy())
