@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import iso_date
 from starloom.functions.numbers import total
 from starloom.operators.joins import balanced_join
+from starloom.operators.versions import latest_version
 from starloom.sources.extracts import EXTRACTED_AT, Extracts
 
 MONEY = "decimal(38,2)"
@@ -35,8 +36,9 @@ def current_lines(extracts: Extracts) -> DataFrame:
 
 def current_orders(extracts: Extracts) -> DataFrame:
     """The latest version of every order, with its ``order_day``, which is null unless the date is real."""
-    orders = extracts.current("order_header").drop(EXTRACTED_AT)
-    return orders.withColumn("order_day", iso_date(F.col("order_date")))
+    # Parsed first: without text columns to carry, Spark finds the latest versions by hashing instead of sorting.
+    versions = extracts.table("order_header").withColumn("order_day", iso_date(F.col("order_date")))
+    return latest_version(versions, "order_number", EXTRACTED_AT).drop(EXTRACTED_AT)
 
 
 def dated_orders(extracts: Extracts) -> DataFrame:

@@ -1,8 +1,8 @@
-"""What the streaming jobs share: reading landed extracts, and applying each micro-batch exactly once."""
+"""What the streaming jobs share: reading landed extracts, spotting repeats, and applying each batch once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,16 @@ def within_span(stored: DataFrame, batch: DataFrame, *columns: str) -> DataFrame
     return stored
 
 
+def unseen_rows(batch: DataFrame, seen: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """The batch's rows whose ``identity`` isn't among those ``seen``, each once. Equal identities are copies.
+
+    One aggregation does this with a single shuffle, where an anti-join and a distinct would take two.
+    """
+    both = batch.unionByName(seen.select(*identity, F.lit(True).alias("_seen")), allowMissingColumns=True)
+    values = (F.max(name).alias(name) for name in both.columns if name not in identity)
+    return both.groupBy(*identity).agg(*values).where(F.isnull("_seen")).select(*batch.columns)
+
+
 def apply_each_batch(
     stream: DataFrame, warehouse: Warehouse, table: str, apply: Callable[[Draft, DataFrame], None]
 ) -> DataStreamWriter:

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.numbers import total
-from starloom.operators.joins import balanced_join
 from starloom.operators.stacking import stack
 from starloom.plans.model import ORDER_DETAILS
 from starloom.sources.extracts import EXTRACTED_AT
-from starloom.streaming.batches import apply_each_batch, within_span
+from starloom.streaming.batches import apply_each_batch, unseen_rows, within_span
 from starloom.warehouse.loader import Loader
 from starloom.warehouse.store import Draft, Warehouse, rejects_of
 
@@ -46,7 +45,7 @@ def _first_deliveries(draft: Draft, batch: DataFrame) -> DataFrame:
         draft.read(name).select(LIVE_LINES.business_key, EXTRACTED_AT).toDF(*identity)
         for name in (LIVE_LINES.name, rejects_of(LIVE_LINES.name))
     )
-    return balanced_join(batch, within_span(seen, batch, *identity), identity, "anti").distinct()
+    return unseen_rows(batch, within_span(seen, batch, *identity), identity)
 
 
 def monitor_deliveries(lines: DataFrame, products: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -13,7 +13,7 @@ from starloom.parallel import run_together
 from starloom.plans.sales import MONEY
 from starloom.scratch import materialize
 from starloom.sources.extracts import EXTRACTED_AT
-from starloom.streaming.batches import apply_each_batch
+from starloom.streaming.batches import apply_each_batch, unseen_rows
 from starloom.warehouse.store import Draft, Warehouse
 
 REFUNDS = "live/Refunds"
@@ -47,7 +47,7 @@ def match_returns_to_lines(returns: DataFrame, lines: DataFrame, warehouse: Ware
         def seen_within(days_before: int, days_after: int) -> DataFrame:
             return seen.where(F.col("day").between(F.date_sub(first, days_before), F.date_add(last, days_after)))
 
-        fresh = materialize(batch.subtract(seen_within(0, 0)))
+        fresh = materialize(unseen_rows(batch, seen_within(0, 0), ["return_code", _LINE, EXTRACTED_AT]))
         of_fresh_returns = _refunds(fresh, fresh.unionByName(seen_within(DAYS_BEFORE, DAYS_AFTER)))
         refunds = of_fresh_returns.unionByName(_refunds(seen_within(DAYS_AFTER, DAYS_BEFORE), fresh))
         outputs = {SEEN_DELIVERIES: fresh, REFUNDS: refunds}
