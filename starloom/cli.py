@@ -16,6 +16,7 @@ from starloom.plans.model import TABLES
 from starloom.plans.registry import jobs
 from starloom.session import build_session
 from starloom.sinks.database import URL_VARIABLE, database_from_environment, deliver
+from starloom.sources.databases import source_database
 from starloom.sources.extracts import Extracts
 from starloom.sources.systems import SYSTEM_TABLES, take_extract
 from starloom.streaming.jobs import STREAMING_JOBS, Landing
@@ -37,7 +38,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _extract(spark: SparkSession, options: Namespace) -> None:
     """Take an extract from the source databases and planning files."""
-    databases = {system: getattr(options, system) for system in _SYSTEMS}
+    databases = {system: source_database(system, getattr(options, system)) for system in _SYSTEMS}
     take_extract(spark, databases, options.planning, options.extracts, options.time)
 
 
@@ -128,7 +129,7 @@ def _parser() -> ArgumentParser:
 
     extract = add(_extract, "extracts", "--time")
     for system in _SYSTEMS:
-        extract.add_argument(f"--{system}", nargs="+", required=True, metavar="FILE", help="SQLite files")
+        extract.add_argument(f"--{system}", nargs="+", required=True, metavar="DB", help="SQLite files or a JDBC URL")
     extract.add_argument("--planning", required=True, help="folder with the subfolders forecast and inventory")
 
     load = add(_load, "extracts", "warehouse", "--dictionary", "--time")

@@ -1,4 +1,4 @@
-"""Rename, choose and check columns.
+"""Rename, choose, convert and check columns.
 
 Names are matched here, by exact case. Spark's own ``drop`` and ``withColumnsRenamed`` ignore case, and
 many warehouse names differ from their source's in nothing else.
@@ -9,7 +9,9 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from starloom.errors import StarloomError
 
@@ -72,3 +74,25 @@ def exclude_columns(rows: DataFrame, names: Collection[str], *, strict: bool = F
     if strict:
         require_columns(rows, names)
     return keep_columns(rows, set(rows.columns) - set(names))
+
+
+def fit_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Just the schema's columns with its types, absent ones as null.
+
+    A value that can't be converted, or a fraction in an integer column, fails the job instead of being lost.
+    """
+
+    def fitted(field: StructField) -> Column:
+        if field.name not in rows.columns:
+            return F.lit(None).cast(field.dataType)
+        value = F.col(quoted(field.name))
+        if rows.schema[field.name].dataType == field.dataType:
+            return value
+        converted = value.try_cast(field.dataType)
+        survives = converted.isNotNull()
+        if isinstance(field.dataType, IntegralType):
+            survives &= converted == value.try_cast("double")
+        complaint = F.concat(F.lit(f"{field.name} can't hold "), value.cast("string"))
+        return F.when(value.isNull() | survives, converted).otherwise(F.raise_error(complaint))
+
+    return rows.select(*(fitted(field).alias(field.name) for field in schema))

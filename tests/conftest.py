@@ -30,6 +30,14 @@ def any_extracts(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def derby_url(spark, tmp_path_factory):
+    """Gives the URL of a named JDBC database. Derby comes with Spark and runs inside its process."""
+    log = tmp_path_factory.mktemp("derby") / "derby.log"
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(log))
+    return "jdbc:derby:memory:{};create=true".format
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -9,6 +9,7 @@ import pytest
 
 from starloom.cli import main
 from starloom.definitions import definition
+from starloom.sources.databases import SqliteFiles
 from starloom.sources.extracts import EXTRACTED_AT, LOOKUP_COLUMNS, SCHEMAS, STAFF_RECORD_COLUMNS, Extracts
 from starloom.sources.systems import SYSTEM_TABLES
 from starloom.streaming.master_data import CURRENT_CONTACTS
@@ -48,13 +49,17 @@ def write_systems(folder, original):
 
 
 @pytest.fixture(scope="module")
-def extracted(spark, tmp_path_factory):
+def extracted(spark, derby_url, tmp_path_factory):
+    """An extract of two systems on SQLite and one that is reached over JDBC."""
     folder = tmp_path_factory.mktemp("systems")
     write_systems(folder, data_folder("sf0.001"))
     with closing(sqlite3.connect(folder / "crm.sqlite")) as crm, crm:
         crm.execute("CREATE TABLE age_group (LOWER_AGE INTEGER, UPPER_AGE INTEGER)")
         crm.execute("INSERT INTO age_group VALUES (21, 30)")
-    databases = [f"--{system}={folder}/{system}.sqlite" for system in ("sales", "staff", "crm")]
+    staff = SqliteFiles([f"{folder}/staff.sqlite"])
+    for table in staff.tables(spark):
+        staff.read(spark, table).coalesce(1).write.jdbc(derby_url("staff"), table)
+    databases = [f"--sales={folder}/sales.sqlite", f"--crm={folder}/crm.sqlite", f"--staff={derby_url('staff')}"]
     main(["extract", f"{folder}/extracts", f"--planning={folder}/planning", *databases], spark)
     return f"{folder}/extracts"
 

@@ -1,10 +1,13 @@
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql.types import StructType
 
 from starloom.operators.columns import (
     DuplicateColumnError,
     MissingColumnError,
     WidthError,
     exclude_columns,
+    fit_to_schema,
     keep_columns,
     rename_columns,
     require_width,
@@ -45,6 +48,18 @@ def test_width_counts_columns_not_rows(rows):
         require_width(rows, 1)
 
 
+def test_fitting_a_schema_converts_reorders_drops_and_fills(spark):
+    rows = frame(spark, "extra int, b double, a string", [(0, 3.0, str(2**63 - 1)), (0, None, None)])
+    fitted = fit_to_schema(rows, StructType.fromDDL("a long, b int, c string"))
+    assert rows_of(fitted) == [(None, None, None), (2**63 - 1, 3, None)]
+
+
+@pytest.mark.parametrize("kind, value", [("double", 3.5), ("string", "three"), ("long", 2**31)])
+def test_fitting_a_schema_fails_rather_than_lose_a_value(spark, kind, value):
+    with pytest.raises(PySparkException, match=f"a can't hold {value}"):
+        fit_to_schema(frame(spark, f"a {kind}", [(value,)]), StructType.fromDDL("a int")).collect()
+
+
 def test_nan_becomes_null_and_infinity_stays(spark):
     numbers = frame(spark, "x double, text string", [(float("nan"), "NaN"), (float("inf"), None)])
     assert rows_of(clear_nans(numbers)) == [(None, "NaN"), (float("inf"), None)]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from starloom.errors import StarloomError
 from starloom.sinks.database import URL_VARIABLE, DeliveryError, database_at, database_from_environment, deliver
 from starloom.sinks.ddl import DIALECTS, create_table_sql, sql_columns
 from starloom.sources import csv_files, sqlite
@@ -57,7 +58,7 @@ def test_one_sqlite_file_is_read_by_several_tasks(spark, tmp_path):
 def test_sqlite_tables_are_found_in_the_catalog(spark, tmp_path):
     file = sqlite_file(tmp_path / "a.sqlite", "(n INTEGER PRIMARY KEY AUTOINCREMENT)", [(1,)])
     assert sqlite.list_tables(file) == ["my table"]
-    with pytest.raises(LookupError, match="only my table"):
+    with pytest.raises(StarloomError, match="only my table"):
         sqlite.read_table(spark, [file], "another")
 
 
@@ -69,12 +70,8 @@ def test_a_value_that_contradicts_its_sqlite_column_fails_the_read(spark, tmp_pa
 
 
 @pytest.fixture(params=["sqlite", "jdbc"])
-def database(request, spark, tmp_path):
-    if request.param == "sqlite":
-        return database_at(f"sqlite:{tmp_path}/mart.sqlite")
-    # Derby comes with Spark and runs inside its process.
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return database_at(f"jdbc:derby:memory:{tmp_path.name};create=true")
+def database(request, derby_url, tmp_path):
+    return database_at(f"sqlite:{tmp_path}/mart.sqlite" if request.param == "sqlite" else derby_url(tmp_path.name))
 
 
 def test_delivering_again_replaces_the_table_and_keeps_every_value(spark, database):
