@@ -138,6 +138,8 @@ def _parser() -> ArgumentParser:
 
     append = add(_append, "extracts", "warehouse", "--dictionary", "--time", "--tables")
     append.add_argument("--batch", required=True, help="name by which a second delivery of the batch is known")
+    # Every extract has the other tables whole, so appending them would only repeat their rows.
+    append.set_defaults(tables=[name for name, spec in TABLES.items() if spec.versioned_by])
 
     export = add(_export, "warehouse", "--dictionary", "--tables")
     export.add_argument("--url", help=f"sqlite:PATH or a JDBC URL; default: ${URL_VARIABLE}")

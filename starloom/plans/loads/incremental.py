@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.links import UNRESOLVED
 from starloom.operators.versions import merge_outcomes
-from starloom.plans.model import DEFAULT_CUTOFF, DEFAULT_LOAD_TIME, ORDER_DETAILS, PRODUCT, SalesSources
+from starloom.plans.model import DEFAULT_CUTOFF, DEFAULT_LOAD_TIME, ORDER_DETAILS, PRODUCT, TABLES, SalesSources
 from starloom.scratch import materialize
 from starloom.sources.extracts import EXTRACTED_AT, Extracts
 from starloom.warehouse.dictionary import ColumnDictionary
@@ -31,13 +31,16 @@ def load_batch(
 ) -> None:
     """Append one batch of extracts and resolve the links that were waiting for it, in a single commit.
 
-    A batch that the tables have already taken isn't loaded again.
+    The batch must bring complete code lists and sites, since its rows are looked up in those. A batch that the
+    tables have already taken isn't loaded again.
     """
+    appended = {spec.name: spec for spec in specs}
     with warehouse.draft() as draft:
-        stored_before = [spec for spec in specs if spec.name in draft]
+        stored_before = [spec for spec in (TABLES | appended).values() if spec.name in draft]
         Loader(SalesSources(extracts), load_time, dictionary).append(draft, specs, batch)
         for spec in stored_before:
-            repair_links(draft, spec)
+            if any((link.table or spec.name) in appended for link in spec.links):
+                repair_links(draft, spec)
 
 
 def load_year_by_year(extracts: Extracts, warehouse: Warehouse, specs: Sequence[TableSpec]) -> None:

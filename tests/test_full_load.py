@@ -9,6 +9,7 @@ from starloom.definitions import definition
 from starloom.operators.columns import MissingColumnError, WidthError
 from starloom.plans import model
 from starloom.plans.loads.full import build_warehouse, lookup_product_by_key, warehouse_catalog
+from starloom.plans.loads.incremental import load_batch
 from starloom.plans.loads.tables import dim_product, fact_order_details
 from starloom.plans.quality.load_audits import dictionary_coverage, rejection_reasons
 from starloom.plans.quality.source_profiles import PROFILED_TABLES, source_column_profile
@@ -78,6 +79,20 @@ def test_a_fact_links_to_a_dimension_that_is_already_stored(spark, awkward_extra
         dim_product(spark, awkward_extracts, warehouse.root)
 
 
+def test_a_batch_of_products_repairs_every_stored_fact_that_waits_for_them(spark, tmp_path, warehouse):
+    lookups = [
+        {"source_table": "product_type", "code": 1, "product_line_code": 1},
+        {"source_table": "product_line", "code": 1},
+    ]
+    monday = write_extracts(tmp_path / "monday", order_details=[{"order_detail_code": 1, "product_number": 8}])
+    late_product = {"product_number": 8, "product_type_code": 1}
+    tuesday = write_extracts(tmp_path / "tuesday", product=[late_product], lookup_rows=lookups)
+
+    assert fact_order_details(spark, monday, warehouse.root).first().SK_PRODUCT_id == 0
+    load_batch(Extracts(spark, tuesday), warehouse, [model.PRODUCT], "tuesday", model.DEFAULT_LOAD_TIME)
+    assert warehouse.read("Order_Details").first().SK_PRODUCT_id == 1
+
+
 def test_a_dictionary_that_changes_a_width_stops_the_load(spark, empty_extracts, warehouse, tmp_path):
     file = tmp_path / "columns.json"
     file.write_text(json.dumps({**ColumnDictionary.from_file().names, "sales_year": "SALES_YEAR_number"}))
