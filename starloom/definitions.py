@@ -3,6 +3,8 @@
 A ``.sql`` file beside a job defines its result in DuckDB's dialect, over the extract tables by name. The
 definitions document the jobs, and the tests hold the jobs to them. A line ``-- uses: a, b`` makes other
 definitions available as tables; ``current_<table>`` stands for that table's latest row per key.
+
+The definitions recognise NaN by its text, because DuckDB's ``isnan`` can miss one in a Parquet file.
 """
 
 from __future__ import annotations

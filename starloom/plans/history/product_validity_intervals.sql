@@ -1,6 +1,8 @@
 WITH versions AS (
-    SELECT DISTINCT * REPLACE (CASE WHEN NOT isnan(production_cost) THEN production_cost END AS production_cost,
-                               CASE WHEN NOT isnan(margin) THEN margin END AS margin)
+    SELECT DISTINCT * REPLACE (
+        CASE WHEN production_cost::TEXT NOT LIKE '%nan' THEN production_cost END AS production_cost,
+        CASE WHEN margin::TEXT NOT LIKE '%nan' THEN margin END AS margin
+    )
     FROM product
 ), starts AS (
     SELECT *, struct_pack(introduction_date, product_type_code, production_cost, margin, product_image,

@@ -6,8 +6,8 @@ SELECT p.extracted_at, p.product_number AS PRODUCT_id, p.introduction_date AS PR
        p.product_image AS PRODUCT_image, p.language AS LANGUAGE_name, p.product_name AS PRODUCT_name,
        p.description AS PRODUCT_description, t.product_line_code AS PRODUCT_LINE_id,
        t.product_type_en AS PRODUCT_TYPE_name, l.product_line_en AS PRODUCT_LINE_name,
-       (NOT isnan(p.production_cost) AND PRODUCT_PRODUCTION_COST_money IS NULL
-        OR NOT isnan(p.margin) AND PRODUCT_MARGIN_percentage IS NULL
+       (p.production_cost::TEXT NOT LIKE '%nan' AND PRODUCT_PRODUCTION_COST_money IS NULL
+        OR p.margin::TEXT NOT LIKE '%nan' AND PRODUCT_MARGIN_percentage IS NULL
         OR greatest(length(p.language), length(p.product_name), length(t.product_type_en),
                     length(l.product_line_en)) > 80
         OR length(p.product_image) > 60 OR length(p.introduction_date) > 30) IS NOT TRUE AS fits

@@ -24,8 +24,8 @@ WITH texts(table_name, business_key, column_name, value) AS (
     FROM order_details
     UNION ALL
     SELECT 'product', product_number, unnest(['production_cost', 'margin']),
-           unnest([NOT isnan(production_cost) AND abs(production_cost) >= 1e15,
-                   NOT isnan(margin) AND abs(margin) >= 0.9999999999995])
+           unnest([production_cost::TEXT NOT LIKE '%nan' AND abs(production_cost) >= 1e15,
+                   margin::TEXT NOT LIKE '%nan' AND abs(margin) >= 0.9999999999995])
     FROM product
 ), findings AS (
     SELECT table_name, business_key, column_name, 'out_of_range' AS violation FROM numbers WHERE too_large

@@ -123,7 +123,7 @@ def test_the_profile_matches_counting_column_by_column(spark, any_extracts):
     with database_over(any_extracts) as database:
         for table in PROFILED_TABLES:
             for column, kind in columns_of(database, table):
-                value = f"CASE WHEN NOT isnan({column}) THEN {column} END" if kind == "DOUBLE" else column
+                value = f"CASE WHEN {column}::TEXT NOT LIKE '%nan' THEN {column} END" if kind == "DOUBLE" else column
                 length = f"length({column})" if kind == "VARCHAR" else "NULL"
                 measures = f"count(*), count(*) - count({value}), count(DISTINCT {value}), min({length}), max({length})"
                 expected.append((table, column, *database.execute(f"SELECT {measures} FROM {table}").fetchall()[0]))
