@@ -38,12 +38,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like ``publish_bytes``, for text in UTF-8."""
+    publish_bytes(spark, path, text.encode("utf-8"))
+
+
+def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that readers see whole or not at all. Raise ``FileExistsError`` if it is there."""
     pending = f"{path}.{uuid.uuid4().hex}.pending"
     file_system, location = _locate(spark, pending)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     move(spark, pending, path)

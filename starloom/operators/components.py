@@ -18,11 +18,11 @@ def group_by_shared_identifiers(records: DataFrame, key: str, identifiers: DataF
     held = materialize(identifiers.select(F.col(key).alias("high"), "identifier").dropna())
     least = held.groupBy("identifier").agg(F.min("high").alias("low"))
     edges = balanced_join(held, least, "identifier").where(F.col("high") != F.col("low")).select("high", "low")
-    grouped = records.join(_stars(edges).toDF(key, "group_code"), key, "left")
+    grouped = records.join(connected_components(edges).toDF(key, "group_code"), key, "left")
     return grouped.withColumn("group_code", F.coalesce("group_code", key))
 
 
-def _stars(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Rewire edges from a ``high`` node to a ``low`` one until all lead to their component's least node.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
