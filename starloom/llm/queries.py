@@ -12,16 +12,35 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.decontamination import find_leaks, split_question_and_answer
 from starloom.llm.language import identify_languages, train_language_model
+from starloom.llm.line_dedup import remove_repeated_lines
 from starloom.llm.packing import pack_documents
+from starloom.llm.sharding import shard_documents
 from starloom.llm.simhash import near_duplicate_groups
 from starloom.llm.token_store import write_token_store
 from starloom.llm.tokens import DocumentTokenizer
+from starloom.llm.top_k import top_inner_products
 from starloom.scratch import scratch_path
 
 STORAGE_VOCABULARY = "byte_bpe_50k.json"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 
+# What ``nearest_embeddings`` returns, by brute force in DuckDB's dialect.
+NEAREST_EMBEDDINGS_SQL = """
+WITH usable AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE vec_id IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT asked.vec_id AS query_id, other.vec_id, list_dot_product(asked.vector, other.vector)::BIGINT AS score
+    FROM usable asked JOIN usable other ON asked.vec_id != other.vec_id
+    WHERE asked.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score
+FROM scored QUALIFY rank <= 10
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
@@ -33,6 +52,11 @@ def load_tokenizer(spark: SparkSession, name: str, tokenizer_folder: str | None
     return DocumentTokenizer.from_file(spark, Path(tokenizer_folder or os.environ["TOKENIZER_DIR"]) / name, end_id=0)
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Return every document's text without the runs of lines that came before, and how many lines that removed."""
+    return remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict every document's language with a model that never saw the third of them that is ``held_out``."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
@@ -41,12 +65,30 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vector whose id is divisible by 100, find the ten others with the greatest fixed-point product."""
+    fixed_point = F.transform(
+        F.col("embedding").cast("array<double>"), lambda x: F.when(F.abs(x) < float("inf"), F.floor(1024 * x))
+    )
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", fixed_point.alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Return every document's fingerprint in hexadecimal, and the least id among its near duplicates."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, max_distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell of every document whether it is ``contaminated``, by how many items, and how closely it repeats them."""
+    items = split_question_and_answer(read_table(spark, folder, "benchmark"))
+    marked = find_leaks(read_table(spark, folder, "documents").select("doc_id", "text"), items)
+    measures = (F.array_max(f"leaks.{name}").alias(name) for name in ("score", "question_overlap", "answer_overlap"))
+    count = F.size("leaks")
+    return marked.select("doc_id", (count > 0).alias("contaminated"), count.alias("leaked_items"), *measures)
+
+
 def stored_token_ids(
     spark: SparkSession, folder: str, target: str | None = None, tokenizer_folder: str | None = None
 ) -> DataFrame:
@@ -56,6 +98,13 @@ def stored_token_ids(
     return write_token_store(documents, tokenizer, target or scratch_path(spark, "tokens")).checksums()
 
 
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Put all documents into 16 shards of nearly equal bytes, with equal texts together where they fit."""
+    sharded = shard_documents(read_table(spark, folder, "documents"), shards=16)
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
 def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and return where each piece lies."""
     tokenizer = load_tokenizer(spark, PACKING_VOCABULARY, tokenizer_folder)
