@@ -48,7 +48,7 @@ class _Subtree:
     link_chars: int
     prose: int
     has_controls: bool
-    has_headline: bool = False
+    headline_role: str = ""
     has_content: bool = False
     has_furniture: bool = False
     own_blocks: int = 0
@@ -70,7 +70,7 @@ def node_features(nodes: list[Node]) -> list[tuple[int, ...]]:
                 bisect((1, 12, 40, 120, 400), own.chars),
                 bisect((0.01, 0.35, 0.75), own.link_chars / max(own.chars, 1)),
                 bisect((0.1, 0.3, 0.55, 0.85), own.prose / max(page.prose, 1)),
-                "none" if headline < 0 else "holds" if own.has_headline else "before" if index < headline else "after",
+                own.headline_role or ("none" if headline < 0 else "before" if index < headline else "after"),
                 "around" if own.has_content else "in" if in_content[index] else "out" if page.has_content else "none",
                 _kind(nodes[own.heaviest].tag) if dominant else "none",
                 index > 0 and subtrees[node.parent].heaviest == index,
@@ -88,7 +88,7 @@ def _hashed(tag, hint, size, links, share, headline, content, dominant, heaviest
     conjunctions = (
         (tag,),
         (hint,),
-        (hint, headline == "holds", content == "around"),
+        (hint, headline in ("leads", "holds"), content == "around"),
         (kind, size),
         (kind, links),
         (kind, share),
@@ -143,9 +143,15 @@ def _mark_headline(nodes: list[Node], subtrees: list[_Subtree]) -> int:
         if node.tag in HEADINGS and own.prose and not aside[index]:
             found.append((node.tag, index))
     headline = index = min(found)[1] if found else -1
+    # Going up, it is a title until other prose joins it. That node leads with it, and the rest only hold it.
+    role = "title"
     while index >= 0:
-        subtrees[index].has_headline = True
-        index = nodes[index].parent
+        own = subtrees[index]
+        if role != "title":
+            role = "holds"
+        elif own.prose > subtrees[headline].prose and own.hint != "header":
+            role = "leads"
+        own.headline_role, index = role, nodes[index].parent
     return headline
 
 
