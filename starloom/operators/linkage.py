@@ -6,21 +6,25 @@ every field. Because agreement is equality, grouping can do what otherwise takes
 
 * Group sizes give the number of pairs with each pattern, which is all that the model needs to learn.
 * Records that share the keys of a convincing pattern all match, so that tuple of keys is an identifier.
+
+Agreement on a value says the less the more entities hold it (Winkler, 1988), so stand-ins such as a shared
+mailbox neither swamp the model nor convince it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import prod
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.literals import constant_array
-from starloom.operators.sketches import frequent_values
-
-Pattern = tuple[int, ...]
+from starloom.operators.joins import balanced_join
+from starloom.shipping import ship_package
 
 # The kinds of pair. Without the middle one, EM takes all who share a workplace for one person.
 _SAME, _NEIGHBOURS, _STRANGERS = _KINDS = range(3)
@@ -29,9 +33,6 @@ _SAME, _NEIGHBOURS, _STRANGERS = _KINDS = range(3)
 _PRIOR_PAIRS = 10
 _EM_STEPS = 300
 
-# A placeholder is held by at least this share, and this number, of all entities.
-_PLACEHOLDER_SHARE, _PLACEHOLDER_HOLDERS = 0.05, 50
-
 
 @dataclass(frozen=True)
 class Field:
@@ -41,41 +42,79 @@ class Field:
     of_place: bool = False
 
 
-def without_placeholders(records: DataFrame, fields: Sequence[Field], identity: Sequence[str]) -> DataFrame:
-    """Blank the keys that so many different entities hold that they must be stand-ins, like a shared mailbox.
+@dataclass(frozen=True)
+class Model:
+    """How many pairs there are of each kind, and per field, each kind's chance of each level."""
 
-    Agreeing on one says nothing, and its pairs would swamp all others. Records that are equal in ``identity``
-    count once, so a mass of copies of one entity keeps its keys.
-    """
-    keys = [key for field in fields for key in field.keys]
-    common = frequent_values(records.dropDuplicates(list(identity)), keys, _PLACEHOLDER_SHARE, tolerance=0.001)
-    for found in common.where(F.col("estimated_rows") >= _PLACEHOLDER_HOLDERS).collect():
-        records = records.replace(found.key_value, None, found.column_name)
-    return records
+    weights: np.ndarray
+    chances: Sequence[np.ndarray]
 
+    def match_probabilities(self, shares: np.ndarray) -> np.ndarray:
+        """For each record and pattern, the chance that another record showing it is the same entity.
 
-def count_patterns(records: DataFrame, fields: Sequence[Field]) -> np.ndarray:
+        ``shares`` has for each record and key the share of all other entities that hold its value. Different
+        entities agree on a value at least that often.
+        """
+        joint = np.tile(self.weights, (len(shares), 1))
+        ends = np.cumsum([chances.shape[1] - 1 for chances in self.chances])
+        for chances, own in zip(self.chances, np.split(shares, ends[:-1], axis=1)):
+            adjusted = np.tile(chances, (len(shares), 1, 1))
+            at_level = -np.diff(own, append=0)
+            adjusted[:, _NEIGHBOURS:, 1:] = np.maximum(chances[_NEIGHBOURS:, 1:], at_level[:, None])
+            joint = np.einsum("rk...,rkl->rk...l", joint, adjusted)
+        return joint[:, _SAME] / joint.sum(axis=1)
+
+
+def with_holders(records: DataFrame, key: str, fields: Sequence[Field], identity: Sequence[str]) -> DataFrame:
+    """Add ``holders``, for each key of the fields in turn the number of entities that hold the record's value.
+
+    Records that are equal in ``identity`` are one entity, so a mass of copies doesn't make its values common. A
+    value that no other record has can be in no pair, and is blanked to spare the later steps.
+    """
+    names = _keys_of(fields)
+    values = F.posexplode(F.array(*names)).alias("key_no", "value")
+    cells = records.select(key, F.xxhash64(F.to_json(F.array(*identity))).alias("entity"), values).dropna()
+    counts = cells.groupBy("key_no", "value").agg(F.count("*").alias("rows"), F.count_distinct("entity").alias("held"))
+    shared = balanced_join(cells, counts.where(F.col("rows") > 1), ["key_no", "value"])
+    held = F.array(*(F.max(F.when(F.col("key_no") == number, F.col("held"))) for number in range(len(names))))
+    counted = records.join(shared.groupBy(key).agg(held.alias("held")), key, "left")
+    blanked = {name: F.when(F.get("held", number).isNotNull(), F.col(name)) for number, name in enumerate(names)}
+    holders = F.array(*(F.coalesce(F.get("held", number), F.lit(1)) for number in range(len(names))))
+    return counted.withColumns({**blanked, "holders": holders}).drop("held")
+
+
+def agreement_weights(records: DataFrame, fields: Sequence[Field]) -> list[Column]:
+    """Per field, how much an agreement on a record's value counts: less as it is commoner than a typical one."""
+    holders = [F.get("holders", _keys_of(fields).index(field.keys[0])) for field in fields]
+    typical = records.agg(*(F.percentile_approx(count, 0.5) for count in holders)).first()
+    return [(usual or 1) / F.greatest(count - 1, F.lit(usual or 1)) for count, usual in zip(holders, typical)]
+
+
+def count_patterns(records: DataFrame, fields: Sequence[Field], weights: Sequence[Column] = ()) -> np.ndarray:
     """The number of record pairs with each pattern, as an array with one axis per field.
 
-    A null key agrees with nothing. The work is one hash per record and pattern.
+    A null key agrees with nothing. With ``weights``, a pair that agrees in a field counts as agreeing to that
+    degree, and for the rest as differing. The work is one hash per record and pattern that it has the keys for.
     """
-    shape = tuple(len(field.keys) + 1 for field in fields)
+    shape = _shape_of(fields)
     patterns = list(np.ndindex(shape))
-    groups = _per_pattern(records, fields, patterns, F.xxhash64).groupBy("pattern_no", F.xxhash64("keys")).count()
-    size = F.col("count").cast("decimal(18,0)")
-    totals = groups.groupBy("pattern_no").agg(F.sum(size * (size - 1)).alias("ordered_pairs"))
-
-    counts = np.zeros(shape, dtype=object)
-    for pattern_no, ordered_pairs in totals.collect():
-        counts[patterns[pattern_no]] = int(ordered_pairs) // 2
+    expanded = _per_pattern(records, fields, F.sequence(F.lit(0), F.lit(len(patterns) - 1)), F.xxhash64)
+    factors = (F.when(F.get("pattern", number) > 0, weight).otherwise(1.0) for number, weight in enumerate(weights))
+    weight, size = F.max(prod(factors, start=F.lit(1.0))).alias("weight"), F.count("*").cast("double").alias("size")
+    groups = expanded.groupBy("pattern_no", F.xxhash64("keys")).agg(weight, size)
+    totals = groups.groupBy("pattern_no").agg(F.expr("sum(weight * size * (size - 1) / 2)"))
+
+    counts = np.zeros(shape)
+    for pattern_no, pairs in totals.collect():
+        counts[patterns[pattern_no]] = pairs
     # So far these are the pairs that agree at least that well. Differences leave those that do so exactly.
     for axis in range(len(fields)):
         counts = -np.diff(counts, axis=axis, append=0)
-    return np.maximum(counts.astype(float), 0)
+    return np.maximum(counts, 0)
 
 
-def match_probabilities(counts: np.ndarray, fields: Sequence[Field]) -> np.ndarray:
-    """For each pattern, the chance that a pair showing it is the same entity, learnt without labels by EM."""
+def learn_model(counts: np.ndarray, fields: Sequence[Field]) -> Model:
+    """Fit the three kinds of pair to the counts of the patterns, without labels, by EM."""
     pairs = counts.ravel()
     # Per field: each pattern's level, and for each kind of pair the chance of each level.
     levels = np.indices(counts.shape).reshape(len(fields), -1)
@@ -86,32 +125,51 @@ def match_probabilities(counts: np.ndarray, fields: Sequence[Field]) -> np.ndarr
 
     for _ in range(_EM_STEPS):
         joint = weights * np.prod([chance[:, level] for chance, level in zip(chances, levels)], axis=0)
-        posterior = joint / joint.sum(axis=0)
-        expected = posterior * pairs
+        expected = joint / joint.sum(axis=0) * pairs
         sizes = expected.sum(axis=1, keepdims=True)
         weights = sizes + guessed_weights
         tallies = ([np.bincount(level, of_kind) for of_kind in expected] for level in levels)
         chances = [(_PRIOR_PAIRS * guess + tally) / (_PRIOR_PAIRS + sizes) for guess, tally in zip(guesses, tallies)]
-    return posterior[_SAME].reshape(counts.shape)
+    return Model(weights.ravel(), chances)
+
+
+def convincing_patterns(probabilities: np.ndarray, threshold: float) -> np.ndarray:
+    """Mark for each record the weakest patterns that reach the threshold, and keep doing so if more agrees."""
+    certain = probabilities >= threshold
+    axes = range(1, certain.ndim)
+    certain[:, *(0 for _ in axes)] = False
+    for axis in axes:
+        certain = np.flip(np.logical_and.accumulate(np.flip(certain, axis), axis), axis)
+    return np.logical_and.reduce([np.diff(certain, axis=axis, prepend=False) for axis in axes])
+
+
+def identifiers(records: DataFrame, key: str, fields: Sequence[Field], pattern_numbers: Column) -> DataFrame:
+    """Rows of ``key`` and ``identifier``. Two records share one if they agree as well as one of their patterns."""
+    return _per_pattern(records, fields, pattern_numbers, F.array).select(key, F.to_json("keys").alias("identifier"))
+
+
+def convincing_identifiers(
+    records: DataFrame, key: str, fields: Sequence[Field], entities: int, threshold: float
+) -> DataFrame:
+    """Learn a model from records ``with_holders``, and return the ``identifiers`` that convince it of a match."""
+    ship_package(records.sparkSession)
+    model = learn_model(count_patterns(records, fields, agreement_weights(records, fields)), fields)
+
+    def choose(holders: pa.Array) -> pa.Array:
+        shares = (holders.flatten().to_numpy().reshape(len(holders), -1) - 1) / entities
+        chosen = convincing_patterns(model.match_probabilities(shares), threshold)
+        owners, numbers = chosen.reshape(len(shares), -1).nonzero()
+        return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(shares) + 1)), numbers.astype(np.int32))
+
+    return identifiers(records, key, fields, F.arrow_udf(choose, "array<int>")("holders"))
 
 
-def convincing_patterns(probabilities: np.ndarray, threshold: float) -> list[Pattern]:
-    """The weakest patterns that reach the threshold, and keep doing so however much more agrees."""
-    certain = [
-        pattern
-        for pattern in np.ndindex(probabilities.shape)
-        if any(pattern) and probabilities[tuple(slice(level, None) for level in pattern)].min() >= threshold
-    ]
-    return [
-        pattern
-        for pattern in certain
-        if not any(other != pattern and np.less_equal(other, pattern).all() for other in certain)
-    ]
+def _keys_of(fields: Sequence[Field]) -> list[str]:
+    return [key for field in fields for key in field.keys]
 
 
-def identifiers(records: DataFrame, key: str, fields: Sequence[Field], patterns: Sequence[Pattern]) -> DataFrame:
-    """Rows of ``key`` and ``identifier``. Two records share one if they agree as well as one of the patterns."""
-    return _per_pattern(records, fields, patterns, F.array).select(key, F.to_json("keys").alias("identifier"))
+def _shape_of(fields: Sequence[Field]) -> tuple[int, ...]:
+    return tuple(len(field.keys) + 1 for field in fields)
 
 
 def _keys_by_level(field: Field, combine: Callable[..., Column]) -> Column:
@@ -125,13 +183,14 @@ def _keys_by_level(field: Field, combine: Callable[..., Column]) -> Column:
 
 
 def _per_pattern(
-    records: DataFrame, fields: Sequence[Field], patterns: Sequence[Pattern], combine: Callable[..., Column]
+    records: DataFrame, fields: Sequence[Field], pattern_numbers: Column, combine: Callable[..., Column]
 ) -> DataFrame:
-    """One row per record and pattern for which it has all ``keys``."""
+    """One row per record and numbered pattern for which it has all ``keys``."""
     by_level = {f"_levels_{number}": _keys_by_level(field, combine) for number, field in enumerate(fields)}
-    each_pattern = F.posexplode(constant_array(patterns, "array<int>")).alias("pattern_no", "pattern")
+    pattern = F.get(constant_array(np.ndindex(_shape_of(fields)), "array<int>"), "pattern_no")
     keys = {name: F.get(name, F.get("pattern", number)) for number, name in enumerate(by_level)}
-    expanded = records.withColumns(by_level).select("*", each_pattern).withColumns(keys)
+    expanded = records.withColumns(by_level).withColumn("pattern_no", F.explode(pattern_numbers))
+    expanded = expanded.withColumn("pattern", pattern).withColumns(keys)
     return expanded.dropna(subset=list(keys)).withColumn("keys", F.struct(*keys))
 
 

@@ -18,6 +18,7 @@ from starloom.warehouse.store import Warehouse
 PERSONS, PERSON_OF_CONTACT = "marts/Persons", "marts/Person_Of_Contact"
 
 _CODE = "retailer_contact_code"
+_IDENTITY = ("first_name", "last_name", "e_mail")
 
 _FIELDS = (
     linkage.Field(("first_skeleton", "first_name")),
@@ -52,10 +53,10 @@ def probabilistic_contact_linkage(
     extracts = Extracts(spark, folder)
     contacts = materialize(clear_markers(extracts.current("retailer_contact")))
     records = materialize(_comparison_keys(contacts, extracts))
-    records = linkage.without_placeholders(records, _FIELDS, identity=["first_name", "last_name", "e_mail"])
-    probabilities = linkage.match_probabilities(linkage.count_patterns(records, _FIELDS), _FIELDS)
-    patterns = linkage.convincing_patterns(probabilities, min_probability)
-    members = group_by_shared_identifiers(contacts, _CODE, linkage.identifiers(records, _CODE, _FIELDS, patterns))
+    entities = records.select(*_IDENTITY).distinct().count()
+    records = materialize(linkage.with_holders(records, _CODE, _FIELDS, _IDENTITY))
+    identifiers = linkage.convincing_identifiers(records, _CODE, _FIELDS, entities, min_probability)
+    members = group_by_shared_identifiers(contacts, _CODE, identifiers)
     members = members.withColumnRenamed("group_code", "person_code")
 
     recency = F.struct(EXTRACTED_AT, _CODE)

@@ -6,11 +6,14 @@ from datetime import datetime
 from itertools import combinations
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from starloom.operators import linkage
 from starloom.plans.matching.contacts import PERSON_OF_CONTACT, probabilistic_contact_linkage
+from starloom.scratch import materialize
 from starloom.sources.extracts import Extracts
-from tests.support import frame, write_extracts
+from tests.support import frame, rows_of, write_extracts
 
 FIELDS = [linkage.Field(("coarse", "fine")), linkage.Field(("place",), of_place=True)]
 RECORD_LAYOUT = "id int, coarse string, fine string, place string"
@@ -32,21 +35,45 @@ def test_pattern_counts_match_comparing_all_pairs(spark):
 
 
 def test_identifiers_connect_exactly_the_pairs_with_a_convincing_pattern(spark):
-    found = linkage.identifiers(frame(spark, RECORD_LAYOUT, RECORDS), "id", FIELDS, [(2, 0), (1, 1)])
+    numbers = F.lit([list(np.ndindex(3, 2)).index(pattern) for pattern in [(2, 0), (1, 1)]])
+    found = linkage.identifiers(frame(spark, RECORD_LAYOUT, RECORDS), "id", FIELDS, numbers)
     convincing = {(a[0], b[0]) for a, b in combinations(RECORDS, 2) if pattern_of(a, b) in {(2, 0), (2, 1), (1, 1)}}
     assert pairs_sharing(found.collect()) == convincing
 
 
 def test_only_the_weakest_patterns_that_stay_convincing_are_kept():
-    probabilities = np.array([[0.0, 0.95], [0.1, 0.5], [0.92, 0.99]])
-    assert linkage.convincing_patterns(probabilities, 0.9) == [(2, 0)]
+    probabilities = np.array([[[0.0, 0.95], [0.1, 0.5], [0.92, 0.99]], np.ones((3, 2))])
+    assert np.argwhere(linkage.convincing_patterns(probabilities, 0.9)).tolist() == [[0, 2, 0], [1, 0, 1], [1, 1, 0]]
 
 
-def test_a_key_is_a_placeholder_if_many_entities_hold_it_but_not_if_many_copies_do(spark):
+def test_a_value_is_common_if_many_entities_hold_it_but_not_if_many_copies_do(spark):
     strangers = [(number, str(number), str(number), "head office") for number in range(100)]
-    copies = [(100, "a", "a", "shop")] * 100
-    kept = linkage.without_placeholders(frame(spark, RECORD_LAYOUT, strangers + copies), FIELDS, ["fine"])
-    assert dict(kept.groupBy("place").count().collect()) == {None: 100, "shop": 100}
+    copies = [(number, "a", "a", "shop") for number in range(100, 200)]
+    counted = linkage.with_holders(frame(spark, RECORD_LAYOUT, strangers + copies), "id", FIELDS, ["fine"])
+    assert rows_of(counted.drop("id").distinct()) == [
+        (None, None, "head office", [1, 1, 100]),
+        ("a", "a", "shop", [1, 1, 1]),
+    ]
+
+
+@pytest.mark.parametrize("contacts, sharing", [(1000, 60), (100_000, 4000)])
+def test_a_shared_mailbox_links_nobody_among_few_contacts_or_many(spark, contacts, sharing):
+    twice = contacts // 10
+    people = spark.range(contacts + twice).selectExpr("id", f"id % {contacts} AS person")
+    records = people.selectExpr(
+        "id",
+        f"if(id >= {contacts} AND id % 2 = 0, NULL, concat('first ', person)) AS first",
+        "concat('last ', hash(person) % 200) AS last",
+        f"if(person >= {contacts - sharing}, 'orders@shop.example', concat(person, '@shop.example')) AS mail",
+    )
+    names = ["first", "last", "mail"]
+    fields = [linkage.Field((name,)) for name in names]
+    counted = materialize(linkage.with_holders(records, "id", fields, names))
+    identifiers = linkage.convincing_identifiers(counted, "id", fields, contacts, 0.9)
+    groups = identifiers.groupBy("identifier").agg(F.min("id"), F.max("id"), F.count("*").alias("size"))
+    linked = rows_of(groups.where("size > 1").drop("identifier").distinct())
+    assert set(linked) <= {(person, contacts + person, 2) for person in range(twice)}
+    assert len(linked) >= 0.97 * twice
 
 
 def test_people_entered_twice_are_merged_and_colleagues_are_not(spark, tmp_path, warehouse):
