@@ -1,4 +1,4 @@
-"""An exact edit-distance join that never compares all pairs of a block."""
+"""An exact edit-distance join that measures only pairs which agree in most of their text."""
 
 from __future__ import annotations
 
@@ -9,50 +9,89 @@ from pyspark.sql import functions as F
 
 from starloom.functions.literals import constant_array
 from starloom.operators.joins import balanced_join
+from starloom.operators.stacking import stack, stack_labelled
+from starloom.scratch import materialize
 
 # Texts are cut into this many more segments than there may be edits. More segments make a signature cover
 # more of the text, and so rarer, but need more signatures per text.
 _INTACT_SEGMENTS = 3
 
+# A signature whose texts would form more pairs than this for each of them is crowded, and is split further.
+_PAIRS_PER_TEXT = 16
+
+_GROUP = ["signature", "block"]
+
 
 def edit_distance_join(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
     """All pairs of rows in the same block whose texts are at most ``max_edits`` apart.
 
     Both sides have ``id, block, text``, and nulls match nothing. Returns ``left_id, right_id, block,
     distance``.
-
-    A left text is cut into even segments, of which k edits can touch at most k. So for some choice of k
-    segments, everything else recurs unchanged in the right text, at most k places shifted. The sides meet
-    on a hash of that remainder, and only those candidates are measured. Equal texts are measured once.
     """
     left = left.select(F.col("id").alias("left_id"), "block", F.col("text").alias("left_text")).dropna()
     right = right.select(F.col("id").alias("right_id"), "block", F.col("text").alias("right_text")).dropna()
-    # Spark doesn't foresee how signatures multiply the rows, and might otherwise broadcast too many.
-    candidates = balanced_join(
-        _signatures(right, "right_text", max_edits, max_shift=max_edits).hint("merge"),
-        _signatures(left, "left_text", max_edits, max_shift=0),
-        ["signature", "block"],
-    )
-    measured = candidates.drop("signature").withColumn("distance", F.levenshtein("left_text", "right_text", max_edits))
-    close = measured.where(F.col("distance") >= 0).distinct()
+    candidates = candidate_pairs(left.select("block", "left_text"), right.select("block", "right_text"), max_edits)
+    measured = candidates.withColumn("distance", F.levenshtein("left_text", "right_text", max_edits))
+    close = measured.where(F.col("distance") >= 0)
     pairs = balanced_join(right, balanced_join(left, close, ["block", "left_text"]), ["block", "right_text"])
     return pairs.select("left_id", "right_id", "block", "distance")
 
 
-def _signatures(rows: DataFrame, text: str, max_edits: int, max_shift: int) -> DataFrame:
-    """Each distinct text with one signature per way in which it could have arisen from an original."""
+def candidate_pairs(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
+    """Given rows of a block and a text, return ``block, left_text, right_text`` once for at least each close pair.
+
+    A left text is cut into even segments, of which k edits can touch at most k. So for some choice of k
+    segments, everything else recurs unchanged in the right text, at most k places shifted, and the sides meet
+    on a hash of that. Where many meet, as the addresses of one street do, all edits lie in the segments that
+    were left out, so the same is done again with just those.
+    """
+    whole = {"rest": F.col("text"), "signature": F.lit(0), "left_length": F.lit(None).cast("int")}
+    sides = [rows.toDF("block", "text").distinct().withColumns(whole) for rows in (left, right)]
+    found = []
+    while True:
+        sides = [_signatures(rows, max_edits, max_shift) for rows, max_shift in zip(sides, (0, max_edits))]
+        crowded = materialize(_crowded_signatures(*sides, max_edits))
+        if crowded.isEmpty():
+            return stack([*found, _meet(*sides)]).distinct()
+        found.append(_meet(balanced_join(sides[0], crowded, _GROUP, "anti"), sides[1]))
+        sides = [materialize(balanced_join(rows, crowded, _GROUP).distinct()) for rows in sides]
+
+
+def _meet(left: DataFrame, right: DataFrame) -> DataFrame:
+    lefts = left.select(*_GROUP, F.col("text").alias("left_text"))
+    # Spark doesn't foresee how signatures multiply the rows, and might otherwise broadcast too many.
+    rights = right.select(*_GROUP, F.col("text").alias("right_text")).hint("merge")
+    return balanced_join(rights, lefts, _GROUP).select("block", "left_text", "right_text")
+
+
+def _crowded_signatures(left: DataFrame, right: DataFrame, max_edits: int) -> DataFrame:
+    """Those that can still be split, with the one length that their left rests have.
+
+    Texts that leave out no more than may be edited are mostly close anyway.
+    """
+    is_left = F.col("side") == "left"
+    lefts, rights = F.count_if(is_left), F.count_if(~is_left)
+    left_length = F.max(F.when(is_left, F.length("rest"))).alias("left_length")
+    groups = stack_labelled({"left": left, "right": right}, "side").groupBy(_GROUP)
+    sizes = groups.agg(left_length, (lefts / (lefts + rights) * rights).alias("pairs_each"))
+    return sizes.where((F.col("pairs_each") > _PAIRS_PER_TEXT) & (F.col("left_length") > max_edits)).drop("pairs_each")
+
+
+def _signatures(rows: DataFrame, max_edits: int, max_shift: int) -> DataFrame:
+    """For each way in which a text's ``rest`` could stem from an original, a finer signature and a shorter rest."""
     segments = max_edits + _INTACT_SEGMENTS
     layouts = constant_array(_layouts(segments, max_edits, max_shift), "array<struct<first int, end int, shift int>>")
-    texts = rows.select("block", text, F.length(text).alias("length")).distinct()
     runs = [F.col("layout")[number] for number in range(max_edits + 1)]
-    original_length = F.col("length") - runs[-1]["shift"]
+    original_length = F.length("rest") - runs[-1]["shift"]
 
-    def intact(run: Column) -> Column:
+    hashed, rest = [F.col("signature"), original_length], F.col("rest")
+    for run in reversed(runs):
         start, stop = ((original_length * run[edge] / segments).cast("int") for edge in ("first", "end"))
-        return F.substring(text, start + run["shift"] + 1, stop - start)
-
-    signature = F.xxhash64(original_length, *map(intact, runs)).alias("signature")
-    return texts.withColumn("layout", F.explode(layouts)).select("block", text, signature)
+        hashed += [start, F.substring("rest", start + run["shift"] + 1, stop - start)]
+        rest = F.overlay(rest, F.lit(""), start + run["shift"] + 1, stop - start)
+    laid_out = rows.withColumn("layout", F.explode(layouts))
+    laid_out = laid_out.where(F.isnull("left_length") | (original_length == F.col("left_length")))
+    return laid_out.select("block", "text", rest.alias("rest"), F.xxhash64(*hashed).alias("signature"))
 
 
 def _layouts(segments: int, max_edits: int, max_shift: int) -> list[list[dict[str, int]]]:

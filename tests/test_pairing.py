@@ -4,10 +4,11 @@ import random
 from collections import Counter
 from itertools import combinations, product
 
+import duckdb
 import pytest
 
 from starloom.operators.baskets import frequent_pairs
-from starloom.operators.similarity import edit_distance_join
+from starloom.operators.similarity import candidate_pairs, edit_distance_join
 from tests.support import frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -44,6 +45,18 @@ def test_edit_distance_join_finds_every_close_pair(spark, max_edits):
     assert rows_of(edit_distance_join(*sides, max_edits)) == expected
 
 
+def test_the_addresses_of_one_street_are_not_all_compared(spark):
+    numbers = random.Random(7).sample(range(100_000), 4000)
+    rows = [(number, 1, f"unit {number}, riverside retail park") for number in numbers]
+    left, right = (frame(spark, "id int, block int, text string", side) for side in (rows[:2000], rows[2000:]))
+    assert candidate_pairs(left.drop("id"), right.drop("id"), 2).count() < 0.1 * 2000**2
+    all_pairs = """
+        SELECT ours, theirs, 1, levenshtein(ours::TEXT, theirs::TEXT) AS edits
+        FROM unnest($1) one (ours), unnest($2) other (theirs) WHERE edits <= 2 ORDER BY ALL"""
+    expected = duckdb.execute(all_pairs, [numbers[:2000], numbers[2000:]]).fetchall()
+    assert rows_of(edit_distance_join(left, right, 2)) == expected
+
+
 @pytest.mark.parametrize("block_size", [500, 6, 2])
 def test_frequent_pairs_are_exact_whichever_baskets_count_as_large(spark, block_size):
     chance = random.Random(6)
