@@ -21,7 +21,6 @@ from starloom.sources.extracts import Extracts
 
 # The candidates for how many months it takes a sale to lose half its weight.
 _HALF_LIVES = (3, 6, 12, 24)
-_SEASON_YEARS = 2
 
 
 def demand_forecast(spark: SparkSession, folder: str, start: date = date(2024, 7, 1), months: int = 6) -> DataFrame:
@@ -45,11 +44,14 @@ def demand_forecast(spark: SparkSession, folder: str, start: date = date(2024, 7
 
 
 def _seasonal_factors(history: DataFrame) -> list[float]:
-    """How each month compares with an average one over the last whole years, indexed by step modulo 12."""
+    """How each month compares with an average one over all whole years, indexed by step modulo 12.
+
+    A year is whole if it has sales in each of its months. Any other would favour the months that it covers.
+    """
     totals = dict(history.groupBy("step").sum("units").collect())
-    years = min(_SEASON_YEARS, -min(totals, default=0) // 12)
-    recent = np.array([max(totals.get(step, 0), 0) for step in range(-12 * years, 0)], dtype=float)
-    by_month = recent.reshape(years, 12).sum(axis=0) + 1
+    years = (range(12 * year, 12 * year + 12) for year in {step // 12 for step in totals})
+    whole_years = [[max(totals[step], 0) for step in year] for year in years if totals.keys() >= set(year)]
+    by_month = np.array(whole_years, dtype=float).reshape(-1, 12).sum(axis=0) + 1
     smoothed = np.roll(by_month, 1) + 2 * by_month + np.roll(by_month, -1)
     return (smoothed / smoothed.mean()).tolist()
 

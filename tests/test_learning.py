@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from starloom.definitions import definition
-from starloom.plans.learning.demand import demand_forecast
+from starloom.plans.learning.demand import _seasonal_factors, demand_forecast
 from starloom.plans.learning.return_risk import return_risk_scores
 from starloom.plans.learning.segments import retailer_segments
-from tests.support import assert_same_result, database_over, rows_of, write_extracts
+from tests.support import assert_same_result, database_over, frame, rows_of, write_extracts
 
 OUTCOMES, MONTHS = definition("lines_with_outcome"), definition("months_to_forecast")
 
@@ -63,6 +63,15 @@ def test_every_sold_product_gets_six_usable_forecasts(spark, any_extracts):
     assert all(0 <= units < float("inf") for units in forecasts["predicted_units"].to_pylist())
 
 
+def test_every_whole_year_of_history_moves_the_seasonal_factors_but_a_partial_one_does_not(spark):
+    def factors(months):
+        sales = [(-age, 100 if age == 30 else 10) for age in range(1, months + 1)]
+        return _seasonal_factors(frame(spark, "step int, units long", sales))
+
+    assert factors(24) == factors(35) == [1.0] * 12
+    assert np.argmax(factors(36)) == -30 % 12
+
+
 def test_the_forecast_beats_repeating_last_year(spark, sample_extracts):
     forecasts = demand_forecast(spark, sample_extracts).toPandas()
     naive_error = single_value(sample_extracts, f"SELECT sum(abs(actual_units - year_before)) FROM ({MONTHS})")
