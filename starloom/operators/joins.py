@@ -40,6 +40,10 @@ def balanced_join(
     keys = [on] if isinstance(on, str) else list(on)
     require_columns(left, keys, "the left side")
     require_columns(right, keys, "the right side")
+    if not nulls_match:
+        # Spark would push these filters down by itself, but can't see through the form that the keys get below.
+        has_keys = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)
+        left, right = left.where(has_keys) if how in ("inner", "semi") else left, right.where(has_keys)
     twins = {key: f"_right_{key}" for key in keys}
     equals = "<=>" if nulls_match else "="
     condition = " AND ".join(f"{_fresh_key(key)} {equals} {_fresh_key(twin)}" for key, twin in twins.items())

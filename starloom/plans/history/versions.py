@@ -14,10 +14,18 @@ from starloom.sources.extracts import EXTRACTED_AT, Extracts
 
 
 def latest_order_line_version(spark: SparkSession, folder: str) -> DataFrame:
-    """Return each order line as last extracted, with the number of versions it has had."""
-    versions = F.count_distinct(EXTRACTED_AT).alias("versions")
-    lines = Extracts(spark, folder).table("order_details")
-    return latest_version(lines, "order_detail_code", EXTRACTED_AT, versions)
+    """Return each order line as last extracted, with the number of versions it has had.
+
+    A line's first and last extraction settle that number unless it has further rows between them. Only for those
+    few are the distinct times counted, from two columns.
+    """
+    key, lines = "order_detail_code", Extracts(spark, folder).table("order_details")
+    latest = latest_version(lines, key, EXTRACTED_AT, F.min(EXTRACTED_AT).alias("first"), F.count("*").alias("rows"))
+    has_changed = F.col("first") < F.col(EXTRACTED_AT)
+    is_unclear = has_changed & (F.col("rows") > 2)
+    clear = latest.where(~is_unclear).select(*lines.columns, (has_changed.cast("bigint") + 1).alias("versions"))
+    times = balanced_join(latest.where(is_unclear), lines.select(key, F.col(EXTRACTED_AT).alias("time")), key)
+    return clear.unionByName(times.groupBy(*lines.columns).agg(F.count_distinct("time").alias("versions")))
 
 
 def product_validity_intervals(spark: SparkSession, folder: str) -> DataFrame:
