@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
-from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -20,11 +20,28 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """Return the last path in name order that matches a glob pattern, without fetching the others."""
-    file_system, location = _locate(spark, pattern)
-    found = file_system.globStatus(location)
-    return found[len(found) - 1].getPath().toString() if found else None
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in milliseconds."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def depth_of(spark: SparkSession, path: str) -> int:
+    """The number of names in a path, counted from its file system's root."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -64,12 +81,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether the operating system can open the path, and not only Spark."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def mounted_path(path: str) -> str:
-    """Return ``path`` as the operating system names it, for tools such as SQLite that open files directly."""
-    address = urlparse(path)
-    if address.scheme not in ("", "file"):
-        raise ValueError(f"{path} is not on a mounted file system")
-    return address.path if address.scheme else os.path.abspath(path)
+    """Return a mounted path as the operating system names it, for tools such as SQLite that open files directly."""
+    return os.path.abspath(re.sub("^file:(//)?", "", path))
 
 
 class TemporaryFolder:

@@ -32,6 +32,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
+def month_label(moment: Column | str) -> Column:
+    """The month as a word such as 202401, for naming a folder."""
+    return (F.year(moment) * 100 + F.month(moment)).cast("string")
+
+
 def wall_clock(moment: datetime) -> Column:
     """A ``timestamp_ntz`` literal. ``lit`` would shift the moment by the machine's time zone."""
     return F.lit(moment.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")

@@ -57,6 +57,7 @@ class Reconciliation:
     """
 
     def __init__(self, parts: DataFrame) -> None:
+        self._parts = parts
         self.key, *self.sides = parts.columns
         held = {side: parts.schema[side].dataType.fieldNames() for side in self.sides}
         left, right = held.values()
@@ -68,6 +69,16 @@ class Reconciliation:
         }
         self._pairs = parts.groupBy(self.key).agg(*map(self._only_copy, self.sides))
 
+    def including(self, flagged: DataFrame) -> Reconciliation:
+        """These copies together with those in an earlier result of ``flagged``."""
+        return Reconciliation(self._parts.unionByName(flagged.select(self.key, *self.sides)))
+
+    def ambiguous_copies(self) -> DataFrame:
+        """Each key and ``side`` that has differing rows, on which every other result would fail."""
+        differing = (F.when(F.min(side) != F.max(side), side) for side in self.sides)
+        sides = self._parts.groupBy(self.key).agg(F.array_compact(F.array(*differing)).alias("sides"))
+        return sides.select(self.key, F.explode("sides").alias("side"))
+
     def merged(self, *, strict: bool = False) -> DataFrame:
         """One row per key without a conflict, its gaps filled from the other side.
 

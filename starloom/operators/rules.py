@@ -29,6 +29,15 @@ def with_reject_reason(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rows.withColumn(REJECT_REASON, reason)
 
 
+def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like ``where``, for a condition over many columns such as one on ``reject_reason``.
+
+    Pushed below a renaming, such a filter makes Catalyst derive a constraint for every mix of old and new names,
+    twice as many with each column. No filter is pushed below a generator.
+    """
+    return rows.withColumn("_kept", F.explode(F.array(condition))).where("_kept").drop("_kept")
+
+
 def listed_violations(rows: DataFrame) -> DataFrame:
     """Take ``reject_reason`` apart into rows of ``column_name``, null if it names none, and ``violation``."""
     findings = rows.select(F.explode(F.split(REJECT_REASON, "; ")).alias("finding"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 
 from starloom.operators.links import UNRESOLVED
 from starloom.operators.versions import merge_outcomes
-from starloom.plans.model import DEFAULT_CUTOFF, DEFAULT_LOAD_TIME, ORDER_DETAILS, PRODUCT, TABLES, SalesSources
+from starloom.plans.model import DEFAULT_CUTOFF, DEFAULT_LOAD_TIME, ORDER_DETAILS, PRODUCT, SalesSources
 from starloom.scratch import materialize
-from starloom.sources.extracts import EXTRACTED_AT, Extracts
+from starloom.sources.extracts import EXTRACTED_AT, VERSIONED_TABLES, Extracts
+from starloom.warehouse.conform import Sources
 from starloom.warehouse.dictionary import ColumnDictionary
-from starloom.warehouse.loader import Loader, repair_links
+from starloom.warehouse.linking import repair_links, tables_linked_to
+from starloom.warehouse.loader import Loader
 from starloom.warehouse.spec import TableSpec
-from starloom.warehouse.store import Warehouse
+from starloom.warehouse.store import Draft, Warehouse
 
 CURRENT_ORDERS = "Current_Orders"
 
@@ -34,20 +37,55 @@ def load_batch(
     The batch must bring complete code lists and sites, since its rows are looked up in those. A batch that the
     tables have already taken isn't loaded again.
     """
-    appended = {spec.name: spec for spec in specs}
-    with warehouse.draft() as draft:
-        stored_before = [spec for spec in (TABLES | appended).values() if spec.name in draft]
+    with _appending(warehouse, specs) as draft:
         Loader(SalesSources(extracts), load_time, dictionary).append(draft, specs, batch)
-        for spec in stored_before:
-            if any((link.table or spec.name) in appended for link in spec.links):
-                repair_links(draft, spec)
+
+
+def load_snapshot(
+    extracts: Extracts,
+    warehouse: Warehouse,
+    specs: Sequence[TableSpec],
+    load_time: datetime,
+    dictionary: ColumnDictionary | None = None,
+) -> None:
+    """Like ``load_batch`` for a full snapshot: each key's current row is appended only if it is new or has changed."""
+    current = {name: extracts.current(name) for name in VERSIONED_TABLES if any(spec.source == name for spec in specs)}
+    with _appending(warehouse, specs) as draft:
+        Loader(_sources_with(current, extracts), load_time, dictionary).append(draft, specs, changed_only=True)
 
 
 def load_year_by_year(extracts: Extracts, warehouse: Warehouse, specs: Sequence[TableSpec]) -> None:
-    """Backfill history with one batch per year of extraction, each stamped with the end of its year."""
+    """Backfill history with one batch per year of extraction, each stamped with the end of its year.
+
+    Each table notes how far it has taken a year, so a rerun adds just the extracts that have come since.
+    """
     # Without any extracts, one empty batch still creates the tables.
-    for year in extracts.years(*(spec.source for spec in specs)) or [DEFAULT_LOAD_TIME.year]:
-        load_batch(extracts.of_year(year), warehouse, specs, str(year), datetime(year + 1, 1, 1))
+    years = extracts.latest_by_year(*(spec.source for spec in specs)) or {DEFAULT_LOAD_TIME.year: {}}
+    for year, latest in years.items():
+        stored, note, arrived = warehouse.snapshot(), f"extracted_in_{year}_until", {}
+        for spec in specs:
+            rows, taken = extracts.of_year(year).table(spec.source), stored.notes(spec.name).get(note) or ""
+            if spec.name not in stored or latest.get(spec.source, "") > taken:
+                is_later = F.col(EXTRACTED_AT) > F.lit(taken).cast("timestamp_ntz")
+                arrived[spec.source] = rows.where(is_later) if taken else rows
+        behind = [spec for spec in specs if spec.source in arrived]
+        with _appending(warehouse, behind) as draft:
+            Loader(_sources_with(arrived, extracts), datetime(year + 1, 1, 1)).append(draft, behind)
+            for spec in behind:
+                draft.note(spec.name, **{note: latest.get(spec.source)})
+
+
+@contextmanager
+def _appending(warehouse: Warehouse, specs: Sequence[TableSpec]) -> Iterator[Draft]:
+    """A draft for appending to these tables, which ends by repairing every stored link that waited for them."""
+    with warehouse.draft() as draft:
+        waiting = tables_linked_to(draft, [spec.name for spec in specs])
+        yield draft
+        repair_links(draft, *waiting)
+
+
+def _sources_with(replaced: Mapping[str, DataFrame], extracts: Extracts) -> Sources:
+    return lambda name: replaced[name] if name in replaced else SalesSources(extracts)(name)
 
 
 def append_product_versions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -161,3 +161,6 @@ FACTS = (ORDERS, ORDER_DETAILS, RETURNS, SALES_TARGET, SALES_FORECAST, TRAINING,
 
 # Every table comes after those that it can link to.
 TABLES = {spec.name: spec for spec in (*DIMENSIONS, *FACTS)}
+
+# The tables whose sources deliver a key again when its row has changed.
+VERSIONED = tuple(spec for spec in TABLES.values() if spec.versioned_by)

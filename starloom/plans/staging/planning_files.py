@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.operators.rules import REJECT_REASON
 from starloom.operators.stacking import stack
@@ -12,8 +14,11 @@ from starloom.parallel import run_together
 from starloom.sources.csv_files import (
     FORECAST,
     INVENTORY,
+    NamedColumn,
     infer_column_types,
+    parse_by_header,
     parse_lines,
+    read_headers,
     rejected_lines,
     valid_rows,
 )
@@ -21,6 +26,15 @@ from starloom.sources.extracts import Extracts
 from starloom.warehouse.store import Warehouse, rejects_of
 
 STAGED_INVENTORY = "staging/inventory"
+STAGED_PLANS, PLAN_LAYOUTS = "staging/plans", "staging/plan_layouts"
+
+PLAN_COLUMNS = (
+    NamedColumn("product_number", "bigint", ("PRODUCT_NUMBER",)),
+    NamedColumn("plan_year", "int", ("YEAR", "INVENTORY_YEAR")),
+    NamedColumn("plan_month", "int", ("MONTH", "INVENTORY_MONTH")),
+    NamedColumn("expected_volume", "int", ("EXPECTED_VOLUME",)),
+    NamedColumn("inventory_count", "int", ("INVENTORY_COUNT",)),
+)
 
 
 def stage_inventory_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -32,6 +46,27 @@ def stage_inventory_csv(spark: SparkSession, folder: str, target: str | None = N
     return draft.read(STAGED_INVENTORY)
 
 
+def load_csv_by_header(
+    spark: SparkSession, folder: str, target: str | None = None, columns: Sequence[NamedColumn] = PLAN_COLUMNS
+) -> DataFrame:
+    """Stage all files in one table by their header names, whatever the order of their columns.
+
+    Side tables get the invalid lines, and each file's missing and unknown columns.
+    """
+    lines = Extracts(spark, folder).table("csv_lines")
+    headers, findings = read_headers(lines, columns), ("missing_columns", "unknown_columns")
+    parsed = parse_by_header(lines, headers, columns)
+    valid = parsed.where(F.isnull(REJECT_REASON))
+    outputs = {
+        STAGED_PLANS: valid.select("file_name", "line_no", *(column.name for column in columns), *findings),
+        PLAN_LAYOUTS: headers.select("file_name", *findings),
+        rejects_of("plans"): rejected_lines(parsed),
+    }
+    with Warehouse(spark, target).draft() as draft:
+        run_together(spark, (partial(draft.replace, name, rows) for name, rows in outputs.items()))
+    return draft.read(STAGED_PLANS)
+
+
 def csv_rejected_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store every line that can't be loaded, with its place and reason, for the file's owner to mend."""
     lines = Extracts(spark, folder).table("csv_lines")

@@ -7,7 +7,7 @@ or is refused with its place and a reason, and a file of any size spreads over m
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from starloom import files
 from starloom.functions.csv import field_value, split_fields
 from starloom.functions.numbers import is_decimal_text, is_integer_text, parse_integer
 from starloom.functions.text import is_missing_marker
@@ -34,6 +35,15 @@ class CsvLayout:
     required: tuple[str, ...] = ()
 
 
+@dataclass(frozen=True)
+class NamedColumn:
+    """An integer column that files may have in any place, under any of its ``headings``."""
+
+    name: str
+    data_type: str
+    headings: tuple[str, ...]
+
+
 FORECAST = CsvLayout(
     "forecast",
     {"product_number": "bigint", "year": "int", "month": "int", "expected_volume": "int"},
@@ -46,15 +56,18 @@ INVENTORY = CsvLayout(
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of the files in the subfolders of ``folder``, named ``subfolder/file``."""
-    return number_lines(raw_lines(spark.read, f"{folder}/*"))
-
-
-def raw_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Text lines, as a table or a stream, with the file and the part of it that each came from."""
-    last_two_segments = F.substring_index("_metadata.file_path", "/", -2)
-    return reader.text(path).select(
-        F.url_decode(F.replace(last_two_segments, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+    """The numbered lines of the files at any depth below ``folder``, each named by its whole path from there."""
+    return number_lines(raw_lines(spark, spark.read, folder))
+
+
+def raw_lines(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, subfolder: str = ""
+) -> DataFrame:
+    """The text lines below a folder, as a table or a stream, with the file and the part of it that each came from."""
+    up_to_folder = f"^[^:]+:(?://[^/]*)?+(?:/[^/]+){{{files.depth_of(spark, folder)}}}/"
+    name = F.regexp_replace("_metadata.file_path", up_to_folder, "")
+    return reader.text(f"{folder}/{subfolder}", recursiveFileLookup=True).select(
+        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
@@ -82,22 +95,68 @@ def parse_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     The reason is the first that applies of field_count, not_integer, out_of_range and missing_key.
     """
     ours = _data_lines(lines.where(F.col("file_name").startswith(f"{layout.folder}/")))
-    texts = {name: F.col(f"{name}_text") for name in layout.fields}
+    places = {name: F.lit(place) for place, name in enumerate(layout.fields)}
+    return _typed_lines(ours, layout.fields, places, F.lit(len(places)), layout.required)
+
+
+def read_headers(lines: DataFrame, columns: Sequence[NamedColumn]) -> DataFrame:
+    """What line 1 of each file says: its ``field_count`` and the ``places`` of the columns, from 0 or null.
+
+    The leftmost field with one of a column's headings fills it. ``missing_columns`` lists the columns that none
+    fills and ``unknown_columns`` the fields that fill none, joined by commas or null.
+    """
+    first_lines = lines.where((F.col("line_no") == 1) & (F.trim("line_text") != ""))
+    headers = first_lines.select("file_name", F.transform(split_fields(F.col("line_text")), field_value).alias("names"))
+
+    def place_of(column: NamedColumn) -> Column:
+        found = F.array_position(F.transform("names", lambda name: name.isin(*column.headings)), True)
+        return (F.nullif(found, F.lit(0)) - 1).cast("int")
+
+    def listed(names: Column) -> Column:
+        return F.when(F.size(names) > 0, F.array_join(names, ","))
+
+    missing = F.array(*(F.when(F.get("places", own).isNull(), column.name) for own, column in enumerate(columns)))
+    unknown = F.filter("names", lambda name, place: ~F.array_contains(F.array_compact("places"), place))
+    return headers.withColumn("places", F.array(*map(place_of, columns))).select(
+        "file_name",
+        F.size("names").alias("field_count"),
+        "places",
+        listed(F.array_compact(missing)).alias("missing_columns"),
+        listed(unknown).alias("unknown_columns"),
+    )
+
+
+def parse_by_header(lines: DataFrame, headers: DataFrame, columns: Sequence[NamedColumn]) -> DataFrame:
+    """Like ``parse_lines``, with each file's layout taken from ``read_headers``, whose two lists every line gets.
+
+    Fields that fill no column aren't checked. The lines of a file without a header have the reason no_header.
+    """
+    places = {column.name: F.get("places", own) for own, column in enumerate(columns)}
+    described = balanced_join(_data_lines(lines).where(F.col("line_no") > 1), headers, "file_name", "left")
+    types = {column.name: column.data_type for column in columns}
+    return _typed_lines(described, types, places, F.col("field_count")).drop("field_count", "places")
+
+
+def _typed_lines(
+    lines: DataFrame, types: Mapping[str, str], places: Mapping[str, Column], width: Column, required: Sequence[str] = ()
+) -> DataFrame:
+    texts = {name: F.col(f"{name}_text") for name in types}
     typed = (
-        _with_fields(ours)
-        .withColumns({f"{name}_text": field_value(F.get("fields", place)) for place, name in enumerate(texts)})
-        .withColumns({name: parse_integer(texts[name], data_type) for name, data_type in layout.fields.items()})
+        _with_fields(lines)
+        .withColumns({f"{name}_text": field_value(F.get("fields", place)) for name, place in places.items()})
+        .withColumns({name: parse_integer(texts[name], data_type) for name, data_type in types.items()})
     )
     unread = {name: F.col(name).isNull() & ~is_missing_marker(text) for name, text in texts.items()}
     reason = (
-        F.when(F.size("fields") != len(layout.fields), "field_count")
+        F.when(width.isNull(), "no_header")
+        .when(F.size("fields") != width, "field_count")
         .when(_any(unread[name] & ~is_integer_text(text) for name, text in texts.items()), "not_integer")
         .when(_any(unread.values()), "out_of_range")
-        .when(_any(F.col(name).isNull() for name in layout.required), "missing_key")
+        .when(_any(F.col(name).isNull() for name in required), "missing_key")
     )
     # Filters aren't pushed below a generator. Without one, each would parse the line again for itself.
-    parsed = F.inline(F.array(F.struct(*layout.fields, reason.alias(REJECT_REASON))))
-    return typed.select(*LINE_COLUMNS, parsed)
+    parsed = F.inline(F.array(F.struct(*types, reason.alias(REJECT_REASON))))
+    return typed.select(*lines.columns, parsed)
 
 
 def valid_rows(parsed: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property, partial
@@ -9,9 +10,10 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom import files
 from starloom.functions.dates import wall_clock
 from starloom.operators.columns import require_columns
-from starloom.operators.stacking import stack
+from starloom.operators.stacking import stack_labelled
 from starloom.operators.versions import latest_version
 from starloom.parallel import run_together
 
@@ -134,10 +136,15 @@ class Extracts:
         code, *columns = LOOKUP_COLUMNS[name]
         return self._lookup_rows.where(f"source_table = '{name}'").selectExpr(f"code AS {code}", *columns)
 
-    def years(self, *tables: str) -> list[int]:
-        """The calendar years in which rows of these tables were extracted, oldest first."""
-        years = stack(self.table(name).select(F.year(EXTRACTED_AT).alias("year")) for name in tables)
-        return sorted(row.year for row in years.distinct().collect())
+    def latest_by_year(self, *tables: str) -> dict[int, dict[str, str]]:
+        """For each calendar year with extracts, oldest first, when each of these tables was last extracted in it."""
+        moments = stack_labelled({name: self.table(name).select(EXTRACTED_AT) for name in tables})
+        # As text, the times come back without passing through Python's time zone rules.
+        latest = moments.groupBy(F.year(EXTRACTED_AT), "table_name").agg(F.max(EXTRACTED_AT).cast("string"))
+        years = defaultdict(dict)
+        for year, name, moment in sorted(latest.collect()):
+            years[year][name] = moment
+        return years
 
     def of_year(self, year: int) -> Extracts:
         """The extracts of one calendar year."""
@@ -147,6 +154,11 @@ class Extracts:
         """Where a table lies. It may be a single file or a folder of files."""
         return f"{self.folder}/{name}.parquet"
 
+    def fingerprint(self) -> str:
+        """A text that differs for another folder, and changes when one of the tables is written anew."""
+        paths = [self.path(name) for name in SCHEMAS if files.exists(self.spark, self.path(name))]
+        return repr([(path, files.size_of(self.spark, path), files.modified_at(self.spark, path)) for path in paths])
+
     def require_declared_columns(self) -> None:
         """Raise if a stored table lacks a declared column, which would otherwise be read as all null."""
 

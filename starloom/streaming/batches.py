@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.scratch import scratch_scope
 from starloom.sources.extracts import SCHEMAS
-from starloom.warehouse.store import Draft, Warehouse
+from starloom.warehouse.store import Draft, Snapshot, Warehouse
 
 
 def landed_extracts(spark: SparkSession, table: str, landing: str, max_bytes_per_batch: int = 2**36) -> DataFrame:
@@ -19,14 +20,33 @@ def landed_extracts(spark: SparkSession, table: str, landing: str, max_bytes_per
     return reader.parquet(landing, recursiveFileLookup=True)
 
 
-def within_span(stored: DataFrame, batch: DataFrame, *columns: str) -> DataFrame:
-    """The stored rows that lie between the batch's least and greatest value in each of the columns."""
+class Reach(NamedTuple):
+    """Where stored rows that concern a batch can lie: in which ``parts``, and ``within`` which values."""
+
+    parts: list[str]
+    within: Column
+
+
+def reach_of(batch: DataFrame, part: Column, *columns: str) -> Reach:
+    """The batch's values of ``part``, and the span from its least to its greatest value in each of the columns."""
     # As text, the bounds come back without passing through Python's time zone rules.
     bounds = (F.array(F.min(name), F.max(name)).cast("array<string>") for name in columns)
-    for name, span in zip(columns, batch.agg(*bounds).first()):
-        least, greatest = (F.lit(bound).cast(stored.schema[name].dataType) for bound in span)
-        stored = stored.where(F.col(name).between(least, greatest))
-    return stored
+    parts, *spans = batch.agg(F.collect_set(part), *bounds).first()
+    within = F.lit(True)
+    for name, span in zip(columns, spans):
+        within &= F.col(name).between(*(F.lit(bound).cast(batch.schema[name].dataType) for bound in span))
+    return Reach(parts, within)
+
+
+def key_range(key: str) -> Column:
+    """One of 256 parts for a row of a keyed table. Runs of 16 million consecutive keys share a part."""
+    return F.pmod(F.shiftright(key, 24), F.lit(256)).cast("string")
+
+
+def stored_rows_for(stored: Snapshot, table: str, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a table filed by ``key_range`` whose keys the batch has. No other part's files are opened."""
+    reach = reach_of(batch, key_range(key), key)
+    return stored.read(table, reach.parts).where(reach.within).join(batch.select(key).distinct(), key, "semi")
 
 
 def unseen_rows(batch: DataFrame, seen: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -54,6 +74,7 @@ def apply_each_batch(
         with scratch_scope(warehouse.spark), warehouse.draft() as draft:
             if draft.notes(table).get("last_batch") != identity:
                 apply(draft, batch)
+                draft.gather_small_appends()
                 draft.note(table, last_batch=identity)
 
     checkpoint = f"{warehouse.root}/checkpoints/{table}"

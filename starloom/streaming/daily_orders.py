@@ -14,7 +14,7 @@ from starloom.operators.versions import latest_version
 from starloom.parallel import run_together
 from starloom.scratch import materialize
 from starloom.sources.extracts import EXTRACTED_AT
-from starloom.streaming.batches import apply_each_batch
+from starloom.streaming.batches import apply_each_batch, key_range, stored_rows_for
 from starloom.warehouse.store import Draft, Warehouse
 
 DAILY_ORDERS = "live/Daily_Orders"
@@ -28,22 +28,21 @@ def count_daily_orders(orders: DataFrame, warehouse: Warehouse) -> DataStreamWri
     """Keep ``order_count`` and ``late_orders`` per day and method, each order counted by its latest version.
 
     A second table remembers how each order is counted. A batch takes out what its orders counted before and
-    adds what they count now, so it never aggregates the whole history.
+    adds what they count now, so it neither aggregates nor rewrites the whole history.
     """
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         day = iso_date(F.col("order_date")).alias("order_day")
         first_seen = F.col(EXTRACTED_AT).cast("date").alias("first_seen")
         versions = batch.select("order_number", day, "order_method_code", EXTRACTED_AT, first_seen)
-        arrived = materialize(_standing(versions))
+        after, parts = materialize(_standing(versions)), []
         if DAILY_ORDERS in draft:
-            before = materialize(draft.read(COUNTED_ORDERS).join(arrived, "order_number", "semi"))
-            parts = [draft.read(DAILY_ORDERS), _counts(before, -1), _counts(_standing(before, arrived), 1)]
-        else:
-            parts = [_counts(arrived, 1)]
+            before = materialize(stored_rows_for(draft, COUNTED_ORDERS, after, "order_number"))
+            after, parts = _standing(before, after), [draft.read(DAILY_ORDERS), _counts(before, -1)]
+        parts.append(_counts(after, 1))
         sums = (F.sum(name).alias(name) for name in ("order_count", "late_orders"))
         days = stack(parts).groupBy("order_day", "order_method_code").agg(*sums).where(F.col("order_count") > 0)
-        remember = partial(draft.merge, COUNTED_ORDERS, arrived, ["order_number"], _standing)
+        remember = partial(draft.upsert, COUNTED_ORDERS, after, key_range("order_number"))
         run_together(draft.spark, [remember, partial(draft.replace, DAILY_ORDERS, days)])
 
     return apply_each_batch(orders, warehouse, DAILY_ORDERS, apply)

@@ -21,8 +21,8 @@ FORECAST_FILES = "live/Forecast_Files"
 
 
 def landed_files(spark: SparkSession, landing: str) -> DataFrame:
-    """The lines of the text files that land anywhere under a folder. A file is named ``subfolder/file``."""
-    return raw_lines(spark.readStream.option("recursiveFileLookup", True), landing)
+    """The lines of the files that land at any depth in its subfolder forecast, named by their path in ``landing``."""
+    return raw_lines(spark, spark.readStream, landing, FORECAST.folder)
 
 
 def load_forecast_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.sources.csv_files import FORECAST
 from starloom.sources.extracts import SCHEMAS
 from starloom.streaming.batches import landed_extracts
 from starloom.streaming.daily_orders import count_daily_orders
@@ -36,7 +35,7 @@ class Landing:
 
     def forecast_lines(self) -> DataFrame:
         """The lines of the forecast files as they arrive."""
-        return landed_files(self.spark, f"{self.folder}/{FORECAST.folder}")
+        return landed_files(self.spark, self.folder)
 
 
 STREAMING_JOBS: dict[str, Callable[[Landing, Warehouse], DataStreamWriter]] = {

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from starloom.operators.reconcile import Reconciliation
+from starloom.operators.joins import balanced_join
 from starloom.operators.versions import latest_version
-from starloom.plans.model import SYSTEMS, reconcile_sites
+from starloom.parallel import run_together
+from starloom.plans.model import reconcile_sites
+from starloom.scratch import materialize
 from starloom.sources.extracts import EXTRACTED_AT
-from starloom.streaming.batches import apply_each_batch
-from starloom.warehouse.store import Draft, Warehouse
+from starloom.streaming.batches import apply_each_batch, key_range, stored_rows_for
+from starloom.warehouse.store import Draft, Warehouse, rejects_of
 
 CURRENT_CONTACTS = "live/Current_Contacts"
 RECONCILED_SITES = "live/Reconciled_Sites"
@@ -20,11 +24,12 @@ def keep_current_contacts(contacts: DataFrame, warehouse: Warehouse) -> DataStre
     """Upsert each contact's latest version. One that arrives after a newer one changes nothing."""
     key = "retailer_contact_code"
 
-    def newer(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return latest_version(stored.unionByName(arrived), key, EXTRACTED_AT)
-
     def apply(draft: Draft, batch: DataFrame) -> None:
-        draft.merge(CURRENT_CONTACTS, latest_version(batch, key, EXTRACTED_AT), [key], newer)
+        arrived = latest_version(batch, key, EXTRACTED_AT)
+        if CURRENT_CONTACTS in draft:
+            known = stored_rows_for(draft, CURRENT_CONTACTS, batch, key).select(key, EXTRACTED_AT).toDF("code", "as_of")
+            arrived = arrived.join(known, (arrived[key] == known.code) & (arrived[EXTRACTED_AT] <= known.as_of), "anti")
+        draft.upsert(CURRENT_CONTACTS, arrived, key_range(key))
 
     return apply_each_batch(contacts, warehouse, CURRENT_CONTACTS, apply)
 
@@ -32,14 +37,21 @@ def keep_current_contacts(contacts: DataFrame, warehouse: Warehouse) -> DataStre
 def keep_reconciled_sites(sites: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Merge each system's copy of a site as it arrives, flagging conflicts instead of stopping.
 
-    Both copies are stored beside the merged values, so that the second can be compared whenever it comes.
+    Both copies are stored beside the merged values, so that the second can be compared whenever it comes. Sites
+    carry no time, so if one system sends differing copies there is no telling which is newer: a stored one stays,
+    and the others go to the rejects.
     """
     key = "retailer_site_code"
-
-    def both_copies(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return Reconciliation(stored.unionByName(arrived).select(key, *SYSTEMS)).flagged()
+    copy = [key, "source_system"]
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        draft.merge(RECONCILED_SITES, reconcile_sites(batch).flagged(), [key], both_copies)
+        known = reconcile_sites(batch.limit(0)).flagged()
+        if RECONCILED_SITES in draft:
+            known = materialize(stored_rows_for(draft, RECONCILED_SITES, batch, key))
+        edited = materialize(reconcile_sites(batch).including(known).ambiguous_copies().toDF(*copy))
+        merged = reconcile_sites(balanced_join(batch, edited, copy, "anti")).including(known).flagged()
+        writes = [partial(draft.upsert, RECONCILED_SITES, merged, key_range(key))]
+        writes.append(partial(draft.append, rejects_of(RECONCILED_SITES), balanced_join(batch, edited, copy, "semi")))
+        run_together(draft.spark, writes)
 
     return apply_each_batch(sites, warehouse, RECONCILED_SITES, apply)

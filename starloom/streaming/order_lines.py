@@ -9,16 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starloom.functions.dates import month_label
 from starloom.functions.numbers import total
 from starloom.operators.stacking import stack
 from starloom.plans.model import ORDER_DETAILS
 from starloom.sources.extracts import EXTRACTED_AT
-from starloom.streaming.batches import apply_each_batch, unseen_rows, within_span
+from starloom.streaming.batches import apply_each_batch, reach_of, unseen_rows
+from starloom.warehouse.linking import parts_of_months
 from starloom.warehouse.loader import Loader
 from starloom.warehouse.store import Draft, Warehouse, rejects_of
 
 # Like Order_Details, but with the time of extraction, by which a repeated delivery is known.
-LIVE_LINES = replace(ORDER_DETAILS, name="live/Order_Details", carried=(EXTRACTED_AT,))
+LIVE_LINES = replace(ORDER_DETAILS, name="live/Order_Details", carried=(EXTRACTED_AT,), filed_by=EXTRACTED_AT)
 WEEKLY_DELIVERIES = "live/Weekly_Deliveries"
 
 
@@ -35,17 +37,16 @@ def load_order_lines(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter
 def _first_deliveries(draft: Draft, batch: DataFrame) -> DataFrame:
     """The batch's rows that were neither loaded nor rejected before, each once.
 
-    Only stored rows within the batch's span of codes and of extraction times are compared. For a nightly
-    batch those are next to none, however large the table is.
+    Only the files of the batch's own months are opened, and only their rows within its span of codes and of
+    extraction times are compared. For a nightly batch those are next to none, however large the table is.
     """
     if LIVE_LINES.name not in draft:
         return batch.distinct()
     identity = ["order_detail_code", EXTRACTED_AT]
-    seen = stack(
-        draft.read(name).select(LIVE_LINES.business_key, EXTRACTED_AT).toDF(*identity)
-        for name in (LIVE_LINES.name, rejects_of(LIVE_LINES.name))
-    )
-    return unseen_rows(batch, within_span(seen, batch, *identity), identity)
+    months, within = reach_of(batch, month_label(EXTRACTED_AT), *identity)
+    stored = draft.read(LIVE_LINES.name, parts_of_months(months)), draft.read(rejects_of(LIVE_LINES.name), months)
+    seen = stack(rows.select(LIVE_LINES.business_key, EXTRACTED_AT).toDF(*identity) for rows in stored)
+    return unseen_rows(batch, seen.where(within), identity)
 
 
 def monitor_deliveries(lines: DataFrame, products: DataFrame, warehouse: Warehouse) -> DataStreamWriter:

@@ -2,68 +2,91 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starloom.functions.dates import month_label
 from starloom.operators.joins import balanced_join
 from starloom.parallel import run_together
 from starloom.plans.sales import MONEY
 from starloom.scratch import materialize
 from starloom.sources.extracts import EXTRACTED_AT
-from starloom.streaming.batches import apply_each_batch, unseen_rows
+from starloom.streaming.batches import apply_each_batch, reach_of, unseen_rows
 from starloom.warehouse.store import Draft, Warehouse
 
 REFUNDS = "live/Refunds"
-SEEN_DELIVERIES = "live/Returns_And_Lines"
+SEEN_RETURNS, SEEN_LINES = "live/Seen_Returns", "live/Seen_Lines"
 
 # A line's version counts if it was extracted within this many days before or after the return.
 DAYS_BEFORE, DAYS_AFTER = 120, 60
 
 _LINE = "order_detail_code"
+_VERSION = [_LINE, EXTRACTED_AT]
+
+
+class _Side(NamedTuple):
+    """One of the two streams: where it is remembered, and on which days around a row its matches can lie."""
+
+    table: str
+    identity: list[str]
+    values: list[str]
+    matching_days: range
+
+
+_RETURNS = _Side(SEEN_RETURNS, [*_VERSION, "return_code"], ["return_quantity"], range(-DAYS_BEFORE, DAYS_AFTER + 1))
+_LINES = _Side(SEEN_LINES, _VERSION, ["product_number", "unit_sale_price"], range(-DAYS_AFTER, DAYS_BEFORE + 1))
 
 
 def match_returns_to_lines(returns: DataFrame, lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append a refund for every pair of a return's version and a version of its line close to it in time.
 
-    Both streams are remembered in one narrow table, in which a line is a row without ``return_code``. A
-    batch is joined with itself and with the part of that table that is near enough in time to match.
+    Each stream is remembered in a narrow table, filed by month and sorted by line. A batch opens only the months
+    that are near enough to match, and reads from them only its own span of lines.
     """
-    deliveries = (
-        returns.select(_LINE, EXTRACTED_AT, "return_code", "return_quantity")
-        .unionByName(lines.select(_LINE, EXTRACTED_AT, "product_number", "unit_sale_price"), allowMissingColumns=True)
-        .where(F.col(_LINE).isNotNull())
-        .withColumn("day", F.col(EXTRACTED_AT).cast("date"))
-    )
+    narrow = [rows.select(*side.identity, *side.values) for rows, side in ((returns, _RETURNS), (lines, _LINES))]
+    deliveries = narrow[0].unionByName(narrow[1], allowMissingColumns=True).where(F.isnotnull(_LINE))
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        if SEEN_DELIVERIES not in draft:
-            draft.clear(SEEN_DELIVERIES, batch.schema)
-        seen = draft.read(SEEN_DELIVERIES)
-        first, last = map(F.lit, batch.agg(F.min("day"), F.max("day")).first())
+        for side in (_RETURNS, _LINES):
+            if side.table not in draft:
+                draft.clear(side.table, batch.select(*side.identity, *side.values).schema)
+        is_return = F.isnotnull("return_code")
+        takes = (batch.where(is_return), _RETURNS, _LINES), (batch.where(~is_return), _LINES, _RETURNS)
+        taken = run_together(draft.spark, (partial(_fresh_and_near, draft, *take) for take in takes))
+        (fresh_returns, near_lines), (fresh_lines, near_returns) = taken
+        refunds = _refunds(fresh_returns, fresh_lines.union(near_lines)).union(_refunds(near_returns, fresh_lines))
+        writes = [partial(draft.append, REFUNDS, refunds)]
+        for side, fresh in ((_RETURNS, fresh_returns), (_LINES, fresh_lines)):
+            writes.append(partial(draft.append, side.table, fresh, month_label(EXTRACTED_AT)))
+        run_together(draft.spark, writes)
 
-        def seen_within(days_before: int, days_after: int) -> DataFrame:
-            return seen.where(F.col("day").between(F.date_sub(first, days_before), F.date_add(last, days_after)))
+    return apply_each_batch(deliveries, warehouse, REFUNDS, apply)
 
-        fresh = materialize(unseen_rows(batch, seen_within(0, 0), ["return_code", _LINE, EXTRACTED_AT]))
-        of_fresh_returns = _refunds(fresh, fresh.unionByName(seen_within(DAYS_BEFORE, DAYS_AFTER)))
-        refunds = of_fresh_returns.unionByName(_refunds(seen_within(DAYS_AFTER, DAYS_BEFORE), fresh))
-        outputs = {SEEN_DELIVERIES: fresh, REFUNDS: refunds}
-        run_together(draft.spark, (partial(draft.append, name, rows) for name, rows in outputs.items()))
 
-    return apply_each_batch(deliveries, warehouse, REFUNDS, apply)
+def _fresh_and_near(draft: Draft, batch: DataFrame, own: _Side, other: _Side) -> tuple[DataFrame, DataFrame]:
+    """One side's first deliveries in a batch, and the remembered rows of the other side that they could match."""
+    batch = batch.select(*own.identity, *own.values)
+    days, within = reach_of(batch, F.col(EXTRACTED_AT).cast("date").cast("string"), _LINE)
+    seen = draft.read(own.table, _months_of(days, range(1))).where(within)
+    fresh = unseen_rows(batch, seen, own.identity).withColumn("month", month_label(EXTRACTED_AT))
+    fresh = fresh.hint("rebalance", "month").sortWithinPartitions("month", _LINE).drop("month")
+    return materialize(fresh), draft.read(other.table, _months_of(days, own.matching_days)).where(within)
 
 
-def _refunds(with_returns: DataFrame, with_lines: DataFrame) -> DataFrame:
-    is_return = F.col("return_code").isNotNull()
-    returns = with_returns.where(is_return).select(
-        "return_code", F.col(EXTRACTED_AT).alias("return_extracted_at"), _LINE, "return_quantity"
-    )
-    lines = with_lines.where(~is_return).select(
-        F.col(EXTRACTED_AT).alias("line_extracted_at"), _LINE, "product_number", "unit_sale_price"
-    )
+def _months_of(days: list[str], shifts: range) -> set[str]:
+    shifted = {date.fromisoformat(day).toordinal() + shift for day in days for shift in shifts}
+    dates = (date.fromordinal(number) for number in shifted if 1 <= number <= date.max.toordinal())
+    return {str(100 * day.year + day.month) for day in dates}
+
+
+def _refunds(returns: DataFrame, lines: DataFrame) -> DataFrame:
+    returns = returns.withColumnRenamed(EXTRACTED_AT, "return_extracted_at")
+    lines = lines.withColumnRenamed(EXTRACTED_AT, "line_extracted_at")
     lag = F.col("line_extracted_at") - F.col("return_extracted_at")
     is_close = lag.between(F.make_dt_interval(F.lit(-DAYS_BEFORE)), F.make_dt_interval(F.lit(DAYS_AFTER)))
     refund = (F.col("return_quantity") * F.col("unit_sale_price")).cast(MONEY).alias("refund")

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+import hashlib
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import StarloomError
-from starloom.functions.dates import wall_clock
-from starloom.operators.links import UNRESOLVED, newest_keys, open_link, resolvable_rows, resolve_link
+from starloom.functions.dates import month_label, wall_clock
+from starloom.operators.links import open_link
 from starloom.operators.numbering import number_rows_except
 from starloom.operators.reconcile import Reconciliation
-from starloom.operators.rules import REJECT_REASON
-from starloom.operators.stacking import stack
+from starloom.operators.rules import REJECT_REASON, keep_where
 from starloom.parallel import run_together
 from starloom.scratch import scratch_scope
+from starloom.warehouse.changes import without_unchanged
 from starloom.warehouse.conform import Conformed, Sources, conform
 from starloom.warehouse.dictionary import ColumnDictionary
-from starloom.warehouse.spec import LOAD_TIME_COLUMN, Link, TableSpec
+from starloom.warehouse.linking import Linking
+from starloom.warehouse.spec import LOAD_TIME_COLUMN, TableSpec
 from starloom.warehouse.store import Draft, Warehouse, conflicts_of, rejects_of
 
 
@@ -73,14 +75,17 @@ class Loader:
         """
         self._load(draft, specs, keep_stored=False)
 
-    def append(self, draft: Draft, specs: Sequence[TableSpec], batch: str | None = None) -> None:
+    def append(
+        self, draft: Draft, specs: Sequence[TableSpec], batch: str | None = None, *, changed_only: bool = False
+    ) -> None:
         """Add the rows as new versions, with keys that continue from the stored ones.
 
-        A table that has already taken a ``batch`` of that name is left as it is.
+        A table that has already taken a ``batch`` of that name is left as it is. If ``changed_only``, the sources
+        are a full snapshot, of which only the rows that differ from their key's newest version are added.
         """
         taken = {spec.name: draft.notes(spec.name).get("batches", []) for spec in specs}
         pending = [spec for spec in specs if batch not in taken[spec.name]]
-        self._load(draft, pending, keep_stored=True)
+        self._load(draft, pending, keep_stored=True, changed_only=changed_only)
         if batch is not None:
             for spec in pending:
                 draft.note(spec.name, batches=[*taken[spec.name], batch])
@@ -89,31 +94,43 @@ class Loader:
         self,
         warehouse: Warehouse,
         specs: Sequence[TableSpec],
+        origin: str,
         on_written: Callable[[TableSpec], None] | None = None,
     ) -> None:
-        """Like ``refresh``, but commit table by table, so that a rerun skips those that are complete.
+        """Like ``refresh``, but record each table as it is finished, so that a rerun after a stop skips those.
 
-        The load time identifies the load, and dimensions must come before their facts. ``on_written`` is
-        called after a table is written and before it is recorded as complete.
+        Readers see the old tables until all new ones are finished. Only a rerun with the same settings and the
+        same ``origin``, which identifies the sources' content, resumes. Dimensions must come before their facts.
+        ``on_written`` is called after a table is written and before it is recorded.
         """
-        load = self._load_time.isoformat()
-        stored = warehouse.snapshot()
-        complete = [spec.name for spec in specs if stored.notes(spec.name).get("load") == load]
-        attempt = 1 + max((stored.notes(name)["attempt"] for name in complete), default=0)
-        for spec in specs:
-            if spec.name in complete:
-                continue
-            with warehouse.draft() as draft:
+        settings = origin, self._load_time, self._dictionary, self._strict, list(specs)
+        load = hashlib.sha256(repr(settings).encode()).hexdigest()
+        with warehouse.draft() as draft:
+            finished = draft.resume(load) & {spec.name for spec in specs}
+            attempt = 1 + max((draft.notes(name)["attempt"] for name in finished), default=0)
+            remaining = [spec for spec in specs if spec.name not in finished]
+            if self._strict:
+                self._check_without_writing(draft.spark, remaining)
+            for spec in remaining:
                 self.refresh(draft, [spec])
                 if on_written:
                     on_written(spec)
-                draft.note(spec.name, load=load, attempt=attempt)
+                draft.note(spec.name, attempt=attempt)
+                draft.hold(load)
+
+    def _check_without_writing(self, spark: SparkSession, specs: Sequence[TableSpec]) -> None:
+        run_together(spark, (source.require_agreement for source in self._reconciled_sources(spark, specs).values()))
+        checked = {spec.name: conform(spec, self._sources, self._dictionary).rows for spec in specs}
+        rejected = {name: keep_where(rows, F.isnotnull(REJECT_REASON)) for name, rows in checked.items()}
+        _require_no_rejects(rejected, run_together(spark, (rows.count for rows in rejected.values())))
 
-    def _load(self, draft: Draft, specs: Sequence[TableSpec], keep_stored: bool) -> None:
+    def _load(self, draft: Draft, specs: Sequence[TableSpec], keep_stored: bool, changed_only: bool = False) -> None:
         """Key all tables first, so that each is written once, already linked, whatever it depends on."""
         together = partial(run_together, draft.spark)
         reconciled = self._reconciled_sources(draft.spark, specs)
         conformed = together(partial(conform, spec, self._sources, self._dictionary) for spec in specs)
+        if changed_only:
+            conformed = together(partial(without_unchanged, draft, table) for table in conformed)
         if self._strict:
             together(source.require_agreement for source in reconciled.values())
 
@@ -121,10 +138,11 @@ class Loader:
         with scratch_scope(draft.spark):
             tables = together(partial(self._assign_keys, *inputs) for inputs in zip(conformed, last_keys))
             if self._strict:
-                _require_no_rejects(tables)
+                rejected = {table.spec.name: table.rejected for table in tables}
+                _require_no_rejects(rejected, [table.rejected_count for table in tables])
             versions_of = _versions_after_load(draft, tables, keep_stored)
-            store = _append_table if keep_stored else _replace_table
-            writes = [partial(store, draft, table, _link_targets(table.spec, versions_of)) for table in tables]
+            linked = (Linking.declared(table.spec).resolve(table.rows, versions_of) for table in tables)
+            writes = [partial(_store_table, draft, table, rows, keep_stored) for table, rows in zip(tables, linked)]
             writes += [partial(_store_conflicts, draft, name, source) for name, source in reconciled.items()]
             writes += [partial(_store_rejects, draft, table, keep_stored) for table in tables]
             together(writes)
@@ -154,17 +172,6 @@ class Loader:
         )
 
 
-def repair_links(draft: Draft, spec: TableSpec) -> None:
-    """Resolve a stored table's links whose dimension row has arrived since. All other values stay."""
-    targets = _link_targets(spec, draft.read)
-
-    def repairable(rows: DataFrame) -> DataFrame:
-        return stack(resolvable_rows(rows, link.column, link.name, keys) for link, keys in targets.items())
-
-    if targets:
-        draft.rewrite(spec.name, repairable, partial(_resolve_links, targets=targets), _is_waiting(targets))
-
-
 def _versions_after_load(draft: Draft, tables: Sequence[_KeyedTable], keep_stored: bool) -> Callable[[str], DataFrame]:
     """Look up the rows that a table will have once the load is stored."""
     loaded = {table.spec.name: table.rows for table in tables}
@@ -177,27 +184,6 @@ def _versions_after_load(draft: Draft, tables: Sequence[_KeyedTable], keep_store
     return versions_of
 
 
-def _link_targets(spec: TableSpec, versions_of: Callable[[str], DataFrame]) -> dict[Link, DataFrame]:
-    """For each enabled link, the newest keys of the table it points at."""
-    targets = {}
-    for link in spec.links:
-        if link.enabled:
-            dimension = versions_of(link.table or spec.name)
-            targets[link] = newest_keys(dimension, link.target_column or link.column, dimension.columns[0])
-    return targets
-
-
-def _resolve_links(rows: DataFrame, targets: Mapping[Link, DataFrame]) -> DataFrame:
-    for link, keys in targets.items():
-        rows = resolve_link(rows, link.column, link.name, keys)
-    return rows
-
-
-def _is_waiting(links: Collection[Link]) -> Column | None:
-    """Whether any of a row's links is unresolved, so that a repair may come to change it."""
-    return F.lit(UNRESOLVED).isin(*(F.col(link.name) for link in links)) if links else None
-
-
 def _last_key(draft: Draft, spec: TableSpec) -> int:
     """The greatest stored key. Each load commits it with its rows, which spares the next a scan."""
     recorded = draft.notes(spec.name).get("last_key") if spec.name in draft else 0
@@ -206,14 +192,13 @@ def _last_key(draft: Draft, spec: TableSpec) -> int:
     return draft.read(spec.name).agg(F.max(spec.surrogate_key)).first()[0] or 0
 
 
-def _replace_table(draft: Draft, table: _KeyedTable, targets: Mapping[Link, DataFrame]) -> None:
-    draft.replace(table.spec.name, _resolve_links(table.rows, targets))
-    draft.note(table.spec.name, last_key=table.last_key)
-
-
-def _append_table(draft: Draft, table: _KeyedTable, targets: Mapping[Link, DataFrame]) -> None:
-    draft.append(table.spec.name, _resolve_links(table.rows, targets), _is_waiting(targets))
-    draft.note(table.spec.name, last_key=table.last_key)
+def _store_table(draft: Draft, table: _KeyedTable, linked_rows: DataFrame, keep_stored: bool) -> None:
+    name, linking = table.spec.name, Linking.declared(table.spec)
+    if not keep_stored:
+        draft.clear(name, linked_rows.schema)
+    draft.append(name, linked_rows, linking.part())
+    draft.note(name, last_key=table.last_key)
+    linking.record(draft)
 
 
 def _store_rejects(draft: Draft, table: _KeyedTable, keep_stored: bool) -> None:
@@ -221,18 +206,18 @@ def _store_rejects(draft: Draft, table: _KeyedTable, keep_stored: bool) -> None:
     if not keep_stored or name not in draft:
         draft.clear(name, table.rejected.schema)
     if table.rejected_count:
-        draft.append(name, table.rejected)
+        draft.append(name, table.rejected, month_label(table.spec.filed_by) if table.spec.filed_by else None)
 
 
 def _store_conflicts(draft: Draft, name: str, source: Reconciliation) -> None:
     draft.replace(conflicts_of(name), source.conflicts())
 
 
-def _require_no_rejects(tables: Sequence[_KeyedTable]) -> None:
+def _require_no_rejects(rejected: Mapping[str, DataFrame], counts: Sequence[int]) -> None:
     findings = [
-        f"{table.rejected_count} of {table.spec.name} (such as {table.rejected.first()[REJECT_REASON]})"
-        for table in tables
-        if table.rejected_count
+        f"{count} of {name} (such as {rows.first()[REJECT_REASON]})"
+        for (name, rows), count in zip(rejected.items(), counts)
+        if count
     ]
     if findings:
         raise RejectedRowsError(f"rows break the warehouse's rules: {', '.join(findings)}")

@@ -59,6 +59,7 @@ class TableSpec:
         placed_after: Payload columns that leave the sources' order, each with the one it is to follow.
         links: The surrogate foreign keys.
         carried: Source columns that are stored after the payload as they are.
+        filed_by: A carried time column by whose month the rows are filed, so that a reader can skip other months.
         key_name: A name for the table's own surrogate key, instead of the usual one.
     """
 
@@ -72,6 +73,7 @@ class TableSpec:
     placed_after: Mapping[str, str] = field(default_factory=dict)
     links: tuple[Link, ...] = ()
     carried: tuple[str, ...] = ()
+    filed_by: str | None = None
     key_name: str | None = None
 
     def __post_init__(self) -> None:

@@ -4,13 +4,15 @@ Every write goes to a new subfolder. A numbered JSON ledger entry then names the
 up each table, and readers follow the newest entry. So a failed or stopped load leaves no trace in what they
 see, and facts change in the same moment as the dimensions they were linked to. Nothing is overwritten or
 removed. A warehouse takes one writer at a time.
+
+A write can file its rows by a *part*, such as their month. A reader that names parts opens no other files.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from posixpath import basename, dirname
@@ -22,11 +24,14 @@ from pyspark.sql.types import StructType
 
 from starloom import files
 from starloom.errors import StarloomError
+from starloom.ledger import newest_entry, publish_entry
 from starloom.operators.joins import balanced_join
-from starloom.operators.versions import replace_by_key
+from starloom.operators.versions import latest_version, replace_by_key
 from starloom.scratch import scratch_path
 
 _FOLDER_PREFIX = "load-"
+_PART, _REVISION = "filed_under", "_revision"
+_FOLDERS_PER_PART = 16
 
 
 class TableExistsError(StarloomError):
@@ -53,11 +58,15 @@ def conflicts_of(source: str) -> str:
 
 @dataclass(frozen=True)
 class TableRecord:
-    """A table's line in the ledger. ``paths`` are relative to the table's folder."""
+    """A table's line in the ledger. ``paths`` are relative to the table's folder, oldest first.
+
+    A table that takes upserts has a ``key``, of whose stored rows only that of the latest revision counts.
+    """
 
     schema: dict
     paths: Sequence[str]
     notes: Mapping[str, Any] = field(default_factory=dict)
+    key: str | None = None
 
 
 class Snapshot:
@@ -65,21 +74,26 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark, self.root = spark, root
-        entry = files.last_match(spark, f"{root}/ledger/*.json")
-        ledger = json.loads(files.read_text(spark, entry)) if entry else {"version": 0, "tables": {}}
-        self.version: int = ledger["version"]
-        self._records = {name: TableRecord(**record) for name, record in ledger["tables"].items()}
+        self.version, entry = newest_entry(spark, f"{root}/ledger")
+        self._records, self._held = (_as_records(entry.get(section, {})) for section in ("tables", "held"))
+        self._held_for = entry.get("held_for")
 
     def __contains__(self, name: str) -> bool:
         return name in self._records
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._records))
+
     def tables(self) -> list[str]:
         """The names of the star's tables. Side tables, whose names have a prefix such as rejected/, are left out."""
-        return sorted(name for name in self._records if "/" not in name)
+        return [name for name in self if "/" not in name]
 
-    def read(self, name: str) -> DataFrame:
-        """The stored rows of a table or side table."""
-        return self._read_paths(name, self._record(name).paths)
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """The stored rows of a table or side table; given ``parts``, those that aren't filed under another."""
+        record = self._record(name)
+        wanted = [path for path in record.paths if parts is None or _part_of(path) in ("", *parts)]
+        rows = self._read_paths(name, wanted)
+        return latest_version(rows, record.key, _REVISION).drop(_REVISION) if record.key else rows
 
     def notes(self, name: str) -> Mapping[str, Any]:
         """What the loads have recorded about a table; nothing if it isn't stored."""
@@ -87,17 +101,15 @@ class Snapshot:
 
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name, with an underscore for each slash."""
-        for name in self._records:
+        for name in self:
             self.read(name).createOrReplaceTempView(name.replace("/", "_"))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which a retention job may remove once no load is running."""
-        unused = []
-        for name, record in self._records.items():
-            used = {path.split("/")[0] for path in record.paths}
-            folders = files.matches(self.spark, f"{self.root}/{name}/{_FOLDER_PREFIX}*")
-            unused += [folder for folder in folders if basename(folder) not in used]
-        return unused
+        records = [*self._records.values(), *self._held.values()]
+        used = {path.split("/")[0] for record in records for path in record.paths}
+        patterns = (f"{self.root}/{name}/{_FOLDER_PREFIX}*" for name in self)
+        return [path for each in patterns for path in files.matches(self.spark, each) if basename(path) not in used]
 
     def _record(self, name: str) -> TableRecord:
         if name not in self:
@@ -107,7 +119,9 @@ class Snapshot:
     def _read_paths(self, name: str, paths: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._record(name).schema)
         if not paths:
-            return self.spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
+            # A limit, unlike an empty range, lets Catalyst drop the joins and unions that these rows are in.
+            nulls = (F.lit(None).cast(each.dataType).alias(each.name) for each in schema)
+            return self.spark.range(1).select(*nulls).limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{name}/{path}" for path in paths))
 
 
@@ -128,107 +142,172 @@ class Draft(Snapshot):
         self._records[name] = TableRecord(rows.schema.jsonValue(), [self._write(name, rows, partition_by)])
 
     def clear(self, name: str, schema: StructType) -> None:
-        """Let the table hold no rows, without running a job."""
+        """Let the table hold no rows and no notes, without running a job."""
         self._records[name] = TableRecord(schema.jsonValue(), [])
 
-    def append(self, name: str, rows: DataFrame, volatile: Column | None = None) -> None:
+    def append(self, name: str, rows: DataFrame, part: Column | None = None) -> None:
         """Add rows, creating the table if need be. Their column names, order and types must be the table's.
 
-        Rows that satisfy ``volatile`` are expected to change. They get files of their own, so that a later
-        ``rewrite`` needn't copy the others.
+        ``part`` gives each row a short word to be filed under.
         """
         if name not in self:
             self.clear(name, rows.schema)
-        self._store_beside(name, self._record(name).paths, rows, volatile)
+        self._store_beside(name, self._record(name).paths, rows, part)
+
+    def upsert(self, name: str, batch: DataFrame, part: Column | None = None) -> None:
+        """Let the batch's rows take the place of those with the same first column, without copying any other.
+
+        The rows are only appended, and readers take each key's latest. ``part`` must follow from the key.
+        """
+        revision = self.notes(name).get("revision", 0) + 1
+        self.append(name, batch.withColumn(_REVISION, F.lit(revision).cast("bigint")), part)
+        self._records[name] = replace(self._record(name), key=batch.columns[0])
+        self.note(name, revision=revision)
 
     def rewrite(
         self,
         name: str,
         affected: Callable[[DataFrame], DataFrame],
         change: Callable[[DataFrame], DataFrame],
-        volatile: Column | None = None,
+        part: Column | None = None,
     ) -> bool:
         """Update a table by rewriting only the files that need it, and tell whether any did.
 
         ``affected`` filters the stored rows down to those that will change. ``change`` gets all rows of the
         files that hold one, and returns what takes their place.
         """
-        paths = set(self._record(name).paths)
+        paths = self._record(name).paths
         if not paths:
             return False
-        located = self.read(name).withColumn("_file", F.col("_metadata.file_path"))
+        located = self._read_paths(name, paths).withColumn("_file", F.col("_metadata.file_path"))
         touched = {_relative(file) for (file,) in affected(located).select("_file").distinct().collect()}
         if touched:
             # A folder that loses a file gives way to the list of its remaining files.
-            opened = paths & set(map(dirname, touched))
+            opened = set(paths) & set(map(dirname, touched))
             contents = map(_relative, self._read_paths(name, sorted(opened)).inputFiles())
-            kept = sorted(paths.union(contents) - opened - touched)
-            self._store_beside(name, kept, change(self._read_paths(name, sorted(touched))), volatile)
+            kept = [path for path in (*paths, *sorted(contents)) if path not in opened and path not in touched]
+            self._store_beside(name, kept, change(self._read_paths(name, sorted(touched))), part)
         return bool(touched)
 
-    def merge(
-        self,
-        name: str,
-        batch: DataFrame,
-        key: Sequence[str],
-        combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-    ) -> None:
-        """Upsert a batch with one row per key into a table with one row per key.
-
-        By default a batch row replaces the stored one; ``combine(stored, batch)`` can decide otherwise. Files
-        are written by key range, so a batch of neighbouring keys rewrites few of them.
+    def merge(self, name: str, batch: DataFrame, key: Sequence[str]) -> None:
+        """Like ``upsert``, but copy the files that hold the batch's keys, which suits large and rare batches.
+
+        Files are written by key range, so a batch of neighbouring keys rewrites few of them.
         """
 
         def matched(stored: DataFrame) -> DataFrame:
             return balanced_join(stored, batch.select(*key), key, "semi", nulls_match=True)
 
         def merged(stored: DataFrame) -> DataFrame:
-            rows = combine(stored, batch) if combine else replace_by_key(stored, batch, key)
-            return rows.repartitionByRange(*key)
+            return replace_by_key(stored, batch, key).repartitionByRange(*key)
 
         if name not in self or not self.rewrite(name, matched, merged):
             self.append(name, batch.repartitionByRange(*key))
 
     def compact(self, name: str) -> None:
-        """Gather the many small files that frequent appends leave into few. Rows and notes stay as they are."""
-        self._store_beside(name, [], self.read(name).hint("rebalance"), None)
+        """Gather all of a table's files into few. Its rows, their parts and its notes stay as they are."""
+        self._gather(name, self._record(name).paths)
+
+    def gather_small_appends(self) -> None:
+        """Where a part has come to have many folders, gather its newest ones.
+
+        An older folder joins them only once they have grown to its size, so a row is copied a logarithmic number
+        of times while the ledger stays short.
+        """
+        for name in self:
+            by_part, chosen = defaultdict(list), []
+            for path in self._record(name).paths:
+                by_part[_part_of(path)].append(path)
+            for paths in by_part.values():
+                if len(paths) > _FOLDERS_PER_PART and self._records[name] != self._committed.get(name):
+                    chosen += self._newest_of_like_size(name, paths)
+            self._gather(name, chosen)
 
     def note(self, name: str, **notes: Any) -> None:
         """Record JSON values with a table. They are committed together with its rows."""
         self._records[name] = replace(self._record(name), notes={**self.notes(name), **notes})
 
+    def hold(self, purpose: str) -> None:
+        """Save the changes so far without showing them to readers. The next commit of any draft ends the hold."""
+        changed = {name: record for name, record in self._records.items() if record != self._committed.get(name)}
+        self._publish(self._committed, held=_as_lines(changed), held_for=purpose)
+
+    def resume(self, purpose: str) -> set[str]:
+        """Take up the changes that are held for this purpose, if any, and return the names of their tables."""
+        held = self._held if purpose == self._held_for else {}
+        self._records.update(held)
+        return set(held)
+
     def commit(self) -> None:
         """Publish all changes at once. Raise ``FileExistsError`` if another writer has committed meanwhile."""
-        if self._records == self._committed:
-            return
-        version = self.version + 1
-        ledger = {"version": version, "tables": {name: asdict(line) for name, line in self._records.items()}}
-        files.publish_text(self.spark, f"{self.root}/ledger/{version:012}.json", json.dumps(ledger))
-        self.version, self._committed = version, dict(self._records)
-
-    def _store_beside(self, name: str, kept: Sequence[str], rows: DataFrame, volatile: Column | None) -> None:
+        if self._records != self._committed:
+            self._publish(self._records)
+            self._committed = dict(self._records)
+
+    def _publish(self, visible: Mapping[str, TableRecord], **sections: Any) -> None:
+        publish_entry(self.spark, f"{self.root}/ledger", self.version + 1, {"tables": _as_lines(visible), **sections})
+        self.version += 1
+
+    def _newest_of_like_size(self, name: str, paths: Sequence[str]) -> list[str]:
+        chosen, gathered_bytes = [], 0
+        for path in reversed(paths):
+            size = files.size_of(self.spark, f"{self.root}/{name}/{path}")
+            if size > gathered_bytes and len(chosen) >= _FOLDERS_PER_PART // 4:
+                break
+            chosen.append(path)
+            gathered_bytes += size
+        return chosen
+
+    def _gather(self, name: str, paths: Sequence[str]) -> None:
+        filed = {path for path in paths if _part_of(path)}
+        for group in filter(None, (set(paths) - filed, filed)):
+            record, rows = self._record(name), self._read_paths(name, sorted(group))
+            by_part = [_PART] if group is filed else []
+            own_part = F.regexp_extract("_metadata.file_path", "=([^/]+)/[^/]+$", 1)
+            rows = rows.withColumns(dict.fromkeys(by_part, own_part))
+            rows = latest_version(rows, record.key, _REVISION) if record.key else rows
+            rows = rows.hint("rebalance", *by_part).sortWithinPartitions(*by_part, rows.columns[0])
+            kept = [path for path in record.paths if path not in group]
+            self._records[name] = replace(record, paths=[*kept, *self._write_filed(name, rows)])
+
+    def _store_beside(self, name: str, kept: Sequence[str], rows: DataFrame, part: Column | None) -> None:
         record = self._record(name)
         stored, offered = StructType.fromJson(record.schema).simpleString(), rows.schema.simpleString()
         if stored != offered:
             raise SchemaMismatchError(f"{name} is stored as {stored}, not {offered}")
-        if volatile is None:
-            added = [self._write(name, rows)]
-        else:
-            folder = self._write(name, rows.withColumn("volatile", volatile.eqNullSafe(True)), "volatile")
-            added = map(_relative, files.matches(self.spark, f"{self.root}/{name}/{folder}/volatile=*"))
+        added = self._write_filed(name, rows if part is None else rows.withColumn(_PART, part))
         self._records[name] = replace(record, paths=[*kept, *added])
 
+    def _write_filed(self, name: str, rows: DataFrame) -> list[str]:
+        if _PART not in rows.columns:
+            return [self._write(name, rows)]
+        folder = self._write(name, rows, _PART)
+        return list(map(_relative, files.matches(self.spark, f"{self.root}/{name}/{folder}/{_PART}=*"))) or [folder]
+
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{_FOLDER_PREFIX}{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{name}/{folder}", partitionBy=partition_by)
         return folder
 
 
+def _as_records(lines: Mapping[str, dict]) -> dict[str, TableRecord]:
+    return {name: TableRecord(**line) for name, line in lines.items()}
+
+
+def _as_lines(records: Mapping[str, TableRecord]) -> dict[str, dict]:
+    return {name: asdict(record) for name, record in records.items()}
+
+
 def _relative(path: str) -> str:
     """A path from its write's folder on."""
     return path[path.rindex(f"/{_FOLDER_PREFIX}") + 1 :]
 
 
+def _part_of(path: str) -> str:
+    """The part that a relative path is filed under, or nothing."""
+    return path.partition("=")[2].partition("/")[0]
+
+
 class Warehouse:
     """The tables under ``root``. Without a root they go to a scratch folder that ends with the application."""
 
