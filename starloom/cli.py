@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import StarloomError
 from starloom.plans.loads.full import build_warehouse
-from starloom.plans.loads.incremental import load_batch
-from starloom.plans.model import TABLES
+from starloom.plans.loads.incremental import load_batch, load_snapshot
+from starloom.plans.model import TABLES, VERSIONED
 from starloom.plans.registry import jobs
 from starloom.session import build_session
 from starloom.sinks.database import URL_VARIABLE, database_from_environment, deliver
@@ -55,14 +55,19 @@ def _append(spark: SparkSession, options: Namespace) -> None:
     load_batch(extracts, warehouse, specs, options.batch, options.time, ColumnDictionary.from_file(options.dictionary))
 
 
+def _update(spark: SparkSession, options: Namespace) -> None:
+    """Take in a full snapshot, storing only its new and changed rows, and repair the links that waited for it."""
+    extracts, warehouse = Extracts(spark, options.extracts), Warehouse(spark, options.warehouse)
+    load_snapshot(extracts, warehouse, VERSIONED, options.time, ColumnDictionary.from_file(options.dictionary))
+
+
 def _export(spark: SparkSession, options: Namespace) -> None:
-    """Deliver warehouse tables to a relational database."""
+    """Deliver warehouse tables to a relational database, all of them or none."""
     database = database_from_environment(options.url)
     if database is None:
         raise SystemExit(f"name the database with --url or {URL_VARIABLE}")
     stored, dictionary = Warehouse(spark, options.warehouse).snapshot(), ColumnDictionary.from_file(options.dictionary)
-    for name in options.tables:
-        deliver(stored.read(name), database, name, dictionary)
+    deliver({name: stored.read(name) for name in options.tables}, database, dictionary)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> None:
@@ -134,15 +139,17 @@ def _parser() -> ArgumentParser:
 
     load = add(_load, "extracts", "warehouse", "--dictionary", "--time")
     load.add_argument("--strict", action="store_true", help="stop on any rejected row or conflict")
-    load.add_argument("--resumable", action="store_true", help="commit table by table; rerun with the same --time")
+    load.add_argument("--resumable", action="store_true", help="let a rerun with the same --time finish a stopped load")
 
     append = add(_append, "extracts", "warehouse", "--dictionary", "--time", "--tables")
     append.add_argument("--batch", required=True, help="name by which a second delivery of the batch is known")
     # Every extract has the other tables whole, so appending them would only repeat their rows.
-    append.set_defaults(tables=[name for name, spec in TABLES.items() if spec.versioned_by])
+    append.set_defaults(tables=[spec.name for spec in VERSIONED])
+
+    add(_update, "extracts", "warehouse", "--dictionary", "--time")
 
     export = add(_export, "warehouse", "--dictionary", "--tables")
-    export.add_argument("--url", help=f"sqlite:PATH or a JDBC URL; default: ${URL_VARIABLE}")
+    export.add_argument("--url", help=f"sqlite:FOLDER or a JDBC URL; default: ${URL_VARIABLE}")
 
     add(_sql, "warehouse", "query", "--output")
 
