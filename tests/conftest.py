@@ -1,7 +1,10 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starloom.warehouse.store import Warehouse
 from tests.awkward import write_awkward_extracts
+from tests.runs import JobRuns, record_plans
 from tests.support import data_folder, local_session, write_extracts
 
 
@@ -30,6 +33,24 @@ def any_extracts(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def job_runs(spark):
+    pool = ThreadPoolExecutor(4)
+    with pytest.MonkeyPatch.context() as patch:
+        record_plans(patch)
+        yield JobRuns(spark, pool)
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def unmounted_folder(spark, tmp_path):
+    """A folder that, like one on HDFS or S3, only Spark's file systems can reach."""
+    store = f"store{abs(hash(tmp_path))}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./data", tmp_path.as_uri())
+    spark.conf.set(f"fs.viewfs.mounttable.{store}.link./data", tmp_path.as_uri())
+    return f"viewfs://{store}/data"
+
+
 @pytest.fixture(scope="session")
 def derby_url(spark, tmp_path_factory):
     """Gives the URL of a named JDBC database. Derby comes with Spark and runs inside its process."""

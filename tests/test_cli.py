@@ -9,10 +9,13 @@ import pytest
 
 from starloom.cli import main
 from starloom.definitions import definition
+from starloom.plans.model import TABLES
+from starloom.sinks.database import database_at
 from starloom.sources.databases import SqliteFiles
 from starloom.sources.extracts import EXTRACTED_AT, LOOKUP_COLUMNS, SCHEMAS, STAFF_RECORD_COLUMNS, Extracts
 from starloom.sources.systems import SYSTEM_TABLES
 from starloom.streaming.master_data import CURRENT_CONTACTS
+from starloom.warehouse.store import Warehouse
 from tests.support import assert_same_result, data_folder, database_over, rows_of, write_rows
 
 SQLITE_TYPES = {"BIGINT": "INTEGER", "INTEGER": "INTEGER", "DOUBLE": "REAL"}
@@ -84,10 +87,15 @@ def test_load_append_query_and_export(spark, extracted, warehouse, tmp_path, cap
     versions = f"SELECT * EXCLUDE (SK_PRODUCT_id) FROM ({definition('lookup_product_by_key')})"
     assert_same_result(spark.read.parquet(f"{tmp_path}/8").drop("SK_PRODUCT_id").toArrow(), versions, extracted)
 
-    main(["export", warehouse.root, "--url", f"sqlite:{tmp_path}/mart.sqlite"], spark)
-    with database_over(extracted) as database, closing(sqlite3.connect(tmp_path / "mart.sqlite")) as mart:
-        for name, _, loaded_rows, *_ in database.execute(definition("build_warehouse")).fetchall():
-            assert mart.execute(f"SELECT count(*) FROM {name}").fetchone() == (loaded_rows,)
+    main(["export", warehouse.root, "--url", f"sqlite:{tmp_path}/mart"], spark)
+    for name in TABLES:
+        stored = warehouse.read(name)
+        assert rows_of(database_at(f"sqlite:{tmp_path}/mart").read(spark, name, stored.schema)) == rows_of(stored)
+
+    for _ in range(2):
+        main(["update", extracted, f"{tmp_path}/nightly"], spark)
+    returns = Warehouse(spark, f"{tmp_path}/nightly").read("Returns")
+    assert returns.count() == returns.select("RETURNS_id").distinct().count() > 0
 
     courses = warehouse.read("Course").count()
     for _ in range(2):

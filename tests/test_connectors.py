@@ -8,11 +8,14 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from starloom.errors import StarloomError
+from starloom.files import mounted_path
+from starloom.plans.staging.planning_files import PLAN_LAYOUTS, load_csv_by_header
 from starloom.sinks.database import URL_VARIABLE, DeliveryError, database_at, database_from_environment, deliver
 from starloom.sinks.ddl import DIALECTS, create_table_sql, sql_columns
-from starloom.sources import csv_files, sqlite
+from starloom.sources import csv_files, jdbc, sqlite
 from starloom.warehouse.dictionary import ColumnDictionary
-from tests.support import frame, in_order, rows_of
+from starloom.warehouse.store import rejects_of
+from tests.support import frame, in_order, rows_of, write_extracts
 
 LOADED = datetime(2025, 3, 2, 1, 2, 3, 456789)
 LAYOUT = """
@@ -57,7 +60,7 @@ def test_one_sqlite_file_is_read_by_several_tasks(spark, tmp_path):
 
 def test_sqlite_tables_are_found_in_the_catalog(spark, tmp_path):
     file = sqlite_file(tmp_path / "a.sqlite", "(n INTEGER PRIMARY KEY AUTOINCREMENT)", [(1,)])
-    assert sqlite.list_tables(file) == ["my table"]
+    assert sqlite.list_tables(spark, file) == ["my table"]
     with pytest.raises(StarloomError, match="only my table"):
         sqlite.read_table(spark, [file], "another")
 
@@ -69,32 +72,54 @@ def test_a_value_that_contradicts_its_sqlite_column_fails_the_read(spark, tmp_pa
         sqlite.read_table(spark, [file], "my table").collect()
 
 
-@pytest.fixture(params=["sqlite", "jdbc"])
-def database(request, derby_url, tmp_path):
-    return database_at(f"sqlite:{tmp_path}/mart.sqlite" if request.param == "sqlite" else derby_url(tmp_path.name))
+@pytest.mark.parametrize("first_column", ["if(id = 0, 9000000000000000000, id)", "7", "CAST(NULL AS int)"])
+def test_a_jdbc_table_is_read_in_even_pieces_despite_skew(spark, derby_url, tmp_path, first_column):
+    rows = spark.range(400, numPartitions=1).selectExpr(f"{first_column} AS n", "concat('name ', id) AS name")
+    rows.write.option("createTableColumnTypes", "name VARCHAR(20)").jdbc(derby_url(tmp_path.name), "T")
+    read = jdbc.read_table(spark, derby_url(tmp_path.name), "T", {}, connections=4)
+    assert rows_of(read) == rows_of(rows)
+    assert all(99 <= row["count"] <= 101 for row in read.groupBy(F.spark_partition_id()).count().collect())
+
+
+@pytest.fixture(params=["sqlite", "unmounted", "jdbc"])
+def database(request, derby_url, tmp_path, unmounted_folder):
+    folders = {"sqlite": f"sqlite:{tmp_path}/mart", "unmounted": f"sqlite:{unmounted_folder}/mart"}
+    return database_at(folders.get(request.param) or derby_url(tmp_path.name))
 
 
 def test_delivering_again_replaces_the_table_and_keeps_every_value(spark, database):
     rows = frame(spark, LAYOUT, ITEMS).repartition(3)
-    deliver(frame(spark, LAYOUT, [(9, *ITEMS[2][1:])]), database, "Item")
-    deliver(rows, database, "Item")
+    deliver({"Item": frame(spark, LAYOUT, [(9, *ITEMS[2][1:])]), "Other": rows.limit(0)}, database)
+    deliver({"Item": rows}, database)
     read_back = database.read(spark, "Item", rows.schema)
     assert read_back.dtypes == rows.dtypes
     assert rows_of(read_back) == ITEMS
+    assert rows_of(database.read(spark, "Other", rows.schema)) == []
 
 
 def test_rows_that_a_retried_task_writes_again_arrive_once(spark, database):
-    rows = frame(spark, LAYOUT, ITEMS).drop("ITEM_description")
-    deliver(rows.unionByName(rows), database, "Item")
+    rows = frame(spark, LAYOUT, ITEMS)
+    deliver({"Item": rows.unionByName(rows)}, database)
     assert rows_of(database.read(spark, "Item", rows.schema)) == rows_of(rows)
 
 
-def test_a_failed_delivery_raises_and_leaves_the_old_table(spark, database):
+def test_a_delivery_that_fails_midway_raises_and_leaves_all_old_tables(spark, database):
     rows = frame(spark, LAYOUT, ITEMS)
-    deliver(rows, database, "Item")
+    deliver({"Item": rows, "Other": rows}, database)
     with pytest.raises(DeliveryError):
-        deliver(rows.withColumn("ITEM_id", F.nullif("ITEM_id", F.lit(0))), database, "Item")
-    assert rows_of(database.read(spark, "Item", rows.schema)) == ITEMS
+        deliver({"Item": rows.limit(1), "Other": rows.withColumn("ITEM_id", F.nullif("ITEM_id", F.lit(0)))}, database)
+    assert [rows_of(database.read(spark, name, rows.schema)) for name in ("Item", "Other")] == [ITEMS, ITEMS]
+
+
+def test_each_range_of_keys_becomes_a_sound_sqlite_file(spark, tmp_path, many_partitions):
+    database, keys = database_at(f"sqlite:{tmp_path}"), []
+    deliver({"Item": spark.range(999, -1, -1).toDF("SK_ITEM_id")}, database)
+    files = database.files_of(spark, "Item")
+    for file in files:
+        with closing(sqlite3.connect(mounted_path(file))) as connection:
+            assert connection.execute("PRAGMA integrity_check").fetchall() == [("ok",)]
+            keys += [key for (key,) in connection.execute("SELECT * FROM Item")]
+    assert len(files) == 8 and keys == list(range(1000))
 
 
 def test_sql_server_types_follow_the_suffixes(spark):
@@ -109,18 +134,37 @@ def test_sql_server_types_follow_the_suffixes(spark):
 def test_the_environment_can_name_the_database(monkeypatch, tmp_path):
     monkeypatch.delenv(URL_VARIABLE, raising=False)
     assert database_from_environment() is None
-    monkeypatch.setenv(URL_VARIABLE, f"sqlite:{tmp_path}/mart.sqlite")
-    assert database_from_environment().file == f"{tmp_path}/mart.sqlite"
+    monkeypatch.setenv(URL_VARIABLE, f"sqlite:{tmp_path}/mart")
+    assert database_from_environment().folder == f"{tmp_path}/mart"
 
 
 def test_csv_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "500"})
     files = {
         "forecast/a b+%.csv": ["", "HEAD", *(f"{number},é" for number in range(400)), " ", "last"],
+        "inventory/2024/q1/b.csv": ["nested"],
+        "inventory/2025/q1/b.csv": ["namesake"],
         "inventory/b.csv": ["only"],
+        "top.csv": ["outside"],
     }
     for name, lines in files.items():
-        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
     expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)]
     assert rows_of(csv_files.read_lines(spark, str(tmp_path))) == expected
+
+
+def test_csv_columns_are_found_by_their_headers(spark, tmp_path, warehouse):
+    # Made-up files, with deliberately broken lines.
+    files = {
+        "usual": ["PRODUCT_NUMBER,YEAR,MONTH,EXPECTED_VOLUME", "8,2024,3,5"],
+        "reordered": ["note,MONTH,EXPECTED_VOLUME,INVENTORY_YEAR,YEAR,PRODUCT_NUMBER", "x,3,5,2024,y,8", "1,2"],
+    }
+    lines = [(name, *line) for name, texts in files.items() for line in enumerate(texts, start=1)] + [("bare", 2, "8")]
+    rows = [dict(zip(csv_files.LINE_COLUMNS, line)) for line in lines]
+    loaded = load_csv_by_header(spark, write_extracts(tmp_path / "extracts", csv_lines=rows), warehouse.root)
+    layouts = [("reordered", "inventory_count", "note,YEAR"), ("usual", "inventory_count", None)]
+    assert rows_of(loaded) == [(name, 2, 8, 2024, 3, 5, None, *findings) for name, *findings in layouts]
+    assert rows_of(warehouse.read(PLAN_LAYOUTS)) == layouts
+    rejected = [("bare", 2, "8", "no_header"), ("reordered", 3, "1,2", "field_count")]
+    assert rows_of(warehouse.read(rejects_of("plans"))) == rejected

@@ -1,28 +1,19 @@
 """Every job that has a SQL definition returns exactly what that says."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from starloom.definitions import definition, has_definition
-from starloom.plans.registry import jobs
+from tests.runs import JOBS
 from tests.support import assert_same_result
 
-DEFINED_JOBS = {name: job for name, job in jobs().items() if has_definition(name)}
+DEFINED_JOBS = list(filter(has_definition, JOBS))
 
 
 @pytest.fixture(scope="module")
-def results(spark, any_extracts):
-    """Each job's future result. On small data a job leaves most cores idle, so several run at once."""
-
-    def run(job):
-        return job(spark, any_extracts).toArrow()
-
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, job) for name, job in DEFINED_JOBS.items()}
-    pool.shutdown(cancel_futures=True)
+def runs(job_runs, any_extracts):
+    return {name: job_runs.start(name, any_extracts) for name in DEFINED_JOBS}
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition(name, results, any_extracts):
-    assert_same_result(results[name].result(), definition(name), any_extracts)
+def test_job_matches_its_definition(name, runs, any_extracts):
+    assert_same_result(runs[name].result().result, definition(name), any_extracts)

@@ -8,7 +8,7 @@ import pytest
 from starloom.definitions import definition
 from starloom.operators.columns import MissingColumnError, WidthError
 from starloom.plans import model
-from starloom.plans.loads.full import build_warehouse, lookup_product_by_key, warehouse_catalog
+from starloom.plans.loads.full import build_warehouse, lookup_product_by_key
 from starloom.plans.loads.incremental import load_batch
 from starloom.plans.loads.tables import dim_product, fact_order_details
 from starloom.plans.quality.load_audits import dictionary_coverage, rejection_reasons
@@ -27,7 +27,7 @@ def columns_of(database, table):
     return [column[:2] for column in database.execute(f"DESCRIBE {table}").fetchall()]
 
 
-def test_the_catalog_describes_the_defined_tables(spark, any_extracts):
+def test_the_catalog_describes_the_defined_tables(job_runs, any_extracts):
     expected = []
     with database_over(any_extracts) as database:
         for name, spec in model.TABLES.items():
@@ -36,11 +36,27 @@ def test_the_catalog_describes_the_defined_tables(spark, any_extracts):
             for place, (column, kind) in enumerate(columns_of(database, "defined"), start=1):
                 (counts,) = database.execute(f'SELECT count(*), count(*) - count("{column}") FROM defined').fetchall()
                 expected.append((name, column, place, SPARK_TYPE_NAMES.get(kind, kind.lower()), *counts))
-    assert rows_of(warehouse_catalog(spark, any_extracts)) == sorted(expected)
+    assert job_runs.rows("warehouse_catalog", any_extracts) == sorted(expected)
 
 
-def test_a_rerun_gives_the_same_warehouse_which_reports_can_read(spark, awkward_extracts, empty_extracts, warehouse):
-    build_warehouse(spark, awkward_extracts, warehouse.root)
+def test_the_delivered_star_adds_up_to_the_defined_tables(job_runs, any_extracts):
+    amounts = {"VARCHAR": 'strlen("{}")', "BOOLEAN": '"{}"::INT', "TIMESTAMP": "NULL::INT"}
+    expected = []
+    with database_over(any_extracts) as database:
+        for name, spec in model.TABLES.items():
+            job = f"{'dim' if spec in model.DIMENSIONS else 'fact'}_{name.lower()}"
+            database.execute(f"CREATE OR REPLACE TABLE defined AS {definition(job)}")
+            links = {link.name for link in spec.links if link.enabled}
+            for column, kind in columns_of(database, "defined"):
+                amount = amounts.get(kind, '"{}"').format(column)
+                linked = f'count(*) FILTER ("{column}" > 0)' if column in links else "NULL"
+                measures = f'count(*), count(*) - count("{column}"), sum({amount}), {linked}'
+                expected.append((name, column, *database.execute(f"SELECT {measures} FROM defined").fetchall()[0]))
+    assert job_runs.rows("export_star_to_database", any_extracts) == in_order(expected)
+
+
+def test_a_second_load_stores_its_own_extracts_for_reports(spark, awkward_extracts, empty_extracts, warehouse):
+    build_warehouse(spark, empty_extracts, warehouse.root, resumable=True)
     rerun = build_warehouse(spark, awkward_extracts, warehouse.root, resumable=True)
     assert_same_result(rerun.toArrow(), definition("build_warehouse"), awkward_extracts)
     for job in (star_revenue_by_line_and_territory, lookup_product_by_key):

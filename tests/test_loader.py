@@ -6,7 +6,8 @@ import pytest
 
 from starloom.operators.reconcile import ConflictError, reconcile
 from starloom.warehouse.catalog import versions_of_key
-from starloom.warehouse.loader import Loader, RejectedRowsError, repair_links
+from starloom.warehouse.linking import repair_links
+from starloom.warehouse.loader import Loader, RejectedRowsError
 from starloom.warehouse.spec import Link, TableSpec
 from starloom.warehouse.store import SchemaMismatchError, TableExistsError, conflicts_of, rejects_of
 from tests.support import frame, rows_of
@@ -118,12 +119,15 @@ def test_appends_continue_keys_and_repairs_touch_only_unresolved_links(loader, w
     assert rows_of(versions_of_key(stored, GOODS, "eight")) == []
 
 
-def test_a_repair_copies_no_row_that_was_already_linked(loader, warehouse):
+@pytest.mark.parametrize("load, compacted", [(Loader.append, False), (Loader.refresh, False), (Loader.refresh, True)])
+def test_a_repair_copies_no_row_that_was_already_linked(loader, warehouse, load, compacted):
     def files_of_linked_sale():
         return rows_of(warehouse.read("Sales").where("ORDER_DETAIL_id = 1").select("_metadata.file_path"))
 
     with warehouse.draft() as draft:
-        loader([("tent", 8)], [(1, 8), (2, 9), (3, 10)]).append(draft, BOTH)
+        load(loader([("tent", 8)], [(1, 8), (2, 9), (3, 10)]), draft, BOTH)
+        if compacted:
+            draft.compact("Sales")
     files = files_of_linked_sale()
     for late_product in (9, 10):
         with warehouse.draft() as draft:
@@ -160,20 +164,39 @@ def test_a_self_link_sees_stored_and_new_rows(spark, warehouse):
     assert rows_of(links) == [(1, None), (2, 1), (3, 2), (4, 4)]
 
 
-def test_a_resumed_load_leaves_complete_tables_alone(loader, warehouse):
-    def stop_after_sales(spec):
-        if spec is SALES:
-            raise InterruptedError
+def stop_after_sales(spec):
+    if spec is SALES:
+        raise InterruptedError
 
-    inputs = [("tent", 8)], [(1, 8), (2, 9)]
+
+def contents(warehouse):
+    return [rows_of(warehouse.read(spec.name).drop("Timestamp")) for spec in BOTH]
+
+
+def test_a_stopped_refresh_shows_the_old_tables_and_its_rerun_writes_only_the_rest(loader, warehouse):
+    loader([("old", 8)], [(1, 8)]).refresh_resumably(warehouse, BOTH, "first")
+    inputs, written = ([("lamp", 5), ("tent", 8)], [(1, 8), (2, 9)]), []
     with suppress(InterruptedError):
-        loader(*inputs).refresh_resumably(warehouse, BOTH, on_written=stop_after_sales)
-    assert warehouse.snapshot().tables() == ["Goods"]
-    files = warehouse.read("Goods").inputFiles()
+        loader(*inputs).refresh_resumably(warehouse, BOTH, "second", stop_after_sales)
+    assert contents(warehouse) == [[(1, 8, "old")], [(1, 1, 8, 1)]]
+    assert all("/Sales/" in folder for folder in warehouse.snapshot().unused_folders())
 
-    loader(*inputs).refresh_resumably(warehouse, BOTH)
-    assert warehouse.read("Goods").inputFiles() == files
-    assert rows_of(warehouse.read("Sales")) == [(1, MONDAY, 1, 8, 1), (2, MONDAY, 2, 9, 0)]
+    loader(*inputs).refresh_resumably(warehouse, BOTH, "second", written.append)
+    assert written == [SALES]
+    assert contents(warehouse) == [[(1, 5, "lamp"), (2, 8, "tent")], [(1, 1, 8, 2), (2, 2, 9, 0)]]
 
-    loader(*inputs, at=TUESDAY).refresh_resumably(warehouse, BOTH)
-    assert rows_of(warehouse.read("Goods")) == [(1, TUESDAY, 8, "tent")]
+
+def test_only_the_same_unfinished_load_is_resumed(loader, warehouse):
+    with suppress(InterruptedError):
+        loader([("stopped", 8)]).refresh_resumably(warehouse, BOTH, "monday", stop_after_sales)
+    for name in ("other extracts", "after the finish"):
+        loader([(name, 8)]).refresh_resumably(warehouse, BOTH, "tuesday")
+        assert contents(warehouse) == [[(1, 8, name)], []]
+
+
+def test_a_strict_resumable_refresh_checks_all_tables_before_it_writes_one(loader, warehouse):
+    loader([("old", 8)], [(1, 8)]).refresh_resumably(warehouse, BOTH, "first")
+    version = warehouse.snapshot().version
+    with pytest.raises(RejectedRowsError, match="1 of Sales"):
+        loader([("new", 5)], [(None, 8)], strict=True).refresh_resumably(warehouse, BOTH, "second")
+    assert (warehouse.snapshot().version, warehouse.snapshot().unused_folders()) == (version, [])

@@ -3,47 +3,26 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
-from starloom.plans.registry import jobs
+from starloom.operators.joins import balanced_join
+from starloom.sources.extracts import Extracts
+from tests.runs import JOBS, plan_of, unscalable_steps
 
-JOBS = jobs()
 
+@pytest.fixture(scope="module")
+def runs(job_runs, awkward_extracts):
+    return {name: job_runs.start(name, awkward_extracts) for name in JOBS}
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
 
+@pytest.mark.parametrize("name", JOBS)
+def test_every_step_of_a_job_can_scale(runs, name):
+    assert unscalable_steps(runs[name].result().plans) == []
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    plans, write = [], DataFrameWriter.parquet
 
-    def record(writer, *arguments, **options):
-        plans.append(plan_of(writer._df))
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return plans
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "fact_orders",
-        "lines_as_of_order_date",
-        "match_one_sided_sites",
-        "products_bought_together",
-        "retailer_revenue_ranking",
-        "sites_with_region_branches",
-        "wide_sales_mart",
-    ],
-)
-def test_no_step_needs_a_broadcast_a_cross_join_python_or_a_single_task(
-    spark, awkward_extracts, many_partitions, written_plans, name
-):
-    final_plan = plan_of(JOBS[name](spark, awkward_extracts))
-    for plan in [*written_plans, final_plan]:
-        assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan)
+def test_null_keys_are_filtered_in_the_scans_of_a_join(spark, awkward_extracts):
+    lines, products = (Extracts(spark, awkward_extracts).table(name) for name in ("order_details", "product"))
+    plan = plan_of(balanced_join(lines, products.select("product_number"), "product_number"))
+    assert plan.count("PushedFilters: [IsNotNull(product_number)]") == 2
 
 
 def test_a_key_given_as_text_is_pushed_down_to_the_files(spark, awkward_extracts):

@@ -2,10 +2,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from starloom import files
 from starloom.files import mounted_path
+from starloom.ledger import newest_entry
 from starloom.parallel import run_together
 from starloom.scratch import materialize, scratch_scope, shared_folder
+from starloom.warehouse import store
 from starloom.warehouse.store import SchemaMismatchError, UnknownTableError, Warehouse
 from tests.support import frame, rows_of
 
@@ -69,6 +73,41 @@ def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path, man
     merge({None: "null key", 400: "again", 800: "twice"})
 
 
+def test_upserts_copy_no_large_folder_and_keep_the_ledger_short(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(store, "_FOLDERS_PER_PART", 8)
+    part, expected = F.when(F.col("k") < 0, "low").otherwise("high"), {}
+
+    def upsert(changes):
+        expected.update(changes)
+        with warehouse.draft() as draft:
+            draft.upsert("A", frame(spark, "k long, v long", changes.items()).coalesce(1), part)
+            draft.gather_small_appends()
+        return set(draft.read("A").inputFiles())
+
+    first = upsert({key: key * key for key in range(-3, 9000)})
+    for number in range(12):
+        latest = upsert({number % 5: number or None, 9000 + number: 0})
+        assert first <= latest and len(latest) <= 9
+    assert dict(warehouse.read("A").collect()) == expected
+
+    with warehouse.draft() as draft:
+        draft.compact("A")
+    assert len(draft.read("A").inputFiles()) == 2
+    assert dict(draft.read("A").collect()) == expected
+    assert rows_of(draft.read("A", ["low"])) == [(-3, 9), (-2, 4), (-1, 1)]
+
+
+@pytest.mark.parametrize("entries", [0, 1, 2, 3, 512, 777])
+def test_the_newest_ledger_entry_is_found_by_a_few_probes(spark, tmp_path, monkeypatch, entries):
+    for number in range(1, entries + 1):
+        (tmp_path / f"{number:012}.json").write_text(f'{{"own": {number}}}')
+    probes, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda *arguments: probes.append(arguments) or exists(*arguments))
+    monkeypatch.delattr(files, "matches")
+    assert newest_entry(spark, str(tmp_path)) == (entries, {"own": entries} if entries else {})
+    assert len(probes) <= 2 * entries.bit_length() + 1
+
+
 def test_views_let_sql_find_a_key_given_as_text(spark, warehouse):
     warehouse.publish("Numbers", numbers(spark, 7, 8))
     warehouse.publish("rejected/Numbers", numbers(spark, 9))

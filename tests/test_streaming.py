@@ -5,13 +5,18 @@ from decimal import Decimal
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starloom.plans.loads.incremental import load_batch
+from starloom.plans.model import PRODUCT
+from starloom.sources.extracts import Extracts
 from starloom.streaming import daily_orders, forecast_files, master_data, order_lines, refunds
 from starloom.streaming.jobs import STREAMING_JOBS, Landing
-from starloom.warehouse.store import Draft, rejects_of
-from tests.support import frame, rows_of, write_rows
+from starloom.warehouse.store import Draft, Snapshot, rejects_of
+from tests.runs import record_plans, unscalable_steps
+from tests.support import frame, rows_of, write_extracts, write_rows
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 1) for month in (1, 2, 3))
 
@@ -33,8 +38,12 @@ def land(landing):
 
 
 @pytest.fixture
-def catch_up(landing, warehouse):
-    return lambda job: STREAMING_JOBS[job](landing, warehouse).trigger(availableNow=True).start().awaitTermination()
+def catch_up(landing, warehouse, monkeypatch):
+    """Runs a job until it has taken what has landed. Every plan that it executes must be one that scales."""
+    plans = []
+    record_plans(monkeypatch, into=lambda: plans)
+    yield lambda job: STREAMING_JOBS[job](landing, warehouse).trigger(availableNow=True).start().awaitTermination()
+    assert unscalable_steps(plans) == []
 
 
 def test_order_lines_load_once_with_keys_that_continue(spark, land, catch_up, warehouse):
@@ -55,6 +64,53 @@ def test_order_lines_load_once_with_keys_that_continue(spark, land, catch_up, wa
     assert warehouse.read(rejects_of(order_lines.LIVE_LINES.name)).count() == 1
 
 
+def test_a_late_product_resolves_the_streamed_lines_that_waited(spark, land, catch_up, warehouse, tmp_path):
+    lookups = [{"source_table": name, "code": 1, "product_line_code": 1} for name in ("product_type", "product_line")]
+    for number in (7, 8):
+        products = [{"product_number": number, "product_type_code": 1}]
+        folder = write_extracts(tmp_path / str(number), product=products, lookup_rows=lookups)
+        load_batch(Extracts(spark, folder), warehouse, [PRODUCT], folder, MARCH)
+        land("order_details", "order_detail_code product_number", (1, 8), (number, 8))
+        catch_up("order_lines")
+    stored = warehouse.read(order_lines.LIVE_LINES.name)
+    assert rows_of(stored.select("ORDER_DETAIL_id", "SK_PRODUCT_id")) == [(1, 2), (7, 2), (8, 2)]
+
+
+@pytest.mark.parametrize(
+    "job, table, columns",
+    [
+        ("order_lines", "order_details", "order_detail_code extracted_at"),
+        ("refunds", "order_details", "order_detail_code extracted_at"),
+        ("contacts", "retailer_contact", "retailer_contact_code extracted_at"),
+        ("daily_orders", "order_header", "order_number extracted_at"),
+        ("sites", "retailer_site", "retailer_site_code source_system"),
+    ],
+)
+def test_a_small_batch_writes_little_and_opens_no_unrelated_history(
+    spark, land, catch_up, warehouse, monkeypatch, job, table, columns
+):
+    def deliver(codes, moment, system):
+        before = set(Path(warehouse.root).rglob("*.parquet"))
+        land(table, columns, *((code, system if job == "sites" else moment) for code in codes))
+        catch_up(job)
+        written = set(Path(warehouse.root).rglob("*.parquet")) - before
+        return {file.name: rows for file in written if (rows := pq.read_metadata(file).num_rows)}
+
+    def read_and_note(*arguments):
+        rows = read(*arguments)
+        opened.update(Path(file).name for file in rows.inputFiles())
+        return rows
+
+    warehouse.publish("Product", frame(spark, "SK_PRODUCT_id long, PRODUCT_id long", []))
+    land("returned_item", "return_code")
+    unrelated = deliver(range(10**9, 10**9 + 1000), datetime(2020, 1, 1), "sales")
+    deliver(range(1000), MARCH, "sales")
+    opened, read = set(), Snapshot.read
+    monkeypatch.setattr(Snapshot, "read", read_and_note)
+    assert sum(deliver(range(0, 1000, 50), MARCH + timedelta(days=1), "crm").values()) == 20
+    assert opened and opened.isdisjoint(unrelated)
+
+
 def test_the_monitor_counts_late_and_repeated_rows_in_their_week(land, catch_up, warehouse):
     land("product", "product_number", (8,), (8,))
     sunday_night = datetime(2024, 1, 7, 23, 59, 59)
@@ -89,6 +145,14 @@ def test_sites_merge_or_conflict_when_the_second_copy_comes(land, catch_up, ware
         (1, "merged", 0, "Elm", 7),
         (2, "conflict", 1, None, 4),
     ]
+    edited = [(1, "sales", "Fir", None), (4, "crm", "Ash", 4), (4, "crm", "Yew", 4)]
+    assert after(*edited, (4, "sales", "Ash", 4)) == [
+        (1, "merged", 0, "Elm", 7),
+        (2, "conflict", 1, None, 4),
+        (4, "sales_only", 0, "Ash", 4),
+    ]
+    set_aside = warehouse.read(rejects_of(master_data.RECONCILED_SITES))
+    assert rows_of(set_aside.select("retailer_site_code", "source_system", "city", "country_code")) == edited
 
 
 def test_a_corrected_order_moves_and_leaves_no_empty_group(land, catch_up, warehouse):
@@ -144,17 +208,22 @@ def test_each_forecast_file_is_loaded_and_accounted_for_once(landing, catch_up,
         "a.csv": "P,Y,M,V\n8,2024,1,5\n\n8,2024,1,NA\nNA,2024,1,5\nP,Y,M,V\n",
         "b.csv": "\n9,2024,13,-2",
         "c.csv": "P",
+        "2024/q1/a.csv": "P,Y,M,V\n" + "8,2024,1,1\n" * 20_003 + "broken\n",
     }
-    folder = Path(landing.folder, "forecast")
-    folder.mkdir(parents=True)
     for name, text in files.items():
-        (folder / name).write_text(text)
+        file = Path(landing.folder, "forecast", name)
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(text)
         catch_up("forecasts")
 
-    per_file = rows_of(warehouse.read(forecast_files.FORECAST_FILES))
-    assert per_file == [("forecast/a.csv", 2, 2, 5), ("forecast/b.csv", 1, 0, -2)]
-    assert warehouse.read(forecast_files.LANDED_FORECASTS).count() == 3
+    assert rows_of(warehouse.read(forecast_files.FORECAST_FILES)) == [
+        ("forecast/2024/q1/a.csv", 20_003, 1, 20_003),
+        ("forecast/a.csv", 2, 2, 5),
+        ("forecast/b.csv", 1, 0, -2),
+    ]
+    assert warehouse.read(forecast_files.LANDED_FORECASTS).count() == 20_006
     assert rows_of(warehouse.read(rejects_of(forecast_files.LANDED_FORECASTS))) == [
+        ("forecast/2024/q1/a.csv", 20_005, "broken", "field_count"),
         ("forecast/a.csv", 5, "NA,2024,1,5", "missing_key"),
         ("forecast/a.csv", 6, "P,Y,M,V", "not_integer"),
     ]
