@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.files import TemporaryFolder
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
+_lasting_folders: dict[tuple[str, str], TemporaryFolder] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,9 +28,16 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
+def application_folder(spark: SparkSession) -> TemporaryFolder:
+    """The application's own part of the shared folder, which is removed when it ends."""
+    parent = shared_folder(spark)
+    key = spark.sparkContext.applicationId, parent
+    return _lasting_folders.get(key) or _lasting_folders.setdefault(key, TemporaryFolder(spark, parent))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return an unused path that lasts as long as the enclosing ``scratch_scope``, or the application."""
-    folder = _scope.get() or TemporaryFolder(spark, shared_folder(spark))
+    folder = _scope.get() or application_folder(spark)
     return f"{folder.path}/{label}-{uuid.uuid4().hex}"
 
 

@@ -9,8 +9,8 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from starloom.files import TemporaryFolder, publish_bytes
-from starloom.scratch import shared_folder
+from starloom.files import publish_bytes
+from starloom.scratch import application_folder
 
 _served_applications: set[str] = set()
 _lock = threading.Lock()
@@ -27,7 +27,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{TemporaryFolder(spark, shared_folder(spark)).path}/{package.name}-modules.zip"
+        path = f"{application_folder(spark).path}/{package.name}-modules.zip"
         publish_bytes(spark, path, content.getvalue())
         context.addPyFile(path)
         _served_applications.add(context.applicationId)
