@@ -16,7 +16,7 @@ from starloom.llm.names import unused_name
 from starloom.llm.packing import pack_documents
 from starloom.llm.queries import PACKING_VOCABULARY, load_tokenizer, read_table
 from starloom.llm.simhash import drop_near_duplicates
-from starloom.scratch import materialize
+from starloom.scratch import scratch_path, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +61,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each result written as Parquet and read again by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        output = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(output)
+        docs = spark.read.parquet(output)
     return docs
