@@ -74,18 +74,20 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 def place_by_sum_of_squares(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     """Place pieces in the given order. Return for each the piece that opened its sequence, and its offset there.
 
-    Of equally good gaps the tightest is taken, so a new sequence is the last choice.
+    Of equally good gaps the tightest is taken. Since all pieces are known, a sequence that none can fit into
+    counts as closed, and once there are as many as the tokens fill, another is opened only if no gap will do.
     """
-    counts = np.zeros(capacity + 1, np.int64)
-    open_with_gap = defaultdict(list)
+    counts, open_with_gap = np.zeros(capacity + 1, np.int64), defaultdict(list)
+    shortest, unopened = min(lengths, default=1), -(-sum(lengths) // capacity)
     openers, offsets = [], []
     for index, length in enumerate(lengths):
-        gap = _best_gap(counts, length)
-        opener = index
+        gap = _best_gap(counts, length, shortest, may_open=unopened > 0)
         if gap < capacity:
             opener = open_with_gap[gap].pop()
             counts[gap] -= 1
-        if gap > length:
+        else:
+            opener, unopened = index, unopened - 1
+        if gap - length >= shortest:
             open_with_gap[gap - length].append(opener)
             counts[gap - length] += 1
         openers.append(opener)
@@ -93,14 +95,14 @@ def place_by_sum_of_squares(lengths: list[int], capacity: int) -> tuple[list[int
     return openers, offsets
 
 
-def _best_gap(counts: np.ndarray, length: int) -> int:
-    """The gap whose use changes the sum of squares least. Full and empty sequences don't count in that sum."""
-    used, left = counts[length:], counts[: len(counts) - length]
-    change = 2 * (left - used) + 2
-    change[0] -= 1
-    change[-1] -= 1
-    change[:-1][used[:-1] == 0] = np.iinfo(np.int64).max
-    return length + int(change.argmin())
+def _best_gap(counts: np.ndarray, length: int, shortest: int, may_open: bool) -> int:
+    """The gap whose use changes the sum of squares least. The last one, the capacity, stands for a new sequence."""
+    gaps = length + np.flatnonzero(counts[length:])
+    if may_open or not len(gaps):
+        gaps = np.append(gaps, len(counts) - 1)
+    added = (2 * counts[gaps - length] + 1) * (gaps - length >= shortest)
+    removed = np.maximum(2 * counts[gaps] - 1, 0)
+    return int(gaps[np.argmin(added - removed)])
 
 
 def _cut_into_pieces(documents: DataFrame, tokenizer: DocumentTokenizer, capacity: int, with_ids: bool) -> DataFrame:

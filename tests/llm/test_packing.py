@@ -4,25 +4,35 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pytest
+
 from starloom.llm.packing import assemble_sequences, pack_documents, place_by_sum_of_squares
 from starloom.llm.queries import PACKING_VOCABULARY, load_tokenizer, packed_documents
 from tests.llm.corpus import ODD_ROWS, documents, prose, token_ids
 from tests.support import data_folder, in_order
 
 
-def test_each_piece_goes_where_the_sum_of_squares_becomes_smallest():
+@pytest.mark.parametrize("shortest", [1, 3])
+def test_each_piece_goes_where_the_sum_of_squares_becomes_smallest(shortest):
     def squares(gaps):
-        return sum(count**2 for gap, count in Counter(gaps.values()).items() if gap)
+        return sum(count**2 for gap, count in Counter(gaps.values()).items() if gap >= shortest)
 
-    lengths, gaps = random.Random(1).choices(range(1, 13), k=400), {}
+    lengths, gaps = random.Random(1).choices(range(shortest, 13), k=400), {}
     for piece, (length, opener, offset) in enumerate(zip(lengths, *place_by_sum_of_squares(lengths, 12))):
-        options = {sequence: gap for sequence, gap in (gaps | {piece: 12}).items() if gap >= length}
+        options = {sequence: gap for sequence, gap in gaps.items() if gap >= length}
+        if not options or 12 * len(gaps) < sum(lengths):
+            options[piece] = 12
         outcomes = {sequence: (squares(gaps | {sequence: gap - length}), gap) for sequence, gap in options.items()}
         assert outcomes[opener] == min(outcomes.values())
         assert offset == 12 - options[opener]
         gaps[opener] = options[opener] - length
 
 
+@pytest.mark.parametrize("length, sequences", [(600, 1000), (40, 59), (1, 2)])
+def test_copies_of_one_length_take_the_fewest_sequences_possible(length, sequences):
+    assert len(set(place_by_sum_of_squares([length] * 3000, 2048)[0])) == sequences
+
+
 def test_pieces_rebuild_every_document_and_fill_sequences_without_gaps(spark):
     rows = [*ODD_ROWS, (0, "a " * 63), (1, "a " * 64), *((number, prose(number, number)) for number in range(2, 90))]
     tokenizer = load_tokenizer(spark, PACKING_VOCABULARY)
