@@ -8,7 +8,6 @@ of its question and of its answer the passage repeats word for word. The corpus
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -42,13 +41,14 @@ _UNKNOWN = -1
 class LeakRule:
     """When a passage counts as a copy of an item.
 
-    It must reach ``min_score`` times the item's BM25 score for itself. Then shared runs of ``run_words`` words
-    must cover ``min_overlap`` of the item, or that share and ``min_part_words`` words of its question or answer.
+    It must reach ``min_score`` times the item's BM25 score for itself. Then shared runs of ``run_words`` words must
+    cover ``min_words`` words and the share ``min_overlap`` of the question, of the answer or of both together. A
+    shorter item must be there whole, and one of a single run, which can occur by chance, must be most of the text.
     """
 
     min_score: float = 0.4
-    min_overlap: float = 0.6
-    min_part_words: int = 13
+    min_overlap: float = 0.5
+    min_words: int = 10
     run_words: int = 4
 
 
@@ -197,7 +197,8 @@ class _Matcher:
             if words_in_run in present:
                 covered[first : first + run] = [True] * run
         parts = covered[: len(question)], covered[len(question) :]
-        in_part = any(sum(part) >= max(rule.min_part_words, rule.min_overlap * len(part)) for part in parts)
-        if in_part or sum(covered) >= rule.min_overlap * len(covered):
+        needed = ((part, max(rule.min_words, rule.min_overlap * len(part))) for part in (*parts, covered))
+        is_telling = len(words) > min(rule.run_words, len(passage) / 2)
+        if any(sum(part) >= least for part, least in needed) or (is_telling and all(covered)):
             return tuple(sum(part) / max(len(part), 1) for part in parts)
         return None

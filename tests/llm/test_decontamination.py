@@ -11,7 +11,7 @@ from tests.support import data_folder, frame, in_order, rows_of
 
 ITEM_LAYOUT = "item_id long, question string, answer string"
 ITEMS = [(number, prose(f"q{number}", 24), prose(f"a{number}", 6)) for number in range(20)]
-ITEMS += [ITEMS[0], (20, None, None), (21, "?!", ""), (None, "東京の天気は晴れです", None)]
+ITEMS += [ITEMS[0], (20, None, None), (21, "?!", ""), (22, "Really?", "Yes."), (None, "東京の天気は晴れです", None)]
 
 
 def whole(number):
@@ -23,9 +23,10 @@ PLANTED = [
     (2, f"{whole(1).upper().replace(' ', ', ')}\n{prose(2, 300)} {whole(2)}"),
     (3, f"{prose(3, 50)} {ITEMS[3][1]} {prose(4, 50)}"),
     (4, "明日も東京の天気は晴れです。"),
+    (7, "really, yes"),
     *((10 + before, f"{prose(5, before)} {whole(4)} {prose(6, 200)}") for before in range(80, 130, 7)),
 ]
-CLEAN = [*ODD_ROWS, (5, " ".join(reversed(whole(5).split()))), (6, f"{prose(7, 50)} {ITEMS[6][2]}")]
+CLEAN = [*ODD_ROWS, (5, " ".join(reversed(whole(5).split()))), (6, f"{prose(7, 50)} {ITEMS[6][2]} really yes")]
 
 
 @pytest.mark.parametrize("block_size, threshold", [(1, 0.5), (4, 0.2), (4, 1.5), (16, 1.0), (500, 1.0), (4, 99)])
@@ -55,7 +56,8 @@ def test_planted_items_are_found_wherever_they_lie_and_however_the_index_is_spli
         (2, 2, 1, 1),
         (3, 3, 1, 0),
         (4, None, 1, 0),
-        *((doc_id, 4, 1, 1) for doc_id, _ in PLANTED[4:]),
+        (7, 22, 1, 1),
+        *((doc_id, 4, 1, 1) for doc_id, _ in PLANTED[5:]),
     ]
     assert rows_of(find_leaks(rows, items, words_per_index=250).selectExpr("doc_id", "inline(leaks)")) == found
 
