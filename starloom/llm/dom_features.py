@@ -49,6 +49,7 @@ class _Subtree:
     prose: int
     has_controls: bool
     headline_role: str = ""
+    has_title: bool = False
     has_content: bool = False
     has_furniture: bool = False
     own_blocks: int = 0
@@ -118,9 +119,14 @@ def _sum_subtrees(nodes: list[Node]) -> list[_Subtree]:
         _Subtree(_hint(node), len(node.text), node.link_chars, len(node.text) - node.link_chars, node.has_controls)
         for node in nodes
     ]
+    unlinked_chars = sum(own.prose for own in subtrees)
     for index in range(len(nodes) - 1, 0, -1):
         own, above = subtrees[index], subtrees[nodes[index].parent]
-        if own.hint == "furniture" and not (own.has_content and nodes[index].tag == "form"):
+        above.has_title |= own.has_title or nodes[index].tag in ("h1", "main")
+        # Whatever it is called, a part with the title and most of the text wraps the article.
+        if own.hint == "furniture" and own.has_title and 2 * (own.chars - own.link_chars) > unlinked_chars:
+            own.hint = "content" if nodes[index].tag in _CONTENT_TAGS else "none"
+        if own.hint == "furniture":
             own.prose, own.has_content, above.has_furniture = 0, False, True
         above.chars += own.chars
         above.link_chars += own.link_chars
