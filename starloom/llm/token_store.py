@@ -27,7 +27,10 @@ _PARTS = "part int, part_start bigint, part_tokens bigint"
 
 @dataclass(frozen=True)
 class Layout:
-    """How ids are encoded, and how large the units are that a reader can skip."""
+    """How ids are encoded, and how large the units are that a reader can skip.
+
+    Parquet falls back from a dictionary to deltas in a row group whose first page it wouldn't make smaller.
+    """
 
     encoding: Literal["dictionary", "delta"] = "dictionary"
     row_group_bytes: int = 32 << 20
@@ -80,8 +83,11 @@ class TokenStore:
         first, last = self._parts().where(overlaps & F.lit(start < stop)).agg(F.min(place), F.max(place)).first()
         if first is None:
             return self.spark.createDataFrame([], "doc_id bigint, start bigint, ids array<int>")
-        not_beyond = (F.col("part") < last.part) | (F.col("start_in_part") < stop - last.part_start)
-        found = self._with_start(self._documents().where(F.col("part").between(first.part, last.part) & not_beyond))
+        documents, part, offset = self._documents(), F.col("part"), F.col("start_in_part")
+        begun = documents.where((part == first.part) & (offset <= start - first.part_start))
+        not_before = (part > first.part) | (offset >= (begun.agg(F.max(offset)).first()[0] or 0))
+        not_beyond = (part < last.part) | (offset < stop - last.part_start)
+        found = self._with_start(documents.where(part.between(first.part, last.part) & not_before & not_beyond))
         begin = F.greatest("start", F.lit(start))
         count = F.least(F.col("start") + F.col("n_tokens"), F.lit(stop)) - begin
         ids = F.slice("ids", (begin - F.col("start") + 1).cast("int"), count.cast("int"))
