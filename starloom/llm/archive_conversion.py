@@ -61,7 +61,7 @@ def convert_archives(
 
     Empty and very long payloads and repeated records are converted like all others. The manifest counts records
     cut short by the end of a file and bytes that belong to no record. It is stored last, in ``_manifest``, and
-    is empty if there are no archives. A file that isn't ARC fails the job.
+    is empty if there are no archives. A file that isn't ARC, or can't be unzipped, fails the job.
     """
     if matches(spark, f"{target}/_manifest"):
         raise FileExistsError(f"{target} already holds converted archives")

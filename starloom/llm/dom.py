@@ -56,7 +56,7 @@ class Node:
 def parse_blocks(page: str) -> list[Node]:
     """Return the page's nodes in document order. Texts have references decoded and white space collapsed."""
     tree = _TreeBuilder()
-    for closing, tag, content in _tokens(_OVERLONG_REFERENCE.sub(r"&#\1", page.removeprefix("﻿"))):
+    for closing, tag, content in _tokens(_OVERLONG_REFERENCE.sub(r"&#\1", page.removeprefix("\ufeff"))):
         if tag == TEXT:
             tree.add_text(html.unescape(content))
         elif closing:

@@ -99,25 +99,25 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     pass through, and an empty table stays empty. A null text, or one without a letter, is ``und`` with score 0.
     Ties go to the first name in alphabetical order.
     """
-    verdict = _verdict(documents.sparkSession, model)
-    return documents.withColumns({"lang_pred": verdict["language"], "score": verdict["score"]})
+    prediction = _prediction(documents.sparkSession, model)
+    return documents.withColumns({"lang_pred": prediction["language"], "score": prediction["score"]})
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """Keep, unchanged, the rows to which ``identify_languages`` gives a language with at least ``min_score``."""
     if min_score <= 0:
         raise ValueError("min_score must be above 0, the score of a text without a language")
-    return documents.where(_verdict(documents.sparkSession, model)["score"] >= min_score)
+    return documents.where(_prediction(documents.sparkSession, model)["score"] >= min_score)
 
 
-def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
+def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     ship_package(spark)
 
-    def judge(texts: pa.Array) -> pa.Array:
+    def predict(texts: pa.Array) -> pa.Array:
         names, scores = map(np.concatenate, zip(*map(model.predict, _profile_batches(texts))))
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores.round(6)], ["language", "score"])
 
-    return F.arrow_udf(judge, "language string, score double")(F.col("text").cast("string"))
+    return F.arrow_udf(predict, "language string, score double")(F.col("text").cast("string"))
 
 
 def _draw_examples(labelled: DataFrame, max_examples: int) -> DataFrame:

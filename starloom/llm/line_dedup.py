@@ -64,7 +64,7 @@ def remove_repeated_lines(documents: DataFrame, *, min_chars: int = 30, count_as
 def _stretches_of_repeated_lines(documents: DataFrame) -> DataFrame:
     """The symbol table of the lines that occur more than once, with each one's document and ``line`` number."""
     text = F.col("text").cast("string")
-    texts = documents.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64(text).alias("variant"), text.alias("text"))
+    texts = documents.select("doc_id", F.xxhash64(text).alias("variant"), text.alias("text")).dropna()
     lines = texts.select(*_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line", "content"))
     lines = materialize(lines.select(*_DOCUMENT, "line", F.unhex(F.md5("content")).alias("digest")))
 

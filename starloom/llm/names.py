@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 
 def unused_name(rows: DataFrame, wanted: str) -> str:
-    """Return ``wanted``, lengthened until no column of ``rows`` has that name in any letter case."""
-    taken = {name.lower() for name in rows.columns}
-    while wanted.lower() in taken:
+    """Return ``wanted``, lengthened until no column of ``rows`` has that name, in any case or with any prefix."""
+    while any(name.lower().endswith(wanted.lower()) for name in rows.columns):
         wanted += "_"
     return wanted

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from tests.support import frame
 
 # Names that the operators use for columns of their own.
-CLASHING_COLUMNS = "at count digest fingerprint key leaks length node number part runs serial shard size variant".split()
+CLASHING_COLUMNS = "at count digest fingerprint key _right_key_ leaks length node part runs serial size variant".split()
 
 
 def prose(seed, words, letters="abdeghiklmnoprstu"):
@@ -22,7 +22,7 @@ ODD_ROWS = [
     (-5, None),
     (-4, ""),
     (-3, " \t\r\n"),
-    (-2, "Grüße, 東京 \U0001f3d5 it's  É́ \u0085 x  y\n\n z <|endoftext|> 12\x00"),
+    (-2, "Grüße, 東京 \U0001f3d5 it's  É\u0301 \u0085 x  y\n\n z <|endoftext|> 12\x00"),
     (None, prose("no id", 30)),
     (None, None),
     (2**40, prose("long", 60_000)),

@@ -27,8 +27,8 @@ def labelled_page(seed):
     lines = [text(8), *(text(chance.choice([2, 80])) for _ in range(chance.randint(1, 6)))]
     paragraphs = [f"<p>{line}</p>" for line in lines[1:]]
     paragraphs.insert(chance.randrange(3), f"<div class='advert'><p>{text(30)}</div>" * chance.randrange(2))
-    article = f"<h1>{lines[0]}</h1>{''.join(paragraphs)}"
-    article = chance.choice(["<article>{}</article>", "<div id=story>{}</div>", "<div><div>{}</div></div>"]).format(article)
+    container = chance.choice(["<article>{}</article>", "<div id=story>{}</div>", "<div><div>{}</div></div>"])
+    article = container.format(f"<h1>{lines[0]}</h1>{''.join(paragraphs)}")
     before = [f"<ul><li><a href=/>{text(2)}<li><a href=/>{text(2)}</ul>", f"<header>{text(5)}</header>", ""]
     after = [f"<div id=comments><p>{text(200)}</div>", f"<footer>{text(20)}</footer>", f"<div>{text(9)}</div>", ""]
     return "".join([*chance.sample(before, 2), article, *chance.sample(after, 2)]), "\n".join(lines)

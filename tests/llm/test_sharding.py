@@ -21,7 +21,8 @@ def test_copies_and_linked_documents_meet_in_even_shards_with_gapless_slots(spar
     sharded = shard_documents(documents(spark, rows), 4, links).collect()
 
     contents = ((doc_id, (text or "").encode()) for doc_id, text in rows)
-    assert in_order(row[:3] for row in sharded) == in_order((key, len(own) + 1, zlib.crc32(own)) for key, own in contents)
+    measures = ((doc_id, len(content) + 1, zlib.crc32(content)) for doc_id, content in contents)
+    assert in_order(row[:3] for row in sharded) == in_order(measures)
     shards_of, slots = defaultdict(set), defaultdict(list)
     for row in sharded:
         shards_of["linked" if row.doc_id in (1, 2, 3) else row.text_crc32].add(row.shard)
