@@ -20,7 +20,7 @@ from starloom.scratch import scratch_path, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts without a letter or a likely language."""
+    """Drop the texts without a letter, or in none of the languages that the documents with a ``lang`` teach."""
     return keep_identified(docs, train_language_model(docs), min_score=0.5)
 
 
