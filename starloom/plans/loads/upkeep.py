@@ -21,7 +21,11 @@ from starloom.warehouse.store import Warehouse
 
 REPLAYED_ROWS = "audit/Replayed_Rows"
 
-_LINK_COLUMNS = {"product_link": model.PRODUCT_LINK, "staff_link": model.SELLER_LINK, "contact_link": model.CONTACT_LINK}
+_LINK_COLUMNS = {
+    "product_link": model.PRODUCT_LINK,
+    "staff_link": model.SELLER_LINK,
+    "contact_link": model.CONTACT_LINK,
+}
 
 
 def load_changed_snapshots(

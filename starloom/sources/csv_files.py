@@ -138,7 +138,11 @@ def parse_by_header(lines: DataFrame, headers: DataFrame, columns: Sequence[Name
 
 
 def _typed_lines(
-    lines: DataFrame, types: Mapping[str, str], places: Mapping[str, Column], width: Column, required: Sequence[str] = ()
+    lines: DataFrame,
+    types: Mapping[str, str],
+    places: Mapping[str, Column],
+    width: Column,
+    required: Sequence[str] = (),
 ) -> DataFrame:
     texts = {name: F.col(f"{name}_text") for name in types}
     typed = (

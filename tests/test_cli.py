@@ -9,11 +9,11 @@ import pytest
 
 from starloom.cli import main
 from starloom.definitions import definition
-from starloom.plans.model import TABLES
+from starloom.plans.model import DEFAULT_LOAD_TIME, TABLES
 from starloom.sinks.database import database_at
 from starloom.sources.databases import SqliteFiles
 from starloom.sources.extracts import EXTRACTED_AT, LOOKUP_COLUMNS, SCHEMAS, STAFF_RECORD_COLUMNS, Extracts
-from starloom.sources.systems import SYSTEM_TABLES
+from starloom.sources.systems import SYSTEM_TABLES, take_extract
 from starloom.streaming.master_data import CURRENT_CONTACTS
 from starloom.warehouse.store import Warehouse
 from tests.support import assert_same_result, data_folder, database_over, rows_of, write_rows
@@ -78,6 +78,15 @@ def test_tables_outside_the_model_are_copied_too(spark, extracted):
     assert rows_of(spark.read.parquet(f"{extracted}/other/crm/age_group.parquet")) == [(21, 30)]
 
 
+def test_nested_planning_files_are_extracted_under_their_whole_paths(spark, tmp_path):
+    names = ["forecast/2024/q1/a.csv", "forecast/2025/q1/a.csv"]
+    for name in names:
+        (tmp_path / "planning" / name).parent.mkdir(parents=True)
+        (tmp_path / "planning" / name).write_text(name)
+    taken = take_extract(spark, {}, f"{tmp_path}/planning", f"{tmp_path}/extracts", DEFAULT_LOAD_TIME, system_tables=())
+    assert rows_of(taken.table("csv_lines")) == [(name, 1, name) for name in names]
+
+
 def test_load_append_query_and_export(spark, extracted, warehouse, tmp_path, capsys):
     main(["load", extracted, warehouse.root, "--time", "2025-03-02"], spark)
     assert "Satisfaction_Type" in capsys.readouterr().out
