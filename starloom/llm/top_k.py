@@ -60,8 +60,8 @@ def top_inner_products(
         return _search_shard(block, shard, k, exclude_own_id)
 
     def visit(visits: DataFrame) -> DataFrame:
-        hosts = probes.join(visits.select("block", "shard").distinct().toDF("for_block", "shard"), "shard")
-        hosts = hosts.select("for_block", "shard", "vec_id", "vector").toDF("for_block", "own", "id", "components")
+        hosts = probes.join(materialize(visits.select("block", "shard").distinct()), "shard")
+        hosts = hosts.select("block", "shard", "vec_id", "vector").toDF("for_block", "own", "id", "components")
         tasks = visits.groupBy("block", "shard").cogroup(hosts.groupBy("for_block", "own"))
         return tasks.applyInArrow(search, "number bigint, query_id bigint, vec_id bigint, score bigint")
 
