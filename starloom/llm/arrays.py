@@ -19,7 +19,7 @@ def spans_within(costs: np.ndarray, budget: int) -> Iterator[slice]:
         start = stop
 
 
-def text_spans(texts: pa.Array, max_bytes: int = 8 << 20) -> Iterator[slice]:
+def text_spans(texts: pa.Array, max_bytes: int = 6 << 20) -> Iterator[slice]:
     """Cut a batch of texts into spans small enough for working arrays many times their size."""
     return spans_within(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import DataType
 from starloom.llm.arrays import flat_lists, ragged_range, runs_of, text_spans
 from starloom.llm.bm25 import BlockMaxIndex
 from starloom.llm.names import unused_name
-from starloom.llm.words import WordCoder
+from starloom.llm.words import CODES, WordCoder
 from starloom.operators.joins import balanced_join
 from starloom.scratch import materialize
 from starloom.shipping import ship_package
@@ -159,8 +159,11 @@ class _Matcher:
 
     @cached_property
     def _coder(self) -> WordCoder:
-        number = self._numbers.get
-        return WordCoder(lambda words: [[number(term, _UNKNOWN) for term in _terms(word)] for word in words], 200_000)
+        def number_terms(words: list[str]) -> pa.ListArray:
+            return pa.array([[numbers.get(term, _UNKNOWN) for term in _terms(word)] for word in words], CODES)
+
+        numbers = self._numbers
+        return WordCoder(number_terms, capacity=200_000)
 
     def match(self, texts: pa.Array) -> list[list[tuple]]:
         """The leaks of each text."""

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import as_lists, ragged_range, text_spans
+from starloom.llm.arrays import as_lists, ragged_range
 from starloom.llm.tokens import DocumentTokenizer, checksums
 from starloom.operators.numbering import number_rows
 from starloom.scratch import materialize
@@ -107,21 +107,19 @@ def _best_gap(counts: np.ndarray, length: int, shortest: int, may_open: bool) ->
 
 def _cut_into_pieces(documents: DataFrame, tokenizer: DocumentTokenizer, capacity: int, with_ids: bool) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for span in text_spans(batch["text"]):
-                ids, offsets = tokenizer.encode(batch["text"][span])
-                counts = -(-np.diff(offsets) // capacity)
-                owners = np.repeat(np.arange(len(counts)), counts)
-                numbers = ragged_range(np.zeros_like(counts), counts)
-                bounds = np.append(offsets[owners] + numbers * capacity, len(ids))
-                columns = {
-                    "doc_id": batch["doc_id"][span].take(owners),
-                    "piece": numbers.astype(np.int32),
-                    "start": numbers * capacity,
-                    "length": np.diff(bounds),
-                    "ids_crc32": checksums(ids, bounds),
-                }
-                yield pa.record_batch({**columns, "ids": as_lists(ids, bounds)} if with_ids else columns)
+        for rows, ids, offsets in tokenizer.encode_all(batches):
+            counts = -(-np.diff(offsets) // capacity)
+            owners = np.repeat(np.arange(len(counts)), counts)
+            numbers = ragged_range(np.zeros_like(counts), counts)
+            bounds = np.append(offsets[owners] + numbers * capacity, len(ids))
+            columns = {
+                "doc_id": rows["doc_id"].take(owners),
+                "piece": numbers.astype(np.int32),
+                "start": numbers * capacity,
+                "length": np.diff(bounds),
+                "ids_crc32": checksums(ids, bounds),
+            }
+            yield pa.record_batch({**columns, "ids": as_lists(ids, bounds)} if with_ids else columns)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     return texts.mapInArrow(cut, f"{_PIECES}, ids array<int>" if with_ids else _PIECES)

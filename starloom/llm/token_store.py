@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import as_lists, flat_lists, text_spans
+from starloom.llm.arrays import as_lists, flat_lists
 from starloom.llm.tokens import DocumentTokenizer, checksums
 from starloom.operators.numbering import rank_with_running_total
 from starloom.shipping import ship_package
@@ -117,14 +117,11 @@ def write_token_store(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in batches:
-            for span in text_spans(batch["text"]):
-                rows = batch[span]
-                ids, offsets = tokenizer.encode(rows["text"])
-                places = {"start_in_part": written + offsets[:-1], "n_tokens": offsets[1:] - offsets[:-1]}
-                keys = {"doc_id": rows["doc_id"], "part": rows["part"]}
-                yield pa.record_batch({**keys, **places, "ids": as_lists(ids, offsets)})
-                written += len(ids)
+        for rows, ids, offsets in tokenizer.encode_all(batches):
+            keys = {"doc_id": rows["doc_id"], "part": rows["part"]}
+            places = {"start_in_part": written + offsets[:-1], "n_tokens": offsets[1:] - offsets[:-1]}
+            yield pa.record_batch({**keys, **places, "ids": as_lists(ids, offsets)})
+            written += len(ids)
 
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     # The input partition is the last key, so that even a mass of equal rows spreads over several parts.

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import pairwise
+from functools import lru_cache, partial
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,10 +18,12 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, pre_tokenizers
 
-from starloom.llm.arrays import flat_lists
-from starloom.llm.words import WordCoder
+from starloom.llm.arrays import as_lists, flat_lists, text_spans
+from starloom.llm.words import CODES, WordCoder
 from starloom.shipping import ship_package
 
+_WORDS_PER_TEXT = 64
+
 
 @dataclass(frozen=True)
 class DocumentTokenizer:
@@ -42,6 +46,14 @@ class DocumentTokenizer:
         ids, offsets = _encoder(self.definition.value)(texts)
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
+    def encode_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """Yield a task's rows in portions of bounded size, each with what ``encode`` makes of its ``text``."""
+        for batch in batches:
+            for span in text_spans(batch["text"]):
+                yield batch[span], *self.encode(batch["text"][span])
+        # The worker lives on, and Arrow would keep the memory of its tables from the rest of the executor.
+        pa.default_memory_pool().release_unused()
+
 
 def checksums(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The CRC-32 of each list of ids, taken as little-endian unsigned 32-bit integers."""
@@ -57,21 +69,44 @@ def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarr
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.post_processor = None
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode_whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encodings = (tokenizer.encode(text.as_py() or "", add_special_tokens=False) for text in texts)
+        return flat_lists(pa.array([encoding.ids for encoding in encodings], CODES))
 
     if _encodes_words_independently(tokenizer):
-        return WordCoder(encode).encode
-    return lambda texts: flat_lists(pa.array(encode(texts.fill_null("").to_pylist()), pa.list_(pa.int32())))
+        return WordCoder(partial(_encode_words, tokenizer)).encode
+    return encode_whole
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
+    """Each word's ids. A call costs more than a word, so words that could follow each other go in as one text."""
+    ids, counts = [], []
+    for run in _joinable_runs(words):
+        encoding = tokenizer.encode("".join(run), add_special_tokens=False)
+        starts, ends = [start for start, _ in encoding.offsets], accumulate(map(len, run))
+        counts += (len(ids) + bisect_left(starts, end) for end in ends)
+        ids += encoding.ids
+    return as_lists(np.array(ids, np.int32), np.array([0, *counts]))
+
+
+def _joinable_runs(words: list[str]) -> Iterator[list[str]]:
+    run = words[:1]
+    for previous, word in pairwise(words):
+        if len(run) == _WORDS_PER_TEXT or word[0] not in " \n" or previous[-1].isspace():
+            yield run
+            run = []
+        run.append(word)
+    yield run
 
 
 def _encodes_words_independently(tokenizer: Tokenizer) -> bool:
-    """Whether a text's ids are those of its words in a row, each word taken with the white space before it."""
+    """Whether a text's ids are those of its words in a row, with words as ``WordCoder`` cuts them."""
     splitter = tokenizer.pre_tokenizer
     added = tokenizer.get_added_tokens_decoder().values()
-    if splitter is None or any(token.rstrip or token.content.split() != [token.content] for token in added):
+    if splitter is None or any(token.rstrip or re.search(r"[\s,.]", token.content) for token in added):
         return False
     if isinstance(splitter, pre_tokenizers.ByteLevel):
         return splitter.use_regex and not splitter.add_prefix_space and tokenizer.normalizer is None
-    return [piece for piece, _ in splitter.pre_tokenize_str("a b \nc")] == ["a", "b", "c"]
+    return [piece for piece, _ in splitter.pre_tokenize_str("a b, \nc.")] == ["a", "b", ",", "c", "."]

@@ -2,27 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_CODES = pa.list_(pa.int32())
-_WORDS_PER_CALL = 512
+CODES = pa.list_(pa.int32())
+_WORDS_PER_CALL = 4096
 _LONGEST_REMEMBERED = 48
 
 
 class WordCoder:
     """Applies a costly function of words to whole texts, and remembers its answers for up to ``capacity`` words.
 
-    A word here includes the white space before it, so a text is exactly its words in a row.
+    A word here includes the white space before it, and a comma or full stop after a letter begins a new one, so a
+    text is exactly its words in a row.
     """
 
-    def __init__(self, code_words: Callable[[list[str]], Sequence[Sequence[int]]], capacity: int = 500_000) -> None:
+    def __init__(self, code_words: Callable[[list[str]], pa.ListArray], capacity: int = 400_000) -> None:
         self._code_words, self._capacity = code_words, capacity
         self._words = pa.array([], pa.large_string())
-        self._codes = pa.array([], _CODES)
+        self._codes = pa.array([], CODES)
         self._uses = np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -31,10 +32,8 @@ class WordCoder:
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words, slots = numbered.dictionary, numbered.indices[known:]
-        fresh = [
-            pa.array(self._code_words(self._words[first : first + _WORDS_PER_CALL].to_pylist()), _CODES)
-            for first in range(known, len(self._words), _WORDS_PER_CALL)
-        ]
+        unknown = (self._words.slice(at, _WORDS_PER_CALL) for at in range(known, len(self._words), _WORDS_PER_CALL))
+        fresh = [self._code_words(some.to_numpy(zero_copy_only=False).tolist()) for some in unknown]
         self._codes = pa.concat_arrays([self._codes, *fresh])
         coded = self._codes.take(slots)
         self._forget_rare_words(np.bincount(slots.to_numpy(), minlength=len(self._words)))
@@ -50,7 +49,7 @@ class WordCoder:
 
 
 def _split_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space or line feed that follows a visible character, without copying the texts."""
+    """All words, without copying the texts, and the number of each text's first word."""
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offset_buffer, data_buffer = texts.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset)
@@ -62,6 +61,8 @@ def _split_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     # In UTF-8, all white space beyond ASCII takes two bytes from C2, or three from E1, E2 or E3.
     cuts[2:] &= data[:-1] != 0xC2
     cuts[3:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
+    is_letter = (data | 0x20) - ord("a") < 26
+    cuts[1:-1] |= is_letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     cuts[offsets] = True
     starts = np.flatnonzero(cuts)
     words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))

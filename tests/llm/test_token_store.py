@@ -11,12 +11,12 @@ from tokenizers import Tokenizer, pre_tokenizers
 from starloom.llm.queries import PACKING_VOCABULARY, STORAGE_VOCABULARY
 from starloom.llm.token_store import Layout, write_token_store
 from starloom.llm.tokens import DocumentTokenizer
-from starloom.llm.words import WordCoder
+from starloom.llm.words import CODES, WordCoder
 from tests.llm.corpus import ODD_ROWS, documents, prose, token_ids, tokenizer_file
 from tests.support import in_order, rows_of
 
 ROWS = [*ODD_ROWS, *((number, prose(number, 150)) for number in range(400))]
-PIECES = [*" \n\t\r\x0b\x1c\x85\xa0  \u2003\u2028\u3000\u0301'sé1.!東Σİ«", "  ", " ", "'ll", "word", "<|endoftext|>"]
+PIECES = [*" \n\t\r\x0b\x1c\x85\xa0  \u2003\u2028\u3000\u0301'sé1.,!東Σİ«", "  ", " ", "'ll", "word", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +45,7 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, tmp_path):
 
 
 def test_a_coder_that_must_forget_words_stays_right():
-    coder = WordCoder(lambda words: [list(word.encode()) for word in words], capacity=20)
+    coder = WordCoder(lambda words: pa.array([list(word.encode()) for word in words], CODES), capacity=20)
     for texts in ([prose(seed % 3, 30), "", prose(seed, 5)] for seed in range(6)):
         assert encoded(coder, texts) == [list(text.encode()) for text in texts]
     assert encoded(coder, [None]) == [[]]
