@@ -44,7 +44,7 @@ def _first_deliveries(draft: Draft, batch: DataFrame) -> DataFrame:
         return batch.distinct()
     identity = ["order_detail_code", EXTRACTED_AT]
     months, within = reach_of(batch, month_label(EXTRACTED_AT), *identity)
-    stored = draft.read(LIVE_LINES.name, parts_of_months(months)), draft.read(rejects_of(LIVE_LINES.name), months)
+    stored = (draft.read(name, parts_of_months(months)) for name in (LIVE_LINES.name, rejects_of(LIVE_LINES.name)))
     seen = stack(rows.select(LIVE_LINES.business_key, EXTRACTED_AT).toDF(*identity) for rows in stored)
     return unseen_rows(batch, seen.where(within), identity)
 

@@ -17,7 +17,7 @@ from starloom.plans.sales import MONEY
 from starloom.scratch import materialize
 from starloom.sources.extracts import EXTRACTED_AT
 from starloom.streaming.batches import apply_each_batch, reach_of, unseen_rows
-from starloom.warehouse.store import Draft, Warehouse
+from starloom.warehouse.store import Draft, Warehouse, grouped_by_part
 
 REFUNDS = "live/Refunds"
 SEEN_RETURNS, SEEN_LINES = "live/Seen_Returns", "live/Seen_Lines"
@@ -73,8 +73,7 @@ def _fresh_and_near(draft: Draft, batch: DataFrame, own: _Side, other: _Side) ->
     batch = batch.select(*own.identity, *own.values)
     days, within = reach_of(batch, F.col(EXTRACTED_AT).cast("date").cast("string"), _LINE)
     seen = draft.read(own.table, _months_of(days, range(1))).where(within)
-    fresh = unseen_rows(batch, seen, own.identity).withColumn("month", month_label(EXTRACTED_AT))
-    fresh = fresh.hint("rebalance", "month").sortWithinPartitions("month", _LINE).drop("month")
+    fresh = grouped_by_part(unseen_rows(batch, seen, own.identity), month_label(EXTRACTED_AT))
     return materialize(fresh), draft.read(other.table, _months_of(days, own.matching_days)).where(within)
 
 

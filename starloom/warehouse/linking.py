@@ -47,12 +47,17 @@ class Linking:
         return [link for link in self.links if (link.table or self.table) == dimension]
 
     def part(self) -> Column | None:
-        """What a row is filed under: its month, if any, and whether a repair may come to change it."""
+        """What a row is filed under: whether a repair may come to change it, and its period if any."""
         if not self.links and not self.filed_by:
             return None
-        is_waiting = F.lit(UNRESOLVED).isin([F.col(link.name) for link in self.links])
-        month = [month_label(self.filed_by)] if self.filed_by else []
-        return F.concat_ws("-", *month, F.when(is_waiting, _WAITING).otherwise(_SETTLED))
+        waiting, settled = F.lit(_WAITING), F.lit(_SETTLED)
+        if self.filed_by:
+            waiting, settled = self.part_of_rare_rows(), month_label(self.filed_by)
+        return F.when(F.lit(UNRESOLVED).isin([F.col(link.name) for link in self.links]), waiting).otherwise(settled)
+
+    def part_of_rare_rows(self) -> Column | None:
+        """Waiting and rejected rows are too few to have files for each month, and go by year."""
+        return F.concat_ws("-", F.year(self.filed_by), F.lit(_WAITING)) if self.filed_by else None
 
     def resolve(self, rows: DataFrame, versions_of: Callable[[str], DataFrame]) -> DataFrame:
         """Point the rows' unresolved links at the newest of the versions that each dimension has."""
@@ -78,9 +83,9 @@ class Linking:
         }
 
 
-def parts_of_months(months: Collection[str]) -> list[str]:
-    """All parts that a table filed by month can have for these months."""
-    return [f"{month}-{state}" for month in months for state in (_WAITING, _SETTLED)]
+def parts_of_months(months: Collection[str]) -> set[str]:
+    """The parts in which a table filed by month, and its rejects, can have rows of these months."""
+    return {*months, *(f"{month[:-2]}-{_WAITING}" for month in months)}
 
 
 def tables_linked_to(stored: Snapshot, dimensions: Collection[str]) -> list[Linking]:

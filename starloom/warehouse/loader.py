@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import StarloomError
-from starloom.functions.dates import month_label, wall_clock
+from starloom.functions.dates import wall_clock
 from starloom.operators.links import open_link
 from starloom.operators.numbering import number_rows_except
 from starloom.operators.reconcile import Reconciliation
@@ -24,7 +24,7 @@ from starloom.warehouse.conform import Conformed, Sources, conform
 from starloom.warehouse.dictionary import ColumnDictionary
 from starloom.warehouse.linking import Linking
 from starloom.warehouse.spec import LOAD_TIME_COLUMN, TableSpec
-from starloom.warehouse.store import Draft, Warehouse, conflicts_of, rejects_of
+from starloom.warehouse.store import Draft, Warehouse, conflicts_of, grouped_by_part, rejects_of
 
 
 class RejectedRowsError(StarloomError):
@@ -196,7 +196,8 @@ def _store_table(draft: Draft, table: _KeyedTable, linked_rows: DataFrame, keep_
     name, linking = table.spec.name, Linking.declared(table.spec)
     if not keep_stored:
         draft.clear(name, linked_rows.schema)
-    draft.append(name, linked_rows, linking.part())
+    part = linking.part()
+    draft.append(name, grouped_by_part(linked_rows, part) if linking.filed_by else linked_rows, part)
     draft.note(name, last_key=table.last_key)
     linking.record(draft)
 
@@ -206,7 +207,7 @@ def _store_rejects(draft: Draft, table: _KeyedTable, keep_stored: bool) -> None:
     if not keep_stored or name not in draft:
         draft.clear(name, table.rejected.schema)
     if table.rejected_count:
-        draft.append(name, table.rejected, month_label(table.spec.filed_by) if table.spec.filed_by else None)
+        draft.append(name, table.rejected, Linking.declared(table.spec).part_of_rare_rows())
 
 
 def _store_conflicts(draft: Draft, name: str, source: Reconciliation) -> None:

@@ -56,6 +56,12 @@ def conflicts_of(source: str) -> str:
     return f"conflicts/{source}"
 
 
+def grouped_by_part(rows: DataFrame, part: Column) -> DataFrame:
+    """Arrange rows of many parts so that each part gets few files, sorted by the first column. A large one is split."""
+    grouped = rows.withColumn(_PART, part).hint("rebalance", _PART)
+    return grouped.sortWithinPartitions(_PART, rows.columns[0]).drop(_PART)
+
+
 @dataclass(frozen=True)
 class TableRecord:
     """A table's line in the ledger. ``paths`` are relative to the table's folder, oldest first.
