@@ -30,8 +30,9 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     then a smaller ``variant``, which is ``xxhash64(text)``, then an earlier line. Runs may overlap.
     """
     symbols = materialize(_stretches_of_repeated_lines(documents))
-    prefixes = common_prefixes(suffix_array(symbols), symbols)
-    copies = longest_earlier_matches(prefixes, symbols.count()).where("matched > 0").join(symbols, "at")
+    size = symbols.count()
+    prefixes = common_prefixes(suffix_array(symbols, size), symbols)
+    copies = longest_earlier_matches(prefixes, size).where("matched > 0").join(symbols, "at")
     end = F.col("at") + F.col("matched")
     maximal = copies.withColumn("maximal", end > F.lag(end, 1, 0).over(Window.partitionBy("stop").orderBy("at")))
     return maximal.where("maximal").select(*_DOCUMENT, "line", "matched").toDF(*_DOCUMENT, "first_line", "lines")

@@ -20,11 +20,10 @@ from starloom.scratch import materialize
 from starloom.shipping import ship_package
 
 _ENDED = -1
-_BAND_BITS = 18
 
 
-def suffix_array(symbols: DataFrame) -> DataFrame:
-    """Return each suffix's ``place`` in sorted order, ``at``, ``stop``, and its ``ranks`` by 1, 2, 4... symbols.
+def suffix_array(symbols: DataFrame, size: int) -> DataFrame:
+    """Return each of the ``size`` suffixes' ``place``, ``at``, ``stop``, and its ``ranks`` by 1, 2, 4... symbols.
 
     Every pass doubles the length by which suffixes are ranked. A suffix is settled once it has ended or has a
     rank of its own, and a sequence leaves the passes when all its suffixes are, so long repeats cost only
@@ -33,32 +32,33 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
     state = symbols.select("at", "stop", F.array("symbol").alias("ranks"), F.lit(False).alias("settled"))
     retired, span = [], 1
     while not state.where("NOT settled").isEmpty():
-        doubled = materialize(_double(state, span))
+        doubled = materialize(_double(state, span, band_bits=size.bit_length() // 2))
         retired.append(doubled.where("retired").drop("retired"))
         state, span = doubled.where("NOT retired").drop("retired"), 2 * span
     ranked = reduce(DataFrame.union, retired, state).drop("settled")
     return number_rows(ranked, [F.element_at("ranks", -1), "at"], "place", start=0)
 
 
-def _double(state: DataFrame, span: int) -> DataFrame:
+def _double(state: DataFrame, span: int, band_bits: int) -> DataFrame:
     """Order the suffixes of one rank by the rank that follows ``span`` symbols on."""
     sequence, rank = Window.partitionBy("stop"), F.element_at("ranks", -1)
     following = F.when(~F.col("settled"), F.lead(rank, span, _ENDED).over(sequence.orderBy("at")))
     paired = state.withColumns({"rank": rank, "next": following, "retired": F.min("settled").over(sequence)})
-    groups = _split_ranks(paired.where("NOT settled").groupBy("rank", "next").count())
+    groups = _split_ranks(paired.where("NOT settled").groupBy("rank", "next").count(), band_bits)
     refined = balanced_join(paired, groups, ["rank", "next"], "left")
     ranks = F.when(F.col("settled"), F.col("ranks")).otherwise(F.array_append("ranks", F.col("new_rank")))
     settled = F.col("settled") | (F.col("count") == 1) | (F.col("stop") - F.col("at") < 2 * span)
     return refined.select("at", "stop", ranks.alias("ranks"), settled.alias("settled"), "retired")
 
 
-def _split_ranks(groups: DataFrame) -> DataFrame:
+def _split_ranks(groups: DataFrame, band_bits: int) -> DataFrame:
     """Give each group a ``new_rank``: its old one plus the size of the groups before it in that rank.
 
-    A very common symbol can have any number of followers, so these are summed in bands of bounded size.
+    A very common symbol can have any number of followers, so these are summed within bands and then across them.
+    With half of a rank's bits for the band, neither sum has more terms than about the square root of all suffixes.
     """
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    banded = groups.withColumn("band", F.shiftright("next", _BAND_BITS))
+    banded = groups.withColumn("band", F.shiftright("next", band_bits))
     bands = banded.groupBy("rank", "band").agg(F.sum("count").alias("size"))
     bands = bands.select("rank", "band", F.sum("size").over(before.partitionBy("rank").orderBy("band")).alias("far"))
     banded = banded.withColumn("near", F.sum("count").over(before.partitionBy("rank", "band").orderBy("next")))

@@ -12,8 +12,7 @@ def shared(one, other):
     return len(commonprefix([one, other]))
 
 
-def test_the_suffix_array_its_prefixes_and_its_intervals_match_sorting(spark, monkeypatch):
-    monkeypatch.setattr(suffix_array, "_BAND_BITS", 3)
+def test_the_suffix_array_its_prefixes_and_its_intervals_match_sorting(spark):
     chance = random.Random(3)
     sequences = ["".join(chance.choices("aab" + "c" * (size % 2), k=size)) for size in [*range(1, 14)] * 2]
     sequences += [sequences[-1], sequences[-1][:-1] + "d", "d" + sequences[-1][1:], "a" * 12]
@@ -24,7 +23,7 @@ def test_the_suffix_array_its_prefixes_and_its_intervals_match_sorting(spark, mo
 
     order = sorted(range(len(text)), key=suffixes.__getitem__)
     lcp = [0, *(shared(suffixes[one], suffixes[other]) for one, other in zip(order, order[1:]))]
-    prefixes = rows_of(suffix_array.common_prefixes(suffix_array.suffix_array(symbols), symbols))
+    prefixes = rows_of(suffix_array.common_prefixes(suffix_array.suffix_array(symbols, len(text)), symbols))
     assert prefixes == list(zip(range(len(text)), order, lcp))
 
     longest = [max((shared(own, other) for other in suffixes[:at]), default=0) for at, own in enumerate(suffixes)]
