@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import as_lists, flat_lists
+from starloom.llm.names import with_fields
 from starloom.llm.svm import OneVersusOne, SparseVector
 from starloom.operators.joins import balanced_join
 from starloom.scratch import materialize
@@ -100,7 +101,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Ties go to the first name in alphabetical order.
     """
     prediction = _prediction(documents.sparkSession, model)
-    return documents.withColumns({"lang_pred": prediction["language"], "score": prediction["score"]})
+    return with_fields(documents, prediction, {"language": "lang_pred", "score": "score"})
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:

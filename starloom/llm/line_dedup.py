@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.names import unused_name
+from starloom.llm.names import unused_name, with_fields
 from starloom.llm.suffix_array import common_prefixes, longest_earlier_matches, suffix_array
 from starloom.operators.joins import balanced_join
 from starloom.operators.numbering import number_rows, rank_with_running_total
@@ -59,7 +59,7 @@ def remove_repeated_lines(documents: DataFrame, *, min_chars: int = 30, count_as
     own_key = F.struct(F.col("doc_id"), F.xxhash64(text).alias("variant"))
     result = F.arrow_udf(delete, "text string, removed int")(text, runs)
     joined = balanced_join(documents.withColumn(key, own_key), found, key, "left")
-    return joined.withColumns({"text": result["text"], count_as: result["removed"]}).drop(key, runs)
+    return with_fields(joined, result, {"text": "text", "removed": count_as}).drop(key, runs)
 
 
 def _stretches_of_repeated_lines(documents: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
-"""Names for working columns that sit beside a caller's own."""
+"""Name the columns that an operator adds beside a caller's own."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def unused_name(rows: DataFrame, wanted: str) -> str:
@@ -10,3 +13,14 @@ def unused_name(rows: DataFrame, wanted: str) -> str:
     while any(name.lower().endswith(wanted.lower()) for name in rows.columns):
         wanted += "_"
     return wanted
+
+
+def with_fields(rows: DataFrame, costly: Column, names: Mapping[str, str]) -> DataFrame:
+    """Add fields of a struct under the given column names, computing it once whatever filters follow.
+
+    A filter on a plain column is pushed below it and computes it again, in a second Python worker for each task.
+    None is pushed below a generator.
+    """
+    held = unused_name(rows, "computed")
+    fields = {name: F.col(held)[field] for field, name in names.items()}
+    return rows.withColumn(held, F.explode(F.array(costly))).withColumns(fields).drop(held)

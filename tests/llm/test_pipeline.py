@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from starloom.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, prose
+from tests.runs import plan_of
 from tests.support import frame
 
 # A made-up test item, and made-up documents of which each has one thing wrong with it.
@@ -33,7 +34,9 @@ def test_each_stage_removes_its_own_kind_of_document_and_no_other(spark, folder)
     docs = labelled(spark, ROWS + ODD_ROWS)
     layout, remaining, dropped = docs.dtypes, {doc_id for doc_id, _ in ROWS + ODD_ROWS}, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = materialize(stage(spark, docs, folder))
+        result = stage(spark, docs, folder)
+        assert plan_of(result).count("EvalPython") <= 1
+        docs = materialize(result)
         assert docs.dtypes == layout
         kept = {row.doc_id: row for row in docs.collect()}
         dropped.append(remaining - set(kept))
