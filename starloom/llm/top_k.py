@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.literals import constant_array
 from starloom.llm.arrays import flat_lists, ragged_range, runs_of
 from starloom.operators.numbering import number_rows
 from starloom.scratch import materialize
@@ -53,30 +52,38 @@ def top_inner_products(
     ship_package(queries.sparkSession)
     asked = _in_groups_by_length(queries, "block", block_size)
     probes = _in_groups_by_length(candidates, "shard", shard_size)
-    heads = probes.where(F.col("number") % shard_size == 0).select("shard", "length")
-    longest = [length for _, length in sorted(heads.collect())]
+    heads = probes.where(F.col("number") % shard_size == 0).select("shard", F.col("length").alias("longest"))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, k, exclude_own_id)
 
-    def visit(visits: DataFrame) -> DataFrame:
-        hosts = probes.join(materialize(visits.select("block", "shard").distinct()), "shard")
+    def visit(visits: DataFrame, meetings: DataFrame) -> DataFrame:
+        hosts = probes.join(meetings, "shard")
         hosts = hosts.select("block", "shard", "vec_id", "vector").toDF("for_block", "own", "id", "components")
         tasks = visits.groupBy("block", "shard").cogroup(hosts.groupBy("for_block", "own"))
         return tasks.applyInArrow(search, "number bigint, query_id bigint, vec_id bigint, score bigint")
 
-    found = visit(asked.withColumns({"shard": F.lit(0), "threshold": F.lit(-np.inf)}))
-    if len(longest) > 1:
+    first_visits = asked.withColumns({"shard": F.lit(0), "threshold": F.lit(-np.inf)})
+    found = visit(first_visits, materialize(first_visits.select("block", "shard").distinct()))
+    if (shards := heads.count()) > 1:
         found = materialize(found)
         kth = F.when(F.count("*") == k, F.min("score").cast("double")).alias("threshold")
-        visits = asked.join(found.groupBy("number").agg(kth), "number", "left").fillna({"threshold": -np.inf})
-        visits = visits.withColumn("shard", F.explode(F.sequence(F.lit(1), F.lit(len(longest) - 1))))
-        best_possible = F.col("length") * F.get(constant_array(longest, "double"), "shard") * (1 + _ROUNDING)
-        found = found.union(visit(visits.where(best_possible >= F.col("threshold"))))
+        waiting = asked.join(found.groupBy("number").agg(kth), "number", "left").fillna({"threshold": -np.inf})
+        needed = F.when(F.col("threshold") > 0, F.col("threshold") / F.col("length") / (1 + _ROUNDING)).otherwise(0)
+        waiting = waiting.withColumn("needed", needed)
+        meetings = materialize(_later_meetings(waiting, heads, shards))
+        found = found.union(visit(waiting.join(meetings, "block").where("longest >= needed"), meetings))
     rank = F.row_number().over(Window.partitionBy("number").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def _later_meetings(queries: DataFrame, heads: DataFrame, shards: int) -> DataFrame:
+    """Pair each ``block`` with the later shards whose ``longest`` vector is as long as one of its queries needs."""
+    blocks = queries.groupBy("block").agg(F.min("needed").alias("needed"))
+    offers = blocks.withColumn("shard", F.explode(F.sequence(F.lit(1), F.lit(shards - 1)))).join(heads, "shard")
+    return offers.where("longest >= needed").select("block", "shard", "longest")
+
+
 def _in_groups_by_length(vectors: DataFrame, group: str, size: int) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, component: total + F.pow(component, 2)))
@@ -119,7 +126,7 @@ class _Vectors:
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool) -> pa.Table:
-    probes = _Vectors.of(shard["id"], shard["components"])
+    probes = _possible_results(_Vectors.of(shard["id"], shard["components"]), k)
     buckets, results = list(_buckets(probes[np.argsort(-probes.lengths)])), []
     for first in range(0, len(block), _QUERIES_AT_ONCE):
         asked = block.slice(first, _QUERIES_AT_ONCE)
@@ -134,6 +141,15 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, exclude_own_id: bool
     return pa.concat_tables(results)
 
 
+def _possible_results(vectors: _Vectors, k: int) -> _Vectors:
+    """Equal vectors tie for every query, so only their ``k`` least ids can win, and one more in place of its own."""
+    matrix = np.ascontiguousarray(vectors.components)
+    _, kinds = np.unique(matrix.view(f"V{matrix.itemsize * matrix.shape[1]}").ravel(), return_inverse=True)
+    holders, rows = np.unique(np.column_stack([kinds, vectors.ids]), axis=0, return_inverse=True)
+    _, sizes = runs_of(holders[:, 0])
+    return vectors[ragged_range(np.zeros_like(sizes), sizes)[rows.ravel()] <= k]
+
+
 def _buckets(longest_first: _Vectors) -> Iterator[_Vectors]:
     lengths, start = longest_first.lengths, 0
     while start < len(lengths):

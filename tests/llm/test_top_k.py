@@ -45,6 +45,20 @@ def test_odd_vectors(spark, k):
     assert search(spark, rows, rows, k, shard_size=3) == brute_force(rows, rows, k)
 
 
+def test_a_mass_of_equal_vectors_is_multiplied_only_as_far_as_it_can_win(spark):
+    rows = [(key, [5, 5]) for key in (0, 0, 0, 0, *range(1, 200))] + [(200, [1, 7]), (201, [9, 0])]
+    ids, components = map(np.array, zip(*rows))
+    assert top_k._possible_results(top_k._Vectors(ids, components), 3).ids.tolist() == [0, 0, 0, 0, 1, 2, 3, 200, 201]
+    queries = [rows[0], rows[5], *rows[-3:]]
+    assert search(spark, queries, rows, 3, shard_size=64) == brute_force(queries, rows, 3)
+
+
+def test_a_block_meets_only_the_shards_that_are_long_enough_for_one_of_its_queries(spark):
+    queries = frame(spark, "block int, needed double", [(0, 9.0), (0, 5.0), (1, 0.0), (2, 9.0)])
+    heads = frame(spark, "shard int, longest double", [(0, 10.0), (1, 5.0), (2, 0.0)])
+    assert rows_of(top_k._later_meetings(queries, heads, 3)) == [(0, 1, 5.0), (1, 1, 5.0), (1, 2, 0.0)]
+
+
 def test_empty_tables_and_a_lone_vector_give_no_rows(spark):
     assert search(spark, [(1, [1])], [], 3) == search(spark, [], [(1, [1])], 3) == []
     assert search(spark, [(1, [1])], [(1, [1])], 3) == []
