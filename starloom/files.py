@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +39,11 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getModificationTime()
 
 
+def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A text that differs for other paths, and changes when one of them is written anew. Absent ones are left out."""
+    return repr([(path, size_of(spark, path), modified_at(spark, path)) for path in paths if exists(spark, path)])
+
+
 def depth_of(spark: SparkSession, path: str) -> int:
     """The number of names in a path, counted from its file system's root."""
     file_system, location = _locate(spark, path)

@@ -156,8 +156,7 @@ class Extracts:
 
     def fingerprint(self) -> str:
         """A text that differs for another folder, and changes when one of the tables is written anew."""
-        paths = [self.path(name) for name in SCHEMAS if files.exists(self.spark, self.path(name))]
-        return repr([(path, files.size_of(self.spark, path), files.modified_at(self.spark, path)) for path in paths])
+        return files.fingerprint(self.spark, map(self.path, SCHEMAS))
 
     def require_declared_columns(self) -> None:
         """Raise if a stored table lacks a declared column, which would otherwise be read as all null."""
