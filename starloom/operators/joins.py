@@ -6,7 +6,7 @@ otherwise shuffles both and splits the partitions that a hot key has made too la
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -37,16 +37,21 @@ def balanced_join(
 
     ``how`` is inner, left, semi or anti. The result has the left columns, then the other right columns.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    return _join(left, right, [on] if isinstance(on, str) else on, how, nulls_match, _fresh_key)
+
+
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool, form: Callable[[str], str]
+) -> DataFrame:
     require_columns(left, keys, "the left side")
     require_columns(right, keys, "the right side")
     if not nulls_match:
-        # Spark would push these filters down by itself, but can't see through the form that the keys get below.
+        # Spark would push these filters down by itself, but can't see through every form that the keys may get.
         has_keys = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)
         left, right = left.where(has_keys) if how in ("inner", "semi") else left, right.where(has_keys)
     twins = {key: f"_right_{key}" for key in keys}
     equals = "<=>" if nulls_match else "="
-    condition = " AND ".join(f"{_fresh_key(key)} {equals} {_fresh_key(twin)}" for key, twin in twins.items())
+    condition = " AND ".join(f"{form(key)} {equals} {form(twin)}" for key, twin in twins.items())
     joined = left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
     require_distinct_names(joined.columns)
     return joined
@@ -72,12 +77,14 @@ def join_with_suffixes(
 ) -> DataFrame:
     """Inner join in which other columns that both sides have are told apart by a suffix.
 
-    By default a null key matches a null key, as in a data-frame merge. Repeated keys multiply rows.
+    By default a null key matches a null key, as in a data-frame merge. Repeated keys multiply rows. The keys are
+    compared as they are, so where nulls don't match a filter on one reaches both sides. For a side that was just
+    grouped by the key, prefer ``balanced_join``.
     """
     clashing = (set(left.columns) & set(right.columns)) - set(on)
     left = rename_columns(left, {name: name + suffixes[0] for name in clashing})
     right = rename_columns(right, {name: name + suffixes[1] for name in clashing})
-    return balanced_join(left, right, on, nulls_match=nulls_match)
+    return _join(left, right, on, "inner", nulls_match, quoted)
 
 
 def flatten(rows: DataFrame, steps: Sequence[LookupStep]) -> DataFrame:

@@ -61,4 +61,4 @@ def _newest(stored: Snapshot, fact: TableSpec) -> DataFrame:
 
 def _with_dimension(stored: Snapshot, facts: DataFrame, dimension: TableSpec, column: str) -> DataFrame:
     members = stored.read(dimension.name).select(dimension.surrogate_key, column)
-    return balanced_join(facts, members, dimension.surrogate_key, "left")
+    return facts.join(members, dimension.surrogate_key, "left")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import source_date
 from starloom.functions.text import MISSING_MARKERS, full_name
-from starloom.operators.joins import balanced_join
 from starloom.operators.missing import clear_markers
 from starloom.operators.numbering import number_rows
 from starloom.operators.stacking import stack_labelled
@@ -56,6 +55,6 @@ def typed_dates(spark: SparkSession, folder: str) -> DataFrame:
 def order_row_ordinal(spark: SparkSession, folder: str) -> DataFrame:
     """Number the order rows that have a known method from 0, in order of arrival."""
     extracts = Extracts(spark, folder)
-    orders = balanced_join(extracts.table("order_header"), extracts.lookup("order_method"), "order_method_code")
+    orders = extracts.table("order_header").join(extracts.lookup("order_method"), "order_method_code")
     arrivals = orders.select("order_number", EXTRACTED_AT, "order_method_en")
     return number_rows(arrivals, [EXTRACTED_AT, "order_number"], "SURROGATE_KEY", start=0)

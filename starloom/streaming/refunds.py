@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.functions.dates import month_label
-from starloom.operators.joins import balanced_join
 from starloom.parallel import run_together
 from starloom.plans.sales import MONEY
 from starloom.scratch import materialize
@@ -89,7 +88,7 @@ def _refunds(returns: DataFrame, lines: DataFrame) -> DataFrame:
     lag = F.col("line_extracted_at") - F.col("return_extracted_at")
     is_close = lag.between(F.make_dt_interval(F.lit(-DAYS_BEFORE)), F.make_dt_interval(F.lit(DAYS_AFTER)))
     refund = (F.col("return_quantity") * F.col("unit_sale_price")).cast(MONEY).alias("refund")
-    pairs = balanced_join(returns, lines, _LINE).where(is_close)
+    pairs = returns.join(lines, _LINE).where(is_close)
     return pairs.select(
         "return_code", "return_extracted_at", "line_extracted_at", _LINE, "product_number", "return_quantity", refund
     )

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from starloom.operators.joins import balanced_join
+from starloom.operators.joins import balanced_join, join_with_suffixes
 from starloom.sources.extracts import Extracts
 from tests.runs import JOBS, plan_of, unscalable_steps
 
@@ -25,6 +25,12 @@ def test_null_keys_are_filtered_in_the_scans_of_a_join(spark, awkward_extracts):
     assert plan.count("PushedFilters: [IsNotNull(product_number)]") == 2
 
 
+def test_a_filter_on_the_key_of_a_merge_reaches_both_scans(spark, awkward_extracts):
+    lines, products = (Extracts(spark, awkward_extracts).table(name) for name in ("order_details", "product"))
+    merged = join_with_suffixes(lines, products, ["product_number"], nulls_match=False)
+    assert plan_of(merged.where("product_number = 8")).count("EqualTo(product_number,8)") == 2
+
+
 def test_a_key_given_as_text_is_pushed_down_to_the_files(spark, awkward_extracts):
     assert "EqualTo(PRODUCT_id,8)" in plan_of(JOBS["lookup_product_by_key"](spark, awkward_extracts))
 
