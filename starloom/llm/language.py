@@ -44,6 +44,7 @@ _MEMBERS = {
 }
 FAMILIES = {language: family for family, members in _MEMBERS.items() for language in members.split()}
 
+_LETTER = r"\p{L}"
 _HASH_BITS = 13
 _DIMENSIONS = 1 << _HASH_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -105,9 +106,14 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """Keep, unchanged, the rows to which ``identify_languages`` gives a language with at least ``min_score``."""
+    """Keep, unchanged, the rows to which ``identify_languages`` gives a language with at least ``min_score``.
+
+    A model that has learned no language has no grounds to reject a text, so then all that have a letter stay.
+    """
     if min_score <= 0:
         raise ValueError("min_score must be above 0, the score of a text without a language")
+    if not model.languages:
+        return documents.where(F.col("text").cast("string").rlike(_LETTER))
     return documents.where(_prediction(documents.sparkSession, model)["score"] >= min_score)
 
 
@@ -124,7 +130,7 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
 def _draw_examples(labelled: DataFrame, max_examples: int) -> DataFrame:
     """The first texts by ``turn``, which is about a text's place in a random order of its language's texts."""
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
-    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     rows = rows.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     draws = materialize(rows.select("lang", "draw").distinct())
     turns = balanced_join(draws, draws.groupBy("lang").count(), "lang")

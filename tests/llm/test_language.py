@@ -50,6 +50,11 @@ def test_a_model_without_examples_answers_undetermined(spark):
     assert identify_languages(documents(spark, []), blank).collect() == []
 
 
+def test_a_corpus_without_labels_loses_only_its_texts_without_letters(spark):
+    rows = frame(spark, "text string, lang string", [("word", None), ("東京", None), ("404", None), (None, None)])
+    assert rows_of(keep_identified(rows, train_language_model(rows))) == [("word", None), ("東京", None)]
+
+
 def test_the_sample_bound_is_shared_evenly_among_the_languages(spark):
     rows = [(prose(seed, 9, LETTERS["da"]), "da") for seed in range(900)] + [(prose(0, 9, LETTERS["es"]), "es")]
     bounded = train_language_model(frame(spark, "text string, lang string", rows), max_examples=12)
