@@ -42,9 +42,14 @@ FROM scored QUALIFY rank <= 10
 """
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a corpus folder keeps a table."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 def load_tokenizer(spark: SparkSession, name: str, tokenizer_folder: str | None = None) -> DocumentTokenizer:
