@@ -2,21 +2,31 @@
 
 Each stage takes the session, the documents that its predecessor kept and the corpus folder. All but the last return
 the columns that they were given. Nulls, repeated rows and empty tables are treated as each operator states.
+
+As a script, it stores the sequences' token ids in a folder and continues a run that was stopped there.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.files import fingerprint
 from starloom.llm.decontamination import drop_contaminated, split_question_and_answer
 from starloom.llm.language import keep_identified, train_language_model
 from starloom.llm.line_dedup import remove_repeated_lines
 from starloom.llm.names import unused_name
-from starloom.llm.packing import pack_documents
-from starloom.llm.queries import PACKING_VOCABULARY, load_tokenizer, read_table
+from starloom.llm.packing import assemble_sequences, pack_documents
+from starloom.llm.queries import PACKING_VOCABULARY, load_tokenizer, read_table, table_path
 from starloom.llm.simhash import drop_near_duplicates
 from starloom.scratch import scratch_path, scratch_scope
+from starloom.session import build_session
+from starloom.warehouse.store import Warehouse
+
+SEQUENCE_TOKENS = 2048
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +56,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its place in a sequence of at most 2,048 tokens."""
-    return pack_documents(docs, load_tokenizer(spark, PACKING_VOCABULARY), capacity=2048)
+    return pack_documents(docs, load_tokenizer(spark, PACKING_VOCABULARY), SEQUENCE_TOKENS)
+
+
+def fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Pack like ``pack_into_sequences``, but return the sequences: ``sequence_id, ids, doc_ids, offsets``."""
+    tokenizer = load_tokenizer(spark, PACKING_VOCABULARY)
+    return assemble_sequences(pack_documents(docs, tokenizer, SEQUENCE_TOKENS, with_ids=True))
 
 
 STAGES = [
@@ -67,3 +83,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(output)
         docs = spark.read.parquet(output)
     return docs
+
+
+def build_training_set(spark: SparkSession, folder: str, target: str) -> dict[str, int]:
+    """Store what each stage keeps, and the ``sequences``, in a warehouse at ``target``. Return their numbers of rows.
+
+    Each table is committed with a note of the files that it came from. A later run skips those whose files haven't
+    changed, so one that was stopped loses only its last stage, and a new benchmark repeats only the last two.
+    """
+    warehouse, docs, counts = Warehouse(spark, target), read_table(spark, folder, "documents"), {}
+    sources = fingerprint(spark, [table_path(folder, "documents")])
+    for name, stage in [*STAGES[:-1], ("sequences", fill_sequences)]:
+        if stage is drop_benchmark_leaks:
+            sources += fingerprint(spark, [table_path(folder, "benchmark")])
+        with scratch_scope(spark), warehouse.draft() as draft:
+            if draft.notes(name).get("sources") != sources:
+                draft.replace(name, stage(spark, docs, folder))
+                draft.note(name, sources=sources, rows=draft.read(name).count())
+        docs, counts[name] = draft.read(name), draft.notes(name)["rows"]
+    return counts
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Build a training set, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("target", help="where the results go; a run that was stopped there is continued")
+    options = parser.parse_args(arguments)
+    for name, rows in build_training_set(build_session(), options.folder, options.target).items():
+        print(f"{name}\t{rows}")
+
+
+if __name__ == "__main__":
+    main()
