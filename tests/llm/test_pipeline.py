@@ -2,8 +2,10 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from starloom.llm.queries import PACKING_VOCABULARY
 from starloom.scratch import materialize
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from starloom.warehouse.store import Warehouse
+from tests.llm.corpus import ODD_ROWS, documents, prose, token_ids
 from tests.runs import plan_of
 from tests.support import frame
 
@@ -49,3 +51,25 @@ def test_each_stage_removes_its_own_kind_of_document_and_no_other(spark, folder)
 def test_an_empty_corpus_passes_through_all_stages(spark, folder):
     labelled(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_a_training_set_is_continued_after_a_stop_and_follows_a_new_benchmark(spark, folder, monkeypatch):
+    labelled(spark, ROWS).write.parquet(f"{folder}/documents.parquet")
+    stored = Warehouse(spark, f"{folder}/training")
+    with monkeypatch.context() as patch, pytest.raises(FileNotFoundError):
+        patch.setenv("TOKENIZER_DIR", f"{folder}/nowhere")
+        corpus_pipeline.build_training_set(spark, folder, stored.root)
+    assert stored.snapshot().version == 4
+
+    counts = corpus_pipeline.build_training_set(spark, folder, stored.root)
+    assert (list(counts.values())[:-1], stored.snapshot().version) == ([6, 5, 4, 3], 5)
+    sequences = stored.read("sequences").collect()
+    bounds = ((row, zip(row.doc_ids, row.offsets, [*row.offsets[1:], None])) for row in sequences)
+    pieces = [(doc_id, row.ids[start:stop]) for row, own in bounds for doc_id, start, stop in own]
+    whole = enumerate(token_ids(PACKING_VOCABULARY, [ROWS[0][1], prose(2, 40), ESSAY]), start=1)
+    assert sorted(pieces) == sorted((key, ids[at : at + 2048]) for key, ids in whole for at in range(0, len(ids), 2048))
+    assert counts["sequences"] == len(sequences)
+
+    frame(spark, "item_id long, text string", []).write.parquet(f"{folder}/benchmark.parquet", mode="overwrite")
+    counts = corpus_pipeline.build_training_set(spark, folder, stored.root)
+    assert (counts["benchmark_decontamination"], stored.snapshot().version) == (4, 7)
