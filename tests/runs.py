@@ -26,6 +26,12 @@ class Run(NamedTuple):
     plans: list[str]
 
 
+def selected_jobs(request: pytest.FixtureRequest) -> list[str]:
+    """The jobs that the module's selected tests ask for, so that running a few tests doesn't start all jobs."""
+    cases = (test for test in request.session.items if test.module is request.module and hasattr(test, "callspec"))
+    return list(dict.fromkeys(test.callspec.params["name"] for test in cases if "name" in test.callspec.params))
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -3,15 +3,15 @@
 import pytest
 
 from starloom.definitions import definition, has_definition
-from tests.runs import JOBS
+from tests.runs import JOBS, selected_jobs
 from tests.support import assert_same_result
 
 DEFINED_JOBS = list(filter(has_definition, JOBS))
 
 
 @pytest.fixture(scope="module")
-def runs(job_runs, any_extracts):
-    return {name: job_runs.start(name, any_extracts) for name in DEFINED_JOBS}
+def runs(request, job_runs, any_extracts):
+    return {name: job_runs.start(name, any_extracts) for name in selected_jobs(request)}
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)

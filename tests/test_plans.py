@@ -6,12 +6,12 @@ import pytest
 
 from starloom.operators.joins import balanced_join, join_with_suffixes
 from starloom.sources.extracts import Extracts
-from tests.runs import JOBS, plan_of, unscalable_steps
+from tests.runs import JOBS, plan_of, selected_jobs, unscalable_steps
 
 
 @pytest.fixture(scope="module")
-def runs(job_runs, awkward_extracts):
-    return {name: job_runs.start(name, awkward_extracts) for name in JOBS}
+def runs(request, job_runs, awkward_extracts):
+    return {name: job_runs.start(name, awkward_extracts) for name in selected_jobs(request)}
 
 
 @pytest.mark.parametrize("name", JOBS)
