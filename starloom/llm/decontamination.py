@@ -25,9 +25,9 @@ from starloom.llm.arrays import flat_lists, ragged_range, runs_of, text_spans
 from starloom.llm.bm25 import BlockMaxIndex
 from starloom.llm.names import unused_name
 from starloom.llm.words import CODES, WordCoder
+from starloom.llm.workers import prepare_text_workers
 from starloom.operators.joins import balanced_join
 from starloom.scratch import materialize
-from starloom.shipping import ship_package
 
 _LEAKS = "array<struct<item_id: bigint, score: double, question_overlap: double, answer_overlap: double>>"
 # Scripts written without spaces give a term per character.
@@ -80,7 +80,7 @@ def find_leaks(
     once. Either table may be empty.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_text_workers(spark)
     terms = F.arrow_udf(_terms_of, "array<string>")
     parts = (terms(F.col(part).cast("string")).alias(part) for part in ("question", "answer"))
     parsed = materialize(items.select(F.col("item_id").cast("bigint"), *parts).distinct())

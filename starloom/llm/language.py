@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import as_lists, flat_lists
 from starloom.llm.names import with_fields
 from starloom.llm.svm import OneVersusOne, SparseVector
+from starloom.llm.workers import prepare_text_workers
 from starloom.operators.joins import balanced_join
 from starloom.scratch import materialize
-from starloom.shipping import ship_package
 
 UNDETERMINED = "und"
 
@@ -80,7 +80,7 @@ def train_language_model(
     The rows are drawn by a hash of their text, so the model doesn't depend on partitioning and copies of a text
     are one example. Rows without a label or a letter teach nothing. With none left, the model answers ``und``.
     """
-    ship_package(labelled.sparkSession)
+    prepare_text_workers(labelled.sparkSession)
     schema = "lang string, turn double, indices array<smallint>, values array<float>"
     profiles = _draw_examples(labelled, max_examples).mapInArrow(_sparse_profiles, schema)
     sample = profiles.dropDuplicates(["lang", "turn"]).orderBy("turn", "lang").limit(max_examples).toArrow()
@@ -118,7 +118,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
-    ship_package(spark)
+    prepare_text_workers(spark)
 
     def predict(texts: pa.Array) -> pa.Array:
         names, scores = map(np.concatenate, zip(*map(model.predict, _profile_batches(texts))))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.names import unused_name, with_fields
 from starloom.llm.suffix_array import common_prefixes, longest_earlier_matches, suffix_array
+from starloom.llm.workers import prepare_text_workers
 from starloom.operators.joins import balanced_join
 from starloom.operators.numbering import number_rows, rank_with_running_total
 from starloom.scratch import materialize
@@ -52,6 +53,7 @@ def remove_repeated_lines(documents: DataFrame, *, min_chars: int = 30, count_as
         results = [_without_runs(text.as_py(), own or [], min_chars) for text, own in zip(texts, runs.to_pylist())]
         return pa.array(results, pa.struct({"text": texts.type, "removed": pa.int32()}))
 
+    prepare_text_workers(documents.sparkSession)
     key, runs = unused_name(documents, "key"), unused_name(documents, "runs")
     listed = F.array_sort(F.collect_list(F.array("first_line", "lines"))).alias(runs)
     found = repeated_runs(documents).groupBy(F.struct(*_DOCUMENT).alias(key)).agg(listed)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.literals import constant_array
 from starloom.llm.names import unused_name
+from starloom.llm.workers import prepare_text_workers
 from starloom.operators.components import connected_components
 from starloom.operators.joins import balanced_join
 from starloom.scratch import materialize
@@ -55,7 +56,7 @@ def near_duplicate_groups(
     blank ones share fingerprint 0. Repeated rows each get a row. A null ``doc_id`` links like any other, but
     names a group only if it has no other. Other columns are ignored, and an empty table gives no rows.
     """
-    ship_package(documents.sparkSession)
+    prepare_text_workers(documents.sparkSession)
     prints = materialize(documents.select("doc_id", _fingerprints(shingle_words).alias("fingerprint")))
     groups = _least_connected(prints, F.col("doc_id"), max_distance, bucket_limit)
     grouped = balanced_join(prints, groups, "fingerprint")
@@ -69,7 +70,7 @@ def drop_near_duplicates(
 
     Null ids come last, and of rows that share the least id the first one read stays.
     """
-    ship_package(documents.sparkSession)
+    prepare_text_workers(documents.sparkSession)
     serial, print_name = unused_name(documents, "serial"), unused_name(documents, "fingerprint")
     marks = {serial: F.monotonically_increasing_id(), print_name: _fingerprints(shingle_words)}
     marked = materialize(documents.withColumns(marks))

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from starloom.llm.arrays import as_lists, flat_lists, text_spans
 from starloom.llm.words import CODES, WordCoder
-from starloom.shipping import ship_package
+from starloom.llm.workers import prepare_text_workers
 
 _WORDS_PER_TEXT = 64
 
@@ -35,7 +35,7 @@ class DocumentTokenizer:
     @classmethod
     def from_file(cls, spark: SparkSession, path: str | Path, end_id: int = 0) -> DocumentTokenizer:
         """Broadcast a tokenizer file, whose size depends on its vocabulary alone. Executors needn't see the path."""
-        ship_package(spark)
+        prepare_text_workers(spark)
         return cls(spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8")), end_id)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
