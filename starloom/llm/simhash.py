@@ -68,16 +68,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, unchanged, of each of the ``near_duplicate_groups``: that with the least ``doc_id``.
 
-    Null ids come last, and of rows that share the least id the first one read stays.
+    Null ids come last, texts that share the least id are ordered by their hash, and of rows equal in id and text
+    any one stays. The texts are read twice and never copied; they are shuffled only if many have to go.
     """
     prepare_text_workers(documents.sparkSession)
-    serial, print_name = unused_name(documents, "serial"), unused_name(documents, "fingerprint")
-    marks = {serial: F.monotonically_increasing_id(), print_name: _fingerprints(shingle_words)}
-    marked = materialize(documents.withColumns(marks))
-    prints = marked.select("doc_id", serial, print_name).toDF("doc_id", "serial", "fingerprint")
-    seniority = F.struct(F.col("doc_id").isNull(), "doc_id", "serial")
-    groups = _least_connected(prints, seniority, max_distance, bucket_limit)
-    return marked.join(groups.select(F.col("least.serial").alias(serial)), serial, "semi").drop(serial, print_name)
+    key, variant = unused_name(documents, "key"), F.xxhash64(F.col("text").cast("binary"))
+    identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", variant.alias("variant"))
+    prints = materialize(documents.select(identity, _fingerprints(shingle_words)).toDF("document", "fingerprint"))
+    groups = _least_connected(prints, F.col("document"), max_distance, bucket_limit)
+    judged = balanced_join(prints.groupBy("document", "fingerprint").count(), groups, "fingerprint")
+    heads_group = F.col("document") == F.col("least")
+    surplus = judged.where(~heads_group | (F.col("count") > 1)).select("document", heads_group)
+    surplus = materialize(surplus.toDF(key, "heads_group"))
+
+    keyed, repeated_heads = documents.withColumn(key, identity), surplus.where("heads_group")
+    kept = balanced_join(keyed, surplus.select(key), key, "anti")
+    if not repeated_heads.isEmpty():
+        kept = kept.union(balanced_join(keyed, repeated_heads.select(key), key, "semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def link_fingerprints(distinct: DataFrame, max_distance: int = 3, bucket_limit: int = 2048) -> DataFrame:

@@ -61,6 +61,15 @@ def test_exactly_one_row_of_each_group_stays(spark, expected):
     assert rows_of(kept.select("doc_id", "serial")) == in_order(heads)
 
 
+def test_the_row_that_stays_depends_on_no_order_and_repeats_stay_once(spark, many_partitions):
+    rows = [(1, ORIGINAL), (1, ORIGINAL.upper()), (None, ORIGINAL), *[(2, "Again")] * 50, *[(None, "Alone")] * 2]
+    kept = [rows_of(drop_near_duplicates(frame(spark, "doc_id long, text string", own))) for own in (rows, rows[::-1])]
+    assert kept[0] == kept[1]
+    assert in_order((doc_id, text.lower()) for doc_id, text in kept[0]) == in_order(
+        [(1, ORIGINAL), (2, "again"), (None, "alone")]
+    )
+
+
 @pytest.mark.parametrize("distance, bucket_limit", [(3, 2048), (3, 60), (1, 30), (0, 1)])
 def test_crowded_buckets_are_split_without_losing_a_link(spark, settings, distance, bucket_limit):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "150"})
