@@ -1,15 +1,17 @@
 """Find the training documents into which items of a test set have leaked.
 
-The items are indexed with BM25. Every passage of every document is a query, and all items that reach a share of
-their own greatest possible score are retrieved. Since BM25 ignores word order, each is then verified by how much
-of its question and of its answer the passage repeats word for word. The corpus is never shuffled.
+The items are indexed with BM25. Every passage of every document is a query, and an item is retrieved if it reaches
+the least score that a leak of it can have, so retrieval loses none. Since BM25 ignores word order, each is then
+verified by how much of its question and of its answer the passage repeats word for word. The corpus is never shuffled.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections import Counter
 from dataclasses import dataclass
 from functools import cached_property
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -35,22 +37,28 @@ _TERM = regex.compile(r"(?V1)[[\p{L}\p{N}\p{M}]--[\p{Han}\p{Hiragana}\p{Katakana
 _K1, _B = 1.2, 0.75
 _LEAST_STRIDE = 96
 _UNKNOWN = -1
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+# An item's least score is a sum in another order than its scores, so it gets room for rounding.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """When a passage counts as a copy of an item.
 
-    It must reach ``min_score`` times the item's BM25 score for itself. Then shared runs of ``run_words`` words must
-    cover ``min_words`` words and the share ``min_overlap`` of the question, of the answer or of both together. A
-    shorter item must be there whole, and one of a single run, which can occur by chance, must be most of the text.
+    Shared runs of ``run_words`` words must cover ``min_words`` words and the share ``min_overlap`` of the question,
+    of the answer or of both together. A shorter item must be there whole, and one of a single run, which can occur
+    by chance, must be most of the text.
     """
 
-    min_score: float = 0.4
     min_overlap: float = 0.5
     min_words: int = 10
     run_words: int = 4
 
+    def words_needed(self, length: int) -> int:
+        """How many words of a question, answer or item of this length make a leak by their share."""
+        return max(1, self.min_words, ceil(self.min_overlap * length))
+
 
 def split_question_and_answer(items: DataFrame) -> DataFrame:
     """For items given as one ``text``, take its last sentence or line as the ``answer``, if there are several."""
@@ -73,7 +81,7 @@ def find_leaks(
     ``items`` has ``item_id``, ``question`` and ``answer``. Letter case and punctuation are ignored. Passages overlap
     by the longest item's length, so every copy lies whole in one, wherever in a text it is; the best one counts.
     A test set of over ``words_per_index`` words is broadcast in parts of about that size, one per pass over the
-    corpus, with the same result.
+    corpus, with the same result. ``score`` is the passage's BM25 score as a share of the item's score for itself.
 
     Rows are judged alone, so repeated rows and nulls elsewhere pass through, and only a column called ``name`` is
     replaced. A null or empty text has no leaks, an item without words leaks nowhere, and a repeated item counts
@@ -137,6 +145,40 @@ def _leaks(matcher: Broadcast) -> Column:
     return F.arrow_udf(match, _LEAKS)(F.col("text").cast("string"))
 
 
+def _run_hashes(terms: np.ndarray, run: int) -> np.ndarray:
+    """A hash of the ``run`` terms from each position on."""
+    hashes = np.zeros(max(0, len(terms) - run + 1), np.uint64)
+    for shift in range(run):
+        hashes += terms[shift : shift + len(hashes)].astype(np.uint32)
+        hashes *= _MIXER
+    return hashes
+
+
+class _KnownRuns:
+    """The hashes of all runs of ``run_words`` words in some items. A shorter item is one run."""
+
+    def __init__(self, items: list[np.ndarray], run_words: int) -> None:
+        lengths = [min(run_words, len(words)) for words in items]
+        self._lengths = set(lengths)
+        self._hashes = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(_run_hashes, items, lengths)]))
+        # A sparse table of the hashes' leading bits spares most runs the binary search.
+        bits = len(self._hashes).bit_length() + 4
+        self._shift, self._taken = np.uint64(64 - bits), np.zeros(1 << bits, bool)
+        self._taken[self._hashes >> self._shift] = True
+
+    def cover(self, terms: np.ndarray) -> np.ndarray:
+        """Which terms lie in one of the runs. A clash of hashes can only add some."""
+        covered = np.zeros(len(terms), bool)
+        for run in self._lengths:
+            hashes = _run_hashes(terms, run)
+            firsts = np.flatnonzero(self._taken[hashes >> self._shift])
+            nearest = self._hashes.take(np.searchsorted(self._hashes, hashes[firsts]), mode="clip")
+            firsts = firsts[nearest == hashes[firsts]]
+            for shift in range(run):
+                covered[firsts + shift] = True
+        return covered
+
+
 class _Matcher:
     """The index of some items, and their words for verifying what it retrieves."""
 
@@ -146,17 +188,42 @@ class _Matcher:
         postings = pc.list_flatten(items["postings"]).combine_chunks()
         owners = np.repeat(np.arange(len(items)), pc.list_value_length(items["postings"]).to_numpy())
         terms, weights = postings.field("term").dictionary_encode(), postings.field("weight").to_numpy()
-        self._index = BlockMaxIndex(terms.indices.to_numpy(), owners, weights / np.bincount(owners, weights)[owners])
+        self._terms, self._shares = terms.indices.to_numpy(), weights / np.bincount(owners, weights)[owners]
+        self._first_posting = np.searchsorted(owners, np.arange(len(items) + 1))
         self._numbers = {term: number for number, term in enumerate(terms.dictionary.to_pylist())}
         self._parts = [self._numbered(items[part]) for part in ("question", "answer")]
         self._item_ids, self._rule = items["item_id"].to_pylist(), rule
         self._stride = max(_LEAST_STRIDE, longest)
         self._width = self._stride + longest - 1
 
+        self._runs = _KnownRuns([np.concatenate(self._words_of(item)) for item in range(len(items))], rule.run_words)
+        # Impacts are in units of their item's least score, so that one threshold serves all items.
+        least_scores = np.array([self._least_score(item) for item in range(len(items))])
+        self._index = BlockMaxIndex(self._terms, owners, self._shares / least_scores[owners])
+
     def _numbered(self, lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         terms, offsets = flat_lists(lists)
         return np.array([self._numbers[term] for term in terms], np.int32), offsets
 
+    def _words_of(self, item: int) -> list[np.ndarray]:
+        return [terms[offsets[item] : offsets[item + 1]] for terms, offsets in self._parts]
+
+    def _shares_of(self, item: int) -> dict[int, float]:
+        postings = slice(*self._first_posting[item : item + 2])
+        return dict(zip(self._terms[postings].tolist(), self._shares[postings].tolist()))
+
+    def _least_score(self, item: int) -> float:
+        """A score that the covered words reach in every passage that ``_verify`` accepts.
+
+        Each term's weight is spread over its occurrences, and a leak is taken to cover the lightest ones.
+        """
+        question, answer = (part.tolist() for part in self._words_of(item))
+        shares, counts = self._shares_of(item), Counter(question + answer)
+        weights = [shares[term] / counts[term] for term in question + answer]
+        parts = weights[: len(question)], weights[len(question) :], weights
+        needed = [(part, self._rule.words_needed(len(part))) for part in parts]
+        return min((sum(sorted(part)[:least]) for part, least in needed if least <= len(part)), default=1.0)
+
     @cached_property
     def _coder(self) -> WordCoder:
         def number_terms(words: list[str]) -> pa.ListArray:
@@ -174,15 +241,17 @@ class _Matcher:
         stops = np.minimum(starts + self._width, offsets[owners + 1])
 
         best = [{} for _ in range(len(texts))]
-        for passage, item, score in self._index.search(*self._queries(terms, starts, stops), self._rule.min_score):
-            if overlaps := self._verify(terms[starts[passage] : stops[passage]].tolist(), item):
-                found = best[owners[passage]]
+        for passage, item, _ in self._index.search(*self._queries(terms, starts, stops), 1 - _ROUNDING):
+            words = terms[starts[passage] : stops[passage]].tolist()
+            if overlaps := self._verify(words, item):
+                found, present = best[owners[passage]], set(words)
+                score = sum(share for term, share in self._shares_of(item).items() if term in present)
                 found[item] = max(found.get(item, ()), (overlaps, round(score, 6)))
         return [[(self._item_ids[item], score, *shares) for item, (shares, score) in found.items()] for found in best]
 
     def _queries(self, terms: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a passage and an indexed term in it."""
-        known = np.flatnonzero(terms != _UNKNOWN)
+        """The distinct pairs of a passage and a term in it. Only a term in a run that some item has can be covered."""
+        known = np.flatnonzero(self._runs.cover(terms) & (terms != _UNKNOWN))
         firsts = np.searchsorted(known, starts)
         sizes = np.searchsorted(known, stops) - firsts
         pairs = np.sort(np.repeat(np.arange(len(starts)) << 32, sizes) | terms[known][ragged_range(firsts, sizes)])
@@ -191,7 +260,7 @@ class _Matcher:
 
     def _verify(self, passage: list[int], item: int) -> tuple[float, float] | None:
         """The shares of the question and of the answer that the passage repeats, if they make a leak."""
-        question, answer = (terms[offsets[item] : offsets[item + 1]].tolist() for terms, offsets in self._parts)
+        question, answer = (part.tolist() for part in self._words_of(item))
         words, rule = question + answer, self._rule
         run = min(rule.run_words, len(words))
         present = set(zip(*(passage[shift:] for shift in range(run))))
@@ -200,7 +269,7 @@ class _Matcher:
             if words_in_run in present:
                 covered[first : first + run] = [True] * run
         parts = covered[: len(question)], covered[len(question) :]
-        needed = ((part, max(rule.min_words, rule.min_overlap * len(part))) for part in (*parts, covered))
+        needed = ((part, rule.words_needed(len(part))) for part in (*parts, covered))
         is_telling = len(words) > min(rule.run_words, len(passage) / 2)
         if any(sum(part) >= least for part, least in needed) or (is_telling and all(covered)):
             return tuple(sum(part) / max(len(part), 1) for part in parts)

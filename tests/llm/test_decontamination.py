@@ -1,5 +1,7 @@
 """Benchmark decontamination. All questions and answers here are made up for the tests."""
 
+import random
+
 import numpy as np
 import pytest
 
@@ -62,6 +64,48 @@ def test_planted_items_are_found_wherever_they_lie_and_however_the_index_is_spli
     assert rows_of(find_leaks(rows, items, words_per_index=250).selectExpr("doc_id", "inline(leaks)")) == found
 
 
+def leaks_of(spark, texts, items):
+    marked = find_leaks(documents(spark, list(enumerate(texts))), frame(spark, ITEM_LAYOUT, items))
+    return rows_of(marked.selectExpr("doc_id", "inline(leaks)").drop("score"))
+
+
+def test_a_short_question_or_answer_is_found_without_the_long_rest_of_its_item(spark):
+    items = [*ITEMS, (30, prose("short q", 12), prose("long a", 150)), (31, prose("long q", 150), prose("short a", 10))]
+    texts = [f"{prose(1, 300)} {part} {prose(2, 300)}" for part in (items[-2][1], items[-1][2])]
+    assert leaks_of(spark, texts, items) == [(0, 30, 1, 0), (1, 31, 0, 1)]
+
+
+def shared_places(words, others, run):
+    text = f" {' '.join(others)} "
+    firsts = (at for at in range(len(words) - run + 1) if f" {' '.join(words[at : at + run])} " in text)
+    return {first + shift for first in firsts for shift in range(run)}
+
+
+def is_leak(text, question, answer):
+    words, cut = f"{question} {answer}".split(), len(question.split())
+    covered = shared_places(words, text.split(), 4)
+    parts = range(cut), range(cut, len(words)), range(len(words))
+    return any(len(covered.intersection(part)) >= max(10, len(part) / 2) for part in parts)
+
+
+def test_retrieval_finds_what_verifying_every_item_does(spark):
+    chance, common = random.Random(8), prose("common", 12).split()
+
+    def part():
+        light = chance.choices(common, k=chance.randint(5, 30))
+        return " ".join([*light, *prose(chance.random(), chance.choice([0, 3, 30])).split()])
+
+    def excerpts(words):
+        firsts = chance.choices(range(len(words)), k=chance.randint(1, 4))
+        return " x ".join(" ".join(words[first : first + chance.randint(4, 20)]) for first in firsts)
+
+    items = [(number, part(), part()) for number in range(30)]
+    texts = [excerpts(f"{question} {answer}".split()) for _, question, answer in items * 15]
+    expected = [(at, number) for at, text in enumerate(texts) for number, *item in items if is_leak(text, *item)]
+    assert 100 < len(expected) < len(texts)
+    assert [leak[:2] for leak in leaks_of(spark, texts, items)] == expected
+
+
 def test_clean_documents_stay_unchanged(spark):
     kept = drop_contaminated(documents(spark, PLANTED + CLEAN), frame(spark, ITEM_LAYOUT, ITEMS))
     assert rows_of(kept.select("doc_id", "text", "leaks")) == in_order((*row, "leaks") for row in CLEAN)
