@@ -49,11 +49,16 @@ class LeakRule:
     Shared runs of ``run_words`` words must cover ``min_words`` words and the share ``min_overlap`` of the question,
     of the answer or of both together. A shorter item must be there whole, and one of a single run, which can occur
     by chance, must be most of the text.
+
+    However long the item is, ``verbatim_words`` of its words in a row are a leak too, and so are shared runs that
+    cover ``scattered_words`` words of both the item and the passage.
     """
 
     min_overlap: float = 0.5
     min_words: int = 10
     run_words: int = 4
+    verbatim_words: int = 13
+    scattered_words: int = 20
 
     def words_needed(self, length: int) -> int:
         """How many words of a question, answer or item of this length make a leak by their share."""
@@ -145,6 +150,16 @@ def _leaks(matcher: Broadcast) -> Column:
     return F.arrow_udf(match, _LEAKS)(F.col("text").cast("string"))
 
 
+def _covered(words: list[int], others: list[int], run: int) -> list[bool]:
+    """Which of the words lie in a run of that length which the others have too."""
+    present = set(zip(*(others[shift:] for shift in range(run))))
+    covered = [False] * len(words)
+    for first, words_in_run in enumerate(zip(*(words[shift:] for shift in range(run)))):
+        if words_in_run in present:
+            covered[first : first + run] = [True] * run
+    return covered
+
+
 def _run_hashes(terms: np.ndarray, run: int) -> np.ndarray:
     """A hash of the ``run`` terms from each position on."""
     hashes = np.zeros(max(0, len(terms) - run + 1), np.uint64)
@@ -196,7 +211,8 @@ class _Matcher:
         self._stride = max(_LEAST_STRIDE, longest)
         self._width = self._stride + longest - 1
 
-        self._runs = _KnownRuns([np.concatenate(self._words_of(item)) for item in range(len(items))], rule.run_words)
+        shortest_run = min(rule.run_words, rule.verbatim_words)
+        self._runs = _KnownRuns([np.concatenate(self._words_of(item)) for item in range(len(items))], shortest_run)
         # Impacts are in units of their item's least score, so that one threshold serves all items.
         least_scores = np.array([self._least_score(item) for item in range(len(items))])
         self._index = BlockMaxIndex(self._terms, owners, self._shares / least_scores[owners])
@@ -218,10 +234,11 @@ class _Matcher:
         Each term's weight is spread over its occurrences, and a leak is taken to cover the lightest ones.
         """
         question, answer = (part.tolist() for part in self._words_of(item))
-        shares, counts = self._shares_of(item), Counter(question + answer)
+        shares, counts, rule = self._shares_of(item), Counter(question + answer), self._rule
         weights = [shares[term] / counts[term] for term in question + answer]
         parts = weights[: len(question)], weights[len(question) :], weights
-        needed = [(part, self._rule.words_needed(len(part))) for part in parts]
+        needed = [(part, rule.words_needed(len(part))) for part in parts]
+        needed.append((weights, min(rule.verbatim_words, rule.scattered_words)))
         return min((sum(sorted(part)[:least]) for part, least in needed if least <= len(part)), default=1.0)
 
     @cached_property
@@ -263,14 +280,15 @@ class _Matcher:
         question, answer = (part.tolist() for part in self._words_of(item))
         words, rule = question + answer, self._rule
         run = min(rule.run_words, len(words))
-        present = set(zip(*(passage[shift:] for shift in range(run))))
-        covered = [False] * len(words)
-        for first, words_in_run in enumerate(zip(*(words[shift:] for shift in range(run)))):
-            if words_in_run in present:
-                covered[first : first + run] = [True] * run
+        covered = _covered(words, passage, run)
         parts = covered[: len(question)], covered[len(question) :]
         needed = ((part, rule.words_needed(len(part))) for part in (*parts, covered))
         is_telling = len(words) > min(rule.run_words, len(passage) / 2)
-        if any(sum(part) >= least for part, least in needed) or (is_telling and all(covered)):
+        if (
+            any(sum(part) >= least for part, least in needed)
+            or (is_telling and all(covered))
+            or min(sum(covered), sum(_covered(passage, words, run))) >= rule.scattered_words
+            or any(_covered(words, passage, rule.verbatim_words))
+        ):
             return tuple(sum(part) / max(len(part), 1) for part in parts)
         return None

@@ -75,6 +75,18 @@ def test_a_short_question_or_answer_is_found_without_the_long_rest_of_its_item(s
     assert leaks_of(spark, texts, items) == [(0, 30, 1, 0), (1, 31, 0, 1)]
 
 
+def test_a_long_run_or_many_covered_words_are_a_leak_however_long_the_item(spark):
+    words, refrain = prose("long question", 200).split(), prose("refrain", 4)
+    items = [(1, " ".join(words), "yes"), (2, " ".join(f"{refrain} {prose(verse, 9)}" for verse in range(6)), "no")]
+
+    def quoting(*spans):
+        return " x ".join([prose("start", 390), *(" ".join(words[at : at + size]) for at, size in spans), "end"])
+
+    leaking = [quoting((50, 90)), quoting((0, 20)), quoting((187, 13)), quoting((0, 8), (60, 8), (120, 4))]
+    clean = [quoting((0, 12)), quoting((0, 7), (7, 7)), quoting((0, 8), (60, 7), (120, 4)), f"just {refrain} once"]
+    assert [leak[:2] for leak in leaks_of(spark, leaking + clean, items)] == [(0, 1), (1, 1), (2, 1), (3, 1)]
+
+
 def shared_places(words, others, run):
     text = f" {' '.join(others)} "
     firsts = (at for at in range(len(words) - run + 1) if f" {' '.join(words[at : at + run])} " in text)
@@ -85,7 +97,9 @@ def is_leak(text, question, answer):
     words, cut = f"{question} {answer}".split(), len(question.split())
     covered = shared_places(words, text.split(), 4)
     parts = range(cut), range(cut, len(words)), range(len(words))
-    return any(len(covered.intersection(part)) >= max(10, len(part) / 2) for part in parts)
+    by_share = any(len(covered.intersection(part)) >= max(10, len(part) / 2) for part in parts)
+    by_count = len(covered) >= 20 and len(shared_places(text.split(), words, 4)) >= 20
+    return by_share or by_count or bool(shared_places(words, text.split(), 13))
 
 
 def test_retrieval_finds_what_verifying_every_item_does(spark):
