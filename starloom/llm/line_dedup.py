@@ -30,19 +30,20 @@ def repeated_runs(documents: DataFrame) -> DataFrame:
     Lines end at line feeds and are compared exactly, by a 128-bit digest. Earlier means a smaller ``doc_id``,
     then a smaller ``variant``, which is ``xxhash64(text)``, then an earlier line. Runs may overlap.
     """
-    symbols = materialize(_stretches_of_repeated_lines(documents))
-    size = symbols.count()
-    prefixes = common_prefixes(suffix_array(symbols, size), symbols)
-    copies = longest_earlier_matches(prefixes, size).where("matched > 0").join(symbols, "at")
+    copies = _later_copies(materialize(_stretches_of_repeated_lines(documents)))
     end = F.col("at") + F.col("matched")
     maximal = copies.withColumn("maximal", end > F.lag(end, 1, 0).over(Window.partitionBy("stop").orderBy("at")))
     return maximal.where("maximal").select(*_DOCUMENT, "line", "matched").toDF(*_DOCUMENT, "first_line", "lines")
 
 
 def remove_repeated_lines(documents: DataFrame, *, min_chars: int = 30, count_as: str = "removed_lines") -> DataFrame:
-    """Delete from each ``text`` its ``repeated_runs`` of at least ``min_chars`` characters, and count their lines.
+    """Delete from each ``text`` its ``repeated_runs``, but for those that may be chance, and count their lines.
 
-    White space around a line doesn't count, so blank lines and short phrases that recur by chance stay unless
+    A run goes if it has ``min_chars`` characters or is the whole text. So does a later copy of a shorter line, once
+    its length times the number of further documents that have it reaches ``min_chars``: by default a footer of 20
+    characters is boilerplate in three documents, and "Yes." in nine.
+
+    White space around a line doesn't count, so blank lines and short phrases that seldom recur stay unless
     they lie within a longer repeat. A line's first occurrence always stays. Every row is returned, with its other
     columns unchanged but for one named ``count_as``; a later copy of a whole document has an empty text. Texts
     count whole, however long. Null and empty texts, and rows without a ``doc_id``, are left as they are. Rows
@@ -55,8 +56,11 @@ def remove_repeated_lines(documents: DataFrame, *, min_chars: int = 30, count_as
 
     prepare_text_workers(documents.sparkSession)
     key, runs = unused_name(documents, "key"), unused_name(documents, "runs")
-    listed = F.array_sort(F.collect_list(F.array("first_line", "lines"))).alias(runs)
-    found = repeated_runs(documents).groupBy(F.struct(*_DOCUMENT).alias(key)).agg(listed)
+    symbols = materialize(_stretches_of_repeated_lines(documents))
+    holders = symbols.groupBy("symbol").agg(F.count_distinct(*_DOCUMENT).alias("holders"))
+    copies = balanced_join(_later_copies(symbols), holders, "symbol")
+    listed = F.sort_array(F.collect_list(F.array("line", "matched", "holders"))).alias(runs)
+    found = copies.groupBy(F.struct(*_DOCUMENT).alias(key)).agg(listed)
     text = F.col("text").cast("string")
     own_key = F.struct(F.col("doc_id"), F.xxhash64(text).alias("variant"))
     result = F.arrow_udf(delete, "text string, removed int")(text, runs)
@@ -83,15 +87,25 @@ def _stretches_of_repeated_lines(documents: DataFrame) -> DataFrame:
     return placed.withColumn("stop", F.col("at") + F.col("last") - F.col("line") + 1).drop("last")
 
 
+def _later_copies(symbols: DataFrame) -> DataFrame:
+    """The symbols that have occurred before, with the length ``matched`` of the longest run from there that has."""
+    size = symbols.count()
+    prefixes = common_prefixes(suffix_array(symbols, size), symbols)
+    return longest_earlier_matches(prefixes, size).where("matched > 0").join(symbols, "at")
+
+
 def _without_runs(text: str | None, runs: list[list[int]], min_chars: int) -> tuple[str | None, int]:
+    """Each run, in order, is given by its first line, its number of lines and how many documents hold the first."""
     if not runs or not text:
         return text, 0
     lines = text.split("\n")
     chars_before = list(accumulate((len(line.strip()) for line in lines), initial=0))
     kept = []
-    for first, count in runs:
-        if chars_before[first + count] - chars_before[first] >= min_chars:
-            kept += [True] * (first - len(kept))
+    for first, count, holders in runs:
+        kept += [True] * (first - len(kept))
+        if count == len(lines) or chars_before[first + count] - chars_before[first] >= min_chars:
             kept += [False] * (first + count - len(kept))
+        elif len(lines[first].strip()) * (holders - 1) >= min_chars:
+            kept += [False] * (first + 1 - len(kept))
     kept += [True] * (len(lines) - len(kept))
     return "\n".join(compress(lines, kept)), kept.count(False)

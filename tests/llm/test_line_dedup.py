@@ -35,12 +35,16 @@ def test_the_suffix_array_its_prefixes_and_its_intervals_match_sorting(spark):
 def without_later_copies(texts, min_chars):
     """Compare the lines from every position with those from every earlier one."""
     earlier, results = [], []
+    holders = Counter(line for text in texts for line in set(text.split("\n")))
     for text in texts:
         lines, doomed = text.split("\n"), set()
         for first in range(len(lines)):
             count = max((shared(lines[first:], other) for other in earlier), default=0)
-            if sum(len(line.strip()) for line in lines[first : first + count]) >= min_chars:
+            is_whole = text and count == len(lines)
+            if is_whole or sum(len(line.strip()) for line in lines[first : first + count]) >= min_chars:
                 doomed.update(range(first, first + count))
+            if count and len(lines[first].strip()) * (holders[lines[first]] - 1) >= min_chars:
+                doomed.add(first)
             earlier.append(lines[first:])
         results.append(("\n".join(line for number, line in enumerate(lines) if number not in doomed), len(doomed)))
     return results
@@ -54,18 +58,32 @@ def test_later_copies_go_as_by_brute_force_and_odd_rows_stay(spark):
         for _ in range(60)
     ]
     texts += [texts[7], "\n".join(["Again and again."] * 6), f"{prose('clean', 9)}\nYes.\n{prose('end', 9)}"]
+    texts += [f"{prose(side, 9)}\nNo.\n{prose(side * 2, 9)}" for side in ("left", "right")]
     unowned = (None, stock[-1])
     rows = documents(spark, [*enumerate(texts), *ODD_ROWS[:2], *ODD_ROWS[4:], unowned])
 
     result = remove_repeated_lines(rows)
     assert result.columns == [*rows.columns, "removed_lines"]
     expected = [(number, *outcome) for number, outcome in enumerate(without_later_copies(texts, 30))]
-    assert expected[-2:] == [(61, "Again and again.", 5), (62, texts[-1], 0)]
+    assert expected[61:63] == [(61, "Again and again.", 5), (62, texts[62].replace("Yes.\n", ""), 1)]
+    assert expected[63:] == [(63, texts[63], 0), (64, texts[64], 0)]
     expected += [(*row, 0) for row in [*ODD_ROWS[:2], *ODD_ROWS[4:], unowned]]
     found = result.collect()
     assert in_order((row.doc_id, row.text, row.removed_lines) for row in found) == in_order(expected)
     assert Counter((row.key, row.runs, row.variant) for row in found) == {("key", "runs", "variant"): len(expected)}
 
 
+def test_short_boilerplate_and_copies_of_short_documents_go_while_chance_repeats_stay(spark):
+    def page(number, *middle):
+        return "\n".join([prose(f"top{number}", 9), *middle, prose(f"bottom{number}", 9)])
+
+    footer = "All rights reserved."
+    unchanged = [(0, page(0, "", footer)), (3, "Hi."), (5, page(5, "Maybe so.")), *[(6, page(6, "Maybe so."))] * 5]
+    copies = [(1, page(1, "", footer)), (2, page(2, "", footer)), (4, "Hi.")]
+    result = remove_repeated_lines(documents(spark, unchanged + copies))
+    expected = [*((*row, 0) for row in unchanged), (1, page(1, ""), 1), (2, page(2, ""), 1), (4, "", 1)]
+    assert rows_of(result.select("doc_id", "text", "removed_lines")) == in_order(expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
