@@ -21,7 +21,8 @@ _HEADER_LINES = {
     version: re.compile(fields + rb" (?P<length>\d{1,18})\r?\n")
     for version, fields in ((b"2", _COMMON + _ADDED), (b"1", _COMMON))
 }
-_LONGEST_LINE = 1 << 20
+_LINE_PIECE = 1 << 20
+_SCHEME = re.compile(rb"[a-zA-Z][\w+.-]*:")
 _HTTP_HEAD = re.compile(rb"HTTP/\d.*?\r?\n\r?\n", re.DOTALL)
 _EPOCH = datetime(1970, 1, 1)
 
@@ -66,7 +67,7 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
 
     Raises ``ValueError`` unless the stream is empty or begins with a version block of version 1 or 2.
     """
-    line, offset, version = stream.readline(_LONGEST_LINE), 0, None
+    line, offset, version = _read_line(stream), 0, None
     header = _parse_header(line, version)
     if line and not header:
         raise ValueError("not an ARC file: it doesn't begin with a version block")
@@ -77,7 +78,7 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
         if line.startswith(b"filedesc:") and (version := content.partition(b" ")[0]) not in _HEADER_LINES:
             raise ValueError(f"unknown ARC version {version[:20]!r}")
         skipped = 0
-        while (line := stream.readline(_LONGEST_LINE)) and not (header := _parse_header(line, version)):
+        while (line := _read_line(stream)) and not (header := _parse_header(line, version)):
             offset += len(line)
             skipped += len(line.strip())
         yield ArcRecord(start, fields, content, skipped)
@@ -85,6 +86,12 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
             return
 
 
+def _read_line(stream: BinaryIO) -> bytes:
+    """A whole line if it begins like a URL, however long. Any other is damage, which is passed over in pieces."""
+    line = stream.readline(_LINE_PIECE)
+    return line + stream.readline() if not line.endswith(b"\n") and _SCHEME.match(line) else line
+
+
 def _parse_header(line: bytes, version: bytes | None) -> re.Match | None:
     if line.startswith(b"filedesc:"):
         return _HEADER_LINES[b"2"].fullmatch(line) or _HEADER_LINES[b"1"].fullmatch(line)
