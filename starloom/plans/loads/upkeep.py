@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.spread import is_large, spread_of
 from starloom.operators.stacking import stack_labelled
+from starloom.parallel import run_together
 from starloom.plans import model
 from starloom.plans.loads.incremental import load_snapshot, load_year_by_year
+from starloom.scratch import materialize
 from starloom.sources.extracts import EXTRACTED_AT, Extracts
 from starloom.warehouse.dictionary import ColumnDictionary
 from starloom.warehouse.loader import Loader
@@ -38,32 +42,51 @@ def load_changed_snapshots(
 
     Returns every stored row with its links and the number of columns in which it differs from the version before.
     """
-    warehouse = Warehouse(spark, target)
-    for moment in (*earlier_snapshots, None):
-        extracts = Extracts(spark, folder, before=moment)
-        load_snapshot(extracts, warehouse, model.VERSIONED, moment or model.DEFAULT_LOAD_TIME)
+    warehouse, moments = Warehouse(spark, target), (*earlier_snapshots, None)
+    with Extracts(spark, folder).snapshots(moments) as snapshots:
+        for moment, extracts in zip(moments, snapshots):
+            load_snapshot(extracts, warehouse, model.VERSIONED, moment or model.DEFAULT_LOAD_TIME)
     stored = warehouse.snapshot()
-    return stack_labelled({spec.name: _history(stored.read(spec.name), spec) for spec in model.VERSIONED})
+    histories = run_together(spark, (partial(_history, stored.read(spec.name), spec) for spec in model.VERSIONED))
+    return stack_labelled({spec.name: history for spec, history in zip(model.VERSIONED, histories)})
 
 
 def _history(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    payload = rows.drop(spec.surrogate_key, LOAD_TIME_COLUMN, *(link.name for link in spec.links)).columns
-    # A key has at most one row per snapshot, so no window is large.
-    versions = Window.partitionBy(spec.business_key).orderBy(spec.surrogate_key)
-    differences = F.expr(" + ".join(f"int(NOT {name} <=> previous.{name})" for name in payload))
     links = (
         (F.col(link.name) if link in spec.links else F.lit(None).cast("bigint")).alias(name)
         for name, link in _LINK_COLUMNS.items()
     )
-    return rows.withColumn("previous", F.lag(F.struct(*payload)).over(versions)).select(
+    return rows.join(_revisions(rows, spec), spec.surrogate_key, "left").select(
         F.col(spec.surrogate_key).alias("surrogate_key"),
         F.col(spec.business_key).alias("business_key"),
         LOAD_TIME_COLUMN,
-        F.when(F.isnotnull("previous"), differences).alias("changed_columns"),
+        "changed_columns",
         *links,
     )
 
 
+def _revisions(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The surrogate key and ``changed_columns`` of each row but a key's first.
+
+    Of a large table, only the payload of keys with several rows is brought together.
+    """
+    if not is_large(rows):
+        return _differences(rows, spec)
+    key = spec.business_key
+    counts = spread_of(rows, key).reduce(rows, lambda part: part.groupBy(key).count())
+    revised = materialize(counts.where(F.col("count") > 1).select(key))
+    return materialize(_differences(rows.join(revised, key, "semi"), spec))
+
+
+def _differences(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    payload = rows.drop(spec.surrogate_key, LOAD_TIME_COLUMN, *(link.name for link in spec.links)).columns
+    # A key has at most one row per snapshot, so no window is large.
+    versions = Window.partitionBy(spec.business_key).orderBy(spec.surrogate_key)
+    differences = F.expr(" + ".join(f"int(NOT {name} <=> previous.{name})" for name in payload))
+    later = rows.withColumn("previous", F.lag(F.struct(*payload)).over(versions)).where(F.isnotnull("previous"))
+    return later.select(spec.surrogate_key, differences.alias("changed_columns"))
+
+
 def replay_rejected_rows(
     spark: SparkSession, folder: str, target: str | None = None, load_time: datetime = datetime(2025, 3, 3)
 ) -> DataFrame:

@@ -4,15 +4,22 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from starloom.errors import StarloomError
 from starloom.operators.joins import balanced_join
 from starloom.operators.rules import REJECT_REASON, keep_where
+from starloom.operators.spread import is_large, spread_of
+from starloom.operators.versions import latest_version
+from starloom.scratch import materialize
 from starloom.warehouse.conform import Conformed
 from starloom.warehouse.store import Snapshot, rejects_of
 
+# Spark holds a decimal of up to this many digits in 8 bytes, and a wider one in 24.
+_LONG_DIGITS = 18
+
 
 def without_unchanged(stored: Snapshot, table: Conformed) -> Conformed:
     """Drop the rows whose converted payload is that of their key's newest stored row, and those rejected before.
@@ -24,17 +31,41 @@ def without_unchanged(stored: Snapshot, table: Conformed) -> Conformed:
         raise StarloomError(f"{spec.name} has no business key by which to compare snapshots")
     if spec.name not in stored:
         return table
-    accepted, rejected = (keep_where(table.rows, test(REJECT_REASON)) for test in (F.isnull, F.isnotnull))
+    news = _changed_or_rejected(stored, table)
+    # Several steps read the news, and each would repeat the comparison.
+    news = materialize(news) if is_large(stored.read(spec.name)) else news
+    accepted, rejected = (keep_where(news, test(REJECT_REASON)) for test in (F.isnull, F.isnotnull))
     if rejects_of(spec.name) in stored:
         known = stored.read(rejects_of(spec.name)).select(*table.payload).distinct()
         rejected = balanced_join(rejected, known, table.payload, "anti", nulls_match=True)
-    return replace(table, rows=_changed(stored, table, accepted).unionByName(rejected))
+    return replace(table, rows=accepted.unionByName(rejected))
 
 
-def _changed(stored: Snapshot, table: Conformed, accepted: DataFrame) -> DataFrame:
-    spec = table.spec
-    newest = stored.read(spec.name).groupBy(F.col(spec.business_key).alias("_key"))
-    newest = newest.agg(F.max_by(F.struct(*table.payload), spec.surrogate_key).alias("_newest"))
-    compared = balanced_join(accepted.withColumn("_key", table.stored_value(spec.business_key)), newest, "_key", "left")
-    payload = F.struct(*(table.stored_value(name).alias(name) for name in table.payload))
-    return keep_where(compared, ~payload.eqNullSafe(F.col("_newest"))).drop("_key", "_newest")
+def _changed_or_rejected(stored: Snapshot, table: Conformed) -> DataFrame:
+    """Bring the stored versions to the snapshot, which stays partitioned by key as taking its current rows left it."""
+    spec, rows = table.spec, stored.read(table.spec.name)
+    kinds = {name: rows.schema[name].dataType for name in table.payload if name != spec.business_key}
+    converted = table.rows.select(*table.stored_columns()).schema
+    old, new = [], []
+    for name, kind in kinds.items():
+        is_wide = isinstance(kind, DecimalType) and kind.precision > _LONG_DIGITS >= kind.scale
+        for cells, value in ((old, F.col(name)), (new, table.stored_value(name))):
+            cells += _narrowed(value, kind) if is_wide and kind == converted[name].dataType else [value]
+    twins = [f"_stored_{number}" for number in range(len(old))]
+    versions = rows.select(spec.business_key, spec.surrogate_key, *old).toDF("_stored_key", "_version", *twins)
+    if spread_of(versions, "_stored_key").is_hot is not None:
+        versions = latest_version(versions, "_stored_key", "_version")
+
+    keyed = table.rows.withColumn("_key", table.stored_value(spec.business_key))
+    compared = keyed.join(versions, F.col("_key") == F.col("_stored_key"), "left")
+    compared = compared.withColumn("_newest", F.max("_version").over(Window.partitionBy("_key")))
+    payload = F.struct(*(cell.alias(twin) for cell, twin in zip(new, twins)))
+    is_same = F.isnotnull("_version") & payload.eqNullSafe(F.struct(*twins))
+    is_news = F.col("_version").eqNullSafe(F.col("_newest")) & (F.isnotnull(REJECT_REASON) | ~is_same)
+    return keep_where(compared, is_news).drop("_key", "_newest", *versions.columns)
+
+
+def _narrowed(value: Column, kind: DecimalType) -> list[Column]:
+    """A wide decimal without loss, in a form that shuffles smaller: as a narrow one where it fits, else as text."""
+    narrow = value.try_cast(DecimalType(_LONG_DIGITS, kind.scale).simpleString())
+    return [narrow, F.when(narrow.isNull(), value.cast("string"))]

@@ -129,13 +129,13 @@ class Loader:
         together = partial(run_together, draft.spark)
         reconciled = self._reconciled_sources(draft.spark, specs)
         conformed = together(partial(conform, spec, self._sources, self._dictionary) for spec in specs)
-        if changed_only:
-            conformed = together(partial(without_unchanged, draft, table) for table in conformed)
         if self._strict:
             together(source.require_agreement for source in reconciled.values())
 
         last_keys = [_last_key(draft, spec) if keep_stored else 0 for spec in specs]
         with scratch_scope(draft.spark):
+            if changed_only:
+                conformed = together(partial(without_unchanged, draft, table) for table in conformed)
             tables = together(partial(self._assign_keys, *inputs) for inputs in zip(conformed, last_keys))
             if self._strict:
                 rejected = {table.spec.name: table.rejected for table in tables}

@@ -27,7 +27,7 @@ from starloom.errors import StarloomError
 from starloom.ledger import newest_entry, publish_entry
 from starloom.operators.joins import balanced_join
 from starloom.operators.versions import latest_version, replace_by_key
-from starloom.scratch import scratch_path
+from starloom.scratch import PARQUET_OPTIONS, scratch_path
 
 _FOLDER_PREFIX = "load-"
 _PART, _REVISION = "filed_under", "_revision"
@@ -292,7 +292,7 @@ class Draft(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{_FOLDER_PREFIX}{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{name}/{folder}", partitionBy=partition_by)
+        rows.write.options(**PARQUET_OPTIONS).parquet(f"{self.root}/{name}/{folder}", partitionBy=partition_by)
         return folder
 
 
