@@ -61,3 +61,10 @@ def test_a_snapshot_is_compared_with_the_newest_row_of_a_hot_key(spark, tmp_path
     with extracts.snapshots([None]) as (snapshot,):
         load_snapshot(snapshot, warehouse, [model.ORDER_DETAILS], model.DEFAULT_LOAD_TIME)
     assert warehouse.read("Order_Details").count() == len(lines)
+
+
+def test_a_large_table_is_shuffled_once_to_count_its_versions(spark, tmp_path, plans):
+    lines = [line(code) for code in range(1500)] + [line(1, 2024), line(2)] + [line(None)] * 498
+    summary = JOBS["repeated_key_summary"](spark, write_extracts(tmp_path, order_details=lines))
+    assert rows_of(summary) == [("order_details", 1, 1500, 1998, 498), ("order_details", 2, 1, 2, 0)]
+    assert len(re.findall(r"Exchange hashpartitioning\(key#\w+, 20\)", plans[-1])) == 1
