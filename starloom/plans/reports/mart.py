@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import balanced_join
+from starloom.operators.joins import balanced_join, salted_join
+from starloom.operators.spread import spread_of
 from starloom.plans.sales import MONEY, current_lines, current_orders, line_profit, line_value, returns_per_line
 from starloom.sources.extracts import Extracts
 from starloom.warehouse.store import Warehouse
@@ -21,7 +22,8 @@ def wide_sales_mart(spark: SparkSession, folder: str, target: str | None = None)
     """
     extracts = Extracts(spark, folder)
     lines = current_lines(extracts).join(returns_per_line(extracts), "order_detail_code", "left")
-    mart = _widen(lines, _wide_orders(extracts), _wide_products(extracts)).select(
+    mart = _widen_facts(lines, extracts.table("order_details"), _wide_orders(extracts), _wide_products(extracts))
+    mart = mart.select(
         "order_detail_code",
         "order_number",
         "order_day",
@@ -48,9 +50,9 @@ def _wide_orders(extracts: Extracts) -> DataFrame:
         extracts.lookup("sales_branch").selectExpr("sales_branch_code", "city AS branch_city"),
     )
     contacts = extracts.current("retailer_contact")
-    return _widen(
-        current_orders(extracts).drop("sales_branch_code"),
-        extracts.lookup("order_method"),
+    return _widen_facts(
+        _widen(current_orders(extracts).drop("sales_branch_code"), extracts.lookup("order_method")),
+        extracts.table("order_header"),
         sellers,
         contacts.selectExpr("retailer_contact_code", "last_name AS contact_last_name"),
     )
@@ -66,3 +68,10 @@ def _widen(rows: DataFrame, *lookups: DataFrame) -> DataFrame:
     for lookup in lookups:
         rows = balanced_join(rows, lookup, lookup.columns[0], "left")
     return rows
+
+
+def _widen_facts(rows: DataFrame, delivered: DataFrame, *lookups: DataFrame) -> DataFrame:
+    """Like ``_widen``, spreading the keys that are hot in the ``delivered`` table which the rows come from."""
+    for lookup in lookups:
+        rows = salted_join(rows, lookup, spread_of(delivered, lookup.columns[0]), delivered.columns[0], "left")
+    return rows

@@ -68,3 +68,16 @@ def test_a_large_table_is_shuffled_once_to_count_its_versions(spark, tmp_path, p
     summary = JOBS["repeated_key_summary"](spark, write_extracts(tmp_path, order_details=lines))
     assert rows_of(summary) == [("order_details", 1, 1500, 1998, 498), ("order_details", 2, 1, 2, 0)]
     assert len(re.findall(r"Exchange hashpartitioning\(key#\w+, 20\)", plans[-1])) == 1
+
+
+@pytest.mark.parametrize("hot", [8, None])
+def test_the_mart_spreads_the_lines_of_a_hot_product(spark, tmp_path, many_partitions, hot):
+    numbers = {code: hot if code % 2 else code for code in range(2000)}
+    lines = [line(code, order_number=code, product_number=number) for code, number in numbers.items()]
+    names = {number: f"tent {number}" for number in range(1000)}
+    products = [{"product_number": number, "product_name": name} for number, name in names.items()]
+    mart = JOBS["wide_sales_mart"](spark, write_extracts(tmp_path, order_details=lines, product=products))
+
+    expected = [(code, names.get(number)) for code, number in numbers.items()]
+    assert rows_of(mart.select("order_detail_code", "product_name")) == expected
+    assert max(file["count"] for file in mart.groupBy(F.input_file_name()).count().collect()) < 500
