@@ -81,3 +81,16 @@ def test_the_mart_spreads_the_lines_of_a_hot_product(spark, tmp_path, many_parti
     expected = [(code, names.get(number)) for code, number in numbers.items()]
     assert rows_of(mart.select("order_detail_code", "product_name")) == expected
     assert max(file["count"] for file in mart.groupBy(F.input_file_name()).count().collect()) < 500
+
+
+def test_no_task_holds_many_more_current_lines_than_its_share(spark, tmp_path):
+    lines = [line(code, quantity=5) for code in range(3000)] + [line(1, 2024, quantity=1)] + [line(2, quantity=5)] * 500
+    returns = [{"return_code": code, "order_detail_code": code % 3, "return_quantity": 3} for code in (0, 1, 2, 5)]
+    folder = write_extracts(tmp_path, order_details=lines, returned_item=returns)
+    assert rows_of(JOBS["over_returned_lines"](spark, folder)) == [(1, None, None, 1, 1, 3), (2, None, None, 5, 2, 6)]
+    assert largest_share(Extracts(spark, folder).current("order_details")) < 2 * TASK_ROWS
+
+
+def test_a_table_is_sized_whatever_its_folder_is_called(spark, tmp_path):
+    folder = write_extracts(tmp_path / "a b+%20é", order_details=[line(code) for code in range(2000)])
+    assert spread.spread_of(Extracts(spark, folder).table("order_details"), "order_detail_code").tasks == 20
