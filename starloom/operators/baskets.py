@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.numbers import total
 from starloom.operators.joins import balanced_join
+from starloom.operators.spread import Spread, fills_a_task, is_among, spread_of, tasks_for
 from starloom.scratch import materialize
 
 # The most items of one basket that are ever gathered into one row.
@@ -21,17 +23,21 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = BLOC
     with a null are skipped and repeats count once. Items that are too rare to be in any such pair are
     removed before pairing, and baskets beyond ``block_size`` take a separate, equally exact path.
     """
-    contents = materialize(contents.select("basket", "item").dropna().distinct())
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
+    listed = materialize(contents.select("basket", "item").dropna())
+    by_basket = spread_of(listed, "basket")
+    contents = materialize(by_basket.reduce(listed, lambda part: part.distinct()))
+    sizes = by_basket.reduce(contents, lambda part: part.groupBy("basket").agg(F.count("*").alias("size")))
     is_large = F.col("size") > block_size
-    basket_count, large_count = sizes.agg(F.count("*"), F.count_if(is_large)).first()
+    small_pairs = total(F.when(~is_large, F.col("size") * (F.col("size") - 1) / 2))
+    basket_count, large_count, pair_count = sizes.agg(F.count("*"), F.count_if(is_large), small_pairs).first()
     support = materialize(contents.groupBy("item").count().where(F.col("count") >= min_baskets))
     frequent = balanced_join(contents, support, "item", "semi")
 
     if large_count:
-        pairs = _count_with_large_baskets(frequent, materialize(sizes.where(is_large)), min_baskets, block_size)
+        large = materialize(sizes.where(is_large))
+        pairs = _count_with_large_baskets(frequent, large, by_basket, support, pair_count, min_baskets, block_size)
     else:
-        pairs = _count(_pairs_in_small_baskets(frequent))
+        pairs = _count(_pairs_in_small_baskets(frequent, by_basket), pair_count, support)
     pairs = pairs.where(F.col("pair_baskets") >= min_baskets)
     for side in "ab":
         pairs = balanced_join(pairs, support.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
@@ -39,17 +45,30 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, block_size: int = BLOC
     return pairs.withColumn("lift", F.col("pair_baskets") * float(basket_count) / by_chance)
 
 
-def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*_PAIR).agg(F.count("*").alias("pair_baskets"))
+def _count(pairs: DataFrame, pair_count: float, support: DataFrame) -> DataFrame:
+    """Count up to ``pair_count`` pairs in tasks of bounded size. Only a pair of two hot items can be hot itself."""
+    tasks = tasks_for(pairs.sparkSession, pair_count)
+    hot = [row.item for row in support.where(fills_a_task("count")).collect()] if tasks else []
+    by_pair = Spread(_PAIR, tasks, is_among("item_a", hot) & is_among("item_b", hot) if len(hot) > 1 else None)
+    return by_pair.reduce(pairs, lambda part: part.groupBy(*_PAIR).agg(F.count("*").alias("pair_baskets")))
 
 
-def _pairs_in_small_baskets(contents: DataFrame) -> DataFrame:
-    baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+def _pairs_in_small_baskets(contents: DataFrame, by_basket: Spread) -> DataFrame:
+    items = F.sort_array(F.collect_list("item")).alias("items")
+    baskets = by_basket.reduce(contents, lambda part: part.groupBy("basket").agg(items))
     firsts = baskets.select("items", F.posexplode("items").alias("place", "item_a"))
     return firsts.select("item_a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("item_b"))
 
 
-def _count_with_large_baskets(contents: DataFrame, large: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
+def _count_with_large_baskets(
+    contents: DataFrame,
+    large: DataFrame,
+    by_basket: Spread,
+    support: DataFrame,
+    small_pair_count: float,
+    min_baskets: int,
+    block_size: int,
+) -> DataFrame:
     """Count pairs without pairing up the contents of the largest baskets.
 
     Each item sets aside its ``min_baskets - 1`` largest large baskets. The smallest basket that a frequent
@@ -59,9 +78,11 @@ def _count_with_large_baskets(contents: DataFrame, large: DataFrame, min_baskets
     in_large = materialize(balanced_join(contents, large, "basket"))
     rank = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
     set_aside = materialize(in_large.withColumn("rank", rank).where(F.col("rank") < min_baskets))
-    remaining = in_large.join(set_aside, ["basket", "item"], "anti")
+    remaining = materialize(in_large.join(set_aside, ["basket", "item"], "anti"))
+    (tiled_pair_count,) = remaining.groupBy("basket").count().agg(total(F.pow("count", 2) / 2)).first()
     in_small = balanced_join(contents, large, "basket", "anti")
-    counted = _count(_pairs_in_small_baskets(in_small).unionByName(_pairs_in_tiles(remaining, block_size)))
+    pairs = _pairs_in_small_baskets(in_small, by_basket).unionByName(_pairs_in_tiles(remaining, block_size))
+    counted = _count(pairs, small_pair_count + tiled_pair_count, support)
 
     aside = set_aside.groupBy("item").agg(F.collect_list("basket").alias("aside"))
     for side in "ab":

@@ -94,3 +94,15 @@ def test_no_task_holds_many_more_current_lines_than_its_share(spark, tmp_path):
 def test_a_table_is_sized_whatever_its_folder_is_called(spark, tmp_path):
     folder = write_extracts(tmp_path / "a b+%20é", order_details=[line(code) for code in range(2000)])
     assert spread.spread_of(Extracts(spark, folder).table("order_details"), "order_detail_code").tasks == 20
+
+
+@pytest.mark.parametrize("large_orders", [0, 1])
+def test_product_pairs_are_counted_in_as_many_tasks_as_they_need(spark, tmp_path, plans, large_orders):
+    orders = [[1, 2, 10 + number % 200] for number in range(1000)] + [[1, 2, *range(1000, 1600)]] * large_orders
+    contents = [(number, product) for number, products in enumerate(orders) for product in products]
+    lines = [line(code, order_number=number, product_number=product) for code, (number, product) in enumerate(contents)]
+    pairs = JOBS["products_bought_together"](spark, write_extracts(tmp_path, order_details=lines))
+
+    expected = [(1, 2, len(orders)), *((hot, other, 5) for hot in (1, 2) for other in range(10, 210))]
+    assert rows_of(pairs.select("product_a", "product_b", "pair_orders")) == expected
+    assert any(re.search(r"Exchange hashpartitioning\(item_a#\w+, item_b#\w+, 30\)", plan) for plan in plans)
